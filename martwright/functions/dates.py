@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
-def week_start(time: Column | str) -> Column:
-    """Return the Monday of the week."""
-    return F.trunc(F.to_date(time), "week")
+def week_index(time: Column | str) -> Column:
+    """Number the weeks, which start on Monday, counting the week of 1970-01-01 as 0."""
+    return F.floor((F.unix_date(F.to_date(time)) + 3) / 7).cast("int")
 
 
 def month_start(time: Column | str) -> Column:
@@ -44,11 +44,11 @@ def is_weekend(time: Column | str) -> Column:
     return F.dayofweek(F.to_date(time)).isin(1, 7)
 
 
-def whole_seconds(time: Column) -> Column:
-    """Count the whole seconds since the start of year 1, dropping any fraction."""
-    return (time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")
-
-
 def minutes_between(start: Column, end: Column) -> Column:
     """Return the fractional minutes between two times, each cut to whole seconds."""
-    return (whole_seconds(end) - whole_seconds(start)) / 60
+    return (_whole_seconds(end) - _whole_seconds(start)) / 60
+
+
+def _whole_seconds(time: Column) -> Column:
+    # Counted from year 1, so that the cast, which cuts towards zero, always cuts downwards.
+    return (time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")

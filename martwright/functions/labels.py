@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -14,7 +15,8 @@ def first_match(rules: Mapping[str, Column], default: str | None = None) -> Colu
     return F.coalesce(*matches, F.lit(default).cast("string"))
 
 
-def band_label(value: Column, lower_bounds: Mapping[str, float], default: str) -> Column:
-    """Return the label of the highest bound that ``value`` reaches, else ``default``."""
+def band_label(value: Column, lower_bounds: Mapping[str, float], default: str, inclusive: bool = True) -> Column:
+    """Return the label of the highest bound that ``value`` reaches (or exceeds), else ``default``."""
+    reaches = operator.ge if inclusive else operator.gt
     highest_first = sorted(lower_bounds, key=lower_bounds.get, reverse=True)
-    return first_match({label: value >= lower_bounds[label] for label in highest_first}, default)
+    return first_match({label: reaches(value, lower_bounds[label]) for label in highest_first}, default)

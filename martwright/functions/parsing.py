@@ -61,7 +61,7 @@ def parse_timestamp(text: Column, layouts: Sequence[str] = EVENT_TIME_LAYOUTS) -
     A layout holds ``yyyy``, ``MM`` and ``dd``, and may hold ``HH``, ``mm`` and ``ss``. Every other
     character stands for itself. The first layout whose shape fits is used.
     """
-    readings = [F.when(text.rlike(_shape(layout)), _as_iso(text, layout)) for layout in layouts]
+    readings = [F.when(_fits(text, layout), _as_iso(text, layout)) for layout in layouts]
     return F.coalesce(*readings).try_cast("timestamp_ntz")
 
 
@@ -77,11 +77,13 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _shape(layout: str) -> str:
+def _fits(text: Column, layout: str) -> Column:
     def digits(field: re.Match[str]) -> str:
         return r"(?!0000)\d{4}" if field[0] == "yyyy" else r"\d\d"
 
-    return rf"\A{_TIME_FIELD.sub(digits, re.escape(layout))}\z"
+    # The length rules out most layouts for far less than their patterns would cost.
+    shape = _TIME_FIELD.sub(digits, re.escape(layout))
+    return (F.octet_length(text) == len(layout.encode())) & text.rlike(rf"\A{shape}\z")
 
 
 def _as_iso(text: Column, layout: str) -> Column:

@@ -61,7 +61,7 @@ def read_raw_lines(reader: DataFrameReader | DataStreamReader, raw_dir: str) ->
 
 
 def process_files(lines: DataFrame, processed_dir: str) -> DataFrame:
-    """Judge the whole days in ``lines``, replace the output of those that pass, return the verdicts."""
+    """Check the whole days in ``lines``, replace the output of those that pass, return the verdicts."""
     spark = lines.sparkSession
     is_header = F.lower(F.concat_ws(",", *SALE_COLUMNS)) == ",".join(SALE_COLUMNS)
     rows = conform(lines.withColumn("is_sale", ~is_header), with_types(SCHEMAS["daily_sales"], is_sale=BOOLEAN))
@@ -69,6 +69,8 @@ def process_files(lines: DataFrame, processed_dir: str) -> DataFrame:
     one_per_day = rules.file_verdicts(rows, F.col("is_sale")).collect()
     passed = [day.file_date for day in one_per_day if day.verdict == PASSED]
     for day in one_per_day:
+        if day.file_date is None:
+            raise ValueError("every sales file must lie in a folder named file_date=yyyy-MM-dd")
         if day.verdict != PASSED:
             logger.error("refused the sales file of %s: %s", day.file_date, day.verdict)
 

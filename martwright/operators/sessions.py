@@ -12,8 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import whole_seconds
-from martwright.functions.numeric import divide_whole
+from martwright.operators.rows import drop_unreadable
 
 
 def sessions(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -25,15 +24,16 @@ def sessionize(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFr
     """Add ``session_no``, from 1 per key in time order. Events without key or time are left out."""
     spans = _number_sessions(activity_spans(events, key, time, gap), key, gap)
     numbers = spans.select(key, _cell("session_start", gap).alias("_cell"), "session_no")
-    labelled = events.withColumn("_cell", _cell(time, gap)).join(numbers, [key, "_cell"])
+    # Both sides grow with the data, so neither is broadcast. Joining by cell spreads a hot key.
+    labelled = _with_cell(events, key, time, gap).join(numbers.hint("merge"), [key, "_cell"])
     return labelled.select(*events.columns, "session_no")
 
 
 def activity_spans(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
     """Condense events to spans, which have the columns of sessions but may still need merging."""
     return (
-        events.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .groupBy(key, _cell(time, gap).alias("_cell"))
+        _with_cell(events, key, time, gap)
+        .groupBy(key, "_cell")
         .agg(
             F.min(time).alias("session_start"),
             F.max(time).alias("session_end"),
@@ -57,10 +57,14 @@ def merge_spans(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     )
 
 
+def _with_cell(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
+    return drop_unreadable(events, key).withColumn("_cell", _cell(time, gap))
+
+
 def _cell(time: str, gap: timedelta) -> Column:
-    if gap < timedelta(seconds=1):
-        raise ValueError("the session gap must be at least one second")
-    return divide_whole(whole_seconds(F.col(time)), int(gap.total_seconds()))
+    if gap <= timedelta(0):
+        raise ValueError("the session gap must be positive")
+    return F.window(time, f"{gap // timedelta(microseconds=1)} microseconds").start
 
 
 def _number_sessions(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:

@@ -33,6 +33,11 @@ def frequencies(rows: DataFrame, column: str, count_name: str) -> DataFrame:
     return counts.withColumn("pct", percentage(F.col(count_name), overall(counts, F.sum(count_name))))
 
 
+def relative_to_max(rows: DataFrame, count_name: str) -> Column:
+    """Return each count as a percentage of the largest, to one place: the length of its bar in a chart."""
+    return percentage(F.col(count_name), overall(rows, F.max(count_name)), places=1)
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: tell whether values differ. A computed variance can miss zero by rounding."""
     return F.min(value) < F.max(value)

@@ -21,7 +21,7 @@ def line_total() -> Column:
 
 
 def file_verdicts(rows: DataFrame, is_sale: Column | bool = True) -> DataFrame:
-    """Judge each ``file_date``: it fails on ``null values``, then ``negative prices``, or passes.
+    """Check each ``file_date``: it fails on ``null values``, then ``negative prices``, or passes.
 
     Rows for which ``is_sale`` is false, such as header lines, only show that the file exists.
     """

@@ -12,7 +12,7 @@ from martwright.functions.numeric import percentage, rounded_ratio
 from martwright.functions.parsing import parse_id
 from martwright.operators.rows import drop_unreadable, stack
 from martwright.operators.sessions import sessionize, sessions
-from martwright.operators.statistics import frequencies, overall
+from martwright.operators.statistics import frequencies, overall, relative_to_max
 
 # A pause longer than this ends a customer's session.
 SESSION_GAP = timedelta(minutes=30)
@@ -21,8 +21,7 @@ SESSION_GAP = timedelta(minutes=30)
 def top_pages(events: DataFrame) -> DataFrame:
     """Count views per page, as a share of all views and of the top page's."""
     pages = frequencies(events, "page_url", "views")
-    of_top = percentage(F.col("views"), overall(pages, F.max("views")), places=1)
-    return pages.withColumn("pct_of_top", of_top).orderBy(F.desc("views"), "page_url")
+    return pages.withColumn("pct_of_top", relative_to_max(pages, "views")).orderBy(F.desc("views"), "page_url")
 
 
 def device_split(events: DataFrame) -> DataFrame:

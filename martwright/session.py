@@ -6,9 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": False,
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
     """Return a session with the web UI off. Without ``master``, ``spark-submit`` decides where it runs."""
-    defaults = {"spark.ui.enabled": False, "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName("martwright").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("martwright").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -65,7 +65,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 
 def column_kinds(fields: DataFrame) -> DataFrame:
-    """Judge each text column as ``integer``, ``number`` or ``text``, in one pass over all rows.
+    """Classify each text column as ``integer``, ``number`` or ``text``, in one pass over all rows.
 
     One junk field makes its column text, as does having no values. Returns one row per column:
     ``column_name``, ``kind`` and ``filled_count``.
@@ -73,7 +73,7 @@ def column_kinds(fields: DataFrame) -> DataFrame:
 
     def judged(name: str) -> Column:
         field = column_named(name)
-        width = F.when(is_integer(field), 0).when(is_number(field), 1).when(field.isNotNull(), 2)
+        width = F.when(~is_number(field), 2).when(is_integer(field), 0).when(field.isNotNull(), 1)
         kind = first_match({"integer": F.max(width) == 0, "number": F.max(width) == 1}, "text")
         return F.struct(
             F.lit(name).alias("column_name"), kind.alias("kind"), F.count(field).alias("filled_count")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,12 +10,14 @@ from martwright.sources.schemas import conform, from_records, require_known_colu
 from martwright.sources.scratch import scratch_dir
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Tables stored at ``<folder>/<name>``. One job at a time may write a table."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        # Knowing the schema of what was just written saves a job each time it is read.
+        self._written_schemas: dict[str, StructType] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Warehouse:
@@ -36,7 +36,7 @@ class Warehouse:
         """Read a table, refusing one whose last write was interrupted."""
         if not self.has(name):
             raise FileNotFoundError(f"no fully written table at {self.path(name)}")
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.load(self.path(name), "parquet", self._written_schemas.get(name))
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table, replacing an earlier one."""
@@ -45,7 +45,8 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it as stored."""
         rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        self._written_schemas[name] = rows.schema
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows by column name, in the table's types. Columns left out are null."""
@@ -64,6 +65,7 @@ class Warehouse:
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and enter it in the session's catalog, so that SQL can name it."""
         rows.write.mode("overwrite").saveAsTable(name, format="parquet", path=self.path(name))
+        self._written_schemas[name] = rows.schema
         # A view of the same name would hide the table.
         self.spark.catalog.dropTempView(name)
         return self.spark.table(name)

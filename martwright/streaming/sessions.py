@@ -6,13 +6,13 @@ sessions back and drop events behind the watermark, so the stored table serves a
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.dates import week_start
+from martwright.functions.dates import week_index
 from martwright.operators.sessions import activity_spans, merge_spans
 from martwright.plans.cleaning.events import clean_events
 from martwright.plans.traffic.reports import SESSION_GAP
@@ -25,7 +25,7 @@ _SESSIONS = schema_of(customer_id=BIGINT, session_start=TIME, session_end=TIME,
 
 def session_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Open the table of sessions, which is stored by the week in which they end."""
-    return PartitionedTable(spark, path, _SESSIONS, "end_week", week_start("session_end"))
+    return PartitionedTable(spark, path, _SESSIONS, "end_week", week_index("session_end"))
 
 
 def maintain_sessions(
@@ -52,15 +52,13 @@ def maintain_sessions(
     return start(raw.writeStream.foreachBatch(merge), checkpoint_dir, interval)
 
 
-def _end_weeks_of_sessions_in(table: PartitionedTable, weeks: set[date]) -> set[date]:
-    """Find where the sessions are stored that run through some weeks but end in a later one."""
-    later = table.read((F.col("end_week") > min(weeks)) & (F.to_date("session_start") < F.col("end_week")))
+def _end_weeks_of_sessions_in(table: PartitionedTable, weeks: set[int]) -> set[int]:
+    """Find where the sessions are stored that run through some weeks but end in another."""
+    end_week = F.col(table.partition_name)
+    elsewhere = table.read((end_week > min(weeks)) & ~end_week.isin(weeks))
     spanned = _weeks(F.col("session_start"), F.col("session_end"))
-    return table.partitions_of(later.filter(F.arrays_overlap(spanned, F.lit(list(weeks)))))
+    return table.partitions_of(elsewhere.filter(F.arrays_overlap(spanned, F.lit(list(weeks)))))
 
 
 def _weeks(first: Column, last: Column) -> Column:
-    """List the Mondays of all weeks from one time to another."""
-    monday = week_start(first)
-    offsets = F.sequence(F.lit(0), F.datediff(week_start(last), monday), F.lit(7))
-    return F.transform(offsets, lambda days: F.date_add(monday, days))
+    return F.sequence(week_index(first), week_index(last))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.dates import week_start
+from martwright.functions.dates import week_index
 from martwright.plans.cleaning.events import clean_events
 from martwright.plans.traffic.reports import daily_page_views
 from martwright.sources.partitioned import PartitionedTable
@@ -21,7 +21,7 @@ _PAGE_VIEWS = schema_of(event_date=DATE, page_url=TEXT, **dict.fromkeys(_COUNTS,
 
 def traffic_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Open the table of views per day and page, which is stored by week."""
-    return PartitionedTable(spark, path, _PAGE_VIEWS, "week", week_start("event_date"))
+    return PartitionedTable(spark, path, _PAGE_VIEWS, "week", week_index("event_date"))
 
 
 def maintain_traffic(
