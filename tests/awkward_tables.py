@@ -48,7 +48,7 @@ def generate(seed):
         return chance.choice([chance.choice(BAD_TIMES), *(moment().strftime(layout) for layout in TIME_LAYOUTS)])
 
     def prose():
-        words = ["The", "the", "THE,", "—", "Élan", "élan\t", " élan", "a\tb", "", "\n", "\r\n", "x\ry", "don't"]
+        words = ["The", "the", "THE,", "—", "Élan", "élan\t", "\u00a0élan", "a\tb", "", "\n", "\r\n", "x\ry", "don't"]
         return chance.choice([None, *[" ".join(chance.choices(words, k=chance.randrange(12)))] * 5])
 
     def rows(count, unique_key=None, **columns):

@@ -23,6 +23,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_file(path, content):
+    """Write text exactly as given, creating its folder, and return the path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode())
+    return str(path)
+
+
 def table(spark, name, rows):
     """Make a DataFrame shaped like a raw table from dicts. Columns left out are null."""
     schema = SCHEMAS[name]
@@ -35,6 +42,17 @@ def evaluate(spark, function, data_type, values):
     return [row[0] for row in column.select(function(F.col("value"))).collect()]
 
 
+def assert_maps(spark, function, data_type, expected):
+    """Check that a column function turns each key of ``expected`` into its value."""
+    assert dict(zip(expected, evaluate(spark, function, data_type, expected), strict=True)) == expected
+
+
+def largest_partition_share(frame):
+    """Return the share of a result's rows that its busiest task produces."""
+    sizes = [size for _, size in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def rows_of(frame):
     """Return a DataFrame's rows as sorted tuples, nulls first."""
     return _sorted(map(tuple, frame.collect()))
