@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.numeric import divide_whole
-from martwright.operators.skew import MIN_HOT_ROWS, hot_key_condition
+from martwright.operators.skew import MIN_HOT_ROWS, hot_key_parts
 from martwright.sources.schemas import BIGINT, INT, from_records, schema_of
 from martwright.sources.scratch import materialize
 
@@ -77,14 +77,14 @@ def with_running_totals(
     earlier passes. Null amounts are skipped, and a total is null until its first amount. Summing
     ``lit(1)`` numbers the rows. Ordinary keys take one plain window; only hot keys are sliced.
     """
-    is_hot = hot_key_condition(rows, keys, min_hot_rows)
-    ordinary = rows if is_hot is None else rows.filter(~is_hot)
+    parts = hot_key_parts(rows, keys, min_hot_rows=min_hot_rows)
+    ordinary = rows if parts is None else rows.filter(parts == 1)
     for amounts in passes:
         ordinary = _accumulate(ordinary, Window.partitionBy(*keys).orderBy(*order), amounts)
-    if is_hot is None:
+    if parts is None:
         return ordinary
 
-    hot = _sorted_slices(rows.filter(is_hot), [*keys, *order])
+    hot = _sorted_slices(rows.filter(parts > 1), [*keys, *order])
     for amounts in passes:
         hot = _accumulate_across_slices(hot, keys, amounts)
     return ordinary.unionByName(hot.drop("_slice", "_place"))

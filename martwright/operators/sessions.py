@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.rows import drop_unreadable
+from martwright.operators.skew import hot_key_parts, join_in_parts
+from martwright.sources.scratch import materialize
 
 
 def sessions(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -23,9 +25,11 @@ def sessions(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFram
 def sessionize(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
     """Add ``session_no``, from 1 per key in time order. Events without key or time are left out."""
     spans = _number_sessions(activity_spans(events, key, time, gap), key, gap)
-    numbers = spans.select(key, _cell("session_start", gap).alias("_cell"), "session_no")
-    # Both sides grow with the data, so neither is broadcast. Joining by cell spreads a hot key.
-    labelled = _with_cell(events, key, time, gap).join(numbers.hint("merge"), [key, "_cell"])
+    numbers = materialize(spans.select(key, _cell("session_start", gap).alias("_cell"), "session_no", "events"))
+    # Joining by cell already spreads a hot key over time; only a burst within one cell needs splitting.
+    parts = hot_key_parts(numbers, [key, "_cell"], weight=F.col("events"))
+    lookup = numbers.drop("events").hint("merge")
+    labelled = join_in_parts(_with_cell(events, key, time, gap), lookup, [key, "_cell"], parts, "inner")
     return labelled.select(*events.columns, "session_no")
 
 

@@ -1,7 +1,12 @@
-"""Finding and spreading keys that hold far more than their share of the rows."""
+"""Finding and spreading keys that hold far more than their share of the rows.
+
+Spark's own handling of skewed joins is not enough here. It goes by compressed bytes, so it misses
+runs of identical rows, and it does not apply when one side was just aggregated by the join key.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,30 +16,76 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS = 10_000
 
 _BUCKETS_PER_TASK = 16
+# Parts smaller than a task's share even out when several of them hash to the same task.
+_PARTS_PER_SHARE = 4
 
 
-def hot_key_condition(
-    rows: DataFrame, keys: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
+def hot_key_parts(
+    rows: DataFrame, keys: Sequence[str], weight: Column | int = 1, min_hot_rows: int = MIN_HOT_ROWS
 ) -> Column | None:
-    """Return a condition that holds for all rows of every hot key, or None if no key is hot.
+    """Return into how many parts a row's key should be split, or None if no key is hot.
 
-    A key is hot when it outweighs one shuffle task's even share. Rows are counted per hash bucket
-    rather than per key, so the count shuffles next to nothing, and fewer buckets than tasks can be
-    hot. The few ordinary keys that share a hot bucket meet the condition too.
+    A key is hot when it outweighs one shuffle task's even share; other keys get 1. Rows are counted
+    per hash bucket rather than per key, so the count shuffles next to nothing and its result has a
+    fixed size. The few ordinary keys that share a bucket with a hot one are split as well.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(sum(sizes.values()) / tasks, min_hot_rows)
-    hot_buckets = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(hot_buckets) if hot_buckets else None
+    sizes = dict(rows.groupBy(bucket).agg(F.sum(F.lit(weight))).collect())
+    share = max(sum(sizes.values()) / tasks, min_hot_rows)
+    parts = {number: math.ceil(_PARTS_PER_SHARE * size / share) for number, size in sizes.items() if size > share}
+    if not parts:
+        return None
+    parts_of = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+    return F.coalesce(F.try_element_at(parts_of, bucket.cast("int")), F.lit(1))
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
-    """Join facts that may have a hot key to a lookup that was just aggregated by that key.
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join facts that may have hot keys to a lookup with one row per key.
 
-    Spark broadcasts the lookup if it measures it as small. Otherwise it splits skewed join
-    partitions, but only if both sides come straight from a shuffle, which an aggregate that is
-    already partitioned by the key does not. Rebalancing the lookup restores that.
+    A lookup within Spark's broadcast threshold is left to Spark to broadcast. A larger one is
+    shuffled, with the hot keys of the facts split. ``how`` is ``inner`` or one of the left joins.
     """
-    return facts.join(lookup.hint("rebalance"), keys, how)
+    parts = None if _fits_broadcast(lookup) else hot_key_parts(facts, keys)
+    return join_in_parts(facts, lookup, keys, parts, how)
+
+
+def join_in_parts(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], parts: Column | None, how: str
+) -> DataFrame:
+    """Join like ``join_lookup``, for a caller that already has the ``hot_key_parts`` of the facts."""
+    if parts is None:
+        return facts.join(lookup, list(keys), how)
+    facts, lookup = _split(facts, lookup, keys, parts, "_part")
+    return facts.join(lookup, [*keys, "_part"], how).drop("_part")
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two tables either of which may have hot keys."""
+    if _fits_broadcast(left) or _fits_broadcast(right):
+        return left.join(right, list(keys))
+    left_parts, right_parts = hot_key_parts(left, keys), hot_key_parts(right, keys)
+    if right_parts is not None:
+        right, left = _split(right, left, keys, right_parts, "_right_part")
+        keys = [*keys, "_right_part"]
+    return join_in_parts(left, right, keys, left_parts, "inner").drop("_right_part")
+
+
+def _split(
+    hot: DataFrame, other: DataFrame, keys: Sequence[str], parts: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of ``hot`` into their key's parts, and copy each row of ``other`` to all of them.
+
+    The input partition picks the part, so a repeated task sends every row where it went before.
+    """
+    if hot.select(*keys).dtypes != other.select(*keys).dtypes:
+        raise TypeError(f"the join keys {list(keys)} must have the same types on both sides to hash alike")
+    return (
+        hot.withColumn(name, F.pmod(F.spark_partition_id(), parts)),
+        other.withColumn(name, F.explode(F.sequence(F.lit(0), parts - 1))),
+    )
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

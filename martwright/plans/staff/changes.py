@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import exact_rate, times_rounded
 from martwright.operators.rows import delete_where, update_where
+from martwright.operators.skew import join_lookup
 
 
 def raise_pay(employees: DataFrame, departments: DataFrame, department: str, rate: float) -> DataFrame:
     """Raise the salaries of the departments with a given name, rounding to whole units."""
-    staff = employees.join(departments.select("department_id", "department_name"), "department_id", "left")
+    staff = join_lookup(employees, departments.select("department_id", "department_name"), ["department_id"])
     raised = times_rounded(F.col("salary").cast("bigint"), 1 + exact_rate(rate))
     updated = update_where(staff, F.col("department_name") == department, {"salary": raised})
     return updated.select(*employees.columns)

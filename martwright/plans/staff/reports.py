@@ -12,6 +12,7 @@ from martwright.functions.labels import band_label
 from martwright.functions.parsing import parse_score
 from martwright.operators.ordering import with_position
 from martwright.operators.rows import with_each_label
+from martwright.operators.skew import join_lookup
 
 PASS_MARK = 35
 # The lowest percentage that earns each grade.
@@ -49,7 +50,7 @@ class Selections:
 
 def select_employees(employees: DataFrame, departments: DataFrame, selections: Selections) -> DataFrame:
     """Return each employee once per selection that they meet."""
-    staff = employees.join(departments, "department_id", "left")
+    staff = join_lookup(employees, departments, ["department_id"])
     return with_each_label(staff, selections.rules(), "selection").select("selection", *_PERSON)
 
 
@@ -74,7 +75,7 @@ def overview(employees: DataFrame) -> DataFrame:
 def department_summary(employees: DataFrame, departments: DataFrame, more_than: int = 1) -> DataFrame:
     """Return head count, pay and age for each department name with ``more_than`` employees."""
     return (
-        employees.join(departments, "department_id")
+        join_lookup(employees, departments, ["department_id"], "inner")
         .groupBy("department_name")
         .agg(*_head_count_pay_and_age())
         .filter(F.col("head_count") > more_than)
@@ -92,7 +93,7 @@ def department_roster(employees: DataFrame, departments: DataFrame) -> DataFrame
     An outer join that keeps all departments could not broadcast them and would shuffle the
     employees by department. An inner join plus the empty departments gives the same rows.
     """
-    staffed = departments.join(employees.select("department_id", *_PERSON), "department_id")
+    staffed = join_lookup(employees, departments, ["department_id"], "inner").select(*departments.columns, *_PERSON)
     empty = departments.join(employees.select("department_id").distinct(), "department_id", "left_anti")
     return staffed.unionByName(empty, allowMissingColumns=True)
 

@@ -20,7 +20,7 @@ from martwright.functions.numeric import finite
 from martwright.operators.ordering import top_per_group, top_rows
 from martwright.operators.quality import blanks_to_null
 from martwright.operators.rows import one_per_key, stack
-from martwright.operators.skew import join_lookup
+from martwright.operators.skew import join_lookup, join_many_to_many
 from martwright.operators.statistics import overall
 from martwright.plans.cleaning.records import UNKNOWN
 
@@ -127,7 +127,7 @@ def top_customer_per_product(orders: DataFrame) -> DataFrame:
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Pair each order with every listing of its customer. Empty text and NaN become null."""
     listings = customers.select("customer_id", F.col("customer_name").alias("name"), "city", "loyalty_points")
-    merged = orders.join(listings, "customer_id").select(
+    merged = join_many_to_many(orders, listings, ["customer_id"]).select(
         "order_id", "customer_id", "product", "amount", "order_date", "name", "city", "loyalty_points"
     )
     return blanks_to_null(merged)
@@ -141,7 +141,7 @@ def city_category_sales(
     cities = one_per_key(customers, "customer_id", "city")
     # Summing before the customer join leaves even the largest customer one row per category.
     per_customer = (
-        join_lookup(orders, categories, "product")
+        join_lookup(orders, categories, ["product"])
         .groupBy("customer_id", "category")
         .agg(
             F.sum(_taxed_cents(tax_rate)).alias("cents"),

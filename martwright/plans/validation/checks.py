@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parsing import parse_date
 from martwright.operators import quality
-from martwright.operators.rows import stack, with_each_label
+from martwright.operators.rows import stack, union_all, with_each_label
+from martwright.operators.skew import join_lookup
 from martwright.sources.feeds import CLICKSTREAM, ORDERS, Feed
 
 # The order column that each kind of broken key refers to.
@@ -79,17 +80,17 @@ def invalid_orders(orders: DataFrame, broken_keys: DataFrame, run_date: date) ->
     Orders are joined to the broken keys rather than to all customers and products. If those keys
     are few, as Spark can tell once they are stored, the orders are not shuffled at all.
     """
-    problems = {}
-    for problem, column in _KEY_COLUMNS.items():
-        bad_key = F.col(f"bad_{column}")
-        keys = broken_keys.filter(F.col("problem") == problem).select(F.col("key").alias(f"bad_{column}"))
-        orders = orders.join(keys, F.col(column) == bad_key, "left")
-        problems[problem] = bad_key.isNotNull()
+    orders = orders.select("order_id", "customer_id", "product_id", "order_date", "quantity")
+
+    def with_broken_key(problem: str, column: str) -> DataFrame:
+        keys = broken_keys.filter(F.col("problem") == problem).select(F.col("key").alias(column), "problem")
+        return join_lookup(orders, keys, [column], "inner")
 
     day = parse_date(F.col("order_date"))
-    problems["nonpositive quantity"] = F.col("quantity") <= 0
-    problems["unparseable date"] = day.isNull()
-    problems["future date"] = day > run_date
-    return with_each_label(orders, problems, "problem").select(
-        "order_id", "customer_id", "product_id", "order_date", "quantity", "problem"
-    )
+    bad_values = {
+        "nonpositive quantity": F.col("quantity") <= 0,
+        "unparseable date": day.isNull(),
+        "future date": day > run_date,
+    }
+    bad_keys = [with_broken_key(problem, column) for problem, column in _KEY_COLUMNS.items()]
+    return union_all([with_each_label(orders, bad_values, "problem"), *bad_keys])

@@ -7,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martwright.operators import ordering
-from martwright.operators.skew import hot_key_condition
 from martwright.sources.schemas import BIGINT, TEXT, from_records, schema_of
 from tests.support import largest_partition_share, rows_of, settings
 
@@ -57,17 +56,6 @@ def test_a_key_made_only_of_copies_is_spread_over_tasks(spark):
         assert numbered.agg(F.count_distinct("step"), F.min("step"), F.max("step")).first() == (64_000, 1, 64_000)
 
 
-def test_only_keys_beyond_a_fair_share_are_hot(spark):
-    even = spark.range(9000).withColumn("key", F.col("id"))
-    skewed = even.withColumn("key", F.when(F.col("id") >= 3000, F.col("id")))
-    assert hot_key_condition(even, ["key"], min_hot_rows=1) is None
-    assert hot_key_condition(skewed, ["key"], min_hot_rows=5000) is None
-
-    hot = skewed.filter(hot_key_condition(skewed, ["key"], min_hot_rows=1))
-    assert hot.filter(F.isnull("key")).count() == 3000
-    assert hot.count() < 3200
-
-
 def test_positions_follow_a_mixed_order(spark):
     entries = ledger(spark, "hot")
     order = [F.desc_nulls_last("amount"), F.asc_nulls_last("key"), F.col("turn")]

@@ -3,22 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from martwright.cli import reports
-from martwright.operators.rows import one_per_key
-from martwright.operators.skew import join_lookup
 from tests.support import settings
 
 REPORTS = reports()
 
-# Makes a few thousand rows behave like a table that is too large to broadcast and has a hot key.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
 
 @pytest.fixture
 def plan_of(spark, capsys):
@@ -61,13 +51,3 @@ def test_shares_of_a_total_reuse_the_shuffle_of_the_counts(spark, plan_of, sampl
     pages = REPORTS["top_pages"](spark, sample_tables)
     pages.collect()
     assert plan_of(pages).count("ReusedExchange") >= 2
-
-
-@pytest.mark.parametrize("how", ["left", "left_anti"])
-def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, plan_of, how):
-    facts = spark.range(0, 40_000, 1, 8).withColumn("key", F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(7))
-    lookup = one_per_key(spark.range(1000).selectExpr("id % 500 AS key", "id AS value"), "key", "value")
-    with settings(spark, AS_IF_HUGE):
-        joined = join_lookup(facts, lookup, "key", how)
-        joined.collect()
-        assert "skew=true" in plan_of(joined)

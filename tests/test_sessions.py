@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.sessions import activity_spans, merge_spans, sessionize, sessions
 from martwright.sources.schemas import BIGINT, TIME, from_records, schema_of
-from tests.support import largest_partition_share, rows_of
+from tests.support import largest_partition_share, rows_of, settings
 
 GAP = timedelta(minutes=30)
 START = datetime(2026, 3, 7, 23, 50)
@@ -62,6 +62,15 @@ def test_one_busy_visitor_shrinks_before_the_window_and_stays_spread(spark):
     assert sessions(day, "visitor", "time", GAP).select("events").collect() == [(86_400,)]
 
 
+def test_a_burst_of_identical_events_stays_spread(spark):
+    moment = F.expr("TIMESTAMP_NTZ '2026-01-01 00:00:00'")
+    burst = spark.range(0, 80_000, 1, 16).select(F.lit(7).alias("visitor"), moment.alias("time"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        labelled = sessionize(burst, "visitor", "time", GAP)
+        assert largest_partition_share(labelled) < 0.3
+        assert labelled.groupBy("session_no").count().collect() == [(1, 80_000)]
+
+
 def test_the_gap_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
         sessions(from_records(spark, [], VISITS), "visitor", "time", timedelta(0))
