@@ -25,8 +25,8 @@ _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _SCORE = r"\A\d+(?:\.\d+)?\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
-_TIME_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
-_ISO_LAYOUT = "yyyy-MM-dd HH:mm:ss"
+_TIME_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
+_ISO_LAYOUT = re.compile("yyyy-MM-dd([ T]HH:mm(:ssZ?)?)?")
 
 
 def parse_id(text: Column) -> Column:
@@ -79,22 +79,20 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 
 def _fits(text: Column, layout: str) -> Column:
     def digits(field: re.Match[str]) -> str:
-        return r"(?!0000)\d{4}" if field[0] == "yyyy" else r"\d\d"
+        return ("(?!0000)" if field[0] == "yyyy" else "") + "[0-9]" * len(field[0])
 
     # The length rules out most layouts for far less than their patterns would cost.
     shape = _TIME_FIELD.sub(digits, re.escape(layout))
-    return (F.octet_length(text) == len(layout.encode())) & text.rlike(rf"\A{shape}\z")
+    return (F.octet_length(text) == len(layout.encode())) & text.rlike(rf"\A{shape}")
 
 
 def _as_iso(text: Column, layout: str) -> Column:
-    if layout.replace("T", " ").startswith(_ISO_LAYOUT):
-        return F.substring(text, 1, len(_ISO_LAYOUT))
+    if _ISO_LAYOUT.fullmatch(layout):
+        return text
 
     def piece(part: str) -> Column:
-        if not _TIME_FIELD.fullmatch(part):
-            return F.lit(part)
-        if part not in layout:
-            return F.lit("00")
-        return F.substring(text, layout.index(part) + 1, len(part))
+        return F.substring(text, layout.index(part) + 1, len(part)) if part in layout else F.lit("00")
 
-    return F.concat(*(piece(part) for part in _TIME_FIELD.split(_ISO_LAYOUT) if part))
+    dash, colon = F.lit("-"), F.lit(":")
+    minute = piece("HH:mm") if "HH:mm" in layout else F.concat(piece("HH"), colon, piece("mm"))
+    return F.concat(piece("yyyy"), dash, piece("MM"), dash, piece("dd"), F.lit(" "), minute, colon, piece("ss"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.numeric import divide_whole
-from martwright.operators.skew import MIN_HOT_ROWS, hot_key_parts
+from martwright.operators.skew import MIN_HOT_ROWS, HotKeys, shuffle_tasks
 from martwright.sources.schemas import BIGINT, INT, from_records, schema_of
 from martwright.sources.scratch import materialize
 
@@ -77,17 +77,20 @@ def with_running_totals(
     earlier passes. Null amounts are skipped, and a total is null until its first amount. Summing
     ``lit(1)`` numbers the rows. Ordinary keys take one plain window; only hot keys are sliced.
     """
-    parts = hot_key_parts(rows, keys, min_hot_rows=min_hot_rows)
-    ordinary = rows if parts is None else rows.filter(parts == 1)
+    hot = HotKeys.find(rows, keys, min_hot_rows)
+    ordinary = rows.filter(~hot.is_hot)
     for amounts in passes:
         ordinary = _accumulate(ordinary, Window.partitionBy(*keys).orderBy(*order), amounts)
-    if parts is None:
+    if not hot:
         return ordinary
 
-    hot = _sorted_slices(rows.filter(parts > 1), [*keys, *order])
+    # Left to choose, Spark would merge slices of identical rows again, since they take so few bytes.
+    slices = min(sum(hot.parts_per_bucket.values()), shuffle_tasks(rows))
+    to_total = _sorted_slices(rows.filter(hot.is_hot), [*keys, *order], slices)
+    sliced = to_total.repartitionById(slices, "_slice")
     for amounts in passes:
-        hot = _accumulate_across_slices(hot, keys, amounts)
-    return ordinary.unionByName(hot.drop("_slice", "_place"))
+        sliced = to_total = _accumulate_in_slices(sliced, _carries(to_total, keys, amounts), keys, amounts)
+    return ordinary.unionByName(sliced.drop("_slice", "_place"))
 
 
 def _store_slices(rows: DataFrame) -> DataFrame:
@@ -100,9 +103,10 @@ def _store_slices(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
 
 
-def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
     # The input partition breaks ties, so that even a long run of equal rows is cut up.
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    tagged, bounds = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    ranged = tagged.repartitionByRange(slices, *bounds) if slices else tagged.repartitionByRange(*bounds)
     return _store_slices(ranged.drop("_origin").sortWithinPartitions(*order))
 
 
@@ -123,25 +127,27 @@ def _accumulate(rows: DataFrame, window: WindowSpec, amounts: Mapping[str, Colum
     return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
 
-def _accumulate_across_slices(
-    sliced: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]
-) -> DataFrame:
+def _carries(sliced: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """Total what precedes each slice. Only a slice's first key can have begun earlier, so it gets one row."""
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
     earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (F.sum(name).over(earlier_slices).alias(name) for name in amounts)
-    # Only the first key of a slice can continue an earlier slice, so this has a row per slice at most.
-    carries = (
+    return (
         sliced.groupBy("_slice", *keys)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
             "_slice",
             F.struct(*keys).alias("_key"),
-            F.struct(*carried).alias("_carry"),
+            F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts)).alias("_carry"),
             F.row_number().over(by_slice).alias("_part"),
         )
         .filter(F.col("_part") > 1)
+        .drop("_part")
     )
 
+
+def _accumulate_in_slices(
+    sliced: DataFrame, one_per_slice: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
     def total(name: str) -> Column:
         within, before = F.col(name), F.col("_carry")[name]
         return F.coalesce(within + before, within, before)
@@ -149,7 +155,7 @@ def _accumulate_across_slices(
     return (
         _accumulate(sliced, Window.partitionBy("_slice", *keys).orderBy("_place"), amounts)
         .withColumn("_key", F.struct(*keys))
-        .join(F.broadcast(carries), ["_slice", "_key"], "left")
+        .join(F.broadcast(one_per_slice), ["_slice", "_key"], "left")
         .withColumns({name: total(name) for name in amounts})
-        .drop("_key", "_carry", "_part")
+        .drop("_key", "_carry")
     )

@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import functools
 import itertools
+import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-# A task hands on its partial results when it holds this many keys, which bounds its memory.
-_MAX_OPEN_KEYS = 100_000
+# A task folds this many Arrow batches at a time, which bounds its memory.
+_BATCHES_PER_FOLD = 100
+_RESULTS_PER_BATCH = 10_000
 
 
 def apply_rule(
@@ -64,46 +66,28 @@ def fold_by_key(
     """
     value_type = rows.schema[column].dataType
     schema = StructType([*rows.select(*keys).schema, *(StructField(name, value_type) for name in rules)])
-    arrow_types = [to_arrow_type(field.dataType) for field in schema]
-    names, width, combiners = schema.names, len(keys), list(rules.values())
-
-    def keyed(batch: pa.RecordBatch) -> tuple[Iterator[tuple], list[list]]:
-        columns = [values.to_pylist() for values in batch.columns]
-        return zip(*columns[:width], strict=True), columns[width:]
-
-    def merge(left: Sequence, right: Sequence) -> list:
-        return [rule(a, b) for rule, a, b in zip(combiners, left, right, strict=True)]
-
-    def as_batch(results: Iterable[tuple[tuple, Sequence]]) -> pa.RecordBatch:
-        columns = zip(*((*key, *folded) for key, folded in results), strict=True)
-        return pa.record_batch(list(map(pa.array, columns, arrow_types)), names=names)
-
-    def fold_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partials: dict[tuple, list] = {}
-        for batch in batches:
-            batch_keys, (values,) = keyed(batch)
-            groups: dict[tuple, list] = {}
-            for key, value in zip(batch_keys, values, strict=True):
-                groups.setdefault(key, []).append(value)
-            for key, group in groups.items():
-                folded = [functools.reduce(rule, group) for rule in combiners]
-                partials[key] = merge(partials[key], folded) if key in partials else folded
-            if len(partials) >= _MAX_OPEN_KEYS:
-                yield as_batch(partials.items())
-                partials = {}
-        if partials:
-            yield as_batch(partials.items())
+    arrow_schema, keys = to_arrow_schema(schema), list(keys)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in itertools.batched(batches, _BATCHES_PER_FOLD):
+            groups = pa.Table.from_batches(chunk).group_by(keys).aggregate([("_value", "list")])
+            lists = groups["_value_list"].combine_chunks()
+            # NumPy unpacks numbers ten times as fast as Arrow does.
+            is_number = pa.types.is_integer(lists.type.value_type) or pa.types.is_floating(lists.type.value_type)
+            values = lists.values.to_numpy().tolist() if is_number else lists.values.to_pylist()
+            per_key = [values[start:end] for start, end in itertools.pairwise(lists.offsets.to_numpy())]
+            results = ([functools.reduce(rule, group) for group in per_key] for rule in rules.values())
+            yield from pa.table([*groups.select(keys).columns, *results], schema=arrow_schema).to_batches()
+
+    def combine(left: dict, right: dict) -> dict:
+        return left | {name: rule(left[name], right[name]) for name, rule in rules.items()}
 
     def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partials = (
-            row for batch_keys, values in map(keyed, batches) for row in zip(batch_keys, *values, strict=True)
-        )
-        results = (
-            (key, functools.reduce(merge, (row[1:] for row in group)))
-            for key, group in itertools.groupby(partials, key=lambda row: row[0])
-        )
-        while chunk := list(itertools.islice(results, _MAX_OPEN_KEYS)):
-            yield as_batch(chunk)
-
-    partial_results = rows.select(*keys, column).dropna(subset=column).mapInArrow(fold_task, schema)
+        partials = (row for batch in batches for row in batch.to_pylist())
+        groups = itertools.groupby(partials, operator.itemgetter(*keys))
+        for chunk in itertools.batched((functools.reduce(combine, group) for _, group in groups), _RESULTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    known = rows.select(*keys, F.col(column).alias("_value")).dropna(subset="_value")
+    partial_results = known.mapInArrow(fold, schema)
     return partial_results.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge_sorted, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.rows import drop_unreadable
-from martwright.operators.skew import hot_key_parts, join_in_parts
+from martwright.operators.skew import HotKeys, join_lookup
 from martwright.sources.scratch import materialize
 
 
@@ -22,15 +22,45 @@ def sessions(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFram
     return merge_spans(activity_spans(events, key, time, gap), key, gap)
 
 
-def sessionize(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """Add ``session_no``, from 1 per key in time order. Events without key or time are left out."""
-    spans = _number_sessions(activity_spans(events, key, time, gap), key, gap)
-    numbers = materialize(spans.select(key, _cell("session_start", gap).alias("_cell"), "session_no", "events"))
-    # Joining by cell already spreads a hot key over time; only a burst within one cell needs splitting.
-    parts = hot_key_parts(numbers, [key, "_cell"], weight=F.col("events"))
-    lookup = numbers.drop("events").hint("merge")
-    labelled = join_in_parts(_with_cell(events, key, time, gap), lookup, [key, "_cell"], parts, "inner")
-    return labelled.select(*events.columns, "session_no")
+def session_counts(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
+    """Return per key its ``events``, ``sessions``, single-event sessions (``bounced``) and ``last_seen``.
+
+    Comparing each span with its two neighbours is enough for this, so no session is ever built.
+    """
+    by_start = Window.partitionBy(key).orderBy("session_start")
+    pause_before = F.col("session_start") - F.lag("session_end").over(by_start)
+    pause_after = F.lead("session_start").over(by_start) - F.col("session_end")
+    opens, closes = (F.coalesce(pause > F.lit(gap), F.lit(True)) for pause in (pause_before, pause_after))
+    return (
+        activity_spans(events, key, time, gap)
+        .withColumns({"opens": opens, "is_bounce": (F.col("events") == 1) & opens & closes})
+        .groupBy(key)
+        .agg(
+            F.sum("events").alias("events"),
+            F.count_if("opens").alias("sessions"),
+            F.count_if("is_bounce").alias("bounced"),
+            F.max("session_end").alias("last_seen"),
+        )
+    )
+
+
+def sessionize(events: DataFrame, key: str, time: str, gap: timedelta, hot: HotKeys | None = None) -> DataFrame:
+    """Add ``session_no``, from 1 per key in time order. Events without key or time are left out.
+
+    Ordinary keys take one window over their events. The events of a hot key look up the number of
+    their cell instead. A caller that can find the ``hot`` keys more cheaply may pass them in.
+    """
+    hot = HotKeys.find(events, [key]) if hot is None else hot
+    identified = drop_unreadable(events, key).filter(F.col(time).isNotNull())
+    labelled = _number_sessions(identified.filter(~hot.is_hot), key, time, time, gap)
+    if not hot:
+        return labelled
+
+    busy = events.filter(hot.is_hot)
+    spans = _number_sessions(activity_spans(busy, key, time, gap), key, "session_start", "session_end", gap)
+    numbers = materialize(spans.select(key, _cell("session_start", gap).alias("_cell"), "session_no"))
+    by_cell = join_lookup(_with_cell(busy, key, time, gap), numbers, [key, "_cell"], "inner")
+    return labelled.unionByName(by_cell.drop("_cell"))
 
 
 def activity_spans(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -50,7 +80,7 @@ def activity_spans(events: DataFrame, key: str, time: str, gap: timedelta) -> Da
 def merge_spans(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     """Merge spans that overlap or lie within ``gap`` of each other. A session is itself a span."""
     return (
-        _number_sessions(spans, key, gap)
+        _number_sessions(spans, key, "session_start", "session_end", gap)
         .groupBy(key, "session_no")
         .agg(
             F.min("session_start").alias("session_start"),
@@ -71,12 +101,12 @@ def _cell(time: str, gap: timedelta) -> Column:
     return F.window(time, f"{gap // timedelta(microseconds=1)} microseconds").start
 
 
-def _number_sessions(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    by_start = Window.partitionBy(key).orderBy("session_start")
-    last_activity = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+def _number_sessions(rows: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
+    by_start = Window.partitionBy(key).orderBy(start)
+    last_activity = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     breaks_so_far = F.count_if("_is_break").over(by_start)
     return (
-        spans.withColumn("_is_break", F.col("session_start") - last_activity > F.lit(gap))
+        rows.withColumn("_is_break", F.col(start) - last_activity > F.lit(gap))
         .withColumn("session_no", breaks_so_far + 1)
         .drop("_is_break")
     )

@@ -7,7 +7,9 @@ runs of identical rows, and it does not apply when one side was just aggregated
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +22,45 @@ _BUCKETS_PER_TASK = 16
 _PARTS_PER_SHARE = 4
 
 
-def hot_key_parts(
-    rows: DataFrame, keys: Sequence[str], weight: Column | int = 1, min_hot_rows: int = MIN_HOT_ROWS
-) -> Column | None:
-    """Return into how many parts a row's key should be split, or None if no key is hot.
+@dataclass(frozen=True, eq=False)
+class HotKeys:
+    """The keys of a table that outweigh one shuffle task's even share. It is false if there are none.
 
-    A key is hot when it outweighs one shuffle task's even share; other keys get 1. Rows are counted
-    per hash bucket rather than per key, so the count shuffles next to nothing and its result has a
-    fixed size. The few ordinary keys that share a bucket with a hot one are split as well.
+    Keys are known by their hash ``bucket``, so finding them takes one aggregation whose result has a
+    fixed size. The few ordinary keys that share a bucket with a hot one count as hot as well.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
-    sizes = dict(rows.groupBy(bucket).agg(F.sum(F.lit(weight))).collect())
-    share = max(sum(sizes.values()) / tasks, min_hot_rows)
-    parts = {number: math.ceil(_PARTS_PER_SHARE * size / share) for number, size in sizes.items() if size > share}
-    if not parts:
-        return None
-    parts_of = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
-    return F.coalesce(F.try_element_at(parts_of, bucket.cast("int")), F.lit(1))
+
+    bucket: Column
+    parts_per_bucket: Mapping[int, int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+        """Count the rows of each bucket. This runs one job, which reads only the key columns."""
+        tasks = shuffle_tasks(rows)
+        bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK).cast("int")
+        sizes = Counter(dict(rows.groupBy(bucket).count().collect()))
+        share = max(sizes.total() / tasks, min_rows)
+        hottest_first = ((number, size) for number, size in sizes.most_common() if size > share)
+        return cls(bucket, {number: math.ceil(_PARTS_PER_SHARE * size / share) for number, size in hottest_first})
+
+    def __bool__(self) -> bool:
+        return bool(self.parts_per_bucket)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot."""
+        return self.bucket.isin(list(self.parts_per_bucket)) if self else F.lit(False)
+
+    @property
+    def parts(self) -> Column:
+        """Into how many parts a row's key should be split: 1 unless it is hot."""
+        parts_of = F.map_from_arrays(F.lit(list(self.parts_per_bucket)), F.lit(list(self.parts_per_bucket.values())))
+        return F.when(self.is_hot, parts_of[self.bucket]).otherwise(1)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Return over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -46,17 +69,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     A lookup within Spark's broadcast threshold is left to Spark to broadcast. A larger one is
     shuffled, with the hot keys of the facts split. ``how`` is ``inner`` or one of the left joins.
     """
-    parts = None if _fits_broadcast(lookup) else hot_key_parts(facts, keys)
-    return join_in_parts(facts, lookup, keys, parts, how)
-
-
-def join_in_parts(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], parts: Column | None, how: str
-) -> DataFrame:
-    """Join like ``join_lookup``, for a caller that already has the ``hot_key_parts`` of the facts."""
-    if parts is None:
+    if _fits_broadcast(lookup) or not (hot := HotKeys.find(facts, keys)):
         return facts.join(lookup, list(keys), how)
-    facts, lookup = _split(facts, lookup, keys, parts, "_part")
+    facts, lookup = _split(facts, lookup, keys, hot, "_part")
     return facts.join(lookup, [*keys, "_part"], how).drop("_part")
 
 
@@ -64,25 +79,29 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     """Inner-join two tables either of which may have hot keys."""
     if _fits_broadcast(left) or _fits_broadcast(right):
         return left.join(right, list(keys))
-    left_parts, right_parts = hot_key_parts(left, keys), hot_key_parts(right, keys)
-    if right_parts is not None:
-        right, left = _split(right, left, keys, right_parts, "_right_part")
-        keys = [*keys, "_right_part"]
-    return join_in_parts(left, right, keys, left_parts, "inner").drop("_right_part")
+    hot_on_left, hot_on_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
+    parts = []
+    if hot_on_left:
+        left, right = _split(left, right, keys, hot_on_left, "_left_part")
+        parts.append("_left_part")
+    if hot_on_right:
+        right, left = _split(right, left, keys, hot_on_right, "_right_part")
+        parts.append("_right_part")
+    return left.join(right, [*keys, *parts]).drop(*parts)
 
 
 def _split(
-    hot: DataFrame, other: DataFrame, keys: Sequence[str], parts: Column, name: str
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of ``hot`` into their key's parts, and copy each row of ``other`` to all of them.
+    """Deal the rows of ``skewed`` into their key's parts, and copy each row of ``other`` to all of them.
 
     The input partition picks the part, so a repeated task sends every row where it went before.
     """
-    if hot.select(*keys).dtypes != other.select(*keys).dtypes:
+    if skewed.select(*keys).dtypes != other.select(*keys).dtypes:
         raise TypeError(f"the join keys {list(keys)} must have the same types on both sides to hash alike")
     return (
-        hot.withColumn(name, F.pmod(F.spark_partition_id(), parts)),
-        other.withColumn(name, F.explode(F.sequence(F.lit(0), parts - 1))),
+        skewed.withColumn(name, F.pmod(F.spark_partition_id(), hot.parts)),
+        other.withColumn(name, F.explode(F.sequence(F.lit(0), hot.parts - 1))),
     )
 
 

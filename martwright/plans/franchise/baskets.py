@@ -1,4 +1,8 @@
-"""Baskets: the lines that one customer bought at one franchise at one moment."""
+"""Baskets: the lines that one customer bought at one franchise at one moment.
+
+A basket's prices are one row of the result. A till may send the same line any number of times, so
+the copies in a very large basket are counted before it is gathered, and only written out in print.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +11,21 @@ from pyspark.sql import functions as F
 
 from martwright.functions.collections import array_total, replace_element
 from martwright.functions.money import cents_of, exact_rate, format_money, from_cents, times_rounded, to_cents
+from martwright.operators.skew import HotKeys
 
 VISIT = ["franchise_id", "customer_id", "date_time"]
 
+# So many copies of a line are listed one by one, which keeps a basket's first lines at their own index.
+_LISTED_COPIES = 4
 
-def baskets(transactions: DataFrame) -> DataFrame:
-    """Return each identified visit with ``prices``: its known line prices in cents, in till order.
 
-    The list is the result, so one visit's lines must fit in one row.
-    """
-    cents = to_cents("total_price")
-    line = F.when(cents.isNotNull(), F.struct("transaction_id", cents.alias("cents")))
-    visits = transactions.dropna(subset=VISIT).groupBy(*VISIT)
-    return visits.agg(F.sort_array(F.collect_list(line))["cents"].alias("prices"))
+def baskets(transactions: DataFrame) -> DataFrame:
+    """Return each identified visit with its priced ``lines`` in till order, as ``cents`` and ``copies``."""
+    lines = transactions.dropna(subset=VISIT).select(*VISIT, "transaction_id", to_cents("total_price").alias("cents"))
+    is_large = HotKeys.find(lines, VISIT).is_hot
+    entries = lines.filter(~is_large).withColumn("copies", F.lit(1)).unionByName(_count_copies(lines.filter(is_large)))
+    priced = F.when(F.col("cents").isNotNull(), F.struct("transaction_id", "cents", "copies"))
+    return entries.groupBy(*VISIT).agg(F.sort_array(F.collect_list(priced)).alias("lines"))
 
 
 def basket_lists(transactions: DataFrame, large_above: float = 100, tax_rate: float = 0.05) -> DataFrame:
@@ -28,24 +34,39 @@ def basket_lists(transactions: DataFrame, large_above: float = 100, tax_rate: fl
     These are its second to fourth lines, the basket with its second line free, its large lines, its
     lines after tax, and its distinct prices.
     """
-    prices = F.col("prices")
-    with_tax = 1 + exact_rate(tax_rate)
+    lines = F.col("lines")
+    prices, copies = lines["cents"], lines["copies"]
+    count, total = array_total(copies), array_total(F.transform(lines, lambda line: line["cents"] * line["copies"]))
+    large = F.filter(lines, lambda line: line["cents"] > cents_of(large_above))
+    taxed = F.transform(prices, lambda cents: times_rounded(cents, 1 + exact_rate(tax_rate)))
     return baskets(transactions).select(
         *VISIT,
-        F.size(prices).alias("price_count"),
-        from_cents(array_total(prices)).alias("total"),
-        from_cents(F.try_divide(array_total(prices), F.size(prices))).alias("mean_price"),
+        count.cast("int").alias("price_count"),
+        from_cents(total).alias("total"),
+        from_cents(F.try_divide(total, count)).alias("mean_price"),
         from_cents(F.array_min(prices)).alias("min_price"),
         from_cents(F.array_max(prices)).alias("max_price"),
         from_cents(F.try_element_at(prices, F.lit(1))).alias("first_price"),
         from_cents(F.try_element_at(prices, F.lit(-1))).alias("last_price"),
         _printed(F.slice(prices, 2, 3)).alias("middle"),
-        _printed(replace_element(prices, 1, F.lit(0))).alias("replaced"),
-        _printed(F.filter(prices, lambda cents: cents > cents_of(large_above))).alias("large"),
-        _printed(F.transform(prices, lambda cents: times_rounded(cents, with_tax))).alias("taxed"),
+        _printed_with_copies(replace_element(prices, 1, F.lit(0)), copies).alias("replaced"),
+        _printed_with_copies(large["cents"], large["copies"]).alias("large"),
+        _printed_with_copies(taxed, copies).alias("taxed"),
         _printed(F.sort_array(F.array_distinct(prices))).alias("unique_prices"),
     )
 
 
+def _count_copies(lines: DataFrame) -> DataFrame:
+    copies = F.col("copies")
+    listed = F.least(copies - 1, F.lit(_LISTED_COPIES))
+    counted = lines.groupBy(*lines.columns).agg(F.count("*").cast("int").alias("copies"))
+    return counted.withColumn("copies", F.explode(F.array_append(F.array_repeat(F.lit(1), listed), copies - listed)))
+
+
 def _printed(prices: Column) -> Column:
     return F.array_join(F.transform(prices, lambda cents: format_money(cents)), ",")
+
+
+def _printed_with_copies(prices: Column, copies: Column) -> Column:
+    runs = F.zip_with(prices, copies, lambda cents, times: F.repeat(F.concat(F.lit(","), format_money(cents)), times))
+    return F.substr(F.array_join(runs, ""), F.lit(2))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import zlib
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.rows import delete_where
 from martwright.operators.upserts import replace_keys
 from martwright.sources.datasets import SCHEMAS
 from martwright.sources.partitioned import PartitionedTable
-from martwright.sources.schemas import from_records, text_schema
+from martwright.sources.schemas import from_records
 from martwright.sources.warehouse import Warehouse
 
 # The run id of checks that are started by hand rather than as part of a load.
@@ -30,16 +32,14 @@ class IssueLog:
     def __init__(self, warehouse: Warehouse, buckets: int = 16) -> None:
         self._spark = warehouse.spark
         self._buckets = buckets
-        self._table = PartitionedTable(
-            self._spark, warehouse.path("data_issues"), ISSUES, "run_bucket", self._bucket(F.col("run_id"))
-        )
+        bucket = F.crc32("run_id") % buckets
+        self._table = PartitionedTable(self._spark, warehouse.path("data_issues"), ISSUES, "run_bucket", bucket)
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """Return the issues of one run, or of all. A log that was never written has none."""
         if run_id is None:
             return self._table.read()
-        in_bucket = F.col("run_bucket") == self._bucket(F.lit(run_id))
-        return self._table.read(in_bucket & (F.col("run_id") == run_id))
+        return self._table.read_partitions([self._bucket_of(run_id)]).filter(F.col("run_id") == run_id)
 
     def append(self, issues: DataFrame) -> None:
         """Add issues as they are, such as the history of an older log."""
@@ -52,11 +52,10 @@ class IssueLog:
         """
         replace_keys(self._table, stages.select("run_id", "stage"), issues)
 
-    def clear(self, run_id: str, stages: Iterable[str]) -> None:
+    def clear(self, run_id: str, stages: Sequence[str]) -> None:
         """Remove what some stages of a run logged earlier."""
-        stages = list(stages)
-        if not self.read(run_id).filter(F.col("stage").isin(stages)).isEmpty():
-            self.replace(self._pairs(run_id, stages), from_records(self._spark, [], ISSUES))
+        if not self.read(run_id).filter(F.col("stage").isin(*stages)).isEmpty():
+            self._replace_in_run(run_id, stages, [])
 
     def record(
         self, run_id: str, stage: str, findings: DataFrame, detected_at: datetime | None = None
@@ -69,11 +68,14 @@ class IssueLog:
         found = findings.collect()
         detected_at = detected_at or datetime.now(UTC).replace(tzinfo=None)
         issues = [(run_id, detected_at, stage, f.severity, f.target, f.issue, f.row_count) for f in found]
-        self.replace(self._pairs(run_id, [stage]), from_records(self._spark, issues, ISSUES))
+        self._replace_in_run(run_id, [stage], issues)
         return from_records(self._spark, found, findings.schema)
 
-    def _pairs(self, run_id: str, stages: Iterable[str]) -> DataFrame:
-        return from_records(self._spark, [(run_id, stage) for stage in stages], text_schema(["run_id", "stage"]))
+    def _replace_in_run(self, run_id: str, stages: Sequence[str], issues: Sequence[tuple]) -> None:
+        bucket = [self._bucket_of(run_id)]
+        is_stale = (F.col("run_id") == run_id) & F.col("stage").isin(*stages)
+        kept = delete_where(self._table.read_partitions(bucket), is_stale)
+        self._table.replace_partitions(kept.unionByName(from_records(self._spark, issues, ISSUES)), bucket)
 
-    def _bucket(self, run_id: Column) -> Column:
-        return F.pmod(F.hash(run_id), self._buckets)
+    def _bucket_of(self, run_id: str) -> int:
+        return zlib.crc32(run_id.encode()) % self._buckets

@@ -6,7 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans.cleaning.events import classify_events, clean_events
+from martwright.operators.skew import HotKeys
+from martwright.plans.cleaning.events import classify_events, clean_events, normalize_events
 from martwright.plans.traffic import reports
 from martwright.plans.traffic.reports import SESSION_GAP
 from martwright.sources.datasets import load
@@ -45,7 +46,10 @@ def customer_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSI
 
 def sessionize_events(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Label every identified event with its session number."""
-    return reports.sessionized_events(_events(spark, data_dir), gap)
+    raw = load(spark, data_dir, "clickstream")
+    # Counting all events, not just the clean ones, finds the busy customers without parsing any time.
+    busy_customers = HotKeys.find(normalize_events(raw), ["customer_id"])
+    return reports.sessionized_events(clean_events(raw), gap, busy_customers)
 
 
 def gold_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

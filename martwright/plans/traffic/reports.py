@@ -11,7 +11,8 @@ from martwright.functions.dates import month_label
 from martwright.functions.numeric import percentage, rounded_ratio
 from martwright.functions.parsing import parse_id
 from martwright.operators.rows import drop_unreadable, stack
-from martwright.operators.sessions import sessionize, sessions
+from martwright.operators.sessions import session_counts, sessionize, sessions
+from martwright.operators.skew import HotKeys
 from martwright.operators.statistics import frequencies, overall, relative_to_max
 
 # A pause longer than this ends a customer's session.
@@ -48,24 +49,15 @@ def customer_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     return sessions(events, "customer_id", "event_timestamp", gap)
 
 
-def sessionized_events(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def sessionized_events(events: DataFrame, gap: timedelta = SESSION_GAP, hot: HotKeys | None = None) -> DataFrame:
     """Label each identified event with the number of its customer's session."""
     identified = events.select("customer_id", "event_id", "event_timestamp", "page_url")
-    return sessionize(identified, "customer_id", "event_timestamp", gap)
+    return sessionize(identified, "customer_id", "event_timestamp", gap, hot)
 
 
 def customer_visits(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Count each customer's events, sessions and bounces, which are sessions of a single event."""
-    return (
-        customer_sessions(events, gap)
-        .groupBy("customer_id")
-        .agg(
-            F.sum("events").alias("events"),
-            F.count("*").alias("sessions"),
-            F.count_if(F.col("events") == 1).alias("bounced"),
-            F.max("session_end").alias("last_seen"),
-        )
-    )
+    return session_counts(events, "customer_id", "event_timestamp", gap)
 
 
 def session_kpis(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.text import strip_whitespace
+from martwright.functions.text import replace_all, strip_whitespace
 
 # The widely used list of 179 English function words and contraction stems, and a lone em dash.
 ENGLISH_STOP_WORDS = tuple(
@@ -32,7 +32,9 @@ def word_count(texts: DataFrame, column: str, stop_words: Iterable[str] = ENGLIS
     Words end at spaces and line ends, so punctuation stays attached. Tokens are counted as written
     first, which leaves only the distinct spellings to be stripped and lower-cased.
     """
-    spellings = texts.select(F.explode(F.split(column, "[ \r\n]")).alias("token")).groupBy("token").count()
+    # Splitting at one plain character bypasses the regular expression engine.
+    tokens = F.split(replace_all(F.col(column), {"\n": " ", "\r": " "}), " ")
+    spellings = texts.select(F.explode(tokens).alias("token")).groupBy("token").count()
     words = spellings.select(F.lower(strip_whitespace(F.col("token"))).alias("word"), "count")
     is_counted = ~F.col("word").isin("", *(word.lower() for word in stop_words))
     # A plain filter on the word would be moved down to every token, taking the clean-up with it.

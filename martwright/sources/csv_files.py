@@ -1,8 +1,6 @@
 """Headered CSV in the RFC 4180 dialect. A path names one file or a folder of parts.
 
-Text survives a round trip exactly, except that an empty field is always null. A file whose fields
-may hold line breaks cannot be split, so a large feed should come as many parts. Pass
-``multiline=False`` for files without such fields, and Spark splits them by itself.
+Text survives a round trip exactly, except that an empty field is always null.
 """
 
 from __future__ import annotations
@@ -15,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.labels import first_match
 from martwright.functions.parsing import is_integer, is_number
+from martwright.sources.csv_records import records
+from martwright.sources.filesystem import require_replaceable
 from martwright.sources.schemas import BIGINT, DOUBLE, TEXT, column_named, conform, schema_of, text_schema
 
 # With ``enforceSchema`` off, a part whose header differs is an error instead of being misread.
@@ -28,30 +28,40 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# One task reads a file of up to this many bytes. Splitting a larger one costs a shuffle.
+SPLIT_ABOVE = 1 << 30
+
 _TYPE_OF_KIND = {"integer": BIGINT, "number": DOUBLE, "text": TEXT}
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """Return the column names exactly as written; none for a file without lines."""
-    lines = spark.read.text(path).filter(F.col("_metadata.file_block_start") == 0)
-    first = lines.filter(F.col("value") != "").first()
-    return next(csv.reader([first.value])) if first else []
+    return _column_names(_header_line(spark, path))
 
 
-def read_fields(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_fields(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE) -> DataFrame:
     """Read every column as text, under the name that the header gives it."""
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multiline)
-    return reader.schema(text_schema(read_header(spark, path))).csv(path)
+    header = _header_line(spark, path)
+    schema = text_schema(_column_names(header))
+    file_by_file = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+
+    is_large = F.col("_metadata.file_size") > split_above
+    lines_of_large_files = spark.read.text(path, lineSep="\n").filter(is_large)
+    if not header or lines_of_large_files.isEmpty():
+        return file_by_file
+    fields = F.from_csv("record", F.lit(schema.toDDL()), {"escape": '"'})
+    block_by_block = records(lines_of_large_files, header).select(F.inline(F.array(fields)))
+    return file_by_file.filter(~is_large).union(block_by_block)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, split_above: int = SPLIT_ABOVE
 ) -> DataFrame:
     """Read the columns of ``schema`` by header name; without one, infer types from every row.
 
     Spark binds a declared CSV schema by position, which mixes up columns once a header drifts.
     """
-    fields = read_fields(spark, path, multiline)
+    fields = read_fields(spark, path, split_above)
     if schema is None:
         kinds = column_kinds(fields).collect()
         schema = schema_of(**{row.column_name: _TYPE_OF_KIND[row.kind] for row in kinds})
@@ -60,6 +70,7 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a folder of headered parts, replacing an earlier one, and return it as stored."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return rows.sparkSession.read.options(**READ_OPTIONS).schema(rows.schema).csv(path)
 
@@ -80,3 +91,13 @@ def column_kinds(fields: DataFrame) -> DataFrame:
         )
 
     return fields.agg(F.array(*map(judged, fields.columns)).alias("columns")).select(F.inline("columns"))
+
+
+def _header_line(spark: SparkSession, path: str) -> str:
+    lines = spark.read.text(path).filter(F.col("_metadata.file_block_start") == 0)
+    first = lines.filter(F.col("value") != "").first()
+    return first.value if first else ""
+
+
+def _column_names(header_line: str) -> list[str]:
+    return next(csv.reader([header_line]))

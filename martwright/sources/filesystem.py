@@ -24,6 +24,22 @@ def has_arrived(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location) or is_complete(spark, path)
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """List the names in a folder, without the markers and checksums that Spark ignores."""
+    file_system, location = _resolve(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a target that is not the output of an earlier Spark job, since overwriting would empty it."""
+    if not exists(spark, path) or is_complete(spark, path):
+        return
+    foreign = [name for name in entries(spark, path) if not name.startswith("part-")]
+    if foreign:
+        raise FileExistsError(f"will not replace {path}: {foreign[0]} was not written by a Spark job")
+
+
 def data_size(spark: SparkSession, path: str) -> int:
     """Return the bytes in a folder's data files, without reading their contents."""
     files = spark.read.format("binaryFile").load(path)
@@ -41,5 +57,5 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.sources.filesystem import require_replaceable
 from martwright.sources.schemas import conform, text_schema
 
 
@@ -20,6 +21,7 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Replace an export with one object per line, which splits unlike an array; return it as stored."""
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     writer.json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.sources.filesystem import exists
-from martwright.sources.schemas import from_records
+from martwright.sources.schemas import INT, from_records, with_types
 
 
 def replace_partitions(
@@ -43,7 +43,7 @@ def replace_partitions(
 class PartitionedTable:
     """A Parquet table stored in folders ``<partition_name>=<partition_value of the row>``.
 
-    The partition value must come from a small range, such as weeks or a fixed number of buckets.
+    The partition value must be one of few whole numbers, such as a week or a hash bucket.
     One job at a time may write the table.
     """
 
@@ -55,9 +55,11 @@ class PartitionedTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """Read the table, which is empty until first written. ``where`` may name the partition."""
-        rows = self._with_partition(from_records(self.spark, [], self.schema))
+        schema = with_types(self.schema, **{self.partition_name: INT})
         if exists(self.spark, self.path):
-            rows = self.spark.read.schema(rows.schema).parquet(self.path)
+            rows = self.spark.read.schema(schema).parquet(self.path)
+        else:
+            rows = from_records(self.spark, [], schema)
         return (rows if where is None else rows.filter(where)).drop(self.partition_name)
 
     def read_partitions(self, partitions: Iterable[object]) -> DataFrame:
@@ -76,9 +78,7 @@ class PartitionedTable:
         """Make ``rows`` the whole content of ``partitions`` and of any others that they fall in."""
         replace_partitions(self._arranged(rows), self.path, self.partition_name, partitions)
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.partition_value.alias(self.partition_name))
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
+        partitioned = rows.select(*self.schema.names, self.partition_value.alias(self.partition_name))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return self._with_partition(rows).hint("rebalance", self.partition_name)
+        return partitioned.hint("rebalance", self.partition_name)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.sources.filesystem import is_complete
+from martwright.sources.filesystem import entries, is_complete, require_replaceable
 from martwright.sources.schemas import conform, from_records, require_known_columns
 from martwright.sources.scratch import scratch_dir
 
@@ -44,8 +44,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        self._written_schemas[name] = rows.schema
+        self._replacing(name, rows).save()
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -64,12 +63,22 @@ class Warehouse:
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and enter it in the session's catalog, so that SQL can name it."""
-        rows.write.mode("overwrite").saveAsTable(name, format="parquet", path=self.path(name))
-        self._written_schemas[name] = rows.schema
+        self._replacing(name, rows).saveAsTable(name)
         # A view of the same name would hide the table.
         self.spark.catalog.dropTempView(name)
         return self.spark.table(name)
 
+    def publish_views(self) -> None:
+        """Let SQL in this session name every fully written table."""
+        for name in entries(self.spark, self.folder):
+            if name.isidentifier() and self.has(name):
+                publish_view(name, self.read(name))
+
+    def _replacing(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        require_replaceable(self.spark, self.path(name))
+        self._written_schemas[name] = rows.schema
+        return rows.write.mode("overwrite").format("parquet").option("path", self.path(name))
+
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Give a query a name that later SQL in this session can use. Nothing is stored."""

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import hot_key_parts, join_lookup, join_many_to_many
+from martwright.operators.skew import HotKeys, join_lookup, join_many_to_many
 from tests.support import largest_partition_share, rows_of, settings
 
 
@@ -27,10 +27,10 @@ def counted(rows):
 
 def test_only_keys_beyond_a_fair_share_are_hot(spark):
     skewed = mostly(spark, None, "fact")
-    assert hot_key_parts(spark.range(60_000), ["id"], min_hot_rows=1) is None
-    assert hot_key_parts(skewed, ["key"], min_hot_rows=59_000) is None
+    assert not HotKeys.find(spark.range(60_000), ["id"], min_rows=1)
+    assert not HotKeys.find(skewed, ["key"], min_rows=59_000)
 
-    hot = skewed.filter(hot_key_parts(skewed, ["key"]) > 1)
+    hot = skewed.filter(HotKeys.find(skewed, ["key"]).is_hot)
     assert hot.filter(F.isnull("key")).count() == 58_000
     assert hot.count() < 58_020
 

@@ -1,7 +1,10 @@
 """Files, databases, stored tables and scratch space. All file contents are made up."""
 
+import csv
 import math
+import random
 import zipfile
+from collections import Counter
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -15,7 +18,7 @@ from martwright.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, from_rec
 from martwright.sources.warehouse import Warehouse
 from martwright.sources.workbooks import read_workbooks
 from tests.awkward_tables import TEXTS
-from tests.support import rows_of, settings, table, write_file
+from tests.support import largest_partition_share, rows_of, settings, table, write_file
 
 ITEMS = schema_of(id=BIGINT, name=TEXT, price=DOUBLE)
 
@@ -29,27 +32,61 @@ def test_exports_keep_every_value_and_replace_the_earlier_export(spark, tmp_path
     assert rows_of(write(rows, str(tmp_path / "export"))) == rows_of(rows)
 
 
-def test_csv_columns_are_found_by_exact_header_name(spark, tmp_path):
+@pytest.mark.parametrize("write", [csv_files.write_csv, json_files.write_json_lines])
+def test_an_export_never_replaces_what_spark_did_not_write(spark, tmp_path, write):
+    notes = write_file(tmp_path / "home" / "notes.txt", "keep me")
+    for target in (notes, str(tmp_path / "home"), str(tmp_path)):
+        with pytest.raises(FileExistsError, match="not written by a Spark job"):
+            write(spark.range(1), target)
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Warehouse(spark, str(tmp_path)).replace("home", spark.range(1))
+    assert (tmp_path / "home" / "notes.txt").read_text() == "keep me"
+
+
+@pytest.fixture(params=[csv_files.SPLIT_ABOVE, 0], ids=["whole files", "in blocks"])
+def split_above(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        yield request.param
+
+
+def test_csv_columns_are_found_by_exact_header_name(spark, tmp_path, split_above):
     path = write_file(tmp_path / "items.csv", '\ufeff,price,Name,"a.b, c",id\r\n0,1.5,NA,x,7.0\r\n1,junk,,y,8\r\n')
     assert csv_files.read_header(spark, path) == ["", "price", "Name", "a.b, c", "id"]
-    assert rows_of(csv_files.read_csv(spark, path, ITEMS)) == [(7, None, 1.5), (8, None, None)]
-    assert rows_of(csv_files.read_fields(spark, path).select("Name")) == [(None,), ("NA",)]
+    assert rows_of(csv_files.read_csv(spark, path, ITEMS, split_above)) == [(7, None, 1.5), (8, None, None)]
+    assert rows_of(csv_files.read_fields(spark, path, split_above).select("Name")) == [(None,), ("NA",)]
 
 
-def test_parts_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
+def test_parts_with_different_headers_are_refused_rather_than_misread(spark, tmp_path, split_above):
     write_file(tmp_path / "a.csv", "id,price\n1,2\n")
     write_file(tmp_path / "b.csv", "price,id\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        csv_files.read_csv(spark, str(tmp_path), ITEMS).collect()
+    with pytest.raises(Exception, match="header does not conform" if split_above else "not start with the header"):
+        csv_files.read_csv(spark, str(tmp_path), ITEMS, split_above).collect()
+
 
+def test_line_breaks_in_fields_survive_wherever_a_file_is_cut(spark, tmp_path, split_above):
+    chance = random.Random(4)
+    texts = [*TEXTS, "\n", '"', '"\n"', "a\n\n,\nb", "left\nright", "longer than a block\n" * 150]
+    records = [("left", "right"), *((chance.choice(texts) or None, chance.choice(texts) or None) for _ in range(400))]
+    with open(tmp_path / "items.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_NOTNULL).writerows([("left", "right"), (), *records])
+    write_file(tmp_path / "small.csv", '"left","right"\nshort')
 
-def test_a_file_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
-    path = write_file(tmp_path / "items.csv", "id,name\n" + "".join(f"{number},x\n" for number in range(2000)))
+    fields = csv_files.read_fields(spark, str(tmp_path), max(split_above, 100))
+    assert Counter(map(tuple, fields.collect())) == Counter([*records, ("short", None)])
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
+    path = write_file(tmp_path / "items.csv", "id,name\n" + "".join(f'{number},"x\ny"\n' for number in range(2000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        items = csv_files.read_csv(spark, path, ITEMS, multiline=False).withColumn("task", F.spark_partition_id())
-        ids, tasks = items.agg(F.count_distinct("id"), F.count_distinct("task")).first()
-    assert ids == 2000
-    assert tasks > 1
+        items = csv_files.read_csv(spark, path, ITEMS, split_above=0)
+    assert rows_of(items) == [(number, "x\ny", None) for number in range(2000)]
+    assert largest_partition_share(items) < 0.3
+
+
+def test_a_stray_quote_in_a_large_file_is_an_error_rather_than_merged_rows(spark, tmp_path):
+    path = write_file(tmp_path / "items.csv", 'id,name\n1,12" pan\n2,Tea\n3,14" pan\n')
+    with pytest.raises(Exception, match="quote inside an unquoted field"):
+        csv_files.read_csv(spark, path, ITEMS, split_above=0).collect()
 
 
 def test_types_are_inferred_from_every_row(spark, tmp_path):
