@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import argparse
-import importlib
-import inspect
 import logging
-import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright import plans
+from martwright import catalog
 from martwright.jobs import daily_sales
 from martwright.jobs.exports import export_city_category_report
 from martwright.jobs.marts import MODELS, build_marts
@@ -35,24 +32,18 @@ _ROWS_SHOWN = 50
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command is _report:
+        try:
+            args.arguments = catalog.read_arguments(catalog.reports()[args.name], args.set)
+        except ValueError as mistake:
+            parser.error(str(mistake))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     return args.command(spark or get_session(args.master), args) or 0
 
 
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Return, by name, every function that runs on a folder of raw tables."""
-    areas = [area.name for area in pkgutil.iter_modules(plans.__path__, "martwright.plans.") if area.ispkg]
-    modules = [importlib.import_module(f"{package}.queries") for package in (*areas, "martwright.jobs")]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _shop_load(spark: SparkSession, args: Namespace) -> None:
     """Load the shop's four files into staged, clean, quarantined and gold tables."""
     wait = timedelta(minutes=args.wait_minutes)
@@ -103,10 +94,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run one report on a folder of raw Parquet tables."""
-    result = reports()[args.name](spark, args.data_dir)
+    result = catalog.reports()[args.name](spark, args.data_dir, **args.arguments)
     _show(Warehouse(spark, args.save_in).replace(args.name, result) if args.save_in else result)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query over the tables that a job stored in a folder."""
+    Warehouse(spark, args.output_dir).publish_views()
+    _show(spark.sql(args.query))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=100)
 
@@ -143,10 +140,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", required=True, choices=[*_EVENT_STREAMS, "daily-sales"])
     stream.add_argument("--every-seconds", type=float)
 
-    known = reports()
-    listing = "\n".join(f"  {name:32}{function.__doc__.splitlines()[0]}" for name, function in known.items())
+    listing = "\n".join(_described(name, function) for name, function in catalog.reports().items())
     report = add("report", _report, epilog=f"reports:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
-    report.add_argument("name", choices=known, metavar="name")
+    report.add_argument("name", choices=catalog.reports(), metavar="name")
     report.add_argument("data_dir")
+    report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter listed below")
     report.add_argument("--save-in", metavar="FOLDER", help="also store the whole result there, as Parquet")
+
+    add("sql", _sql, "output_dir", "query")
     return parser
+
+
+def _described(name: str, report: catalog.Report) -> str:
+    settable = ", ".join(catalog.parameters(report))
+    return f"  {name:32}{report.__doc__.splitlines()[0]}" + (f" [{settable}]" if settable else "")

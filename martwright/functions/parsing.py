@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType
 
+from martwright.functions.labels import first_match
 from martwright.functions.numeric import finite
 
 # The layouts in which web events are stamped. All are UTC, and slash dates are day first.
@@ -65,6 +66,11 @@ def parse_timestamp(text: Column, layouts: Sequence[str] = EVENT_TIME_LAYOUTS) -
     return F.coalesce(*readings).try_cast("timestamp_ntz")
 
 
+def time_layout(text: Column, layouts: Sequence[str] = EVENT_TIME_LAYOUTS) -> Column:
+    """Return the first of ``layouts`` whose shape the text has, whether or not it is a real time."""
+    return first_match({layout: _fits(text, layout) for layout in layouts})
+
+
 def parse_as(text: Column, data_type: DataType) -> Column:
     """Read a text field as a declared type."""
     if isinstance(data_type, IntegralType):

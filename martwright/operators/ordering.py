@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.numeric import divide_whole
-from martwright.operators.skew import MIN_HOT_ROWS, HotKeys, shuffle_tasks
+from martwright.operators.skew import HotKeys, shuffle_tasks
 from martwright.sources.schemas import BIGINT, INT, from_records, schema_of
 from martwright.sources.scratch import materialize
 
@@ -64,20 +64,14 @@ def with_tile(rows: DataFrame, order: Order, tiles: int, name: str) -> DataFrame
     return numbered.withColumn(name, (tile + 1).cast("int"))
 
 
-def with_running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    *passes: Mapping[str, Column],
-    min_hot_rows: int = MIN_HOT_ROWS,
-) -> DataFrame:
+def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, *passes: Mapping[str, Column]) -> DataFrame:
     """Add running sums per key, row by row in ``order``. Tied rows take successive totals.
 
     Each of ``passes`` maps new column names to the amounts they sum, and may use the columns of
     earlier passes. Null amounts are skipped, and a total is null until its first amount. Summing
     ``lit(1)`` numbers the rows. Ordinary keys take one plain window; only hot keys are sliced.
     """
-    hot = HotKeys.find(rows, keys, min_hot_rows)
+    hot = HotKeys.find(rows, keys)
     ordinary = rows.filter(~hot.is_hot)
     for amounts in passes:
         ordinary = _accumulate(ordinary, Window.partitionBy(*keys).orderBy(*order), amounts)

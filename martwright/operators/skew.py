@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Below this many rows a key is cheaper to process in one task than to split.
-MIN_HOT_ROWS = 10_000
+# The session setting for how many rows a key needs before splitting it pays off, and its default.
+MIN_HOT_ROWS = "spark.martwright.minHotRows"
+_DEFAULT_MIN_HOT_ROWS = "10000"
 
 _BUCKETS_PER_TASK = 16
 # Parts smaller than a task's share even out when several of them hash to the same task.
@@ -34,12 +35,12 @@ class HotKeys:
     parts_per_bucket: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count the rows of each bucket. This runs one job, which reads only the key columns."""
         tasks = shuffle_tasks(rows)
         bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK).cast("int")
         sizes = Counter(dict(rows.groupBy(bucket).count().collect()))
-        share = max(sizes.total() / tasks, min_rows)
+        share = max(sizes.total() / tasks, int(rows.sparkSession.conf.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS)))
         hottest_first = ((number, size) for number, size in sizes.most_common() if size > share)
         return cls(bucket, {number: math.ceil(_PARTS_PER_SHARE * size / share) for number, size in hottest_first})
 

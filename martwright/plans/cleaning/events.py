@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import first_match
-from martwright.functions.parsing import parse_id, parse_timestamp
+from martwright.functions.parsing import parse_id, parse_timestamp, time_layout
 from martwright.functions.text import normalize_label
 from martwright.operators.quality import INFO, WARNING, Check, run_checks
 from martwright.operators.rows import drop_unreadable
@@ -72,3 +72,24 @@ def audit_events(classified: DataFrame) -> DataFrame:
         among_clean("anonymous", "customer_id", F.isnull("customer_id"), "clean events name no customer"),
     ]
     return run_checks(classified, checks).withColumn("target", F.lit("clickstream"))
+
+
+def time_layouts(raw: DataFrame) -> DataFrame:
+    """Count the raw times per ``layout``, null for none, and weigh the day-first reading of slash dates.
+
+    ``day_first_only`` and ``month_first_only`` count the slash dates that are real in just one of the
+    two readings. Many of the latter mean that a sender writes the month first.
+    """
+    text = F.col("event_timestamp")
+    judged = raw.select(
+        time_layout(text).alias("layout"),
+        parse_timestamp(text).isNotNull().alias("is_readable"),
+        parse_timestamp(text, ["MM/dd/yyyy HH:mm"]).isNotNull().alias("fits_month_first"),
+    )
+    day_first, month_first = F.col("is_readable") & F.col("layout").contains("/"), F.col("fits_month_first")
+    return judged.groupBy("layout").agg(
+        F.count("*").alias("events"),
+        F.count_if("is_readable").alias("readable"),
+        F.count_if(day_first & ~month_first).alias("day_first_only"),
+        F.count_if(month_first & ~day_first).alias("month_first_only"),
+    )

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.ordering import with_surrogate_key
+from martwright.operators.rows import stack
 from martwright.operators.rules import apply_rule
 from martwright.operators.statistics import profile_columns
 from martwright.plans.cleaning import events, records
 from martwright.plans.issues.log import MANUAL_RUN, IssueLog
 from martwright.sources.datasets import load
+from martwright.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from martwright.sources.schemas import TEXT
 from martwright.sources.warehouse import Warehouse
 
@@ -62,6 +64,23 @@ def profile_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(load(spark, data_dir, "clickstream"), events.typed_event_columns())
 
 
+def profile_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values in each column of the customers, products and orders, before and after typing."""
+    feeds = (CUSTOMERS, PRODUCTS, ORDERS)
+    profiles = {feed.name: records.profile_records(load(spark, data_dir, feed.dataset)) for feed in feeds}
+    return stack(profiles, "table_name")
+
+
+def event_time_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the raw event times per layout, and check that slash dates are written day first."""
+    return events.time_layouts(load(spark, data_dir, "clickstream"))
+
+
+def city_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spellings of cities that cleaning corrects."""
+    return records.city_corrections(load(spark, data_dir, "shop_customers"))
+
+
 def fill_customer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy customer names, and fill in missing cities and loyalty points."""
     return records.fill_customer_gaps(load(spark, data_dir, "shop_customers"))

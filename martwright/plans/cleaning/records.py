@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.numeric import finite
+from martwright.functions.parsing import parse_date
 from martwright.functions.text import normalize_city, normalize_email, normalize_name
 from martwright.operators.rows import fill_with_mean
+from martwright.operators.statistics import profile_columns
 from martwright.sources.datasets import SCHEMAS
-from martwright.sources.schemas import BIGINT, DATE, TEXT, conform, schema_of, with_types
+from martwright.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, conform, schema_of, with_types
 
 UNKNOWN = "Unknown"
 
@@ -32,6 +35,13 @@ def changed_cities(customers: DataFrame) -> int:
     return customers.filter("city_changed").count()
 
 
+def city_corrections(raw: DataFrame) -> DataFrame:
+    """List each spelling of a city that cleaning changes, with the result and its number of customers."""
+    spellings = raw.groupBy(F.col("city").alias("raw_city")).agg(F.count("*").alias("customers"))
+    corrected = spellings.select("raw_city", normalize_city(F.col("raw_city")).alias("city"), "customers")
+    return corrected.filter(F.col("raw_city") != F.col("city")).orderBy(F.desc("customers"), "raw_city")
+
+
 def clean_products(raw: DataFrame) -> DataFrame:
     """Give ids and prices their numeric types."""
     return conform(raw, SCHEMAS["shop_products"])
@@ -42,6 +52,13 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return conform(raw, with_types(SCHEMAS["shop_orders"], order_date=DATE))
 
 
+def profile_records(raw: DataFrame) -> DataFrame:
+    """Count the values in each column of customers, products or orders, before and after typing."""
+    dates = {name: parse_date(F.col(name)) for name in ("signup_date", "order_date") if name in raw.columns}
+    numbers = {field.name: finite(field.name) for field in raw.schema if field.dataType == DOUBLE}
+    return profile_columns(raw, dates | numbers)
+
+
 def fill_customer_gaps(customers: DataFrame) -> DataFrame:
     """Drop nameless customers, title-case names, and fill in missing cities and loyalty points.
 

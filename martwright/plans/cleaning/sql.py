@@ -1,11 +1,12 @@
 """The clean tables and the cleaning reports, stated in DuckDB SQL."""
 
-from martwright.plans.sql_terms import EVENTS, finite, readable_date, strip_whitespace
+from martwright.plans.sql_terms import EVENTS, finite, readable_date, readable_time, strip_whitespace
+from martwright.sources.datasets import SCHEMAS
+
+_CLEAN_CITY = "upper(trim(city, ' ')[1]) || lower(trim(city, ' ')[2:])"
 
 CLEAN_CUSTOMERS = f"""
-WITH tidied AS (
-    SELECT *, upper(trim(city, ' ')[1]) || lower(trim(city, ' ')[2:]) AS clean_city FROM shop_customers
-)
+WITH tidied AS (SELECT *, {_CLEAN_CITY} AS clean_city FROM shop_customers)
 SELECT customer_id, customer_name, regexp_replace(lower(trim(email, ' ')), '[0-9]', '', 'g') AS email,
        clean_city AS city, {readable_date("signup_date")} AS signup_date,
        coalesce(tidied.city <> clean_city, false) AS city_changed
@@ -75,3 +76,42 @@ SELECT event_id, event_type,
                        'serach', 'search'), 'clik', 'click') AS result
 FROM clickstream
 """
+
+CITY_CORRECTIONS = f"""
+SELECT city AS raw_city, {_CLEAN_CITY} AS city, count(*) AS customers
+FROM shop_customers WHERE city <> {_CLEAN_CITY} GROUP BY 1 ORDER BY 3 DESC, 1
+"""
+
+TIME_LAYOUTS = f"""
+WITH judged AS (
+    SELECT CASE regexp_replace(replace(event_timestamp, '0000', 'none'), '[0-9]', '0', 'g')
+               WHEN '0000-00-00T00:00:00Z' THEN 'yyyy-MM-ddTHH:mm:ssZ'
+               WHEN '0000-00-00 00:00:00' THEN 'yyyy-MM-dd HH:mm:ss'
+               WHEN '00/00/0000 00:00' THEN 'dd/MM/yyyy HH:mm' END AS layout,
+           event_timestamp[4:6] || event_timestamp[1:3] || event_timestamp[7:] AS swapped,
+           {readable_time("event_timestamp")} IS NOT NULL AS as_written,
+           {readable_time("swapped")} IS NOT NULL AS when_swapped
+    FROM clickstream
+)
+SELECT layout, count(*) AS events, count(*) FILTER (as_written) AS readable,
+       count(*) FILTER (layout LIKE 'dd%' AND as_written AND NOT when_swapped) AS day_first_only,
+       count(*) FILTER (layout LIKE 'dd%' AND when_swapped AND NOT as_written) AS month_first_only
+FROM judged GROUP BY 1
+"""
+
+
+def _column_profile(table: str, name: str, kind: str) -> str:
+    kind = "date" if name.endswith("_date") else kind
+    typed = {"date": readable_date(name), "double": finite(name)}.get(kind, name)
+    return f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count,
+           count({name}) AS raw_non_null, count({typed}) AS typed_non_null
+    FROM shop_{table}
+    """
+
+
+SHOP_TABLE_PROFILES = " UNION ALL ".join(
+    _column_profile(table, field.name, field.dataType.simpleString())
+    for table in ("customers", "products", "orders")
+    for field in SCHEMAS[f"shop_{table}"]
+)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_index
+from martwright.functions.dates import month_index, month_label
 from martwright.functions.money import from_cents, sum_money
+from martwright.functions.numeric import percentage
 from martwright.operators.ordering import top_rows
 from martwright.operators.rows import one_per_key
 from martwright.plans.shop.revenue import dated_paid_orders, paid_orders, revenue_by
@@ -41,6 +42,25 @@ def consecutive_month_buyers(orders: DataFrame, customers: DataFrame) -> DataFra
     return _named(buyers, customers).orderBy(F.desc("consecutive_orders"), "customer_id")
 
 
+def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Group customers by the month of their first paid order, and count how many buy in each later month."""
+    buyers = (
+        dated_paid_orders(orders)
+        .groupBy("customer_id")
+        .agg(F.min("order_date").alias("first_order"), F.collect_set(month_index("order_date")).alias("months"))
+    )
+    months_later = (F.col("month") - month_index("first_order")).alias("months_later")
+    active = (
+        _named(buyers, customers)
+        .select("first_order", F.explode("months").alias("month"))
+        .groupBy(month_label("first_order").alias("cohort"), months_later)
+        .agg(F.count("*").alias("customers"))
+    )
+    cohort_size = F.first("customers").over(Window.partitionBy("cohort").orderBy("months_later"))
+    retention = active.withColumn("retention_pct", percentage(F.col("customers"), cohort_size))
+    return retention.orderBy("cohort", "months_later")
+
+
 def customers_per_city(customers: DataFrame) -> DataFrame:
     """Count the customer rows of each city as written, largest first."""
     cities = customers.groupBy("city").agg(F.count("*").alias("total_customers"))

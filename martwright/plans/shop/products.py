@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.money import from_cents
+from martwright.functions.money import from_cents, to_cents
 from martwright.functions.numeric import finite, percentage
 from martwright.operators.ordering import top_per_group
 from martwright.operators.rows import one_per_key
@@ -38,6 +38,30 @@ def best_product_per_category(orders: DataFrame, products: DataFrame) -> DataFra
     ).orderBy(F.desc("revenue"), "product_id")
 
 
+def category_margins(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Return each category's revenue, cost and margin, over the paid orders for which both are known."""
+    costed = products.withColumn("unit_cost", to_cents("cost_price"))
+    listed = one_per_key(costed, "product_id", "category", "unit_cost").dropna(subset="unit_cost")
+    sold = (
+        paid_orders(orders)
+        .dropna(subset="cents")
+        .groupBy("product_id")
+        .agg(F.sum("cents").alias("cents"), F.sum("quantity").alias("units"))
+    )
+    revenue, cost = F.sum("cents"), F.sum(F.col("units") * F.col("unit_cost"))
+    return (
+        sold.join(listed, "product_id")
+        .groupBy("category")
+        .agg(
+            from_cents(revenue).alias("revenue"),
+            from_cents(cost).alias("cost"),
+            from_cents(revenue - cost).alias("margin"),
+            percentage(revenue - cost, revenue).alias("margin_pct"),
+        )
+        .orderBy(F.desc("margin"), "category")
+    )
+
+
 def refund_rates(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Return the share of each listed product's settled (paid or refunded) orders that were refunded."""
     rates = _product_refunds(orders, products).withColumn(

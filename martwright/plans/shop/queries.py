@@ -31,6 +31,11 @@ def consecutive_month_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.consecutive_month_buyers(_orders(spark, data_dir), listed)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each month's first-time buyers buy again in later months."""
+    return customers.cohort_retention(_orders(spark, data_dir), load(spark, data_dir, "shop_customers"))
+
+
 def customers_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers of each city."""
     return customers.customers_per_city(load(spark, data_dir, "shop_customers"))
@@ -59,6 +64,11 @@ def best_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.best_product_per_category(_orders(spark, data_dir), listed)
 
 
+def category_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each category earns over the cost of the goods sold."""
+    return products.category_margins(_orders(spark, data_dir), load(spark, data_dir, "shop_products"))
+
+
 def product_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the products by how often their orders are refunded."""
     return products.refund_rates(_orders(spark, data_dir), load(spark, data_dir, "shop_products"))

@@ -165,3 +165,31 @@ SELECT order_id, CAST(net AS DOUBLE) AS subtotal, CAST(round(net * 0.05, 2) AS D
        quantity || ' x ' || {_printed("price")} || ' = ' || {_printed("net")} AS label
 FROM priced
 """
+
+COHORT_RETENTION = f"""
+WITH {PAID_ORDERS},
+dated AS (
+    SELECT customer_id, day, min(day) OVER (PARTITION BY customer_id) AS first_day,
+           strftime(first_day, '%Y-%m') AS cohort
+    FROM paid_orders SEMI JOIN shop_customers USING (customer_id) WHERE day IS NOT NULL
+),
+sizes AS (SELECT cohort, count(DISTINCT customer_id) AS size FROM dated GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', first_day, day) AS INTEGER) AS months_later,
+       count(DISTINCT customer_id) AS customers, {percentage("customers", "min(size)")} AS retention_pct
+FROM dated JOIN sizes USING (cohort) GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+CATEGORY_MARGINS = f"""
+WITH costs AS (
+    SELECT product_id, min(category) AS category, min({money("cost_price")}) AS unit_cost
+    FROM shop_products GROUP BY 1
+),
+sales AS (
+    SELECT category, quantity * {money("unit_price")} AS earned, quantity * unit_cost AS spent
+    FROM shop_orders JOIN costs USING (product_id) WHERE lower(payment_status) = 'paid'
+)
+SELECT category, CAST(sum(earned) AS DOUBLE) AS revenue, CAST(sum(spent) AS DOUBLE) AS cost,
+       CAST(sum(earned - spent) AS DOUBLE) AS margin,
+       {percentage("100 * sum(earned - spent)", "100 * sum(earned)")} AS margin_pct
+FROM sales WHERE earned - spent IS NOT NULL GROUP BY 1 ORDER BY margin DESC, 1 NULLS FIRST
+"""

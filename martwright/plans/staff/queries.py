@@ -15,6 +15,13 @@ def employee_selections(spark: SparkSession, data_dir: str, selections: Selectio
     return reports.select_employees(*_staff(spark, data_dir), selections or Selections())
 
 
+def employee_name_search(
+    spark: SparkSession, data_dir: str, pattern: str = "L%", ignore_case: bool = True
+) -> DataFrame:
+    """Find employees by a ``LIKE`` pattern for their first name."""
+    return reports.named_like(*_staff(spark, data_dir), pattern, ignore_case)
+
+
 def employee_sort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each employee's place in three orders of the whole staff."""
     return reports.sort_orders(load(spark, data_dir, "employees"))
@@ -35,6 +42,11 @@ def department_summary(spark: SparkSession, data_dir: str, more_than: int = 1) -
     return reports.department_summary(*_staff(spark, data_dir), more_than)
 
 
+def department_pay(spark: SparkSession, data_dir: str, more_than: int = 0) -> DataFrame:
+    """Show head count, pay and age per department id, also for ids that no department has."""
+    return reports.department_pay(load(spark, data_dir, "employees"), more_than)
+
+
 def department_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cities in which each department's employees live."""
     return reports.department_cities(load(spark, data_dir, "employees"))

@@ -54,6 +54,13 @@ def select_employees(employees: DataFrame, departments: DataFrame, selections: S
     return with_each_label(staff, selections.rules(), "selection").select("selection", *_PERSON)
 
 
+def named_like(employees: DataFrame, departments: DataFrame, pattern: str, ignore_case: bool) -> DataFrame:
+    """Return the employees whose first name fits a ``LIKE`` pattern, with their department if it is known."""
+    name = F.col("first_name")
+    found = employees.filter(name.ilike(pattern) if ignore_case else name.like(pattern))
+    return join_lookup(found, departments, ["department_id"]).select(*_PERSON, "department_name", "location")
+
+
 def sort_orders(employees: DataFrame) -> DataFrame:
     """Give each employee's place by salary (highest first), by age, and by city then salary."""
     orders = {
@@ -82,6 +89,12 @@ def department_summary(employees: DataFrame, departments: DataFrame, more_than:
     )
 
 
+def department_pay(employees: DataFrame, more_than: int = 0) -> DataFrame:
+    """Return head count, pay and age for each department id, listed or not, with ``more_than`` employees."""
+    departments = employees.groupBy("department_id").agg(*_head_count_pay_and_age())
+    return departments.filter(F.col("head_count") > more_than).orderBy(F.asc_nulls_last("department_id"))
+
+
 def department_cities(employees: DataFrame) -> DataFrame:
     """List the distinct pairs of department id and home city."""
     return employees.select("department_id", "city").distinct()

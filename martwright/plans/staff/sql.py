@@ -75,3 +75,10 @@ WITH updated AS (
 )
 SELECT * FROM updated WHERE salary IS NULL OR salary >= 48000
 """
+
+DEPARTMENT_PAY = f"SELECT department_id, {_FIGURES} FROM employees GROUP BY 1 ORDER BY 1"
+
+NAMED_EMPLOYEES = """
+SELECT employee_id, first_name, last_name, salary, department_name, location
+FROM employees LEFT JOIN departments USING (department_id) WHERE first_name[1] IN ('L', 'l')
+"""

@@ -29,6 +29,11 @@ def event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.event_mix(_events(spark, data_dir))
 
 
+def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the bars of the dashboard's page, device and event type charts."""
+    return reports.dashboard_charts(_events(spark, data_dir))
+
+
 def daily_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each page's views per day and device."""
     return reports.daily_page_views(_events(spark, data_dir))
@@ -46,10 +51,12 @@ def customer_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSI
 
 def sessionize_events(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Label every identified event with its session number."""
-    raw = load(spark, data_dir, "clickstream")
-    # Counting all events, not just the clean ones, finds the busy customers without parsing any time.
-    busy_customers = HotKeys.find(normalize_events(raw), ["customer_id"])
-    return reports.sessionized_events(clean_events(raw), gap, busy_customers)
+    return reports.sessionized_events(_events(spark, data_dir), gap, _busy_customers(spark, data_dir))
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Count per month the sessions that get from a page view to the cart and to a purchase."""
+    return reports.purchase_funnel(_events(spark, data_dir), gap, _busy_customers(spark, data_dir))
 
 
 def gold_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,3 +83,8 @@ def raw_traffic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(load(spark, data_dir, "clickstream"))
+
+
+def _busy_customers(spark: SparkSession, data_dir: str) -> HotKeys:
+    """Go by all events rather than the clean ones, so that no time has to be parsed."""
+    return HotKeys.find(normalize_events(load(spark, data_dir, "clickstream")), ["customer_id"])

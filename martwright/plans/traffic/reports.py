@@ -35,6 +35,27 @@ def event_mix(events: DataFrame) -> DataFrame:
     return frequencies(events, "event_type", "events").orderBy(F.desc("events"), "event_type")
 
 
+def dashboard_charts(events: DataFrame) -> DataFrame:
+    """Return the bars of the page, device and event type charts, from one pass over the events.
+
+    ``bar_pct`` is a bar's length relative to the longest of its chart. A null is labelled ``(none)``.
+    """
+    charted = events.unpivot([], ["page_url", "device_type", "event_type"], "chart", "label")
+    bars = charted.groupBy("chart", "label").agg(F.count("*").alias("events"))
+    one_per_chart = bars.groupBy("chart").agg(F.sum("events").alias("total"), F.max("events").alias("longest"))
+    return (
+        bars.join(F.broadcast(one_per_chart), "chart")
+        .select(
+            "chart",
+            F.coalesce("label", F.lit("(none)")).alias("label"),
+            "events",
+            percentage(F.col("events"), F.col("total")).alias("pct"),
+            percentage(F.col("events"), F.col("longest"), places=1).alias("bar_pct"),
+        )
+        .orderBy("chart", F.desc("events"), "label")
+    )
+
+
 def daily_page_views(events: DataFrame) -> DataFrame:
     """Count each page's views per day: all, from mobile devices and from desktops."""
     return events.groupBy(F.to_date("event_timestamp").alias("event_date"), "page_url").agg(
@@ -71,6 +92,31 @@ def session_kpis(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
+def purchase_funnel(events: DataFrame, gap: timedelta = SESSION_GAP, hot: HotKeys | None = None) -> DataFrame:
+    """Count, by the month they start in, the sessions that view a page, also fill a cart, and also buy."""
+
+    def holds(event_type: str) -> Column:
+        return F.bool_or(F.col("event_type") == event_type)
+
+    steps = events.select("customer_id", "event_timestamp", "event_type")
+    reached = (
+        sessionize(steps, "customer_id", "event_timestamp", gap, hot)
+        .groupBy("customer_id", "session_no")
+        .agg(
+            month_label(F.min("event_timestamp")).alias("month"),
+            holds("pageview").alias("viewed"),
+            (holds("pageview") & holds("addtocart")).alias("carted"),
+            (holds("pageview") & holds("addtocart") & holds("purchase")).alias("purchased"),
+        )
+    )
+    months = reached.groupBy("month").agg(
+        F.count("*").alias("sessions"),
+        *(F.count_if(step).alias(step) for step in ("viewed", "carted", "purchased")),
+        percentage(F.count_if("purchased"), F.count_if("viewed")).alias("conversion_pct"),
+    )
+    return months.orderBy("month")
+
+
 def dashboard(classified: DataFrame, kpis: DataFrame) -> DataFrame:
     """Return the headline figures, from events with their ``reject_reason`` and their session KPIs."""
     is_clean = F.col("reject_reason").isNull()

@@ -81,3 +81,31 @@ SELECT dimension, label, count(*) AS events,
        {percentage("count(*)", "(SELECT count(*) FROM clickstream)")} AS pct
 FROM labelled WHERE label IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 3 DESC, 2
 """
+
+DASHBOARD_CHARTS = f"""
+WITH {EVENTS},
+charted AS (
+    SELECT unnest(['page_url', 'device_type', 'event_type']) AS chart,
+           unnest([page_url, device_type, event_type]) AS value
+    FROM clean_events
+)
+SELECT chart, coalesce(value, '(none)') AS label, count(*) AS events,
+       {percentage("count(*)", "sum(count(*)) OVER (PARTITION BY chart)")} AS pct,
+       {percentage("count(*)", "max(count(*)) OVER (PARTITION BY chart)", 1)} AS bar_pct
+FROM charted GROUP BY chart, value ORDER BY 1, 3 DESC, 2
+"""
+
+PURCHASE_FUNNEL = f"""
+WITH {SESSIONS},
+visits AS (
+    SELECT strftime(min(event_timestamp), '%Y-%m') AS month, list(event_type) AS types
+    FROM session_events GROUP BY customer_id, session_no
+),
+months AS (
+    SELECT month, count(*) AS sessions, count(*) FILTER (list_contains(types, 'pageview')) AS viewed,
+           count(*) FILTER (list_has_all(types, ['pageview', 'addtocart'])) AS carted,
+           count(*) FILTER (list_has_all(types, ['pageview', 'addtocart', 'purchase'])) AS purchased
+    FROM visits GROUP BY 1
+)
+SELECT *, {percentage("purchased", "viewed")} AS conversion_pct FROM months ORDER BY month
+"""

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.labels import first_match
 from martwright.functions.parsing import is_integer, is_number
-from martwright.sources.csv_records import records
+from martwright.sources.csv_records import has_broken_records, records
 from martwright.sources.filesystem import require_replaceable
 from martwright.sources.schemas import BIGINT, DOUBLE, TEXT, column_named, conform, schema_of, text_schema
 
@@ -28,7 +28,7 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# One task reads a file of up to this many bytes. Splitting a larger one costs a shuffle.
+# One task reads a file of up to this many bytes. Splitting a larger one takes further passes over it.
 SPLIT_ABOVE = 1 << 30
 
 _TYPE_OF_KIND = {"integer": BIGINT, "number": DOUBLE, "text": TEXT}
@@ -43,15 +43,22 @@ def read_fields(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE)
     """Read every column as text, under the name that the header gives it."""
     header = _header_line(spark, path)
     schema = text_schema(_column_names(header))
-    file_by_file = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-
     is_large = F.col("_metadata.file_size") > split_above
-    lines_of_large_files = spark.read.text(path, lineSep="\n").filter(is_large)
-    if not header or lines_of_large_files.isEmpty():
-        return file_by_file
-    fields = F.from_csv("record", F.lit(schema.toDDL()), {"escape": '"'})
-    block_by_block = records(lines_of_large_files, header).select(F.inline(F.array(fields)))
-    return file_by_file.filter(~is_large).union(block_by_block)
+
+    def large_files(**options: object) -> DataFrame:
+        return spark.read.options(**options).text(path).filter(is_large)
+
+    def parsed(**options: object) -> DataFrame:
+        return spark.read.options(**READ_OPTIONS | options).schema(schema).csv(path)
+
+    if not header or large_files().isEmpty():
+        return parsed()
+    if has_broken_records(large_files()):
+        fields = F.from_csv("record", F.lit(schema.toDDL()), {"escape": '"'})
+        split = records(large_files(lineSep="\n"), header).select(F.inline(F.array(fields)))
+    else:
+        split = parsed(multiLine=False).filter(is_large)
+    return parsed().filter(~is_large).union(split)
 
 
 def read_csv(

@@ -2,8 +2,8 @@
 
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot tell where
 the next record begins, and Spark reads such a file in one task. Here the file is read as lines, in
-blocks. A line with an odd number of quotes enters or leaves a field, so counting those lines from
-the top of the file tells which lines belong together.
+blocks. A line with an odd number of quotes enters or leaves a field, so those lines pair up as the
+first and last lines of the broken records. Only they, and the lines between them, are shuffled.
 """
 
 from __future__ import annotations
@@ -17,51 +17,62 @@ _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_IN_OPEN_FIELD = rf'\A(?:(?:{_OPEN_FIELD}"|[^",][^,]*+|),)*+{_OPEN_FIELD}\z'
 
 
-def records(lines: DataFrame, header: str) -> DataFrame:
-    """Return each ``record`` after the header, given files read as text with a line feed as separator."""
-    value = F.col("value")
-    located = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        value,
-        (F.length(value) - F.length(F.replace(value, F.lit('"')))).bitwiseAND(1).alias("is_odd"),
-    )
-    # Spark may cut the files differently each time it reads them, so the blocks are written down.
-    numbered = _with_odd_lines_so_far(materialize(located)).filter(_is_after_header(header))
-
-    is_inside, is_odd = F.col("odd_so_far") % 2 == 1, F.col("is_odd") == 1
-    stray_quote = is_inside & is_odd & ~value.rlike(_ENDS_IN_OPEN_FIELD)
-    piece = F.when(stray_quote, _failure("has a quote inside an unquoted field")).otherwise(value)
-    joined = (
-        numbered.filter(is_inside | is_odd)
-        .groupBy("file", F.ceil(F.col("odd_so_far") / 2))
-        .agg(F.sort_array(F.collect_list(F.struct("block", "place", piece.alias("value")))).alias("pieces"))
-        .select(F.array_join("pieces.value", "\n").alias("value"))
-    )
-    whole = numbered.filter(~is_inside & ~is_odd).select(value)
-    return whole.union(joined).select(_without_return(value).alias("record")).filter(F.col("record") != "")
+def has_broken_records(lines: DataFrame) -> bool:
+    """Tell whether any record of some files, read as text, takes more than one line."""
+    return not lines.filter(F.col("value").contains('"') & F.col("value").rlike(_ENDS_IN_OPEN_FIELD)).isEmpty()
 
 
-def _with_odd_lines_so_far(located: DataFrame) -> DataFrame:
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    one_per_block = (
-        located.groupBy("file", "block")
-        .agg(F.sum("is_odd").alias("odd"), F.min("place").alias("first_place"))
-        .withColumn("odd_before", F.zeroifnull(F.sum("odd").over(earlier_blocks)))
+def records(lines: DataFrame, header: str) -> DataFrame:
+    """Return each ``record`` after the header, given files read as text with a line feed as separator."""
+    numbered = _numbered(lines)
+    broken = materialize(_lines_of_broken_records(numbered))
+    mended = (
+        numbered.join(broken, ["file", "line_no"])
+        .groupBy("file", "first_line")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("pieces"))
+        .select("file", F.col("first_line").alias("line_no"), F.array_join("pieces.value", "\n").alias("value"))
     )
-    in_block = F.sum("is_odd").over(Window.partitionBy("file", "block").orderBy("place"))
-    return located.join(one_per_block, ["file", "block"]).withColumn("odd_so_far", F.col("odd_before") + in_block)
-
+    whole = numbered.join(broken, ["file", "line_no"], "left_anti").select(*mended.columns)
 
-def _is_after_header(header: str) -> Column:
-    is_first = (F.col("block") == 0) & (F.col("place") == F.col("first_place"))
-    is_header = _without_return(F.col("value")) == header
-    return F.when(~is_first, True).when(is_header, False).otherwise(_failure("does not start with the header"))
+    record = F.rtrim("value", F.lit("\r"))
+    is_data = F.when(F.col("line_no") > 0, record != "").when(record == header, False)
+    data = whole.union(mended).filter(is_data.otherwise(_failure("does not start with the header")))
+    return data.select(record.alias("record"))
 
 
-def _without_return(line: Column) -> Column:
-    return F.rtrim(line, F.lit("\r"))
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Give each line its ``line_no`` in its file, and the number of odd lines in earlier blocks."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    # Spark may cut the files differently each time it reads them, so the blocks are written down.
+    located = materialize(
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            (quotes % 2 == 1).alias("is_odd"),
+            "value",
+        )
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    one_per_block = located.groupBy("file", "block").agg(
+        (F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min("place")).alias("shift"),
+        F.zeroifnull(F.sum(F.count_if("is_odd")).over(earlier)).alias("odd_before"),
+    )
+    shifted = located.join(materialize(one_per_block), ["file", "block"])
+    return shifted.withColumn("line_no", F.col("place") + F.col("shift"))
+
+
+def _lines_of_broken_records(numbered: DataFrame) -> DataFrame:
+    turn = F.col("odd_before") + F.row_number().over(Window.partitionBy("file", "block").orderBy("line_no"))
+    is_stray = (F.col("turn") % 2 == 1) & ~F.col("value").rlike(_ENDS_IN_OPEN_FIELD)
+    pair = F.when(is_stray, _failure("has a quote inside an unquoted field")).otherwise(F.ceil(F.col("turn") / 2))
+    return (
+        numbered.filter("is_odd")
+        .withColumn("turn", turn)
+        .groupBy("file", pair)
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .select("file", "first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
+    )
 
 
 def _failure(problem: str) -> Column:

@@ -27,6 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCH_ROWS = 10_000
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
+# Element names of SpreadsheetML, the XML inside a workbook.
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_SHEET, _ROW, _VALUE = f"{_MAIN}sheet", f"{_MAIN}row", f"{_MAIN}v"
+_SHARED_TEXT, _INLINE_TEXT, _RUN, _TEXT = f"{_MAIN}si", f"{_MAIN}is", f"{_MAIN}r", f"{_MAIN}t"
+
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema``, found by header, from ``sheet`` of every ``.xlsx`` file.
@@ -64,7 +69,7 @@ def _sheet_parts(workbook: zipfile.ZipFile) -> dict[str, str]:
     """Map each sheet's name to the archive member that holds it."""
     links = ElementTree.fromstring(workbook.read("xl/_rels/workbook.xml.rels"))
     members = {link.get("Id"): posixpath.join("xl", link.get("Target")).lstrip("/") for link in links}
-    sheets = ElementTree.fromstring(workbook.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
+    sheets = ElementTree.fromstring(workbook.read("xl/workbook.xml")).iter(_SHEET)
     return {
         sheet.get("name"): members[link_id]
         for sheet in sheets
@@ -77,8 +82,8 @@ def _filled_rows(workbook: zipfile.ZipFile, part: str) -> Iterator[dict[str, str
     """Yield the non-empty cells of each row, by column letter."""
     shared = []
     if "xl/sharedStrings.xml" in workbook.namelist():
-        shared = [_text(item) for item in _elements(workbook, "xl/sharedStrings.xml", "}si")]
-    for row in _elements(workbook, part, "}row"):
+        shared = [_text(item) for item in _elements(workbook, "xl/sharedStrings.xml", _SHARED_TEXT)]
+    for row in _elements(workbook, part, _ROW):
         cells, letter = {}, ""
         for cell in row:
             letter = cell.get("r", "").rstrip("0123456789") or _next_letter(letter)
@@ -88,29 +93,26 @@ def _filled_rows(workbook: zipfile.ZipFile, part: str) -> Iterator[dict[str, str
             yield cells
 
 
-def _elements(workbook: zipfile.ZipFile, part: str, tag_end: str) -> Iterator[ElementTree.Element]:
+def _elements(workbook: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     """Stream the elements of one kind, so that a large sheet is never held as a tree."""
     with workbook.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(tag_end):
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
 def _value(cell: ElementTree.Element, shared: Sequence[str]) -> str | None:
-    for child in cell:
-        if child.tag.endswith("}is"):
-            return _text(child)
-        if child.tag.endswith("}v") and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
-    return None
+    if (inline := cell.find(_INLINE_TEXT)) is not None:
+        return _text(inline)
+    stored = cell.findtext(_VALUE)
+    return shared[int(stored)] if stored and cell.get("t") == "s" else stored
 
 
 def _text(item: ElementTree.Element) -> str:
-    """Join the plain and formatted runs of a string, leaving out its pronunciation hints."""
-    runs = (run for child in item if not child.tag.endswith("}rPh") for run in child.iter())
-    text = "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    """Return a plain string or join its formatted runs, leaving out pronunciation hints."""
+    text = item.findtext(_TEXT) or "".join(run.findtext(_TEXT, "") for run in item.findall(_RUN))
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _next_letter(letter: str) -> str:

@@ -27,6 +27,10 @@ BAD_TIMES = [
     *(" 2026-03-08 10:00:00", "2026-03-08 10:00:00\n", "2026-03-08T10:00:00+02:00"),
 ]
 TIME_LAYOUTS = ["%Y-%m-%dT%H:%M:%SZ", "%Y-%m-%d %H:%M:%S", "%d/%m/%Y %H:%M"]
+EVENT_TYPES = [
+    *(None, "", "page_view", "Page View", " Cl-ik", "click\t"),
+    *("SERACH", "double_clik", "Add to Cart", "purchase"),
+]
 MARKS = [None, "", "0", "35", "40", "60", "75", "90", "100", "100.0", "100.04", "89.95", "034.94", "-5", "5.", " 50"]
 
 # Clocks in New York skip an hour at 02:00 on 8 March 2026. The others end a week and a month.
@@ -67,7 +71,7 @@ def generate(seed):
             600,
             event_id=ID_TEXTS,
             customer_id=ID_TEXTS,
-            event_type=[None, "", "page_view", "Page View", " Cl-ik", "click\t", "SERACH", "double_clik"],
+            event_type=EVENT_TYPES,
             page_url=TEXTS,
             event_timestamp=event_time,
             device_type=[None, "", "mobile", "MOBILE", "mobile ", "Desktop", "Unknown", "TÉLÉ"],

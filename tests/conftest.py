@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setSystemProperty("derby.stream.error.file", str(home / "derby.log"))
     return session
 
 

@@ -19,7 +19,7 @@ def write_tables(folder, **tables):
     """Write all raw tables from lists of dicts. Tables left out are empty, columns left out null."""
     for name, schema in SCHEMAS.items():
         rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
-        pq.write_table(rows, table_path(folder, name))
+        pq.write_table(rows, table_path(folder, name), row_group_size=100)
     return str(folder)
 
 
@@ -82,14 +82,17 @@ def assert_matches_sql(frame, statement, data_dir, ordered=False):
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _same(got, wanted):

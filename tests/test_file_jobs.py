@@ -1,8 +1,10 @@
 """The mart build, the file-to-file report and the command line, on small made-up files."""
 
+from datetime import date, timedelta
+
 import pytest
 
-from martwright import cli
+from martwright import catalog, cli
 from martwright.jobs.exports import export_city_category_report, export_event_formats
 from martwright.jobs.marts import build_marts
 from martwright.plans.cleaning.events import clean_events
@@ -61,12 +63,14 @@ def run(spark, capsys):
     return command
 
 
-def test_command_line_loads_the_shop_and_shows_its_alert(run, tmp_path):
+def test_command_line_loads_the_shop_then_shows_its_alert_and_queries_its_tables(run, tmp_path):
     loaded = run("shop-load", deliver(tmp_path / "in"), tmp_path / "out", "--run-id", "r1", "--run-date", "2026-06-30")
     assert "clickstream_rejected" in loaded
     assert "3 error(s), 5 warning(s)" in run("alert", tmp_path / "out", "--run-id", "r1")
     assert "3 error(s), 5 warning(s)" in run("alert", tmp_path / "out")
     assert "clean run" in run("alert", tmp_path / "out", "--run-id", "r2")
+    bought = "SELECT DISTINCT city, category FROM orders_clean NATURAL JOIN customers_clean NATURAL JOIN products_clean"
+    assert "|Port velmora|Kitchenware|" in run("sql", tmp_path / "out", bought)
 
 
 def test_command_line_fails_when_a_sales_file_is_refused(run, tmp_path):
@@ -89,4 +93,28 @@ def test_command_line_runs_file_jobs_and_streams(spark, run, tmp_path, report_in
 def test_command_line_saves_a_whole_report(spark, run, tmp_path, sample_tables):
     run("report", "top_routes", sample_tables, "--save-in", tmp_path)
     saved = spark.read.parquet(str(tmp_path / "top_routes"))
-    assert rows_of(saved) == rows_of(cli.reports()["top_routes"](spark, sample_tables))
+    assert rows_of(saved) == rows_of(catalog.reports()["top_routes"](spark, sample_tables))
+
+
+def test_command_line_passes_parameters_to_a_report(spark, run, tmp_path, sample_tables):
+    run("report", "top_pickup_zones", sample_tables, "--set", "limit=3", "--save-in", tmp_path)
+    assert spark.read.parquet(str(tmp_path / "top_pickup_zones")).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("assignment", "complaint"), [("size=3", "it takes: limit"), ("limit=few", "'few' is not a valid limit")]
+)
+def test_command_line_explains_a_wrong_parameter(run, capsys, assignment, complaint):
+    with pytest.raises(SystemExit):
+        run("report", "top_pickup_zones", "anywhere", "--set", assignment)
+    assert complaint in capsys.readouterr().err
+
+
+def test_parameters_are_read_as_their_declared_types():
+    def read(name, assignment):
+        return catalog.read_arguments(catalog.reports()[name], [assignment])
+
+    assert read("session_kpis", "gap=7.5") == {"gap": timedelta(seconds=450)}
+    assert read("invalid_orders", "run_date=2026-01-31") == {"run_date": date(2026, 1, 31)}
+    assert read("clean_orders", "output_dir=a=b") == {"output_dir": "a=b"}
+    assert read("employee_name_search", "ignore_case=False") == {"ignore_case": False}

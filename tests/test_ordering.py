@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martwright.operators import ordering
+from martwright.operators.skew import MIN_HOT_ROWS
 from martwright.sources.schemas import BIGINT, TEXT, from_records, schema_of
 from tests.support import largest_partition_share, rows_of, settings
 
@@ -29,14 +30,9 @@ def ledger(spark, hot_key, seed=0):
 def test_running_totals_equal_a_plain_window(spark, hot_key, min_hot_rows):
     entries = ledger(spark, hot_key)
     in_red = (F.col("total") < 0).cast("int")
-    actual = ordering.with_running_totals(
-        entries,
-        ["key"],
-        ["turn", "amount"],
-        {"step": F.lit(1), "total": F.col("amount")},
-        {"times_in_red": in_red},
-        min_hot_rows=min_hot_rows,
-    )
+    passes = [{"step": F.lit(1), "total": F.col("amount")}, {"times_in_red": in_red}]
+    with settings(spark, {MIN_HOT_ROWS: min_hot_rows}):
+        actual = ordering.with_running_totals(entries, ["key"], ["turn", "amount"], *passes)
 
     by_step = Window.partitionBy("key").orderBy("step")
     expected = (
@@ -50,7 +46,7 @@ def test_running_totals_equal_a_plain_window(spark, hot_key, min_hot_rows):
 
 def test_a_key_made_only_of_copies_is_spread_over_tasks(spark):
     copies = spark.range(0, 64_000, 1, 32).select(F.lit("hot").alias("key"), F.lit(1).alias("turn"))
-    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+    with settings(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": True}):
         numbered = ordering.with_running_totals(copies, ["key"], ["turn"], {"step": F.lit(1)})
         assert largest_partition_share(numbered) < 0.25
         assert numbered.agg(F.count_distinct("step"), F.min("step"), F.max("step")).first() == (64_000, 1, 64_000)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from martwright.cli import reports
+from martwright.catalog import reports
 from tests.support import settings
 
 REPORTS = reports()

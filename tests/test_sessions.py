@@ -1,12 +1,14 @@
 """Sessions equal those found by walking through each visitor's events in time order."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.sessions import activity_spans, merge_spans, sessionize, sessions
+from martwright.operators.sessions import activity_spans, merge_spans, session_counts, sessionize, sessions
+from martwright.operators.skew import MIN_HOT_ROWS
 from martwright.sources.schemas import BIGINT, TIME, from_records, schema_of
 from tests.support import largest_partition_share, rows_of, settings
 
@@ -39,9 +41,23 @@ def test_only_a_pause_over_the_gap_starts_a_session(spark, seconds, count):
 
 @pytest.mark.parametrize("start", [START, datetime(1969, 12, 31, 23, 59)])
 @pytest.mark.parametrize("gap", [GAP, timedelta(seconds=1.5), timedelta(days=3)])
-def test_labels_equal_a_walk_through_the_events(spark, start, gap):
+@pytest.mark.parametrize("min_hot_rows", [100, 10**9], ids=["one hot visitor", "none hot"])
+def test_labels_equal_a_walk_through_the_events(spark, start, gap, min_hot_rows):
     events = random_events(start, gap)
-    assert rows_of(sessionize(from_records(spark, events, VISITS), "visitor", "time", gap)) == walk(events, gap)
+    with settings(spark, {MIN_HOT_ROWS: min_hot_rows}):
+        assert rows_of(sessionize(from_records(spark, events, VISITS), "visitor", "time", gap)) == walk(events, gap)
+
+
+def test_counts_equal_those_of_a_walk_through_the_events(spark):
+    events = random_events(START, GAP)
+
+    def counts(visitor):
+        own = [event for event in walk(events, GAP) if event[0] == visitor]
+        lengths = list(Counter(number for _, _, number in own).values())
+        return visitor, len(own), len(lengths), lengths.count(1), own[-1][1]
+
+    actual = session_counts(from_records(spark, events, VISITS), "visitor", "time", GAP)
+    assert rows_of(actual) == [counts(visitor) for visitor in (1, 2, 3)]
 
 
 def test_merging_the_sessions_of_parts_gives_the_sessions_of_the_whole(spark):
@@ -62,10 +78,11 @@ def test_one_busy_visitor_shrinks_before_the_window_and_stays_spread(spark):
     assert sessions(day, "visitor", "time", GAP).select("events").collect() == [(86_400,)]
 
 
-def test_a_burst_of_identical_events_stays_spread(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1], ids=["broadcast", "shuffled"])
+def test_a_burst_of_identical_events_stays_spread(spark, broadcast_limit):
     moment = F.expr("TIMESTAMP_NTZ '2026-01-01 00:00:00'")
     burst = spark.range(0, 80_000, 1, 16).select(F.lit(7).alias("visitor"), moment.alias("time"))
-    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+    with settings(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         labelled = sessionize(burst, "visitor", "time", GAP)
         assert largest_partition_share(labelled) < 0.3
         assert labelled.groupBy("session_no").count().collect() == [(1, 80_000)]

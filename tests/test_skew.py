@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import HotKeys, join_lookup, join_many_to_many
+from martwright.operators.skew import MIN_HOT_ROWS, HotKeys, join_lookup, join_many_to_many
 from tests.support import largest_partition_share, rows_of, settings
 
 
@@ -27,8 +27,10 @@ def counted(rows):
 
 def test_only_keys_beyond_a_fair_share_are_hot(spark):
     skewed = mostly(spark, None, "fact")
-    assert not HotKeys.find(spark.range(60_000), ["id"], min_rows=1)
-    assert not HotKeys.find(skewed, ["key"], min_rows=59_000)
+    with settings(spark, {MIN_HOT_ROWS: 1}):
+        assert not HotKeys.find(spark.range(60_000), ["id"])
+    with settings(spark, {MIN_HOT_ROWS: 59_000}):
+        assert not HotKeys.find(skewed, ["key"])
 
     hot = skewed.filter(HotKeys.find(skewed, ["key"]).is_hot)
     assert hot.filter(F.isnull("key")).count() == 58_000

@@ -56,10 +56,11 @@ def test_csv_columns_are_found_by_exact_header_name(spark, tmp_path, split_above
     assert rows_of(csv_files.read_fields(spark, path, split_above).select("Name")) == [(None,), ("NA",)]
 
 
-def test_parts_with_different_headers_are_refused_rather_than_misread(spark, tmp_path, split_above):
-    write_file(tmp_path / "a.csv", "id,price\n1,2\n")
-    write_file(tmp_path / "b.csv", "price,id\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform" if split_above else "not start with the header"):
+@pytest.mark.parametrize("price", ["2", '"2\n"'], ids=["one line", "two lines"])
+def test_parts_with_different_headers_are_refused_rather_than_misread(spark, tmp_path, split_above, price):
+    write_file(tmp_path / "a.csv", f"id,price\n1,{price}\n")
+    write_file(tmp_path / "b.csv", f"price,id\n{price},1\n")
+    with pytest.raises(Exception, match="header does not conform|does not start with the header"):
         csv_files.read_csv(spark, str(tmp_path), ITEMS, split_above).collect()
 
 
@@ -75,18 +76,21 @@ def test_line_breaks_in_fields_survive_wherever_a_file_is_cut(spark, tmp_path, s
     assert Counter(map(tuple, fields.collect())) == Counter([*records, ("short", None)])
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
-    path = write_file(tmp_path / "items.csv", "id,name\n" + "".join(f'{number},"x\ny"\n' for number in range(2000)))
+@pytest.mark.parametrize("name", ["x", "x\ny", "x\ry"])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, name):
+    path = write_file(tmp_path / "items.csv", "id,name\n" + "".join(f'{number},"{name}"\n' for number in range(2000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         items = csv_files.read_csv(spark, path, ITEMS, split_above=0)
-    assert rows_of(items) == [(number, "x\ny", None) for number in range(2000)]
-    assert largest_partition_share(items) < 0.3
+        assert rows_of(items) == [(number, name, None) for number in range(2000)]
+        assert largest_partition_share(items) < 0.3
 
 
-def test_a_stray_quote_in_a_large_file_is_an_error_rather_than_merged_rows(spark, tmp_path):
-    path = write_file(tmp_path / "items.csv", 'id,name\n1,12" pan\n2,Tea\n3,14" pan\n')
+def test_stray_quotes_in_a_large_file_never_merge_its_rows(spark, tmp_path):
+    content = 'id,name\n1,12" pan\n2,Tea\n3,14" pan\n'
+    items = csv_files.read_csv(spark, write_file(tmp_path / "plain.csv", content), ITEMS, split_above=0)
+    assert rows_of(items.select("name")) == [('12" pan',), ('14" pan',), ("Tea",)]
     with pytest.raises(Exception, match="quote inside an unquoted field"):
-        csv_files.read_csv(spark, path, ITEMS, split_above=0).collect()
+        csv_files.read_csv(spark, write_file(tmp_path / "broken.csv", content + '4,"a\nb"\n'), ITEMS, split_above=0)
 
 
 def test_types_are_inferred_from_every_row(spark, tmp_path):
