@@ -20,7 +20,7 @@ from martwright.plans.issues import reports as issue_reports
 from martwright.plans.issues.log import IssueLog
 from martwright.plans.words.counting import count_words_in_files
 from martwright.session import get_session
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import Warehouse, publish_view
 from martwright.streaming.clickstream import ingest_events, read_event_files
 from martwright.streaming.daily_sales import watch_daily_sales
 from martwright.streaming.sessions import maintain_sessions
@@ -100,7 +100,9 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query over the tables that a job stored in a folder."""
-    Warehouse(spark, args.output_dir).publish_views()
+    warehouse = Warehouse(spark, args.output_dir)
+    warehouse.publish_views()
+    publish_view("data_issues", IssueLog(warehouse).read())
     _show(spark.sql(args.query))
 
 

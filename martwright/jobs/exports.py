@@ -12,8 +12,8 @@ from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.datasets import SCHEMAS
 from martwright.sources.filesystem import data_size
 from martwright.sources.json_files import read_json_arrays, write_json_lines
+from martwright.sources.parquet_files import write_parquet
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Warehouse
 
 
 def export_city_category_report(
@@ -41,12 +41,11 @@ def export_sales_report(orders: DataFrame, customers: DataFrame, output_dir: str
 
 def export_event_formats(events: DataFrame, output_dir: str) -> DataFrame:
     """Write clean events as ``events.parquet`` and ``events.csv``, and compare contents and sizes."""
-    folder = Warehouse(events.sparkSession, output_dir)
-    parquet = folder.replace("events.parquet", events)
-    exports = {"csv": write_csv(parquet, folder.path("events.csv")), "parquet": parquet}
+    parquet = write_parquet(events, f"{output_dir}/events.parquet")
+    exports = {"csv": write_csv(parquet, f"{output_dir}/events.csv"), "parquet": parquet}
 
     def control_totals(file_format: str, stored: DataFrame) -> DataFrame:
-        size = data_size(folder.spark, folder.path(f"events.{file_format}"))
+        size = data_size(events.sparkSession, f"{output_dir}/events.{file_format}")
         return stored.agg(
             F.count("*").alias("row_count"),
             F.count("customer_id").alias("identified_events"),

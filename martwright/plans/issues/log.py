@@ -33,7 +33,7 @@ class IssueLog:
         self._spark = warehouse.spark
         self._buckets = buckets
         bucket = F.crc32("run_id") % buckets
-        self._table = PartitionedTable(self._spark, warehouse.path("data_issues"), ISSUES, "run_bucket", bucket)
+        self._table = PartitionedTable(self._spark, f"{warehouse.folder}/data_issues", ISSUES, "run_bucket", bucket)
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """Return the issues of one run, or of all. A log that was never written has none."""

@@ -70,7 +70,7 @@ def employee_table_changes(spark: SparkSession, data_dir: str, output_dir: str |
     employees = changes.raise_pay(warehouse.read("employees"), warehouse.read("departments"), "IT", 0.05)
     employees = changes.move_employee(employees, 109, "Brussels")
     employees = changes.remove_paid_below(employees, 48_000)
-    return warehouse.rewrite("employees", employees).drop("mark_1", "mark_2", "mark_3")
+    return warehouse.replace("employees", employees).drop("mark_1", "mark_2", "mark_3")
 
 
 def _staff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

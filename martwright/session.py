@@ -6,15 +6,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": False,
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
 
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    # A megabyte of Parquet holds some 100,000 events, which are worth a task of their own to parse.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Beyond this many groups a task sorts its rows rather than keep one sketch per day or zone.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 1024,
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
     """Return a session with the web UI off. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("martwright").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("martwright").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_SET.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -6,6 +6,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# Markers and checksums start with these, and Spark does not read them as data.
+_HIDDEN = ("_", ".")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is present."""
@@ -25,10 +28,22 @@ def has_arrived(spark: SparkSession, path: str) -> bool:
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
-    """List the names in a folder, without the markers and checksums that Spark ignores."""
+    """List the names in a folder, without the hidden ones."""
     file_system, location = _resolve(spark, folder)
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """Return the path of one data file in a folder, without listing them all; None if there is none."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return None
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        if not (name := listing.next().getPath().getName()).startswith(_HIDDEN):
+            return f"{folder}/{name}"
+    return None
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
@@ -46,6 +61,12 @@ def data_size(spark: SparkSession, path: str) -> int:
     return files.agg(F.sum("length")).first()[0] or 0
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Return a path with its file system, so that it means the same wherever it is used."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> str:
     """Create a new folder that is removed when the application ends, and return its full URI."""
     file_system, location = _resolve(spark, path)
@@ -53,7 +74,7 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    return full_uri(spark, path)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.sources.filesystem import exists
+from martwright.sources.filesystem import any_file, exists
 from martwright.sources.schemas import INT, from_records, with_types
 
 
@@ -23,20 +23,21 @@ def replace_partitions(
 ) -> None:
     """Make ``rows`` the whole content of some partitions, leaving all other partitions alone.
 
-    ``partitions`` lists the values of ``column`` (numbers or dates) that are replaced. Spark swaps
-    partitions in only once all new files are written, so ``rows`` may be computed from the old
-    ones. It skips a partition that gets no rows, so those are emptied separately.
+    ``partitions`` lists the values of ``column`` (numbers, dates or plain names) that are replaced.
+    Spark swaps partitions in only once all new files are written, so ``rows`` may be computed from
+    the old ones. It skips a partition that gets no rows, so those are emptied separately.
     """
+    spark = rows.sparkSession
 
     def writer(content: DataFrame) -> DataFrameWriter:
         return content.write.format(file_format).options(**(options or {})).mode("overwrite")
 
-    written = Observation()
-    observed = rows.observe(written, F.collect_set(column).alias("partitions"))
-    writer(observed).option("partitionOverwriteMode", "dynamic").partitionBy(column).save(path)
-    for value in set(partitions) - set(written.get["partitions"]):
-        nothing = from_records(rows.sparkSession, [], rows.drop(column).schema)
-        writer(nothing).save(f"{path}/{column}={value}")
+    old_files = {folder: any_file(spark, folder) for folder in (f"{path}/{column}={value}" for value in partitions)}
+    writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(column).save(path)
+    for folder, old_file in old_files.items():
+        was_skipped = exists(spark, old_file) if old_file else any_file(spark, folder) is None
+        if was_skipped:
+            writer(from_records(spark, [], rows.drop(column).schema)).save(folder)
 
 
 @dataclass(frozen=True, eq=False)

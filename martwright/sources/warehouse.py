@@ -1,17 +1,24 @@
-"""A folder of named Parquet tables."""
+"""A folder of named Parquet tables.
+
+Each table is a partition, ``<folder>/table=<name>``, because Spark replaces a partition only after
+writing all of its new files. Readers thus keep the earlier table while it is rebuilt, a failed
+write changes nothing, and a table can be replaced with rows computed from itself.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.sources.filesystem import entries, is_complete, require_replaceable
+from martwright.sources.filesystem import entries, exists, full_uri
+from martwright.sources.partitioned import replace_partitions
 from martwright.sources.schemas import conform, from_records, require_known_columns
 from martwright.sources.scratch import scratch_dir
 
 
 class Warehouse:
-    """Tables stored at ``<folder>/<name>``. One job at a time may write a table."""
+    """The tables in one folder. One job at a time may write a table."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -26,16 +33,18 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """Return where a table is stored."""
-        return f"{self.folder}/{name}"
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} is not a table name")
+        return f"{self.folder}/table={name}"
 
     def has(self, name: str) -> bool:
-        """Tell whether a table is present and fully written."""
-        return is_complete(self.spark, self.path(name))
+        """Tell whether a table is present."""
+        return exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        """Read a table, refusing one whose last write was interrupted."""
+        """Read a table."""
         if not self.has(name):
-            raise FileNotFoundError(f"no fully written table at {self.path(name)}")
+            raise FileNotFoundError(f"no table at {self.path(name)}")
         return self.spark.read.load(self.path(name), "parquet", self._written_schemas.get(name))
 
     def create(self, name: str, schema: StructType) -> None:
@@ -44,8 +53,10 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it as stored."""
-        self._replacing(name, rows).save()
-        return self.read(name)
+        path = self.path(name)
+        replace_partitions(rows.select("*", F.lit(name).alias("table")), self.folder, "table", [name])
+        self._written_schemas[name] = rows.schema
+        return self.spark.read.load(path, "parquet", rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows by column name, in the table's types. Columns left out are null."""
@@ -53,32 +64,20 @@ class Warehouse:
         require_known_columns(rows, schema)
         conform(rows, schema).write.mode("append").parquet(self.path(name))
 
-    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with rows computed from it, which is how Parquet rows are changed.
-
-        The new contents are first completed at ``_staged/<name>``, so that one whole copy exists
-        at every moment.
-        """
-        return self.replace(name, self.replace(f"_staged/{name}", rows))
-
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and enter it in the session's catalog, so that SQL can name it."""
-        self._replacing(name, rows).saveAsTable(name)
-        # A view of the same name would hide the table.
+        stored = self.replace(name, rows)
         self.spark.catalog.dropTempView(name)
-        return self.spark.table(name)
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+        return self.spark.catalog.createTable(name, full_uri(self.spark, self.path(name)), "parquet", stored.schema)
 
     def publish_views(self) -> None:
-        """Let SQL in this session name every fully written table."""
-        for name in entries(self.spark, self.folder):
-            if name.isidentifier() and self.has(name):
+        """Let SQL in this session name every table."""
+        for entry in entries(self.spark, self.folder):
+            kind, _, name = entry.partition("=")
+            if kind == "table":
                 publish_view(name, self.read(name))
 
-    def _replacing(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        require_replaceable(self.spark, self.path(name))
-        self._written_schemas[name] = rows.schema
-        return rows.write.mode("overwrite").format("parquet").option("path", self.path(name))
-
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Give a query a name that later SQL in this session can use. Nothing is stored."""

@@ -92,13 +92,13 @@ def test_command_line_runs_file_jobs_and_streams(spark, run, tmp_path, report_in
 
 def test_command_line_saves_a_whole_report(spark, run, tmp_path, sample_tables):
     run("report", "top_routes", sample_tables, "--save-in", tmp_path)
-    saved = spark.read.parquet(str(tmp_path / "top_routes"))
+    saved = spark.read.parquet(str(tmp_path / "table=top_routes"))
     assert rows_of(saved) == rows_of(catalog.reports()["top_routes"](spark, sample_tables))
 
 
 def test_command_line_passes_parameters_to_a_report(spark, run, tmp_path, sample_tables):
     run("report", "top_pickup_zones", sample_tables, "--set", "limit=3", "--save-in", tmp_path)
-    assert spark.read.parquet(str(tmp_path / "top_pickup_zones")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "table=top_pickup_zones")).count() == 3
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.jobs.order_database import reload_orders
-from martwright.sources import csv_files, filesystem, json_files, scratch
+from martwright.sources import csv_files, filesystem, json_files, parquet_files, scratch
 from martwright.sources.database import Database
 from martwright.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, from_records, schema_of
 from martwright.sources.warehouse import Warehouse
@@ -22,8 +22,12 @@ from tests.support import largest_partition_share, rows_of, settings, table, wri
 
 ITEMS = schema_of(id=BIGINT, name=TEXT, price=DOUBLE)
 
+every_export = pytest.mark.parametrize(
+    "write", [csv_files.write_csv, json_files.write_json_lines, parquet_files.write_parquet]
+)
 
-@pytest.mark.parametrize("write", [csv_files.write_csv, json_files.write_json_lines])
+
+@every_export
 def test_exports_keep_every_value_and_replace_the_earlier_export(spark, tmp_path, write):
     moment = datetime(2026, 3, 8, 2, 30, 0, 123_456)
     records = [(text, 2**63 - 1, 0.1 + 0.2, moment) for text in TEXTS if text != ""] + [(None,) * 4]
@@ -32,14 +36,13 @@ def test_exports_keep_every_value_and_replace_the_earlier_export(spark, tmp_path
     assert rows_of(write(rows, str(tmp_path / "export"))) == rows_of(rows)
 
 
-@pytest.mark.parametrize("write", [csv_files.write_csv, json_files.write_json_lines])
+@every_export
 def test_an_export_never_replaces_what_spark_did_not_write(spark, tmp_path, write):
     notes = write_file(tmp_path / "home" / "notes.txt", "keep me")
     for target in (notes, str(tmp_path / "home"), str(tmp_path)):
         with pytest.raises(FileExistsError, match="not written by a Spark job"):
             write(spark.range(1), target)
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        Warehouse(spark, str(tmp_path)).replace("home", spark.range(1))
+    assert Warehouse(spark, str(tmp_path)).replace("home", spark.range(1)).count() == 1
     assert (tmp_path / "home" / "notes.txt").read_text() == "keep me"
 
 
@@ -186,7 +189,7 @@ def test_a_stored_table_is_appended_to_by_name_and_rewritten_from_itself(spark,
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.create("items", ITEMS)
     warehouse.append("items", from_records(spark, [("tea", 1)], schema_of(name=TEXT, id=INT)))
-    warehouse.rewrite("items", warehouse.read("items").withColumn("id", F.col("id") + 1))
+    warehouse.replace("items", warehouse.read("items").withColumn("id", F.col("id") + 1))
 
     stored = Warehouse(spark, str(tmp_path)).read("items")
     assert (stored.schema, rows_of(stored)) == (ITEMS, [(2, "tea", None)])
@@ -206,10 +209,22 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     numbers = warehouse.replace("numbers", spark.range(3))
     with pytest.raises(Exception, match="broke midway"):
-        warehouse.rewrite("numbers", numbers.filter(F.assert_true(F.col("id") < 2, "broke midway").isNull()))
+        warehouse.replace("numbers", numbers.filter(F.assert_true(F.col("id") < 2, "broke midway").isNull()))
     assert warehouse.read("numbers").count() == 3
 
 
+def test_a_table_replaced_with_no_rows_is_empty_and_its_neighbours_stay(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for name in ("numbers", "neighbour"):
+        warehouse.replace(name, spark.range(3))
+    warehouse.replace("numbers", warehouse.read("numbers").filter("id < 0"))
+
+    reopened = Warehouse(spark, str(tmp_path))
+    assert (reopened.read("numbers").count(), reopened.read("neighbour").count()) == (0, 3)
+    with pytest.raises(ValueError, match="not a table name"):
+        warehouse.replace("x/../..", spark.range(0))
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -119,5 +119,5 @@ def test_words_keep_punctuation_and_inner_tabs(spark, tmp_path):
 def test_event_keys_are_dense_and_stored_with_the_clean_table(spark, tmp_path, awkward_tables):
     cleaning.clean_clickstream(spark, awkward_tables, str(tmp_path))
     row_count = cleaning.clean_clickstream(spark, awkward_tables, str(tmp_path)).count()
-    keys = spark.read.parquet(str(tmp_path / "clickstream_clean")).select("event_key")
+    keys = spark.read.parquet(str(tmp_path / "table=clickstream_clean")).select("event_key")
     assert rows_of(keys) == [(key,) for key in range(1, row_count + 1)]
