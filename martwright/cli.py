@@ -61,7 +61,10 @@ def _alert(spark: SparkSession, args: Namespace) -> None:
 
 def _daily_sales(spark: SparkSession, args: Namespace) -> int:
     """Process daily sales files and show low-sales alerts. Exits with 1 if a file was refused."""
-    verdicts = daily_sales.ingest_daily_sales(spark, args.raw_dir, args.processed_dir, args.day)
+    if args.file_date:
+        verdicts = daily_sales.ingest_sales_file(spark, args.raw_dir, args.file_date, args.processed_dir)
+    else:
+        verdicts = daily_sales.ingest_daily_sales(spark, args.raw_dir, args.processed_dir, args.day)
     _show(daily_sales.sales_alerts(spark, args.processed_dir, args.floor).orderBy("file_date", ascending=False))
     return int(not verdicts.filter(verdicts.verdict != PASSED).isEmpty())
 
@@ -131,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     add("alert", _alert, "output_dir").add_argument("--run-id")
 
     sales = add("daily-sales", _daily_sales, "raw_dir", "processed_dir")
-    sales.add_argument("--day", action="append", type=date.fromisoformat, help="process only these days")
+    days = sales.add_mutually_exclusive_group()
+    days.add_argument("--day", action="append", type=date.fromisoformat, help="process only these days")
+    days.add_argument("--file-date", type=date.fromisoformat, help="raw_dir is a single file, that of this day")
     sales.add_argument("--floor", type=int, default=SALES_FLOOR, help="alert on days that sell less")
 
     add("marts", _marts, "orders_csv", "output_dir")

@@ -11,9 +11,8 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from martwright.operators.upserts import replace_keys
 from martwright.plans.daily_sales import rules
@@ -44,43 +43,19 @@ def ingest_daily_sales(
     spark: SparkSession, raw_dir: str, processed_dir: str, days: Iterable[date] | None = None
 ) -> DataFrame:
     """Process the files of all days, or only of ``days``, and return the verdict on each."""
-    lines = read_raw_lines(spark.read, raw_dir)
-    if days is not None:
-        lines = lines.filter(F.col("file_date").isin(list(days)))
-    return process_files(lines, processed_dir)
+    wanted = True if days is None else F.col("file_date").isin(list(days))
+    return _process(_raw_lines(spark, raw_dir, wanted), processed_dir)
 
 
-def read_raw_lines(reader: DataFrameReader | DataStreamReader, raw_dir: str) -> DataFrame:
-    """Read the raw files as text, header lines included.
-
-    A file without sales thus still shows up. A wrong header is taken for a sale without numbers,
-    which fails its own day and no other.
-    """
-    schema = with_types(text_schema(SALE_COLUMNS), file_date=DATE)
-    return reader.options(**csv_files.READ_OPTIONS).option("header", False).schema(schema).csv(raw_dir)
-
-
-def process_files(lines: DataFrame, processed_dir: str) -> DataFrame:
-    """Check the whole days in ``lines``, replace the output of those that pass, return the verdicts."""
-    spark = lines.sparkSession
-    is_header = F.lower(F.concat_ws(",", *SALE_COLUMNS)) == ",".join(SALE_COLUMNS)
-    rows = conform(lines.withColumn("is_sale", ~is_header), with_types(SCHEMAS["daily_sales"], is_sale=BOOLEAN))
-
-    one_per_day = rules.file_verdicts(rows, F.col("is_sale")).collect()
-    passed = [day.file_date for day in one_per_day if day.verdict == PASSED]
-    for day in one_per_day:
-        if day.file_date is None:
-            raise ValueError("every sales file must lie in a folder named file_date=yyyy-MM-dd")
-        if day.verdict != PASSED:
-            logger.error("refused the sales file of %s: %s", day.file_date, day.verdict)
+def ingest_sales_file(spark: SparkSession, path: str, day: date, processed_dir: str) -> DataFrame:
+    """Process one file that lies outside the day folders as that of ``day``, and return its verdict."""
+    return _process(_raw_lines(spark, path, True).withColumn("file_date", F.lit(day)), processed_dir)
 
-    sales = rows.filter(F.col("is_sale") & F.col("file_date").isin(passed))
-    processed = sales.select(*SALE_COLUMNS, rules.line_total().alias("total_sales"), "file_date")
-    replace_partitions(processed, f"{processed_dir}/sales", "file_date", passed, "csv", csv_files.WRITE_OPTIONS)
 
-    verdicts = from_records(spark, one_per_day, _VERDICTS)
-    replace_keys(_verdict_table(spark, processed_dir), verdicts.select("file_date"), verdicts)
-    return verdicts
+def require_dated(days: Iterable[date | None]) -> None:
+    """Stop on a file whose day is unknown, since nothing could be stored or reported for it."""
+    if None in days:
+        raise ValueError("every sales file must lie in a folder named file_date=yyyy-MM-dd")
 
 
 def read_processed(spark: SparkSession, processed_dir: str) -> DataFrame:
@@ -116,5 +91,37 @@ def sales_alerts(spark: SparkSession, processed_dir: str, floor: int = SALES_FLO
     return rules.low_sales_alerts(daily_status(spark, processed_dir, floor), floor)
 
 
+def _raw_lines(spark: SparkSession, path: str, days: Column | bool) -> DataFrame:
+    """Read the raw files as text, header lines included.
+
+    A file without sales thus still shows up. A wrong header is taken for a sale without numbers,
+    which fails its own day and no other.
+    """
+    schema = with_types(text_schema(SALE_COLUMNS), file_date=DATE)
+    return csv_files.read_by_position(spark, path, schema, partitions=days)
+
+
+def _process(lines: DataFrame, processed_dir: str) -> DataFrame:
+    """Check the whole days in ``lines``, replace the output of those that pass, return the verdicts."""
+    spark = lines.sparkSession
+    is_header = F.lower(F.concat_ws(",", *SALE_COLUMNS)) == ",".join(SALE_COLUMNS)
+    rows = conform(lines.withColumn("is_sale", ~is_header), with_types(SCHEMAS["daily_sales"], is_sale=BOOLEAN))
+
+    one_per_day = rules.file_verdicts(rows, F.col("is_sale")).collect()
+    require_dated(day.file_date for day in one_per_day)
+    passed = [day.file_date for day in one_per_day if day.verdict == PASSED]
+    for day in one_per_day:
+        if day.verdict != PASSED:
+            logger.error("refused the sales file of %s: %s", day.file_date, day.verdict)
+
+    sales = rows.filter(F.col("is_sale") & F.col("file_date").isin(passed))
+    processed = sales.select(*SALE_COLUMNS, rules.line_total().alias("total_sales"), "file_date")
+    replace_partitions(processed, f"{processed_dir}/sales", "file_date", passed, "csv", csv_files.WRITE_OPTIONS)
+
+    verdicts = from_records(spark, one_per_day, _VERDICTS)
+    replace_keys(_verdict_table(spark, processed_dir), verdicts.select("file_date"), verdicts)
+    return verdicts
+
+
 def _verdict_table(spark: SparkSession, processed_dir: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{processed_dir}/verdicts", _VERDICTS, "year", F.year("file_date"))

@@ -42,23 +42,41 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 def read_fields(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE) -> DataFrame:
     """Read every column as text, under the name that the header gives it."""
     header = _header_line(spark, path)
-    schema = text_schema(_column_names(header))
-    is_large = F.col("_metadata.file_size") > split_above
+    return read_by_position(spark, path, text_schema(_column_names(header)), header, split_above=split_above)
 
-    def large_files(**options: object) -> DataFrame:
-        return spark.read.options(**options).text(path).filter(is_large)
+
+def read_by_position(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    header: str | None = None,
+    partitions: Column | bool = True,
+    split_above: int = SPLIT_ABOVE,
+) -> DataFrame:
+    """Read the fields in the order of ``schema``. Without a ``header`` line to skip, every line is a row.
+
+    ``partitions`` is a condition on the ``name=value`` folders to read.
+    """
+    is_large = F.col("_metadata.file_size") > split_above
 
     def parsed(**options: object) -> DataFrame:
-        return spark.read.options(**READ_OPTIONS | options).schema(schema).csv(path)
+        reader = spark.read.options(**READ_OPTIONS | options).option("header", header is not None)
+        return reader.schema(schema).csv(path).filter(F.lit(partitions))
+
+    def large_files(**options: object) -> DataFrame:
+        return spark.read.options(**options).text(path).filter(is_large & partitions)
 
-    if not header or large_files().isEmpty():
-        return parsed()
+    file_by_file = parsed()
+    if file_by_file.filter(is_large).isEmpty():
+        return file_by_file
     if has_broken_records(large_files()):
-        fields = F.from_csv("record", F.lit(schema.toDDL()), {"escape": '"'})
-        split = records(large_files(lineSep="\n"), header).select(F.inline(F.array(fields)))
+        found = records(large_files(lineSep="\n"), header)
+        folders = found.drop("value").columns
+        fields = F.from_csv("value", F.lit(file_by_file.drop(*folders).schema.toDDL()), {"escape": '"'})
+        split = found.select(F.inline(F.array(fields)), *folders)
     else:
         split = parsed(multiLine=False).filter(is_large)
-    return parsed().filter(~is_large).union(split)
+    return file_by_file.filter(~is_large).union(split)
 
 
 def read_csv(

@@ -22,22 +22,27 @@ def has_broken_records(lines: DataFrame) -> bool:
     return not lines.filter(F.col("value").contains('"') & F.col("value").rlike(_ENDS_IN_OPEN_FIELD)).isEmpty()
 
 
-def records(lines: DataFrame, header: str) -> DataFrame:
-    """Return each ``record`` after the header, given files read as text with a line feed as separator."""
+def records(lines: DataFrame, header: str | None) -> DataFrame:
+    """Turn files read as text, with a line feed as separator, into one ``value`` per record.
+
+    If a ``header`` is given, each file must start with that line, which is left out.
+    """
+    partition_columns = lines.drop("value").columns
     numbered = _numbered(lines)
     broken = materialize(_lines_of_broken_records(numbered))
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "value")))
     mended = (
         numbered.join(broken, ["file", "line_no"])
-        .groupBy("file", "first_line")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("pieces"))
-        .select("file", F.col("first_line").alias("line_no"), F.array_join("pieces.value", "\n").alias("value"))
+        .groupBy("file", "first_line", *partition_columns)
+        .agg(F.array_join(pieces["value"], "\n").alias("value"))
+        .withColumnRenamed("first_line", "line_no")
     )
     whole = numbered.join(broken, ["file", "line_no"], "left_anti").select(*mended.columns)
-
-    record = F.rtrim("value", F.lit("\r"))
-    is_data = F.when(F.col("line_no") > 0, record != "").when(record == header, False)
-    data = whole.union(mended).filter(is_data.otherwise(_failure("does not start with the header")))
-    return data.select(record.alias("record"))
+    found = whole.union(mended).withColumn("value", F.rtrim("value", F.lit("\r")))
+    if header is not None:
+        is_data = F.when(F.col("line_no") > 0, True).when(F.col("value") == header, False)
+        found = found.filter(is_data.otherwise(_failure("does not start with the header")))
+    return found.filter(F.col("value") != "").select(*lines.columns)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             (quotes % 2 == 1).alias("is_odd"),
-            "value",
+            "*",
         )
     )
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

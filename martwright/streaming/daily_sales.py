@@ -5,23 +5,31 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.jobs.daily_sales import process_files, read_raw_lines
+from martwright.functions.parsing import parse_date
+from martwright.jobs.daily_sales import ingest_daily_sales, require_dated
 from martwright.streaming.batches import start
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_daily_sales(
     spark: SparkSession, raw_dir: str, processed_dir: str, checkpoint_dir: str, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Run the daily sales job on each new day in ``raw_dir``; read the result with ``daily_status``.
+    """Run the daily sales job on each day that gets a new file; read the result with ``daily_status``.
 
-    A day must appear whole, as one file or as a folder that is moved into place. Processing
-    replaces the day's output and verdict, so repeating an interrupted batch doubles nothing.
+    The stream only lists the arrivals. The job reads their days whole and replaces what was stored
+    for them, so a day whose parts arrive apart ends up complete, and a repeated batch doubles nothing.
     """
 
-    def process(lines: DataFrame, _batch_id: int) -> None:
-        process_files(lines, processed_dir)
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        days = [day for (day,) in batch.distinct().collect()]
+        require_dated(days)
+        ingest_daily_sales(spark, raw_dir, processed_dir, days)
 
-    writer = read_raw_lines(spark.readStream, raw_dir).writeStream.foreachBatch(process)
-    return start(writer, checkpoint_dir, interval)
+    # Spark could not discover the partition column in a folder that is still empty.
+    files = spark.readStream.load(raw_dir, "binaryFile", _FILE_LISTING, recursiveFileLookup=True)
+    arrivals = files.select(parse_date(F.regexp_extract("path", "/file_date=([^/]+)/[^/]+$", 1)).alias("file_date"))
+    return start(arrivals.writeStream.foreachBatch(process), checkpoint_dir, interval)

@@ -1,6 +1,6 @@
 """The daily sales job and its stream, on small made-up files."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -96,3 +96,24 @@ def test_the_stream_handles_each_day_once_across_a_stop_and_a_crash(spark, tmp_p
 
     assert rows_of(daily_sales.daily_status(spark, processed)) == STATUS
     assert sorted((tmp_path / "processed" / "sales" / "file_date=2026-05-02").iterdir()) == second_days_files
+
+
+def test_the_stream_completes_a_day_whose_parts_arrive_apart(spark, tmp_path, deliver, processed):
+    raw = deliver({2: FILES[2]})
+    watch_daily_sales(spark, raw, processed, str(tmp_path / "checkpoint")).awaitTermination()
+    write_file(tmp_path / "raw" / "file_date=2026-05-02" / "more.csv", HEADER + "9,Tea,1,1,Varnholt\n")
+    watch_daily_sales(spark, raw, processed, str(tmp_path / "checkpoint")).awaitTermination()
+    assert rows_of(daily_sales.daily_status(spark, processed)) == [(date(2026, 5, 2), "passed", 2, 100_000, False)]
+
+
+def test_the_stream_can_start_before_the_first_file(spark, tmp_path, deliver, processed):
+    (tmp_path / "raw").mkdir()
+    query = watch_daily_sales(spark, deliver({}), processed, str(tmp_path / "checkpoint"), timedelta(milliseconds=100))
+    try:
+        query.processAllAvailable()
+        write_file(tmp_path / "outbox" / "sales.csv", FILES[1])
+        (tmp_path / "outbox").rename(tmp_path / "raw" / "file_date=2026-05-01")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(daily_sales.daily_status(spark, processed)) == STATUS[:1]

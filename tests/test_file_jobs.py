@@ -79,6 +79,8 @@ def test_command_line_fails_when_a_sales_file_is_refused(run, tmp_path):
     write_file(tmp_path / "raw" / "file_date=2026-05-02" / "sales.csv", header + "2,Tea,2,-5,Varnholt\n")
     assert "ALERT: Sales dropped to 10" in run("daily-sales", tmp_path / "raw", tmp_path / "done", status=1)
     assert "ALERT" not in run("daily-sales", tmp_path / "raw", tmp_path / "done", "--day", "2026-05-01", "--floor", 10)
+    single = write_file(tmp_path / "today.csv", header + "3,Tea,3,5,Varnholt\n")
+    assert "|2026-05-03|         15|" in run("daily-sales", single, tmp_path / "done", "--file-date", "2026-05-03")
 
 
 def test_command_line_runs_file_jobs_and_streams(spark, run, tmp_path, report_inputs):

@@ -88,6 +88,14 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, name):
         assert largest_partition_share(items) < 0.3
 
 
+def test_reading_by_position_keeps_header_lines_and_chooses_folders(spark, tmp_path, split_above):
+    for day in (1, 2):
+        write_file(tmp_path / f"day={day}" / "items.csv", f'name\n"tea\n{day}"\n')
+    schema = schema_of(name=TEXT, day=INT)
+    rows = csv_files.read_by_position(spark, str(tmp_path), schema, None, F.col("day") == 2, split_above)
+    assert rows_of(rows) == [("name", 2), ("tea\n2", 2)]
+
+
 def test_stray_quotes_in_a_large_file_never_merge_its_rows(spark, tmp_path):
     content = 'id,name\n1,12" pan\n2,Tea\n3,14" pan\n'
     items = csv_files.read_csv(spark, write_file(tmp_path / "plain.csv", content), ITEMS, split_above=0)
