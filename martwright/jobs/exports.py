@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs.parallel import for_each
 from martwright.operators.quality import blanks_to_null
 from martwright.operators.rows import stack
 from martwright.plans.trade.reports import city_category_sales, orders_with_customers
@@ -32,11 +33,12 @@ def export_city_category_report(
 def export_sales_report(orders: DataFrame, customers: DataFrame, output_dir: str) -> DataFrame:
     """Write orders with their customers as ``sales_report.csv`` and ``.json``; return both by ``format``."""
     report = materialize(orders_with_customers(orders, customers))
-    exports = {
-        "csv": write_csv(report, f"{output_dir}/sales_report.csv"),
-        "json": write_json_lines(report, f"{output_dir}/sales_report.json"),
-    }
-    return stack(exports, "format")
+    writers = {"csv": write_csv, "json": write_json_lines}
+
+    def export(file_format: str) -> DataFrame:
+        return writers[file_format](report, f"{output_dir}/sales_report.{file_format}")
+
+    return stack(for_each(report.sparkSession, writers, export), "format")
 
 
 def export_event_formats(events: DataFrame, output_dir: str) -> DataFrame:

@@ -1,27 +1,25 @@
-"""Submitting independent Spark actions at the same time."""
+"""Submitting independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.warehouse import Warehouse
 
 
-def replace_tables(warehouse: Warehouse, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-    """Build and replace several tables at once, so that small ones do not leave the cluster idle.
-
-    Returns the stored tables. If one fails, the others still finish before the error is raised.
-    """
-
-    def replace(name: str) -> DataFrame:
-        return warehouse.replace(name, builders[name]())
-
+def for_each[Result](spark: SparkSession, names: Collection[str], action: Callable[[str], Result]) -> dict[str, Result]:
+    """Run an action for all names at once. If one fails, the others still finish before the error is raised."""
     # Threads inherit the caller's job group, so cancelling the job cancels their work too.
-    inheriting = inheritable_thread_target(warehouse.spark)
-    with ThreadPoolExecutor(len(builders)) as pool:
-        pending = {name: pool.submit(inheriting(replace), name) for name in builders}
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(names)) as pool:
+        pending = {name: pool.submit(inheriting(action), name) for name in names}
     return {name: result.result() for name, result in pending.items()}
+
+
+def replace_tables(warehouse: Warehouse, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Build and replace several tables at once, and return them as stored."""
+    return for_each(warehouse.spark, builders, lambda name: warehouse.replace(name, builders[name]()))

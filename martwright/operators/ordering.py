@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.numeric import divide_whole
-from martwright.operators.skew import HotKeys, shuffle_tasks
+from martwright.operators.skew import HotKeys, shuffle_tasks, with_salt
 from martwright.sources.schemas import BIGINT, INT, from_records, schema_of
 from martwright.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def with_surrogate_key(rows: DataFrame, name: str) -> DataFrame:
 
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add each row's place, from 1, in an order over the whole table."""
+    """Add each row's place, from 1, in an order of the whole table. The order should leave no ties."""
     numbered, _ = _number(_sorted_slices(rows, order), name)
     return numbered
 
@@ -77,14 +77,8 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, *pas
         ordinary = _accumulate(ordinary, Window.partitionBy(*keys).orderBy(*order), amounts)
     if not hot:
         return ordinary
-
-    # Left to choose, Spark would merge slices of identical rows again, since they take so few bytes.
     slices = min(sum(hot.parts_per_bucket.values()), shuffle_tasks(rows))
-    to_total = _sorted_slices(rows.filter(hot.is_hot), [*keys, *order], slices)
-    sliced = to_total.repartitionById(slices, "_slice")
-    for amounts in passes:
-        sliced = to_total = _accumulate_in_slices(sliced, _carries(to_total, keys, amounts), keys, amounts)
-    return ordinary.unionByName(sliced.drop("_slice", "_place"))
+    return ordinary.unionByName(_total_in_slices(rows.filter(hot.is_hot), keys, order, passes, slices))
 
 
 def _store_slices(rows: DataFrame) -> DataFrame:
@@ -97,11 +91,8 @@ def _store_slices(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
 
 
-def _sorted_slices(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
-    # The input partition breaks ties, so that even a long run of equal rows is cut up.
-    tagged, bounds = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
-    ranged = tagged.repartitionByRange(slices, *bounds) if slices else tagged.repartitionByRange(*bounds)
-    return _store_slices(ranged.drop("_origin").sortWithinPartitions(*order))
+def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    return _store_slices(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def _number(sliced: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -121,6 +112,20 @@ def _accumulate(rows: DataFrame, window: WindowSpec, amounts: Mapping[str, Colum
     return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
 
+def _total_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, passes: Sequence[Mapping[str, Column]], slices: int
+) -> DataFrame:
+    # Without a number of slices Spark would merge those of identical rows again, as they take so few bytes.
+    ranged = with_salt(rows, "_salt").repartitionByRange(slices, *keys, *order, "_salt").drop("_salt")
+    stored = _store_slices(ranged.sortWithinPartitions(*keys, *order))
+    totals = stored.repartitionById(slices, "_slice")
+    for number, amounts in enumerate(passes):
+        # The first pass uses no earlier totals, so its carries need not wait for the shuffle.
+        carries = _carries(totals if number else stored, keys, amounts)
+        totals = _accumulate_in_slices(totals, carries, keys, amounts)
+    return totals.drop("_slice", "_place")
+
+
 def _carries(sliced: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
     """Total what precedes each slice. Only a slice's first key can have begun earlier, so it gets one row."""
     by_slice = Window.partitionBy(*keys).orderBy("_slice")

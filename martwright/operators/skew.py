@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.sources.schemas import column_named
+
 # The session setting for how many rows a key needs before splitting it pays off, and its default.
 MIN_HOT_ROWS = "spark.martwright.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = "10000"
@@ -64,11 +66,23 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_salt(rows: DataFrame, name: str) -> DataFrame:
+    """Give every row its own number, so that even identical rows can be sent to different tasks.
+
+    A task that is run again may get its rows in another order, yet must send each where it went
+    before. The rows are therefore numbered in the order of a hash of all their columns.
+    """
+    columns = [column_named(column) for column in rows.columns]
+    content = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    return rows.sortWithinPartitions(content).withColumn(name, F.monotonically_increasing_id())
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts that may have hot keys to a lookup with one row per key.
 
     A lookup within Spark's broadcast threshold is left to Spark to broadcast. A larger one is
-    shuffled, with the hot keys of the facts split. ``how`` is ``inner`` or one of the left joins.
+    shuffled, with the hot keys of the facts split; that reads all their columns, so pass only those
+    needed. ``how`` is ``inner`` or one of the left joins.
     """
     if _fits_broadcast(lookup) or not (hot := HotKeys.find(facts, keys)):
         return facts.join(lookup, list(keys), how)
@@ -94,14 +108,11 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 def _split(
     skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of ``skewed`` into their key's parts, and copy each row of ``other`` to all of them.
-
-    The input partition picks the part, so a repeated task sends every row where it went before.
-    """
+    """Deal the rows of ``skewed`` into their key's parts, and copy each row of ``other`` to all of them."""
     if skewed.select(*keys).dtypes != other.select(*keys).dtypes:
         raise TypeError(f"the join keys {list(keys)} must have the same types on both sides to hash alike")
     return (
-        skewed.withColumn(name, F.pmod(F.spark_partition_id(), hot.parts)),
+        with_salt(skewed, name).withColumn(name, F.pmod(F.hash(name), hot.parts)),
         other.withColumn(name, F.explode(F.sequence(F.lit(0), hot.parts - 1))),
     )
 

@@ -16,8 +16,8 @@ from martwright.plans.shop.revenue import has_status, paid_orders, revenue_by
 
 def never_ordered(products: DataFrame, orders: DataFrame) -> DataFrame:
     """Return the product listings that no order, paid or not, refers to."""
-    unsold = join_lookup(products, orders.select("product_id").distinct(), ["product_id"], "left_anti")
-    return unsold.select("product_id", "product_name", finite("selling_price").alias("selling_price"))
+    listings = products.select("product_id", "product_name", finite("selling_price").alias("selling_price"))
+    return join_lookup(listings, orders.select("product_id").distinct(), ["product_id"], "left_anti")
 
 
 def category_share(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ class Selections:
 
 def select_employees(employees: DataFrame, departments: DataFrame, selections: Selections) -> DataFrame:
     """Return each employee once per selection that they meet."""
-    staff = join_lookup(employees, departments, ["department_id"])
+    staff = _with_departments(employees, [*_PERSON, "age", "city"], departments, "left")
     return with_each_label(staff, selections.rules(), "selection").select("selection", *_PERSON)
 
 
@@ -58,7 +58,7 @@ def named_like(employees: DataFrame, departments: DataFrame, pattern: str, ignor
     """Return the employees whose first name fits a ``LIKE`` pattern, with their department if it is known."""
     name = F.col("first_name")
     found = employees.filter(name.ilike(pattern) if ignore_case else name.like(pattern))
-    return join_lookup(found, departments, ["department_id"]).select(*_PERSON, "department_name", "location")
+    return _with_departments(found, _PERSON, departments, "left").select(*_PERSON, "department_name", "location")
 
 
 def sort_orders(employees: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def overview(employees: DataFrame) -> DataFrame:
 def department_summary(employees: DataFrame, departments: DataFrame, more_than: int = 1) -> DataFrame:
     """Return head count, pay and age for each department name with ``more_than`` employees."""
     return (
-        join_lookup(employees, departments, ["department_id"], "inner")
+        _with_departments(employees, ["salary", "age", "city"], departments, "inner")
         .groupBy("department_name")
         .agg(*_head_count_pay_and_age())
         .filter(F.col("head_count") > more_than)
@@ -106,7 +106,7 @@ def department_roster(employees: DataFrame, departments: DataFrame) -> DataFrame
     An outer join that keeps all departments could not broadcast them and would shuffle the
     employees by department. An inner join plus the empty departments gives the same rows.
     """
-    staffed = join_lookup(employees, departments, ["department_id"], "inner").select(*departments.columns, *_PERSON)
+    staffed = _with_departments(employees, _PERSON, departments, "inner").select(*departments.columns, *_PERSON)
     empty = departments.join(employees.select("department_id").distinct(), "department_id", "left_anti")
     return staffed.unionByName(empty, allowMissingColumns=True)
 
@@ -130,6 +130,10 @@ def mark_grades(
     )
 
 
+def _with_departments(employees: DataFrame, columns: list[str], departments: DataFrame, how: str) -> DataFrame:
+    return join_lookup(employees.select("department_id", *columns), departments, ["department_id"], how)
+
+
 def _head_count_pay_and_age() -> list[Column]:
     return [
         F.count("*").alias("head_count"),

@@ -127,10 +127,9 @@ def top_customer_per_product(orders: DataFrame) -> DataFrame:
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Pair each order with every listing of its customer. Empty text and NaN become null."""
     listings = customers.select("customer_id", F.col("customer_name").alias("name"), "city", "loyalty_points")
-    merged = join_many_to_many(orders, listings, ["customer_id"]).select(
-        "order_id", "customer_id", "product", "amount", "order_date", "name", "city", "loyalty_points"
-    )
-    return blanks_to_null(merged)
+    placed = orders.select("order_id", "customer_id", "product", "amount", "order_date")
+    merged = join_many_to_many(placed, listings, ["customer_id"])
+    return blanks_to_null(merged.select(*placed.columns, "name", "city", "loyalty_points"))
 
 
 def city_category_sales(
@@ -141,7 +140,7 @@ def city_category_sales(
     cities = one_per_key(customers, "customer_id", "city")
     # Summing before the customer join leaves even the largest customer one row per category.
     per_customer = (
-        join_lookup(orders, categories, ["product"])
+        join_lookup(orders.select("order_id", "customer_id", "product", "amount"), categories, ["product"])
         .groupBy("customer_id", "category")
         .agg(
             F.sum(_taxed_cents(tax_rate)).alias("cents"),

@@ -45,7 +45,7 @@ def test_running_totals_equal_a_plain_window(spark, hot_key, min_hot_rows):
 
 
 def test_a_key_made_only_of_copies_is_spread_over_tasks(spark):
-    copies = spark.range(0, 64_000, 1, 32).select(F.lit("hot").alias("key"), F.lit(1).alias("turn"))
+    copies = spark.range(0, 64_000, 1, 1).select(F.lit("hot").alias("key"), F.lit(1).alias("turn"))
     with settings(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": True}):
         numbered = ordering.with_running_totals(copies, ["key"], ["turn"], {"step": F.lit(1)})
         assert largest_partition_share(numbered) < 0.25

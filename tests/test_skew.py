@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import MIN_HOT_ROWS, HotKeys, join_lookup, join_many_to_many
+from martwright.operators.skew import MIN_HOT_ROWS, HotKeys, join_lookup, join_many_to_many, with_salt
+from martwright.sources.schemas import BIGINT, from_records, schema_of
 from tests.support import largest_partition_share, rows_of, settings
 
 
@@ -14,9 +15,9 @@ def nothing_fits_a_broadcast(spark):
 
 
 def mostly(spark, hot_key, name):
-    """Return 2,000 ordinary keys, and 58,000 identical rows of one more."""
+    """Return 2,000 ordinary keys, and 58,000 identical rows of one more, in just two partitions."""
     is_ordinary = F.col("id") < 2000
-    return spark.range(0, 60_000, 1, 32).select(
+    return spark.range(0, 60_000, 1, 2).select(
         F.when(is_ordinary, F.col("id")).otherwise(hot_key).alias("key"), F.when(is_ordinary, -F.col("id")).alias(name)
     )
 
@@ -37,6 +38,15 @@ def test_only_keys_beyond_a_fair_share_are_hot(spark):
     assert hot.count() < 58_020
 
 
+def test_the_salt_does_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    def salted(records):
+        return rows_of(with_salt(from_records(spark, records, schema_of(a=BIGINT, b=BIGINT)).coalesce(1), "salt"))
+
+    records = [(1, None), (None, 1), (2, 2), (None, None), (2, 2), (3, 1)]
+    assert salted(records) == salted(records[::-1])
+    assert len({salt for _, _, salt in salted(records)}) == len(records)
+
+
 @pytest.mark.parametrize(
     ("hot_key", "how"), [(6, "inner"), (6, "left"), (6, "left_semi"), (7, "left_anti"), (None, "left")]
 )
