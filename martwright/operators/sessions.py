@@ -33,12 +33,12 @@ def session_counts(events: DataFrame, key: str, time: str, gap: timedelta) -> Da
     opens, closes = (F.coalesce(pause > F.lit(gap), F.lit(True)) for pause in (pause_before, pause_after))
     return (
         activity_spans(events, key, time, gap)
-        .withColumns({"opens": opens, "is_bounce": (F.col("events") == 1) & opens & closes})
+        .withColumns({"opens": opens, "closes": closes})
         .groupBy(key)
         .agg(
             F.sum("events").alias("events"),
             F.count_if("opens").alias("sessions"),
-            F.count_if("is_bounce").alias("bounced"),
+            F.count_if((F.col("events") == 1) & F.col("opens") & F.col("closes")).alias("bounced"),
             F.max("session_end").alias("last_seen"),
         )
     )

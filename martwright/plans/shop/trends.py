@@ -17,9 +17,10 @@ from martwright.plans.shop.revenue import dated_paid_orders, paid_orders, revenu
 
 def monthly_growth(orders: DataFrame) -> DataFrame:
     """Compare each month's revenue with that of the nearest earlier month that has sales."""
-    previous = F.lag("cents").over(Window.orderBy("month"))
+    months = _monthly_revenue(orders).withColumn("previous", F.lag("cents").over(Window.orderBy("month")))
+    previous = F.col("previous")
     change = F.col("cents") - previous
-    growth = _monthly_revenue(orders).select(
+    growth = months.select(
         "month",
         from_cents("cents").alias("revenue"),
         from_cents(previous).alias("prev_month"),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.staff import changes, reports
-from martwright.plans.staff.reports import Selections
+from martwright.plans.staff.reports import GRADE_BOUNDS, PASS_MARK, Selections
 from martwright.sources.datasets import SCHEMAS, load
 from martwright.sources.warehouse import Warehouse
 
@@ -27,9 +29,11 @@ def employee_sort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sort_orders(load(spark, data_dir, "employees"))
 
 
-def employee_mark_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_mark_grades(
+    spark: SparkSession, data_dir: str, pass_mark: float = PASS_MARK, grade_bounds: Mapping[str, float] = GRADE_BOUNDS
+) -> DataFrame:
     """Grade the employees' training marks."""
-    return reports.mark_grades(load(spark, data_dir, "employees"))
+    return reports.mark_grades(load(spark, data_dir, "employees"), pass_mark, grade_bounds)
 
 
 def staff_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +61,17 @@ def department_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.department_roster(*_staff(spark, data_dir))
 
 
-def employee_table_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the staff tables, then give IT a raise, move one employee and delete the lowest paid.
+def employee_table_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    raised_department: str = "IT",
+    raise_rate: float = 0.05,
+    moved_employee: int = 109,
+    new_city: str = "Brussels",
+    lowest_salary: int = 48_000,
+) -> DataFrame:
+    """Store the staff tables, then give a department a raise, move one employee and delete the lowest paid.
 
     Tables go to ``output_dir`` or else to scratch space. The three changes share one rewrite.
     """
@@ -67,9 +80,10 @@ def employee_table_changes(spark: SparkSession, data_dir: str, output_dir: str |
         warehouse.create(name, SCHEMAS[name])
         warehouse.append(name, load(spark, data_dir, name))
 
-    employees = changes.raise_pay(warehouse.read("employees"), warehouse.read("departments"), "IT", 0.05)
-    employees = changes.move_employee(employees, 109, "Brussels")
-    employees = changes.remove_paid_below(employees, 48_000)
+    employees, departments = warehouse.read("employees"), warehouse.read("departments")
+    employees = changes.raise_pay(employees, departments, raised_department, raise_rate)
+    employees = changes.move_employee(employees, moved_employee, new_city)
+    employees = changes.remove_paid_below(employees, lowest_salary)
     return warehouse.replace("employees", employees).drop("mark_1", "mark_2", "mark_3")
 
 

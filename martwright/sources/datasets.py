@@ -1,4 +1,8 @@
-"""The raw tables that the reports read: one ``<name>.parquet`` file or folder each."""
+"""The raw tables that the reports read: one ``<name>.parquet`` file or folder each.
+
+They hold what was delivered, uncleaned. Only the ids of franchises, departments, employees and
+documents are known to be unique; in the other tables any key or whole row may repeat.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIME, schema_of
 
 SCHEMAS = {
+    # Web events, all as text, in three time layouts and with misspelt types.
     "clickstream": schema_of(
         event_id=TEXT,
         customer_id=TEXT,
@@ -31,6 +36,7 @@ SCHEMAS = {
         cost_price=DOUBLE,
         selling_price=DOUBLE,
     ),
+    # One product per order. The status is Paid, Pending, Failed or Refunded, in any case.
     "shop_orders": schema_of(
         order_id=BIGINT,
         customer_id=BIGINT,
@@ -40,6 +46,7 @@ SCHEMAS = {
         unit_price=DOUBLE,
         payment_status=TEXT,
     ),
+    # What earlier shop loads logged.
     "data_issues": schema_of(
         run_id=TEXT,
         detected_at=TIME,
@@ -49,6 +56,7 @@ SCHEMAS = {
         issue=TEXT,
         row_count=BIGINT,
     ),
+    # The rows of each day's sales file, with prices in whole units.
     "daily_sales": schema_of(
         order_id=BIGINT,
         product=TEXT,
@@ -57,6 +65,7 @@ SCHEMAS = {
         city=TEXT,
         file_date=DATE,
     ),
+    # Trade orders. A negative amount is a credit.
     "order_book": schema_of(
         order_id=BIGINT,
         customer_id=BIGINT,
@@ -68,6 +77,7 @@ SCHEMAS = {
         status=TEXT,
     ),
     "franchises": schema_of(franchise_id=BIGINT, name=TEXT),
+    # Till lines. The lines of one visit share their time, and walk-ins have no customer.
     "franchise_transactions": schema_of(
         transaction_id=BIGINT,
         franchise_id=BIGINT,
@@ -77,6 +87,7 @@ SCHEMAS = {
         quantity=BIGINT,
         total_price=DOUBLE,
     ),
+    # Meter records, which have no id. Distances are in miles.
     "taxi_trips": schema_of(
         tpep_pickup_datetime=TIME,
         tpep_dropoff_datetime=TIME,
@@ -86,6 +97,7 @@ SCHEMAS = {
         dropoff_zip=INT,
     ),
     "departments": schema_of(department_id=BIGINT, department_name=TEXT, location=TEXT),
+    # The marks are training results out of 100, as they were typed in.
     "employees": schema_of(
         employee_id=BIGINT,
         first_name=TEXT,

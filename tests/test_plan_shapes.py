@@ -22,10 +22,12 @@ def plan_of(spark, capsys):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_needlessly_leaves_the_jvm(spark, plan_of, awkward_tables, name):
+def test_no_report_pairs_all_rows_gathers_them_or_needlessly_leaves_the_jvm(spark, plan_of, awkward_tables, name):
     plan = plan_of(REPORTS[name](spark, awkward_tables))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert bool(re.search("ArrowEvalPython|MapInArrow", plan)) == name.endswith("_by_rule")
+    gathered = re.findall(r"Exchange SinglePartition.*\n(?:\W+Project.*\n)*\W+(\w+)", plan)
+    assert all(step.endswith("Aggregate") for step in gathered), "only aggregates may be gathered in one task"
 
 
 @pytest.mark.parametrize(

@@ -180,6 +180,11 @@ def test_a_database_table_is_filled_by_name_and_read_whole_split_or_by_query(spa
     assert rows_of(database.read_query('SELECT * FROM items WHERE "price" > 1', split_by="id")) == expected[1:]
 
 
+def test_orders_are_read_back_evenly_whatever_their_ids(spark):
+    orders = table(spark, "shop_orders", [{"order_id": 1}] * 799 + [{"order_id": 2**63 - 1}])
+    assert largest_partition_share(reload_orders(orders, Database.embedded(spark, "lopsided"))) < 0.2
+
+
 def test_an_order_load_that_doubled_rows_is_done_over(spark):
     appended = []
 

@@ -1,19 +1,22 @@
 """Small cases worked out by hand, which pin down the business rules and their parameters."""
 
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from martwright.operators.skew import MIN_HOT_ROWS
 from martwright.plans.cleaning import queries as cleaning
-from martwright.plans.cleaning.events import clean_events
+from martwright.plans.cleaning.events import clean_events, time_layouts
 from martwright.plans.cleaning.records import clean_orders, fill_customer_gaps
+from martwright.plans.franchise.baskets import basket_lists
 from martwright.plans.shop import customers, invoices, trends
 from martwright.plans.staff import reports as staff
 from martwright.plans.trade import accounts, marts, reports
 from martwright.plans.traffic.reports import session_kpis
 from martwright.plans.words.counting import count_words_in_files
-from tests.support import rows_of, table, write_file
+from tests.support import rows_of, settings, table, write_file
 
 
 def account(spark, *amounts, **shared):
@@ -53,6 +56,35 @@ def test_a_floored_discount_need_not_add_back_to_the_price(spark):
     ]
 
 
+@pytest.mark.parametrize("copies", [1, 4, 5, 7])
+def test_a_basket_prints_every_copy_of_a_line_that_it_only_counted(spark, copies):
+    visit = {"franchise_id": 1, "customer_id": 1, "date_time": datetime(2026, 1, 1)}
+    lines = [{"transaction_id": 1, "total_price": 200.0, **visit}] * copies
+    lines += [{"transaction_id": 2, "total_price": price, **visit} for price in (None, 1.0)]
+    with settings(spark, {MIN_HOT_ROWS: 1}):
+        (basket,) = basket_lists(table(spark, "franchise_transactions", lines)).collect()
+
+    prices = [*["200.00"] * copies, "1.00"]
+    assert (basket.price_count, basket.total, basket.last_price) == (copies + 1, 200 * copies + 1, 1)
+    assert basket.middle.split(",") == prices[1:4]
+    assert basket.replaced.split(",") == [prices[0], "0.00", *prices[2:]]
+    assert basket.large.split(",") == prices[:-1]
+    assert basket.taxed.split(",") == [*["210.00"] * copies, "1.05"]
+
+
+def test_cohorts_follow_the_first_paid_month_across_the_turn_of_a_year(spark):
+    orders = paid_on(spark, dict.fromkeys(["2025-12-01", "2025-12-31", "2026-02-09"], 1.0))
+    orders = orders.unionByName(orders.filter("order_date < '2026-01-01'").withColumn("customer_id", F.lit(2)))
+    listed = table(spark, "shop_customers", [{"customer_id": 1}, {"customer_id": 2}])
+    assert customers.cohort_retention(orders, listed).collect() == [("2025-12", 0, 2, 100), ("2025-12", 2, 1, 50)]
+
+
+def test_slash_dates_that_are_real_one_way_only_show_how_they_are_written(spark):
+    times = ["13/01/2026 10:00", "14/01/2026 10:00", "01/13/2026 10:00", "01/02/2026 10:00", "soon"]
+    layouts = time_layouts(table(spark, "clickstream", [{"event_timestamp": time} for time in times]))
+    assert rows_of(layouts) == [(None, 1, 0, 0, 0), ("dd/MM/yyyy HH:mm", 4, 3, 2, 1)]
+
+
 def test_missing_points_take_the_mean_of_all_customers(spark):
     rows = [{"loyalty_points": points} for points in (120.0, 80.0, 200.0, 50.0)] + [{"customer_name": "o'vel-ÅNOR 2nd"}]
     filled = fill_customer_gaps(table(spark, "shop_customers", rows))
