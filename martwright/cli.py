@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright import catalog
 from martwright.jobs import daily_sales
 from martwright.jobs.exports import export_city_category_report
+from martwright.jobs.imports import FORMATS, import_table
 from martwright.jobs.marts import MODELS, build_marts
 from martwright.jobs.shop_load import run_shop_load
 from martwright.plans.daily_sales.rules import PASSED, SALES_FLOOR
@@ -20,6 +21,7 @@ from martwright.plans.issues import reports as issue_reports
 from martwright.plans.issues.log import IssueLog
 from martwright.plans.words.counting import count_words_in_files
 from martwright.session import get_session
+from martwright.sources.datasets import SCHEMAS
 from martwright.sources.warehouse import Warehouse, publish_view
 from martwright.streaming.clickstream import ingest_events, read_event_files
 from martwright.streaming.daily_sales import watch_daily_sales
@@ -88,13 +90,18 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process files as they arrive: once, or again and again with --every-seconds."""
     interval = timedelta(seconds=args.every_seconds) if args.every_seconds else None
     if args.job in _EVENT_STREAMS:
-        events = read_event_files(spark, args.input_dir)
+        events = read_event_files(spark, args.input_dir, max_files_per_batch=args.files_per_batch)
         query = _EVENT_STREAMS[args.job](events, args.output_dir, args.checkpoint_dir, interval)
     else:
         query = watch_daily_sales(spark, args.input_dir, args.output_dir, args.checkpoint_dir, interval)
     query.awaitTermination()
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Store CSV, JSON or Excel files as one of the raw tables that the reports read."""
+    _show(import_table(spark, args.table, args.source, args.data_dir, args.format, args.sheet))
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run one report on a folder of raw Parquet tables."""
     result = catalog.reports()[args.name](spark, args.data_dir, **args.arguments)
@@ -146,6 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "input_dir", "output_dir", "checkpoint_dir")
     stream.add_argument("--job", required=True, choices=[*_EVENT_STREAMS, "daily-sales"])
     stream.add_argument("--every-seconds", type=float)
+    stream.add_argument("--files-per-batch", type=int, help="the most event files to take in one batch")
+
+    importing = add("import", _import, "source", "data_dir")
+    importing.add_argument("--table", required=True, choices=SCHEMAS)
+    importing.add_argument("--format", choices=FORMATS, default="csv")
+    importing.add_argument("--sheet", help="the sheet to read from each workbook")
 
     listing = "\n".join(_described(name, function) for name, function in catalog.reports().items())
     report = add("report", _report, epilog=f"reports:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)

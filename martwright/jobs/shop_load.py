@@ -143,6 +143,7 @@ class ShopLoad:
         self.warehouse.replace("dashboard", traffic.dashboard(self._classified_events(), gold["session_kpis"]))
 
     def _run_stage(self, stage: Callable[[], None]) -> None:
+        logger.info("run %s: starting %s", self.run_id, stage.__name__)
         try:
             self.warehouse.replace("progress", from_records(self.spark, [(self.run_id, stage.__name__)], _PROGRESS))
             stage()
@@ -166,7 +167,8 @@ class ShopLoad:
         self.issues.record(self.run_id, stage, from_records(self.spark, [failure], _FAILURE))
 
     def _write_alert(self) -> None:
-        self.warehouse.replace("alert_summary", run_alerts(self.issues.read(self.run_id), self.run_id))
+        alert = self.warehouse.replace("alert_summary", run_alerts(self.issues.read(self.run_id), self.run_id))
+        logger.info("run %s: %s", self.run_id, alert.first().subject)
 
     def _classified_events(self) -> DataFrame:
         clean, rejected = map(self.warehouse.read, ("clickstream_clean", "clickstream_rejected"))

@@ -98,6 +98,15 @@ def test_command_line_saves_a_whole_report(spark, run, tmp_path, sample_tables):
     assert rows_of(saved) == rows_of(catalog.reports()["top_routes"](spark, sample_tables))
 
 
+def test_command_line_imports_files_that_a_report_can_then_read(run, tmp_path):
+    lines = write_file(tmp_path / "till.csv", "franchiseID,totalPrice,Date Time\n1,2.5,2026-01-01 10:00:00\n1,4,\n")
+    outlets = write_file(tmp_path / "outlets.json", '[{"franchise_id": "1", "name": "Crumb"}]')
+    loaded = run("import", lines, tmp_path / "tables", "--table", "franchise_transactions")
+    assert "date_time|timestamp_ntz|2|1|" in loaded.replace(" ", "")
+    run("import", outlets, tmp_path / "tables", "--table", "franchises", "--format", "json")
+    assert "|1|1|Crumb|6.5|" in run("report", "top_franchises", tmp_path / "tables").replace(" ", "")
+
+
 def test_command_line_passes_parameters_to_a_report(spark, run, tmp_path, sample_tables):
     run("report", "top_pickup_zones", sample_tables, "--set", "limit=3", "--save-in", tmp_path)
     assert spark.read.parquet(str(tmp_path / "table=top_pickup_zones")).count() == 3
