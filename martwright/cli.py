@@ -62,13 +62,15 @@ def _alert(spark: SparkSession, args: Namespace) -> None:
 
 
 def _daily_sales(spark: SparkSession, args: Namespace) -> int:
-    """Process daily sales files and show low-sales alerts. Exits with 1 if a file was refused."""
+    """Process daily sales files and show their low-sales alerts. Exits with 1 if a file was refused."""
     if args.file_date:
         verdicts = daily_sales.ingest_sales_file(spark, args.raw_dir, args.file_date, args.processed_dir)
     else:
         verdicts = daily_sales.ingest_daily_sales(spark, args.raw_dir, args.processed_dir, args.day)
-    _show(daily_sales.sales_alerts(spark, args.processed_dir, args.floor).orderBy("file_date", ascending=False))
-    return int(not verdicts.filter(verdicts.verdict != PASSED).isEmpty())
+    verdict_of = dict(verdicts.select("file_date", "verdict").collect())
+    alerts = daily_sales.sales_alerts(spark, args.processed_dir, args.floor)
+    _show(alerts.filter(alerts.file_date.isin(list(verdict_of))).orderBy("file_date", ascending=False))
+    return int(any(verdict != PASSED for verdict in verdict_of.values()))
 
 
 def _marts(spark: SparkSession, args: Namespace) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 # A task folds this many Arrow batches at a time, which bounds its memory.
-_BATCHES_PER_FOLD = 100
+_BATCHES_PER_FOLD = 20
 _RESULTS_PER_BATCH = 10_000
 
 

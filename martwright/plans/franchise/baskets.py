@@ -36,21 +36,26 @@ def basket_lists(transactions: DataFrame, large_above: float = 100, tax_rate: fl
     """
     lines = F.col("lines")
     prices, copies = lines["cents"], lines["copies"]
-    count, total = array_total(copies), array_total(F.transform(lines, lambda line: line["cents"] * line["copies"]))
-    large = F.filter(lines, lambda line: line["cents"] > cents_of(large_above))
     taxed = F.transform(prices, lambda cents: times_rounded(cents, 1 + exact_rate(tax_rate)))
-    return baskets(transactions).select(
+    summed = baskets(transactions).withColumns(
+        {
+            "count": array_total(copies),
+            "total": array_total(F.transform(lines, lambda line: line["cents"] * line["copies"])),
+            "large": F.filter(lines, lambda line: line["cents"] > cents_of(large_above)),
+        }
+    )
+    return summed.select(
         *VISIT,
-        count.cast("int").alias("price_count"),
-        from_cents(total).alias("total"),
-        from_cents(F.try_divide(total, count)).alias("mean_price"),
+        F.col("count").cast("int").alias("price_count"),
+        from_cents("total").alias("total"),
+        from_cents(F.try_divide("total", "count")).alias("mean_price"),
         from_cents(F.array_min(prices)).alias("min_price"),
         from_cents(F.array_max(prices)).alias("max_price"),
         from_cents(F.try_element_at(prices, F.lit(1))).alias("first_price"),
         from_cents(F.try_element_at(prices, F.lit(-1))).alias("last_price"),
         _printed(F.slice(prices, 2, 3)).alias("middle"),
         _printed_with_copies(replace_element(prices, 1, F.lit(0)), copies).alias("replaced"),
-        _printed_with_copies(large["cents"], large["copies"]).alias("large"),
+        _printed_with_copies(F.col("large.cents"), F.col("large.copies")).alias("large"),
         _printed_with_copies(taxed, copies).alias("taxed"),
         _printed(F.sort_array(F.array_distinct(prices))).alias("unique_prices"),
     )

@@ -116,7 +116,7 @@ def duration_fare_correlation(trips: DataFrame) -> DataFrame:
     )
 
 
-def approx_fare_quartiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_fare_quartiles(trips: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Estimate each pickup zone's fare quartiles, each off by at most ``1 / accuracy`` of its fares."""
     zones = (
         trips.filter(finite("fare_amount").isNotNull())

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             # A zone with daylight saving exposes any step that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": False,
         },

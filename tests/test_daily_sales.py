@@ -70,6 +70,12 @@ def test_a_resent_file_replaces_its_day_and_only_the_named_days_are_read(spark,
     ]
 
 
+def test_the_alert_of_one_day_reads_no_other_day(spark, tmp_path, deliver, processed):
+    daily_sales.ingest_daily_sales(spark, deliver({1: FILES[1], 2: FILES[2]}), processed)
+    write_file(tmp_path / "processed" / "sales" / "file_date=2026-05-01" / "part-9.csv", "a,wrong,header\n1,2,3\n")
+    assert len(daily_sales.sales_alerts(spark, processed).filter("file_date = '2026-05-02'").collect()) == 1
+
+
 def test_nothing_processed_means_no_alerts(spark, processed):
     assert daily_sales.sales_alerts(spark, processed).isEmpty()
 

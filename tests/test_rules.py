@@ -43,7 +43,7 @@ def test_folding_does_not_depend_on_batches_or_partitions(spark):
     ]
 
 
-def test_folding_more_keys_than_a_task_keeps_open(spark):
+def test_folding_more_rows_than_a_task_holds_at_once(spark):
     rows = spark.range(0, 260_000, 1, 1).withColumn("key", F.col("id") % 130_000)
     folded = fold_by_key(rows, ["key"], "id", {"total": operator.add})
     assert folded.agg(F.count("*"), F.every(F.col("total") == F.col("key") * 2 + 130_000)).first() == (130_000, True)

@@ -250,6 +250,11 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(monkeypatch):
     assert scratch.scratch_dir(session) != scratch.scratch_dir(session)
 
 
+def test_intermediate_tables_are_written_where_the_session_says(spark):
+    (stored,) = scratch.materialize(spark.range(1).coalesce(1)).inputFiles()
+    assert spark.conf.get("spark.checkpoint.dir") in stored
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_dir(cluster_session({}))
