@@ -56,7 +56,7 @@ def sessionize(events: DataFrame, key: str, time: str, gap: timedelta, hot: HotK
     if not hot:
         return labelled
 
-    busy = events.filter(hot.is_hot)
+    busy = materialize(events.filter(hot.is_hot))
     spans = _number_sessions(activity_spans(busy, key, time, gap), key, "session_start", "session_end", gap)
     numbers = materialize(spans.select(key, _cell("session_start", gap).alias("_cell"), "session_no"))
     by_cell = join_lookup(_with_cell(busy, key, time, gap), numbers, [key, "_cell"], "inner")
