@@ -17,9 +17,12 @@ from martwright.operators.skew import HotKeys, join_lookup
 from martwright.sources.scratch import materialize
 
 
-def sessions(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """Return one row per session: the key, ``session_start``, ``session_end`` and ``events``."""
-    return merge_spans(activity_spans(events, key, time, gap), key, gap)
+def sessions(events: DataFrame, key: str, time: str, gap: timedelta, **counted: Column) -> DataFrame:
+    """Return one row per session: the key, ``session_start``, ``session_end`` and ``events``.
+
+    Each condition in ``counted`` adds a column with the number of the session's events that meet it.
+    """
+    return merge_spans(activity_spans(events, key, time, gap, **counted), key, gap)
 
 
 def session_counts(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -63,7 +66,7 @@ def sessionize(events: DataFrame, key: str, time: str, gap: timedelta, hot: HotK
     return labelled.unionByName(by_cell.drop("_cell"))
 
 
-def activity_spans(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
+def activity_spans(events: DataFrame, key: str, time: str, gap: timedelta, **counted: Column) -> DataFrame:
     """Condense events to spans, which have the columns of sessions but may still need merging."""
     return (
         _with_cell(events, key, time, gap)
@@ -72,6 +75,7 @@ def activity_spans(events: DataFrame, key: str, time: str, gap: timedelta) -> Da
             F.min(time).alias("session_start"),
             F.max(time).alias("session_end"),
             F.count("*").alias("events"),
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
         )
         .drop("_cell")
     )
@@ -79,13 +83,14 @@ def activity_spans(events: DataFrame, key: str, time: str, gap: timedelta) -> Da
 
 def merge_spans(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     """Merge spans that overlap or lie within ``gap`` of each other. A session is itself a span."""
+    counts = spans.drop(key, "session_start", "session_end").columns
     return (
         _number_sessions(spans, key, "session_start", "session_end", gap)
         .groupBy(key, "session_no")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            F.sum("events").alias("events"),
+            *(F.sum(name).alias(name) for name in counts),
         )
         .drop("session_no")
     )

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.rows import drop_unreadable
 from martwright.operators.skew import HotKeys
 from martwright.plans.cleaning.events import classify_events, clean_events, normalize_events
 from martwright.plans.traffic import reports
@@ -51,12 +52,15 @@ def customer_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSI
 
 def sessionize_events(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Label every identified event with its session number."""
-    return reports.sessionized_events(_events(spark, data_dir), gap, _busy_customers(spark, data_dir))
+    raw = load(spark, data_dir, "clickstream")
+    # Counting all events, not just the clean ones, finds the busy customers without parsing any time.
+    busy_customers = HotKeys.find(drop_unreadable(normalize_events(raw), "customer_id"), ["customer_id"])
+    return reports.sessionized_events(clean_events(raw), gap, busy_customers)
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Count per month the sessions that get from a page view to the cart and to a purchase."""
-    return reports.purchase_funnel(_events(spark, data_dir), gap, _busy_customers(spark, data_dir))
+    return reports.purchase_funnel(_events(spark, data_dir), gap)
 
 
 def gold_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,8 +87,3 @@ def raw_traffic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(load(spark, data_dir, "clickstream"))
-
-
-def _busy_customers(spark: SparkSession, data_dir: str) -> HotKeys:
-    """Go by all events rather than the clean ones, so that no time has to be parsed."""
-    return HotKeys.find(normalize_events(load(spark, data_dir, "clickstream")), ["customer_id"])

@@ -92,29 +92,24 @@ def session_kpis(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-def purchase_funnel(events: DataFrame, gap: timedelta = SESSION_GAP, hot: HotKeys | None = None) -> DataFrame:
+def purchase_funnel(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Count, by the month they start in, the sessions that view a page, also fill a cart, and also buy."""
-
-    def holds(event_type: str) -> Column:
-        return F.bool_or(F.col("event_type") == event_type)
-
-    steps = events.select("customer_id", "event_timestamp", "event_type")
-    reached = (
-        sessionize(steps, "customer_id", "event_timestamp", gap, hot)
-        .groupBy("customer_id", "session_no")
+    steps = {name: F.col("event_type") == name for name in ("pageview", "addtocart", "purchase")}
+    viewed = F.col("pageview") > 0
+    carted = viewed & (F.col("addtocart") > 0)
+    purchased = carted & (F.col("purchase") > 0)
+    return (
+        sessions(events, "customer_id", "event_timestamp", gap, **steps)
+        .groupBy(month_label("session_start").alias("month"))
         .agg(
-            month_label(F.min("event_timestamp")).alias("month"),
-            holds("pageview").alias("viewed"),
-            (holds("pageview") & holds("addtocart")).alias("carted"),
-            (holds("pageview") & holds("addtocart") & holds("purchase")).alias("purchased"),
+            F.count("*").alias("sessions"),
+            F.count_if(viewed).alias("viewed"),
+            F.count_if(carted).alias("carted"),
+            F.count_if(purchased).alias("purchased"),
         )
+        .withColumn("conversion_pct", percentage(F.col("purchased"), F.col("viewed")))
+        .orderBy("month")
     )
-    months = reached.groupBy("month").agg(
-        F.count("*").alias("sessions"),
-        *(F.count_if(step).alias(step) for step in ("viewed", "carted", "purchased")),
-        percentage(F.count_if("purchased"), F.count_if("viewed")).alias("conversion_pct"),
-    )
-    return months.orderBy("month")
 
 
 def dashboard(classified: DataFrame, kpis: DataFrame) -> DataFrame:

@@ -66,10 +66,13 @@ class Warehouse:
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and enter it in the session's catalog, so that SQL can name it."""
+        catalog = self.spark.catalog
+        catalog.dropTempView(name)
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"the catalog manages a table named {name}, whose data would be lost")
         stored = self.replace(name, rows)
-        self.spark.catalog.dropTempView(name)
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
-        return self.spark.catalog.createTable(name, full_uri(self.spark, self.path(name)), "parquet", stored.schema)
+        return catalog.createTable(name, full_uri(self.spark, self.path(name)), "parquet", stored.schema)
 
     def publish_views(self) -> None:
         """Let SQL in this session name every table."""

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.jobs.imports import import_table
 from martwright.jobs.order_database import reload_orders
 from martwright.sources import csv_files, filesystem, json_files, parquet_files, scratch
 from martwright.sources.database import Database
@@ -161,6 +162,11 @@ def test_workbook_cells_are_found_by_sheet_name_and_header(spark, workbook_folde
     assert read_workbooks(spark, workbook_folder, "notes", ITEMS).collect() == []
 
 
+def test_an_import_shows_which_columns_the_workbooks_filled(spark, tmp_path, workbook_folder):
+    profile = import_table(spark, "franchises", workbook_folder, str(tmp_path / "tables"), "xlsx", "items")
+    assert rows_of(profile) == [("franchise_id", "bigint", 4, 0), ("name", "string", 4, 2)]
+
+
 def test_a_workbook_without_the_sheet_is_an_error(spark, workbook_folder):
     with pytest.raises(Exception, match="has no sheet named 'orders'"):
         read_workbooks(spark, workbook_folder, "orders", ITEMS).collect()
@@ -238,6 +244,13 @@ def test_a_table_replaced_with_no_rows_is_empty_and_its_neighbours_stay(spark, t
         warehouse.replace("x/../..", spark.range(0))
 
 
+def test_publishing_never_drops_a_table_whose_data_the_catalog_manages(spark, tmp_path):
+    spark.range(3).write.saveAsTable("treasured")
+    with pytest.raises(FileExistsError, match="treasured"):
+        Warehouse(spark, str(tmp_path)).publish_table("treasured", spark.range(0))
+    assert spark.table("treasured").count() == 3
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
