@@ -1,6 +1,7 @@
 """Headered CSV in the RFC 4180 dialect. A path names one file or a folder of parts.
 
-Text survives a round trip exactly, except that an empty field is always null.
+Text survives a round trip exactly, except that an empty field is always null and that Spark may drop
+NUL characters from a quoted field.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.labels import first_match
 from martwright.functions.parsing import is_integer, is_number
-from martwright.sources.csv_records import has_broken_records, records
+from martwright.sources.csv_records import has_broken_records, parse_records
 from martwright.sources.filesystem import require_replaceable
 from martwright.sources.schemas import BIGINT, DOUBLE, TEXT, column_named, conform, schema_of, text_schema
 
@@ -70,10 +71,7 @@ def read_by_position(
     if file_by_file.filter(is_large).isEmpty():
         return file_by_file
     if has_broken_records(large_files()):
-        found = records(large_files(lineSep="\n"), header)
-        folders = found.drop("value").columns
-        fields = F.from_csv("value", F.lit(file_by_file.drop(*folders).schema.toDDL()), {"escape": '"'})
-        split = found.select(F.inline(F.array(fields)), *folders)
+        split = parse_records(large_files(lineSep="\n"), schema, header)
     else:
         split = parsed(multiLine=False).filter(is_large)
     return file_by_file.filter(~is_large).union(split)

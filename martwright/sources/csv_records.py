@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.sources.scratch import materialize
 
@@ -22,12 +23,25 @@ def has_broken_records(lines: DataFrame) -> bool:
     return not lines.filter(F.col("value").contains('"') & F.col("value").rlike(_ENDS_IN_OPEN_FIELD)).isEmpty()
 
 
-def records(lines: DataFrame, header: str | None) -> DataFrame:
-    """Turn files read as text, with a line feed as separator, into one ``value`` per record.
+def parse_records(lines: DataFrame, schema: StructType, header: str | None) -> DataFrame:
+    """Parse files that were read as text, with a line feed as separator.
 
     If a ``header`` is given, each file must start with that line, which is left out.
     """
-    partition_columns = lines.drop("value").columns
+    value, partition_columns = F.col("value"), lines.drop("value").columns
+    records = _records(lines, partition_columns)
+    if header is not None:
+        is_data = F.when(F.col("line_no") > 0, True).when(value == header, False)
+        records = records.filter(is_data.otherwise(_failure("does not start with the header")))
+
+    # ``from_csv`` would take this non-character for the end of the record.
+    record = F.when(value.contains("\uffff"), _failure("holds the character U+FFFF")).otherwise(value)
+    in_file = StructType([field for field in schema if field.name not in partition_columns])
+    fields = F.from_csv(record, F.lit(in_file.toDDL()), {"escape": '"'})
+    return records.filter(value != "").select(F.inline(F.array(fields)), *partition_columns)
+
+
+def _records(lines: DataFrame, partition_columns: list[str]) -> DataFrame:
     numbered = _numbered(lines)
     broken = materialize(_lines_of_broken_records(numbered))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "value")))
@@ -38,11 +52,7 @@ def records(lines: DataFrame, header: str | None) -> DataFrame:
         .withColumnRenamed("first_line", "line_no")
     )
     whole = numbered.join(broken, ["file", "line_no"], "left_anti").select(*mended.columns)
-    found = whole.union(mended).withColumn("value", F.rtrim("value", F.lit("\r")))
-    if header is not None:
-        is_data = F.when(F.col("line_no") > 0, True).when(F.col("value") == header, False)
-        found = found.filter(is_data.otherwise(_failure("does not start with the header")))
-    return found.filter(F.col("value") != "").select(*lines.columns)
+    return whole.union(mended).withColumn("value", F.rtrim("value", F.lit("\r")))
 
 
 def _numbered(lines: DataFrame) -> DataFrame:

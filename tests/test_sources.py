@@ -105,6 +105,12 @@ def test_stray_quotes_in_a_large_file_never_merge_its_rows(spark, tmp_path):
         csv_files.read_csv(spark, write_file(tmp_path / "broken.csv", content + '4,"a\nb"\n'), ITEMS, split_above=0)
 
 
+def test_a_large_file_is_refused_rather_than_cut_short_at_a_non_character(spark, tmp_path):
+    path = write_file(tmp_path / "items.csv", 'id,name\n1,"a\nb"\n2,a\uffffb\n')
+    with pytest.raises(Exception, match=r"holds the character U\+FFFF"):
+        csv_files.read_csv(spark, path, ITEMS, split_above=0).collect()
+
+
 def test_types_are_inferred_from_every_row(spark, tmp_path):
     lines = ["whole,wide,padded,junk,day,blank", *["+1,1,1,1,2026-01-01,"] * 500, f"-2,{2**63}, 2 ,x,2026-01-02,"]
     inferred = csv_files.read_csv(spark, write_file(tmp_path / "items.csv", "\n".join(lines)))
