@@ -44,9 +44,14 @@ def is_weekend(time: Column | str) -> Column:
     return F.dayofweek(F.to_date(time)).isin(1, 7)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Return the seconds between two times, each cut to whole seconds."""
+    return _whole_seconds(end) - _whole_seconds(start)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Return the fractional minutes between two times, each cut to whole seconds."""
-    return (_whole_seconds(end) - _whole_seconds(start)) / 60
+    return seconds_between(start, end) / 60
 
 
 def _whole_seconds(time: Column) -> Column:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import day_name, is_weekend
+from martwright.functions.dates import day_name, is_weekend, seconds_between
 from martwright.functions.money import from_cents, sum_money
 from martwright.functions.numeric import finite
 from martwright.operators.ordering import top_per_group, top_rows
 from martwright.operators.statistics import QUARTILES, correlation
-from martwright.plans.trips.meter import PICKUP, avg_distance, avg_fare, fare_cents, paid_trips, timed_trips
+from martwright.plans.trips.meter import DROPOFF, PICKUP, avg_distance, avg_fare, fare_cents, paid_trips, timed_trips
 
 
 def overview(trips: DataFrame) -> DataFrame:
@@ -108,10 +108,12 @@ def rolling_fare_revenue(trips: DataFrame) -> DataFrame:
 
 def duration_fare_correlation(trips: DataFrame) -> DataFrame:
     """Return one row that tells how strongly the duration and fare of paid trips go together."""
+    # Whole seconds sum exactly, so the mean does not depend on the order of the trips.
+    mean_minutes = F.avg(seconds_between(F.col(PICKUP), F.col(DROPOFF))) / 60
     return timed_trips(trips).agg(
         correlation(F.col("minutes"), F.col("fare_amount")).alias("correlation_duration_fare"),
         F.count("*").alias("total_trips"),
-        F.avg("minutes").alias("avg_duration_minutes"),
+        mean_minutes.alias("avg_duration_minutes"),
         avg_fare(),
     )
 

@@ -87,7 +87,7 @@ DURATION_FARE_CORRELATION = f"""
 WITH {_TRIPS}
 SELECT if(count(DISTINCT minutes) > 1 AND count(DISTINCT fare) > 1, corr(minutes, fare), NULL)
            AS correlation_duration_fare,
-       count(*) AS total_trips, avg(minutes) AS avg_duration_minutes, avg(fare) AS avg_fare
+       count(*) AS total_trips, avg(round(minutes * 60)) / 60 AS avg_duration_minutes, avg(fare) AS avg_fare
 FROM timed
 """
 
