@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martwright.functions.numeric import divide_whole
 from martwright.operators.skew import HotKeys, shuffle_tasks, with_salt
 from martwright.sources.schemas import BIGINT, INT, from_records, schema_of
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import Store, materialize
 
 Order = Sequence[Column | str]
 
@@ -81,14 +81,26 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, *pas
     return ordinary.unionByName(_total_in_slices(rows.filter(hot.is_hot), keys, order, passes, slices))
 
 
-def _store_slices(rows: DataFrame) -> DataFrame:
+def with_sliced_totals(
+    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column], store: Store = materialize
+) -> DataFrame:
+    """Add running sums as ``with_running_totals`` does, but slice every key.
+
+    This suits tables with few keys, all of them large. Without ``keys`` the sums run through the whole table.
+    """
+    if not keys:
+        return with_sliced_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts, store).drop("_all")
+    return _total_in_slices(rows, keys, order, [amounts], shuffle_tasks(rows), store)
+
+
+def _store_slices(rows: DataFrame, store: Store = materialize) -> DataFrame:
     """Store each row with its partition (``_slice``) and its place there (``_place``).
 
     Spark may partition the same plan differently each time it runs it, so the two are only usable
     across several steps once they are written down.
     """
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return materialize(rows.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
+    return store(rows.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -113,11 +125,16 @@ def _accumulate(rows: DataFrame, window: WindowSpec, amounts: Mapping[str, Colum
 
 
 def _total_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Order, passes: Sequence[Mapping[str, Column]], slices: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    passes: Sequence[Mapping[str, Column]],
+    slices: int,
+    store: Store = materialize,
 ) -> DataFrame:
     # Without a number of slices Spark would merge those of identical rows again, as they take so few bytes.
     ranged = with_salt(rows, "_salt").repartitionByRange(slices, *keys, *order, "_salt").drop("_salt")
-    stored = _store_slices(ranged.sortWithinPartitions(*keys, *order))
+    stored = _store_slices(ranged.sortWithinPartitions(*keys, *order), store)
     totals = stored.repartitionById(slices, "_slice")
     for number, amounts in enumerate(passes):
         # The first pass uses no earlier totals, so its carries need not wait for the shuffle.

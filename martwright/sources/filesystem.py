@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +80,27 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     return full_uri(spark, path)
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder for the length of a block, and give its full URI."""
+    made = make_temporary_folder(spark, path)
+    try:
+        yield made
+    finally:
+        file_system, location = _resolve(spark, made)
+        file_system.delete(location, True)
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file. It is an error if the file exists."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

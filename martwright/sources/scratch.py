@@ -4,15 +4,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.filesystem import make_temporary_folder
+from martwright.sources.filesystem import make_temporary_folder, short_lived_folder
+
+# Computes rows once into a table on shared storage and returns that table.
+Store = Callable[[DataFrame], DataFrame]
 
 
 def scratch_dir(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return make_temporary_folder(spark, f"{_shared_root(spark)}/martwright-{uuid.uuid4().hex}")
+    return make_temporary_folder(spark, _new_path(spark))
+
+
+def working_dir(spark: SparkSession) -> AbstractContextManager[str]:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the block ends."""
+    return short_lived_folder(spark, _new_path(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,10 +31,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps then see the same rows whichever executors are lost, read only the columns they
     need, and are planned with the table's true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_dir(spark)}/rows"
+    return _write_table(rows, f"{scratch_dir(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``materialize`` whose tables are removed when the block ends."""
+    with working_dir(spark) as folder:
+        yield lambda rows: _write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{_shared_root(spark)}/martwright-{uuid.uuid4().hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:
