@@ -40,9 +40,17 @@ def top_per_group(
     return rows.withColumn("rank", rank).filter(F.col("rank") <= limit)
 
 
-def with_surrogate_key(rows: DataFrame, name: str) -> DataFrame:
-    """Add a first column that takes each value from 1 to the row count once, without a shuffle."""
-    numbered, _ = _number(_store_slices(rows), name)
+def with_surrogate_key(
+    rows: DataFrame, name: str, where: Column | None = None, store: Store = materialize
+) -> DataFrame:
+    """Add a first column that takes each value from 1 to the row count once, without a shuffle.
+
+    With ``where``, only the rows that meet it are numbered, and the others get null.
+    """
+    if where is None:
+        numbered, _ = _number(_store_slices(rows, store), name)
+    else:
+        numbered, _ = _number(_store_slices(rows.sortWithinPartitions(where.desc()), store), name, where)
     return numbered.select(name, *rows.columns)
 
 
@@ -93,6 +101,20 @@ def with_sliced_totals(
     return _total_in_slices(rows, keys, order, [amounts], shuffle_tasks(rows), store)
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+    """Add ``value`` as it is on the row before, per key, which may not be null. A key's first row gets null.
+
+    Ordinary keys take one plain window. The rows of hot keys are numbered in slices and joined to their neighbours.
+    """
+    hot = HotKeys.find(rows, keys)
+    ordinary = rows.filter(~hot.is_hot).withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+    if not hot:
+        return ordinary
+    numbered = with_sliced_totals(rows.filter(hot.is_hot), keys, order, {"_nth": F.lit(1)})
+    shifted = numbered.select(*keys, (F.col("_nth") + 1).alias("_nth"), value.alias(name))
+    return ordinary.unionByName(numbered.join(shifted, [*keys, "_nth"], "left").drop("_nth"))
+
+
 def _store_slices(rows: DataFrame, store: Store = materialize) -> DataFrame:
     """Store each row with its partition (``_slice``) and its place there (``_place``).
 
@@ -107,15 +129,16 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return _store_slices(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
-def _number(sliced: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Number stored slices from 1 through all of them; also return the row count."""
-    sizes = dict(sorted(sliced.groupBy("_slice").count().collect()))
+def _number(sliced: DataFrame, name: str, where: Column | bool = True) -> tuple[DataFrame, int]:
+    """Number from 1 the rows that meet ``where``, which lead their stored slices; also return their count."""
+    where = F.lit(where)
+    sizes = dict(sorted(sliced.groupBy("_slice").agg(F.count_if(where)).collect()))
     *firsts, end = itertools.accumulate(sizes.values(), initial=1)
     one_per_slice = from_records(
         sliced.sparkSession, zip(sizes, firsts, strict=True), schema_of(_slice=INT, _first=BIGINT)
     )
     numbered = sliced.join(F.broadcast(one_per_slice), "_slice")
-    numbered = numbered.withColumn(name, F.col("_first") + F.col("_place"))
+    numbered = numbered.withColumn(name, F.when(where, F.col("_first") + F.col("_place")))
     return numbered.drop("_slice", "_place", "_first"), end - 1
 
 

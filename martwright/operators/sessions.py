@@ -25,17 +25,18 @@ def sessions(events: DataFrame, key: str, time: str, gap: timedelta, **counted:
     return merge_spans(activity_spans(events, key, time, gap, **counted), key, gap)
 
 
-def session_counts(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
+def session_counts(events: DataFrame, key: str, time: str, gap: timedelta, **counted: Column) -> DataFrame:
     """Return per key its ``events``, ``sessions``, single-event sessions (``bounced``) and ``last_seen``.
 
     Comparing each span with its two neighbours is enough for this, so no session is ever built.
+    Each condition in ``counted`` adds the number of events that meet it.
     """
     by_start = Window.partitionBy(key).orderBy("session_start")
     pause_before = F.col("session_start") - F.lag("session_end").over(by_start)
     pause_after = F.lead("session_start").over(by_start) - F.col("session_end")
     opens, closes = (F.coalesce(pause > F.lit(gap), F.lit(True)) for pause in (pause_before, pause_after))
     return (
-        activity_spans(events, key, time, gap)
+        activity_spans(events, key, time, gap, **counted)
         .withColumns({"opens": opens, "closes": closes})
         .groupBy(key)
         .agg(
@@ -43,6 +44,7 @@ def session_counts(events: DataFrame, key: str, time: str, gap: timedelta) -> Da
             F.count_if("opens").alias("sessions"),
             F.count_if((F.col("events") == 1) & F.col("opens") & F.col("closes")).alias("bounced"),
             F.max("session_end").alias("last_seen"),
+            *(F.sum(name).alias(name) for name in counted),
         )
     )
 

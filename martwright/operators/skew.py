@@ -84,6 +84,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     shuffled, with the hot keys of the facts split; that reads all their columns, so pass only those
     needed. ``how`` is ``inner`` or one of the left joins.
     """
+    facts, lookup = _with_common_key_types(facts, lookup, keys)
     if _fits_broadcast(lookup) or not (hot := HotKeys.find(facts, keys)):
         return facts.join(lookup, list(keys), how)
     facts, lookup = _split(facts, lookup, keys, hot, "_part")
@@ -92,6 +93,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join two tables either of which may have hot keys."""
+    left, right = _with_common_key_types(left, right, keys)
     if _fits_broadcast(left) or _fits_broadcast(right):
         return left.join(right, list(keys))
     hot_on_left, hot_on_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
@@ -105,12 +107,19 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return left.join(right, [*keys, *parts]).drop(*parts)
 
 
+def _with_common_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Widen keys of different types as a union would, so that equal keys hash alike on both sides."""
+    left_keys, right_keys = left.select(*keys), right.select(*keys)
+    if left_keys.dtypes == right_keys.dtypes:
+        return left, right
+    widened = {key.name: F.col(key.name).cast(key.dataType) for key in left_keys.union(right_keys).schema}
+    return left.withColumns(widened), right.withColumns(widened)
+
+
 def _split(
     skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of ``skewed`` into their key's parts, and copy each row of ``other`` to all of them."""
-    if skewed.select(*keys).dtypes != other.select(*keys).dtypes:
-        raise TypeError(f"the join keys {list(keys)} must have the same types on both sides to hash alike")
     return (
         with_salt(skewed, name).withColumn(name, F.pmod(F.hash(name), hot.parts)),
         other.withColumn(name, F.explode(F.sequence(F.lit(0), hot.parts - 1))),

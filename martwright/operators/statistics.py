@@ -27,9 +27,9 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def frequencies(rows: DataFrame, column: str, count_name: str) -> DataFrame:
-    """Count the rows per value, null included, with each count's ``pct`` of all rows."""
-    counts = rows.groupBy(column).agg(F.count("*").alias(count_name))
+def frequencies(rows: DataFrame, column: str, count_name: str, weight: str | None = None) -> DataFrame:
+    """Count the rows per value, null included, with each count's ``pct``. A row may stand for ``weight`` rows."""
+    counts = rows.groupBy(column).agg((F.sum(weight) if weight else F.count("*")).alias(count_name))
     return counts.withColumn("pct", percentage(F.col(count_name), overall(counts, F.sum(count_name))))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -49,6 +51,30 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List the paths below a folder that match a glob pattern."""
+    file_system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def literal_path(path: str) -> str:
+    """Keep Spark's readers from taking any character of a path for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """Return the start of one of a DataFrame's ``inputFiles``, unpacked if its name says it is compressed."""
+    file_system, location = _resolve(spark, unquote(uri))
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    stream = file_system.open(location)
+    try:
+        if codec := codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a target that is not the output of an earlier Spark job, since overwriting would empty it."""
     if not exists(spark, path) or is_complete(spark, path):

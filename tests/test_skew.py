@@ -65,6 +65,9 @@ def test_a_many_to_many_join_spreads_the_hot_keys_of_both_sides(spark):
     assert largest_partition_share(joined) < 0.25
 
 
-def test_keys_that_would_hash_differently_are_refused(spark):
-    with pytest.raises(TypeError, match="same types"):
-        join_lookup(mostly(spark, 6, "fact"), spark.range(9).select(F.col("id").cast("int").alias("key")), ["key"])
+@pytest.mark.parametrize("threshold", [-1, 10_000], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("join", [join_lookup, join_many_to_many])
+def test_keys_of_different_types_join_under_either_plan(spark, join, threshold):
+    facts, lookup = mostly(spark, 6, "fact"), spark.range(9).select(F.col("id").cast("int").alias("key"), "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert counted(join(facts, lookup, ["key"]).dropna(subset="id")) == counted(facts.join(lookup, "key"))
