@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import zlib
+import hashlib
+import time
+import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.rows import delete_where
-from martwright.operators.upserts import replace_keys
+from martwright.operators.skew import join_lookup
 from martwright.sources.datasets import SCHEMAS
-from martwright.sources.partitioned import PartitionedTable
-from martwright.sources.schemas import from_records
+from martwright.sources.filesystem import matching_paths
+from martwright.sources.schemas import BOOLEAN, TEXT, from_records, with_types
 from martwright.sources.warehouse import Warehouse
 
 # The run id of checks that are started by hand rather than as part of a load.
@@ -21,41 +22,45 @@ MANUAL_RUN = "manual"
 
 ISSUES = SCHEMAS["data_issues"]
 
+# A row that ``clears`` is no issue: it withdraws those that earlier entries hold for its run and stage.
+_LINES = with_types(ISSUES, clears=BOOLEAN)
+_STAGE = ["run_id", "stage"]
+_MANY_RUNS, _HISTORY = "many-runs", "history"
+
 
 class IssueLog:
-    """The ``data_issues`` table of a warehouse.
+    """The ``data_issues`` of a warehouse.
 
-    Runs are hashed into ``buckets`` folders, which must stay the same for the life of the log. One
-    run is thus read or replaced by touching one folder, yet years of runs make few files.
+    Every change is a new entry, a folder named after its time, which counts once it is complete and
+    is never altered. Runs can therefore log at the same time, and a crash loses nothing logged before.
     """
 
-    def __init__(self, warehouse: Warehouse, buckets: int = 16) -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         self._spark = warehouse.spark
-        self._buckets = buckets
-        bucket = F.crc32("run_id") % buckets
-        self._table = PartitionedTable(self._spark, f"{warehouse.folder}/data_issues", ISSUES, "run_bucket", bucket)
+        self._folder = f"{warehouse.folder}/data_issues"
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """Return the issues of one run, or of all. A log that was never written has none."""
         if run_id is None:
-            return self._table.read()
-        return self._table.read_partitions([self._bucket_of(run_id)]).filter(F.col("run_id") == run_id)
+            return self._current(self._lines(self._entries("*")))
+        own_entries = self._entries(f"{{{_HISTORY},{_MANY_RUNS},{_shelf_of(run_id)}}}")
+        return self._current(self._lines(own_entries).filter(F.col("run_id") == run_id))
 
     def append(self, issues: DataFrame) -> None:
         """Add issues as they are, such as the history of an older log."""
-        self._table.append(issues)
+        self._write(_MANY_RUNS, issues.withColumn("clears", F.lit(False)))
 
     def replace(self, stages: DataFrame, issues: DataFrame) -> None:
         """Make ``issues`` the only ones of the ``(run_id, stage)`` pairs in ``stages``.
 
         A pair without new issues ends up with none. All other pairs keep theirs.
         """
-        replace_keys(self._table, stages.select("run_id", "stage"), issues)
+        cleared = stages.select(*_STAGE).distinct().withColumn("clears", F.lit(True))
+        self._write(_MANY_RUNS, issues.withColumn("clears", F.lit(False)).unionByName(cleared, True))
 
     def clear(self, run_id: str, stages: Sequence[str]) -> None:
-        """Remove what some stages of a run logged earlier."""
-        if not self.read(run_id).filter(F.col("stage").isin(*stages)).isEmpty():
-            self._replace_in_run(run_id, stages, [])
+        """Withdraw what some stages of a run logged earlier."""
+        self._replace_in_run(run_id, stages, [])
 
     def record(
         self, run_id: str, stage: str, findings: DataFrame, detected_at: datetime | None = None
@@ -71,11 +76,45 @@ class IssueLog:
         self._replace_in_run(run_id, [stage], issues)
         return from_records(self._spark, found, findings.schema)
 
+    def compact(self, older_than: timedelta = timedelta(days=1)) -> None:
+        """Fold old entries into one, which readers open instead. No write may last longer than ``older_than``."""
+        name = _entry_name(time.time_ns() - int(older_than.total_seconds() * 1e9))
+        old = {entry: path for entry, path in self._entries("*").items() if entry < name}
+        issues = self._current(self._lines(old)).hint("rebalance")
+        self._write(_HISTORY, issues.withColumn("clears", F.lit(False)), name)
+
     def _replace_in_run(self, run_id: str, stages: Sequence[str], issues: Sequence[tuple]) -> None:
-        bucket = [self._bucket_of(run_id)]
-        is_stale = (F.col("run_id") == run_id) & F.col("stage").isin(*stages)
-        kept = delete_where(self._table.read_partitions(bucket), is_stale)
-        self._table.replace_partitions(kept.unionByName(from_records(self._spark, issues, ISSUES)), bucket)
+        lines = [(run_id, None, stage, None, None, None, None, True) for stage in stages]
+        lines += [(*issue, False) for issue in issues]
+        self._write(_shelf_of(run_id), from_records(self._spark, lines, _LINES).coalesce(1))
+
+    def _write(self, shelf: str, lines: DataFrame, name: str | None = None) -> None:
+        name = name or _entry_name(time.time_ns())
+        lines.select(*_LINES.names, F.lit(name).alias("entry")).write.parquet(f"{self._folder}/{shelf}/{name}")
+
+    def _entries(self, shelves: str) -> dict[str, str]:
+        """Map the names of the complete entries on some shelves to their paths, from the latest history on."""
+        markers = matching_paths(self._spark, self._folder, f"{shelves}/*/_SUCCESS")
+        found = [marker.split("/")[-3:-1] for marker in markers]
+        since = max((name for shelf, name in found if shelf == _HISTORY), default="")
+        return {name: f"{self._folder}/{shelf}/{name}" for shelf, name in found if name >= since}
+
+    def _lines(self, entries: dict[str, str]) -> DataFrame:
+        schema = with_types(_LINES, entry=TEXT)
+        if not entries:
+            return from_records(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*entries.values())
+
+    @staticmethod
+    def _current(lines: DataFrame) -> DataFrame:
+        cleared = lines.filter("clears").groupBy(*_STAGE).agg(F.max("entry").alias("cleared_by"))
+        issues = join_lookup(lines.filter(~F.col("clears")), cleared, _STAGE)
+        return issues.filter(F.col("entry") >= F.coalesce("cleared_by", F.lit(""))).select(*ISSUES.names)
+
+
+def _shelf_of(run_id: str) -> str:
+    return f"run-{hashlib.sha256(run_id.encode()).hexdigest()[:16]}"
+
 
-    def _bucket_of(self, run_id: str) -> int:
-        return zlib.crc32(run_id.encode()) % self._buckets
+def _entry_name(nanoseconds: int) -> str:
+    return f"{nanoseconds:020}-{uuid.uuid4().hex[:8]}"

@@ -25,9 +25,9 @@ def findings(spark, *severities):
     return from_records(spark, rows, schema_of(severity=TEXT, target=TEXT, issue=TEXT, row_count=BIGINT))
 
 
-@pytest.fixture(params=[1, 16], ids=["shared bucket", "own buckets"])
-def log(spark, tmp_path, request):
-    return IssueLog(Warehouse(spark, str(tmp_path)), buckets=request.param)
+@pytest.fixture
+def log(spark, tmp_path):
+    return IssueLog(Warehouse(spark, str(tmp_path)))
 
 
 def test_a_key_held_three_times_is_two_surplus_rows_and_one_violation(spark):
