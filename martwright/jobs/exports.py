@@ -12,7 +12,7 @@ from martwright.plans.trade.reports import city_category_sales, orders_with_cust
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.datasets import SCHEMAS
 from martwright.sources.filesystem import data_size
-from martwright.sources.json_files import read_json_arrays, write_json_lines
+from martwright.sources.json_files import read_json, write_json_lines
 from martwright.sources.parquet_files import write_parquet
 from martwright.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ def export_city_category_report(
     report = city_category_sales(
         read_csv(spark, orders_csv, SCHEMAS["order_book"]),
         read_csv(spark, customers_csv, SCHEMAS["shop_customers"]),
-        blanks_to_null(read_json_arrays(spark, products_json, SCHEMAS["shop_products"])),
+        blanks_to_null(read_json(spark, products_json, SCHEMAS["shop_products"])),
     )
     largest_first = [F.desc("total_sales"), "city", "category"]
     return write_csv(report.orderBy(*largest_first), f"{output_dir}/city_category_report.csv").orderBy(*largest_first)

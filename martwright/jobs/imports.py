@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 from martwright.operators.statistics import profile_columns
 from martwright.sources.csv_files import read_fields
 from martwright.sources.datasets import SCHEMAS, table_path
-from martwright.sources.json_files import read_json_arrays
+from martwright.sources.json_files import read_json
 from martwright.sources.parquet_files import write_parquet
 from martwright.sources.schemas import conform
+from martwright.sources.warehouse import Warehouse
 from martwright.sources.workbooks import read_workbooks
 
 FORMATS = ("csv", "json", "xlsx")
@@ -28,7 +29,7 @@ def import_table(
         case "csv":
             rows = conform(_with_declared_names(read_fields(spark, source), schema), schema)
         case "json":
-            rows = read_json_arrays(spark, source, schema)
+            rows = read_json(spark, source, schema)
         case "xlsx":
             rows = read_workbooks(spark, source, sheet or name, schema)
         case _:
@@ -37,6 +38,11 @@ def import_table(
     return profile.drop("raw_non_null").withColumnRenamed("typed_non_null", "filled_count")
 
 
+def import_workbooks(warehouse: Warehouse, table: str, folder: str, sheet: str, schema: StructType) -> DataFrame:
+    """Replace a table of any ``schema`` with one sheet of every workbook in a folder, and return it as stored."""
+    return warehouse.replace(table, read_workbooks(warehouse.spark, folder, sheet, schema))
+
+
 def _with_declared_names(fields: DataFrame, schema: StructType) -> DataFrame:
     """Accept headers in any naming style: ``totalPrice`` and ``Total Price`` both mean ``total_price``."""
 

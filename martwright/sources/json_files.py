@@ -1,21 +1,25 @@
-"""JSON records: read from files that each hold one array, written one object per line."""
+"""JSON records: read from arrays or from one object per line, and written one object per line."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.sources.filesystem import require_replaceable
 from martwright.sources.schemas import conform, text_schema
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files that each hold one array of records, in parallel across files.
+def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read files that each hold one array of records, one task to a file, or JSON Lines files, which split.
 
     A number may be written as text, and an absent field is null. A malformed file is an error,
-    because skipping it would lose all of its records.
+    because skipping it would lose all of its records, and so is a folder that mixes the two layouts.
     """
-    fields = spark.read.schema(text_schema(schema.names)).json(path, multiLine=True, mode="FAILFAST")
+    layouts = _layouts(spark, path)
+    if len(layouts) > 1:
+        raise ValueError(f"{path} holds both JSON arrays and JSON Lines; read them apart")
+    fields = spark.read.schema(text_schema(schema.names)).json(path, multiLine=all(layouts), mode="FAILFAST")
     return conform(fields, schema)
 
 
@@ -25,3 +29,14 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     writer = rows.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     writer.json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
+
+
+def _layouts(spark: SparkSession, path: str) -> list[bool]:
+    """Return the distinct answers to whether a file is one array, since Spark would ignore all after a first value."""
+    line = F.col("value")
+    lines = spark.read.text(path).filter(line.rlike(r"\S") & (F.col("_metadata.file_block_start") == 0))
+    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    opens_array, is_whole = (F.min_by(line.rlike(pattern), "place") for pattern in (r"\A\s*\[", r"\]\s*\z"))
+    is_one_array = opens_array & ~(is_whole & (F.count("*") > 1)) & (F.count_if(line.startswith("[")) <= 1)
+    per_file = lines.groupBy("file_path").agg(is_one_array.alias("is_one_array"))
+    return [answer for (answer,) in per_file.select("is_one_array").distinct().collect()]

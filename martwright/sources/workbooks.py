@@ -1,6 +1,6 @@
 """One named sheet from a folder of Excel workbooks, decoded on the executors.
 
-Only stored cell values are read: formats are ignored, so a date cell gives its serial number.
+Stored cell values are read. A number in a date or time format is read as that moment, to the nearest second.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -32,6 +33,12 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _SHEET, _ROW, _VALUE = f"{_MAIN}sheet", f"{_MAIN}row", f"{_MAIN}v"
 _SHARED_TEXT, _INLINE_TEXT, _RUN, _TEXT = f"{_MAIN}si", f"{_MAIN}is", f"{_MAIN}r", f"{_MAIN}t"
 
+# The built-in number formats of ECMA-376 that show a date or a time, the East Asian ones included.
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), 45, 47, *range(50, 59)}
+# In a format code: quoted text, escaped and padding characters, and colours, locales or conditions in brackets.
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
+_ELAPSED_TIME = re.compile(r"\[(h+|m+|s+)\]")
+
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema``, found by header, from ``sheet`` of every ``.xlsx`` file.
@@ -80,14 +87,12 @@ def _sheet_parts(workbook: zipfile.ZipFile) -> dict[str, str]:
 
 def _filled_rows(workbook: zipfile.ZipFile, part: str) -> Iterator[dict[str, str]]:
     """Yield the non-empty cells of each row, by column letter."""
-    shared = []
-    if "xl/sharedStrings.xml" in workbook.namelist():
-        shared = [_text(item) for item in _elements(workbook, "xl/sharedStrings.xml", _SHARED_TEXT)]
+    value_of = _cell_reader(workbook)
     for row in _elements(workbook, part, _ROW):
         cells, letter = {}, ""
         for cell in row:
             letter = cell.get("r", "").rstrip("0123456789") or _next_letter(letter)
-            if value := _value(cell, shared):
+            if value := value_of(cell):
                 cells[letter] = value
         if cells:
             yield cells
@@ -102,11 +107,50 @@ def _elements(workbook: zipfile.ZipFile, part: str, tag: str) -> Iterator[Elemen
                 element.clear()
 
 
-def _value(cell: ElementTree.Element, shared: Sequence[str]) -> str | None:
-    if (inline := cell.find(_INLINE_TEXT)) is not None:
-        return _text(inline)
-    stored = cell.findtext(_VALUE)
-    return shared[int(stored)] if stored and cell.get("t") == "s" else stored
+def _cell_reader(workbook: zipfile.ZipFile) -> Callable[[ElementTree.Element], str | None]:
+    """Return a function that gives a cell's value as text, by this workbook's strings, styles and date system."""
+    members, shared = workbook.namelist(), []
+    if "xl/sharedStrings.xml" in members:
+        shared = [_text(item) for item in _elements(workbook, "xl/sharedStrings.xml", _SHARED_TEXT)]
+    dated = _date_styles(ElementTree.fromstring(workbook.read("xl/styles.xml"))) if "xl/styles.xml" in members else ()
+    properties = ElementTree.fromstring(workbook.read("xl/workbook.xml")).iter(f"{_MAIN}workbookPr")
+    from_1904 = any(found.get("date1904") in ("1", "true") for found in properties)
+
+    def value_of(cell: ElementTree.Element) -> str | None:
+        if (inline := cell.find(_INLINE_TEXT)) is not None:
+            return _text(inline)
+        stored, kind = cell.findtext(_VALUE), cell.get("t", "n")
+        if stored and kind == "s":
+            return shared[int(stored)]
+        if stored and kind == "n" and cell.get("s", "0") in dated:
+            return _moment(float(stored), from_1904) or stored
+        return stored
+
+    return value_of
+
+
+def _date_styles(styles: ElementTree.Element) -> set[str]:
+    """Return the numbers of the cell styles whose format shows a date or a time of day."""
+    codes = {int(custom.get("numFmtId")): custom.get("formatCode").lower() for custom in styles.iter(f"{_MAIN}numFmt")}
+
+    def shows_date(format_id: int) -> bool:
+        if format_id not in codes:
+            return format_id in _DATE_FORMAT_IDS
+        code = codes[format_id]
+        return not _ELAPSED_TIME.search(code) and bool(set("ymdhs") & set(_FORMAT_LITERAL.sub("", code)))
+
+    cell_styles = styles.iterfind(f"{_MAIN}cellXfs/{_MAIN}xf")
+    return {str(number) for number, style in enumerate(cell_styles) if shows_date(int(style.get("numFmtId", 0)))}
+
+
+def _moment(days: float, from_1904: bool) -> str | None:
+    """Write a serial number as an ISO date, with its time unless that is midnight. None if it is out of range."""
+    # The 1900 system counts a 29 February 1900, which never was, as its day 60.
+    start = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if days < 60 else 30)
+    try:
+        return (start + timedelta(seconds=round(days * 86_400))).isoformat(" ").removesuffix(" 00:00:00")
+    except OverflowError:
+        return None
 
 
 def _text(item: ElementTree.Element) -> str:
