@@ -2,39 +2,38 @@
 
 Each day's file lies in its own folder, ``<raw_dir>/file_date=2026-05-01/``, whole or in parts. The
 processed folder gets ``sales/file_date=.../`` as CSV for each passing day, and a ``verdicts`` table
-with the latest verdict on every day seen.
+with the latest verdict on every day seen. Columns are found by each file's own header, in any case.
+A day is refused for missing columns, then for broken records, then by the gates of ``rules``, and
+what was stored for it before is withdrawn.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.upserts import replace_keys
 from martwright.plans.daily_sales import rules
 from martwright.plans.daily_sales.rules import PASSED, SALE_COLUMNS, SALES_FLOOR
 from martwright.sources import csv_files
+from martwright.sources.csv_records import read_records
 from martwright.sources.datasets import SCHEMAS
 from martwright.sources.filesystem import exists
 from martwright.sources.partitioned import PartitionedTable, replace_partitions
-from martwright.sources.schemas import (
-    BIGINT,
-    BOOLEAN,
-    DATE,
-    TEXT,
-    conform,
-    from_records,
-    schema_of,
-    text_schema,
-    with_types,
-)
+from martwright.sources.schemas import BIGINT, DATE, TEXT, from_records, schema_of, with_types
+from martwright.sources.scratch import working_tables
 
 logger = logging.getLogger(__name__)
 
+BROKEN_RECORDS = "broken records"
+
+_DAY_FOLDER = r"/file_date=(\d{4}-\d\d-\d\d)/[^/]+$"
+_SALES = schema_of(**{name: SCHEMAS["daily_sales"][name].dataType for name in SALE_COLUMNS})
 _PROCESSED = with_types(SCHEMAS["daily_sales"], total_sales=BIGINT)
 _VERDICTS = schema_of(file_date=DATE, row_count=BIGINT, null_cells=BIGINT, negative_prices=BIGINT, verdict=TEXT)
 
@@ -43,29 +42,47 @@ def ingest_daily_sales(
     spark: SparkSession, raw_dir: str, processed_dir: str, days: Iterable[date] | None = None
 ) -> DataFrame:
     """Process the files of all days, or only of ``days``, and return the verdict on each."""
-    wanted = True if days is None else F.col("file_date").isin(list(days))
-    return _process(_raw_lines(spark, raw_dir, wanted), processed_dir)
+    if days is None:
+        return _process(spark, [raw_dir], processed_dir)
+    folders = (f"{raw_dir}/file_date={day}" for day in set(days))
+    return _process(spark, [folder for folder in folders if exists(spark, folder)], processed_dir)
 
 
 def ingest_sales_file(spark: SparkSession, path: str, day: date, processed_dir: str) -> DataFrame:
     """Process one file that lies outside the day folders as that of ``day``, and return its verdict."""
-    return _process(_raw_lines(spark, path, True).withColumn("file_date", F.lit(day)), processed_dir)
+    return _process(spark, [path], processed_dir, day)
 
 
-def require_dated(days: Iterable[date | None]) -> None:
-    """Stop on a file whose day is unknown, since nothing could be stored or reported for it."""
-    if None in days:
-        raise ValueError("every sales file must lie in a folder named file_date=yyyy-MM-dd")
+def day_of(file: str) -> date:
+    """Return the day of a sales file. An unknown day is an error, since nothing could be stored or reported for it."""
+    folder = re.search(_DAY_FOLDER, file)
+    if not folder:
+        raise ValueError(f"{file} must lie in a folder named file_date=yyyy-MM-dd")
+    return date.fromisoformat(folder[1])
 
 
-def read_processed(spark: SparkSession, processed_dir: str) -> DataFrame:
-    """Read the processed sales of the days whose latest file passed."""
+def read_sales_files(spark: SparkSession, processed_dir: str) -> DataFrame:
+    """Read the processed files as any other program would, without regard to the verdicts."""
     path = f"{processed_dir}/sales"
-    sales = from_records(spark, [], _PROCESSED)
-    if exists(spark, path):
-        sales = spark.read.options(**csv_files.READ_OPTIONS).schema(_PROCESSED).csv(path)
+    if not exists(spark, path):
+        return from_records(spark, [], _PROCESSED)
+    return spark.read.options(**csv_files.READ_OPTIONS).schema(_PROCESSED).csv(path)
+
+
+def read_processed(spark: SparkSession, processed_dir: str) -> DataFrame:
+    """Read the processed sales, without those of a run that broke off before it stored its verdicts."""
     one_per_day = _verdict_table(spark, processed_dir).read(F.col("verdict") == PASSED).select("file_date")
-    return sales.join(F.broadcast(one_per_day), "file_date", "left_semi")
+    return read_sales_files(spark, processed_dir).join(F.broadcast(one_per_day), "file_date", "left_semi")
+
+
+def stored_totals(spark: SparkSession, processed_dir: str) -> DataFrame:
+    """Hold each day's verdict against the rows, units and sales that its processed files really have."""
+    days = read_sales_files(spark, processed_dir).groupBy("file_date")
+    totals = days.agg(
+        F.count("*").alias("rows_stored"), F.sum("quantity").alias("units"), F.sum("total_sales").alias("total_sales")
+    )
+    verdicts = _verdict_table(spark, processed_dir).read().select("file_date", "verdict")
+    return verdicts.join(totals, "file_date", "left").fillna(0)
 
 
 def daily_status(spark: SparkSession, processed_dir: str, floor: int = SALES_FLOOR) -> DataFrame:
@@ -91,37 +108,45 @@ def sales_alerts(spark: SparkSession, processed_dir: str, floor: int = SALES_FLO
     return rules.low_sales_alerts(daily_status(spark, processed_dir, floor), floor)
 
 
-def _raw_lines(spark: SparkSession, path: str, days: Column | bool) -> DataFrame:
-    """Read the raw files as text, header lines included.
-
-    A file without sales thus still shows up. A wrong header is taken for a sale without numbers,
-    which fails its own day and no other.
-    """
-    schema = with_types(text_schema(SALE_COLUMNS), file_date=DATE)
-    return csv_files.read_by_position(spark, path, schema, partitions=days)
-
+def _process(spark: SparkSession, paths: list[str], processed_dir: str, only_day: date | None = None) -> DataFrame:
+    """Check the whole days under ``paths``, make each day's output agree with its verdict, return the verdicts."""
+    with working_tables(spark) as store:
+        records = read_records(spark, paths, store)
+        days = [only_day] if only_day else sorted(set(map(day_of, records.files)))
+        file_date = F.lit(only_day) if only_day else F.regexp_extract("file", _DAY_FOLDER, 1).cast("date")
+        rows = csv_files.check_records(records, _SALES, SALE_COLUMNS, str.lower).withColumn("file_date", file_date)
 
-def _process(lines: DataFrame, processed_dir: str) -> DataFrame:
-    """Check the whole days in ``lines``, replace the output of those that pass, return the verdicts."""
-    spark = lines.sparkSession
-    is_header = F.lower(F.concat_ws(",", *SALE_COLUMNS)) == ",".join(SALE_COLUMNS)
-    rows = conform(lines.withColumn("is_sale", ~is_header), with_types(SCHEMAS["daily_sales"], is_sale=BOOLEAN))
+        is_sale = ~F.col("is_header")
+        faults = {"broken": F.count("problem"), "headers": F.collect_set(F.when(~is_sale, F.col("header")))}
+        checked = {day.file_date: day for day in rules.file_verdicts(rows, is_sale, **faults).collect()}
+        one_per_day = [_judge(day, checked.get(day)) for day in days]
+        passed = [day for day, *_, verdict in one_per_day if verdict == PASSED]
 
-    one_per_day = rules.file_verdicts(rows, F.col("is_sale")).collect()
-    require_dated(day.file_date for day in one_per_day)
-    passed = [day.file_date for day in one_per_day if day.verdict == PASSED]
-    for day in one_per_day:
-        if day.verdict != PASSED:
-            logger.error("refused the sales file of %s: %s", day.file_date, day.verdict)
-
-    sales = rows.filter(F.col("is_sale") & F.col("file_date").isin(passed))
-    processed = sales.select(*SALE_COLUMNS, rules.line_total().alias("total_sales"), "file_date")
-    replace_partitions(processed, f"{processed_dir}/sales", "file_date", passed, "csv", csv_files.WRITE_OPTIONS)
+        output = f"{processed_dir}/sales"
+        replaced = [day for day in days if day in passed or exists(spark, f"{output}/file_date={day}")]
+        sales = rows.filter(is_sale & F.col("file_date").isin(passed))
+        processed = sales.select(*SALE_COLUMNS, rules.line_total().alias("total_sales"), "file_date")
+        replace_partitions(processed, output, "file_date", replaced, "csv", csv_files.WRITE_OPTIONS)
 
     verdicts = from_records(spark, one_per_day, _VERDICTS)
     replace_keys(_verdict_table(spark, processed_dir), verdicts.select("file_date"), verdicts)
     return verdicts
 
 
+def _judge(day: date, checked: Row | None) -> tuple:
+    """Return a day's row of the verdict table, and log a refusal. A day of only empty files was not ``checked``."""
+    checked = checked or Row(row_count=0, null_cells=0, negative_prices=0, broken=0, headers=[[]])
+    missing = [name for name in SALE_COLUMNS if any(name not in map(str.lower, own) for own in checked.headers)]
+    if missing:
+        verdict, detail = csv_files.MISSING_COLUMNS, f" ({', '.join(missing)})"
+    elif checked.broken:
+        verdict, detail = BROKEN_RECORDS, f" ({checked.broken})"
+    else:
+        verdict, detail = checked.verdict, ""
+    if verdict != PASSED:
+        logger.error("refused the sales file of %s: %s%s", day, verdict, detail)
+    return day, checked.row_count, checked.null_cells, checked.negative_prices, verdict
+
+
 def _verdict_table(spark: SparkSession, processed_dir: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{processed_dir}/verdicts", _VERDICTS, "year", F.year("file_date"))

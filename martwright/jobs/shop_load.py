@@ -12,20 +12,20 @@ from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.jobs.parallel import replace_tables
-from martwright.jobs.staging import load_staging, row_counts
+from martwright.jobs.parallel import for_each, replace_tables
+from martwright.jobs.staging import delivered_columns, load_staging, row_counts, write_alert
 from martwright.operators.ordering import with_surrogate_key
 from martwright.operators.quality import ERROR
 from martwright.plans.cleaning import events, records
 from martwright.plans.issues.log import IssueLog
-from martwright.plans.issues.reports import run_alerts
 from martwright.plans.traffic import reports as traffic
 from martwright.plans.validation.checks import validate_feeds
-from martwright.sources.csv_files import read_header
 from martwright.sources.feeds import CLICKSTREAM, FEEDS, Feed
 from martwright.sources.filesystem import has_arrived
 from martwright.sources.schemas import BIGINT, TEXT, from_records, schema_of
+from martwright.sources.scratch import working_tables
 from martwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -85,7 +85,7 @@ class ShopLoad:
         self.issues.clear(self.run_id, names[first:])
         for stage in stages[first:]:
             self._run_stage(stage)
-        self._write_alert()
+        write_alert(self.warehouse, self.run_id)
         return row_counts({name: self.warehouse.read(name) for name in STAGING_TABLES + CLEAN_TABLES + GOLD_TABLES})
 
     def wait_for_files(self) -> None:
@@ -98,49 +98,53 @@ class ShopLoad:
             time.sleep(min(_POLL_SECONDS, remaining))
 
     def load_staging(self) -> None:
-        """Replace the staging tables with the raw values of the files."""
-        load_staging(self.input_dir, self.warehouse)
+        """Replace the staging tables with the raw values of the files, and set broken records aside."""
+        load_staging(self.input_dir, self.warehouse, self.run_id)
 
     def validate(self) -> None:
         """Log what is wrong with the files. Their staged copies are checked, so CSV is parsed once."""
-
-        def as_delivered(feed: Feed) -> DataFrame:
-            staged = self.warehouse.read(feed.name)
-            return staged.drop(*set(staged.columns) - set(read_header(self.spark, self._file(feed))))
-
-        findings = validate_feeds({feed: as_delivered(feed) for feed in FEEDS}, self.run_date)
-        self.issues.record(self.run_id, "validate", findings)
+        delivered = {feed: delivered_columns(self.warehouse.read(feed.name)) for feed in FEEDS}
+        self.issues.record(self.run_id, "validate", validate_feeds(delivered, self.run_date))
 
     def transform(self) -> None:
-        """Replace the clean and quarantine tables, and log what cleaning did."""
-        read = self.warehouse.read
-        raw_events = read("clickstream")
-        clean = replace_tables(
-            self.warehouse,
-            {
-                "clickstream_clean": lambda: with_surrogate_key(events.clean_events(raw_events), "event_key"),
-                "clickstream_rejected": lambda: events.quarantined_events(raw_events),
-                "customers_clean": lambda: records.clean_customers(read("customers")),
-                "products_clean": lambda: records.clean_products(read("products")),
-                "orders_clean": lambda: records.clean_orders(read("orders")),
-            },
-        )
+        """Replace the clean and quarantine tables, and log what cleaning did.
+
+        The events are parsed once, into a working table that feeds the keys, both tables and the audit.
+        """
+        read, is_clean = self.warehouse.read, F.isnull("reject_reason")
+        with working_tables(self.spark) as store:
+            classified = with_surrogate_key(events.classify_events(read("clickstream")), "event_key", is_clean, store)
+            clean = replace_tables(
+                self.warehouse,
+                {
+                    "clickstream_clean": lambda: classified.filter(is_clean).drop("reject_reason"),
+                    "clickstream_rejected": lambda: classified.filter(~is_clean).drop("event_key"),
+                    "customers_clean": lambda: records.clean_customers(read("customers")),
+                    "products_clean": lambda: records.clean_products(read("products")),
+                    "orders_clean": lambda: records.clean_orders(read("orders")),
+                },
+            )
+            self.issues.record(self.run_id, "transform", events.audit_events(classified))
         logger.info("corrected the city of %d customers", records.changed_cities(clean["customers_clean"]))
-        self.issues.record(self.run_id, "transform", events.audit_events(self._classified_events()))
 
     def build_gold(self) -> None:
-        """Replace the traffic tables and the dashboard's headline figures."""
-        clean_events = self.warehouse.read("clickstream_clean")
-        gold = replace_tables(
-            self.warehouse,
-            {
-                "session_kpis": lambda: traffic.session_kpis(clean_events),
-                "top_pages": lambda: traffic.top_pages(clean_events),
-                "device_split": lambda: traffic.device_split(clean_events),
-                "event_mix": lambda: traffic.event_mix(clean_events),
-            },
-        )
-        self.warehouse.replace("dashboard", traffic.dashboard(self._classified_events(), gold["session_kpis"]))
+        """Replace the traffic tables and the dashboard's figures, all from two summaries of the events."""
+        summaries = {
+            "totals": traffic.traffic_totals(self._classified_events()),
+            "kinds": traffic.event_kinds(self.warehouse.read("clickstream_clean")),
+        }
+        with working_tables(self.spark) as store:
+            totals, kinds = for_each(self.spark, summaries, lambda name: store(summaries[name])).values()
+            replace_tables(
+                self.warehouse,
+                {
+                    "session_kpis": lambda: traffic.session_figures(totals),
+                    "dashboard": lambda: traffic.dashboard(totals),
+                    "top_pages": lambda: traffic.top_pages(kinds, "count"),
+                    "device_split": lambda: traffic.device_split(kinds, "count"),
+                    "event_mix": lambda: traffic.event_mix(kinds, "count"),
+                },
+            )
 
     def _run_stage(self, stage: Callable[[], None]) -> None:
         logger.info("run %s: starting %s", self.run_id, stage.__name__)
@@ -150,7 +154,7 @@ class ShopLoad:
         except Exception as cause:
             try:
                 self._log_failure(stage.__name__, cause)
-                self._write_alert()
+                write_alert(self.warehouse, self.run_id)
             except Exception:
                 logger.exception("could not report the failure of stage %s", stage.__name__)
             raise
@@ -166,10 +170,6 @@ class ShopLoad:
         failure = (ERROR, stage, f"task failed: {str(cause)[:_CAUSE_LENGTH]}", 0)
         self.issues.record(self.run_id, stage, from_records(self.spark, [failure], _FAILURE))
 
-    def _write_alert(self) -> None:
-        alert = self.warehouse.replace("alert_summary", run_alerts(self.issues.read(self.run_id), self.run_id))
-        logger.info("run %s: %s", self.run_id, alert.first().subject)
-
     def _classified_events(self) -> DataFrame:
         clean, rejected = map(self.warehouse.read, ("clickstream_clean", "clickstream_rejected"))
         return clean.unionByName(rejected, allowMissingColumns=True)

@@ -2,35 +2,71 @@
 
 from __future__ import annotations
 
-import functools
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from martwright.jobs.parallel import replace_tables
-from martwright.operators.rows import stack
-from martwright.sources.csv_files import read_csv
+from martwright.jobs.parallel import for_each
+from martwright.operators.quality import ERROR
+from martwright.operators.rows import stack, union_all
+from martwright.plans.issues.log import MANUAL_RUN, IssueLog
+from martwright.plans.issues.reports import run_alerts
+from martwright.sources.csv_files import check_records
+from martwright.sources.csv_records import read_records
 from martwright.sources.datasets import SCHEMAS
 from martwright.sources.feeds import FEEDS, Feed
-from martwright.sources.schemas import TEXT
+from martwright.sources.schemas import TEXT, from_records, schema_of
+from martwright.sources.scratch import Store, working_tables
 from martwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+BROKEN_RECORDS = "broken_records"
 
-def load_staging(input_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace each staging table with its file in ``input_dir``, log the row counts, return the tables."""
+_BROKEN = schema_of(target=TEXT, file=TEXT, reason=TEXT, raw_record=TEXT)
+# Marks, in a staged column's metadata, that no file had this column.
+_ABSENT = "absent"
 
-    def read(feed: Feed) -> DataFrame:
-        return read_csv(warehouse.spark, f"{input_dir}/{feed.file_name}", feed.staging_schema)
 
-    staged = replace_tables(warehouse, {feed.name: functools.partial(read, feed) for feed in FEEDS})
-    for table_name, row_count in row_counts(staged).collect():
-        logger.info("staged %d rows in %s", row_count, table_name)
-    return staged
+def load_staging(
+    input_dir: str, warehouse: Warehouse, run_id: str = MANUAL_RUN, feeds: Sequence[Feed] = FEEDS
+) -> dict[str, DataFrame]:
+    """Replace each staging table with the sound records of its file in ``input_dir``, and return the tables.
+
+    All other records replace the table ``broken_records``, each with its text and reason, and are
+    logged under ``run_id`` as one error per file and reason.
+    """
+    spark, by_name = warehouse.spark, {feed.name: feed for feed in feeds}
+    with working_tables(spark) as store:
+        staged = for_each(spark, by_name, lambda name: _stage(by_name[name], input_dir, warehouse, store))
+        damaged = [feed.broken for feed in staged.values() if feed.broken is not None]
+        broken = warehouse.replace(BROKEN_RECORDS, union_all(damaged or [from_records(spark, [], _BROKEN)]))
+    counts = broken.groupBy("target", "reason").agg(F.count("*").alias("row_count"))
+    issue = F.format_string("%d records set aside: %s", "row_count", "reason")
+    IssueLog(warehouse).record(run_id, "load_staging", counts.withColumns({"severity": F.lit(ERROR), "issue": issue}))
+    return {name: feed.table for name, feed in staged.items()}
+
+
+def run_staging(input_dir: str, warehouse: Warehouse, run_id: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Stage some of the files as a run of its own, and return its alert."""
+    load_staging(input_dir, warehouse, run_id, feeds)
+    return write_alert(warehouse, run_id)
+
+
+def write_alert(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """Replace ``alert_summary`` with the error and warning counts of a run, and return it."""
+    alert = warehouse.replace("alert_summary", run_alerts(IssueLog(warehouse).read(run_id), run_id))
+    logger.info("run %s: %s", run_id, alert.first().subject)
+    return alert
+
+
+def delivered_columns(staged: DataFrame) -> DataFrame:
+    """Drop the columns of a staging table that its file did not have."""
+    return staged.drop(*(column.name for column in staged.schema if column.metadata.get(_ABSENT)))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,3 +94,22 @@ def staging_report(staged: Mapping[str, DataFrame]) -> DataFrame:
         return staged[feed.name].agg(columns.alias("columns")).select(F.inline("columns"))
 
     return stack({feed.name: report(feed) for feed in FEEDS}, "table_name")
+
+
+@dataclass(frozen=True)
+class _Staged:
+    table: DataFrame
+    broken: DataFrame | None
+
+
+def _stage(feed: Feed, input_dir: str, warehouse: Warehouse, store: Store) -> _Staged:
+    """Records are counted while they are staged, so only a file with broken ones is parsed a second time."""
+    records = read_records(warehouse.spark, f"{input_dir}/{feed.file_name}", store)
+    rows, seen = check_records(records, feed.staging_schema).filter(~F.col("is_header")), Observation()
+    counted = rows.observe(seen, F.count_if(F.isnull("problem")).alias("sound"), F.count("problem").alias("broken"))
+    names = feed.staging_schema.names
+    columns = (F.col(name).alias(name, metadata={_ABSENT: name not in records.names}) for name in names)
+    table = warehouse.replace(feed.name, counted.filter(F.isnull("problem")).select(*columns))
+    logger.info("staged %d rows in %s", seen.get["sound"], feed.name)
+    broken = rows.dropna(subset="problem").select(F.lit(feed.file_name), "file", "problem", "record")
+    return _Staged(table, broken.toDF(*_BROKEN.names) if seen.get["broken"] else None)

@@ -20,10 +20,11 @@ def line_total() -> Column:
     return F.col("quantity") * F.col("price")
 
 
-def file_verdicts(rows: DataFrame, is_sale: Column | bool = True) -> DataFrame:
+def file_verdicts(rows: DataFrame, is_sale: Column | bool = True, **also: Column) -> DataFrame:
     """Check each ``file_date``: it fails on ``null values``, then ``negative prices``, or passes.
 
     Rows for which ``is_sale`` is false, such as header lines, only show that the file exists.
+    Each aggregate in ``also`` adds a column.
     """
     is_sale = F.lit(is_sale)
     verdict = first_match(
@@ -36,6 +37,7 @@ def file_verdicts(rows: DataFrame, is_sale: Column | bool = True) -> DataFrame:
             F.count_if(is_sale).alias("row_count"),
             F.sum(F.when(is_sale, null_cells(SALE_COLUMNS)).otherwise(0)).alias("null_cells"),
             F.count_if(is_sale & (F.col("price") < 0)).alias("negative_prices"),
+            *(aggregate.alias(name) for name, aggregate in also.items()),
         )
         .withColumn("verdict", verdict)
     )

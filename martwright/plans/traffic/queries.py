@@ -58,6 +58,11 @@ def sessionize_events(spark: SparkSession, data_dir: str, gap: timedelta = SESSI
     return reports.sessionized_events(clean_events(raw), gap, busy_customers)
 
 
+def page_flow(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Show where sessions start, which page follows which, and where they end."""
+    return reports.page_flow(_events(spark, data_dir), gap)
+
+
 def purchase_funnel(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Count per month the sessions that get from a page view to the cart and to a purchase."""
     return reports.purchase_funnel(_events(spark, data_dir), gap)
@@ -65,8 +70,7 @@ def purchase_funnel(spark: SparkSession, data_dir: str, gap: timedelta = SESSION
 
 def gold_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored headline figures, in ``output_dir`` or else in scratch space."""
-    raw = load(spark, data_dir, "clickstream")
-    figures = reports.dashboard(classify_events(raw), reports.session_kpis(clean_events(raw)))
+    figures = reports.dashboard(reports.traffic_totals(classify_events(load(spark, data_dir, "clickstream"))))
     return Warehouse.at(spark, output_dir).replace("dashboard", figures)
 
 

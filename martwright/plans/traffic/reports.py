@@ -10,29 +10,41 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_label
 from martwright.functions.numeric import percentage, rounded_ratio
 from martwright.functions.parsing import parse_id
+from martwright.operators.ordering import with_previous
 from martwright.operators.rows import drop_unreadable, stack
 from martwright.operators.sessions import session_counts, sessionize, sessions
-from martwright.operators.skew import HotKeys
+from martwright.operators.skew import HotKeys, join_lookup
 from martwright.operators.statistics import frequencies, overall, relative_to_max
+from martwright.sources.scratch import materialize
 
 # A pause longer than this ends a customer's session.
 SESSION_GAP = timedelta(minutes=30)
 
+_SESSION_COUNTS = ("sessions", "bounced", "events")
+_DEVICES = ("mobile", "desktop")
+# No customer has this id, since a readable one has at most 18 digits.
+_NOBODY = 2**63 - 1
 
-def top_pages(events: DataFrame) -> DataFrame:
+
+def event_kinds(events: DataFrame) -> DataFrame:
+    """Give the ``count`` of each mix of page, device and event type, to pass as the next reports' ``weight``."""
+    return events.groupBy("page_url", "device_type", "event_type").count()
+
+
+def top_pages(events: DataFrame, weight: str | None = None) -> DataFrame:
     """Count views per page, as a share of all views and of the top page's."""
-    pages = frequencies(events, "page_url", "views")
+    pages = frequencies(events, "page_url", "views", weight)
     return pages.withColumn("pct_of_top", relative_to_max(pages, "views")).orderBy(F.desc("views"), "page_url")
 
 
-def device_split(events: DataFrame) -> DataFrame:
+def device_split(events: DataFrame, weight: str | None = None) -> DataFrame:
     """Count events per device type, with each type's share."""
-    return frequencies(events, "device_type", "events").orderBy(F.desc("events"), "device_type")
+    return frequencies(events, "device_type", "events", weight).orderBy(F.desc("events"), "device_type")
 
 
-def event_mix(events: DataFrame) -> DataFrame:
+def event_mix(events: DataFrame, weight: str | None = None) -> DataFrame:
     """Count events per event type, with each type's share."""
-    return frequencies(events, "event_type", "events").orderBy(F.desc("events"), "event_type")
+    return frequencies(events, "event_type", "events", weight).orderBy(F.desc("events"), "event_type")
 
 
 def dashboard_charts(events: DataFrame) -> DataFrame:
@@ -83,17 +95,71 @@ def customer_visits(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
 
 def session_kpis(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Return one row: sessions, customers, bounces, bounce rate and mean events per session."""
-    return customer_visits(events, gap).agg(
-        F.zeroifnull(F.sum("sessions")).alias("sessions"),
-        F.count("*").alias("customers"),
-        F.zeroifnull(F.sum("bounced")).alias("bounced"),
-        percentage(F.sum("bounced"), F.sum("sessions")).alias("bounce_rate_pct"),
-        rounded_ratio(F.sum("events"), F.sum("sessions")).alias("avg_events_per_session"),
+    sums = (F.sum(name).alias(name) for name in _SESSION_COUNTS)
+    return session_figures(customer_visits(events, gap).agg(*sums, F.count("*").alias("customers")))
+
+
+def traffic_totals(classified: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Sum up events with their ``reject_reason`` in one pass, for ``session_figures`` and ``dashboard``.
+
+    Rejected and anonymous events are in no session. They are counted along under one stand-in customer and time.
+    """
+    is_clean, device = F.isnull("reject_reason"), F.col("device_type")
+    in_session = is_clean & F.isnotnull("customer_id")
+    visitor = F.when(in_session, F.col("customer_id")).otherwise(_NOBODY)
+    time = F.when(in_session, F.col("event_timestamp")).otherwise(F.lit("1970-01-01").cast("timestamp_ntz"))
+    counted = {"clean": is_clean, "rejected": ~is_clean, **{name: is_clean & (device == name) for name in _DEVICES}}
+    visitors = classified.withColumns({"visitor": visitor, "time": time})
+    is_customer = F.col("visitor") != _NOBODY
+    return session_counts(visitors, "visitor", "time", gap, **counted).agg(
+        *(F.sum(F.when(is_customer, F.col(name))).alias(name) for name in _SESSION_COUNTS),
+        F.count_if(is_customer).alias("customers"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in counted),
+    )
+
+
+def session_figures(totals: DataFrame) -> DataFrame:
+    """Turn one row of totals into the row of ``session_kpis``."""
+    return totals.fillna(0).select(
+        "sessions",
+        "customers",
+        "bounced",
+        percentage(F.col("bounced"), F.col("sessions")).alias("bounce_rate_pct"),
+        rounded_ratio(F.col("events"), F.col("sessions")).alias("avg_events_per_session"),
     )
 
 
+def page_flow(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Count the moves from each page to the next within sessions, with each one's share of the moves from its page.
+
+    A session enters from null and exits to null. Events at one moment go by id, null last, then by page.
+    Exits need no pass of their own: they are a page's moves in that no move out makes up for.
+    """
+    time, page = F.col("event_timestamp"), F.col("page_url")
+    identified = drop_unreadable(events, "customer_id").select("customer_id", "event_id", time, page)
+    order = [time, F.asc_nulls_last("event_id"), page]
+    paired = with_previous(materialize(identified), ["customer_id"], order, F.struct(time, page), "before")
+    from_page = F.when(time - F.col("before.event_timestamp") <= F.lit(gap), F.col("before.page_url"))
+    arrivals = paired.groupBy(from_page.alias("from_page"), page.alias("to_page")).agg(F.count("*").alias("moves"))
+    arrivals = materialize(arrivals)
+
+    both_ends = arrivals.unpivot("moves", ["from_page", "to_page"], "end", "page")
+    inward, onward = (F.sum(F.when(F.col("end") == end, F.col("moves"))) for end in ("to_page", "from_page"))
+    pages = both_ends.groupBy(F.col("page").alias("from_page")).agg(
+        inward.alias("all_moves"), (inward - F.zeroifnull(onward)).alias("moves")
+    )
+    moves = join_lookup(arrivals, pages.drop("moves").dropna(), ["from_page"])
+    moves = moves.unionByName(pages.filter(F.col("moves") > 0), allowMissingColumns=True)
+    entries = overall(arrivals.filter(F.isnull("from_page")), F.sum("moves"))
+    share = 100 * F.col("moves") / F.coalesce("all_moves", entries)
+    return moves.select("from_page", "to_page", "moves", share.alias("share_pct"))
+
+
 def purchase_funnel(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Count, by the month they start in, the sessions that view a page, also fill a cart, and also buy."""
+    """Count, by the month they start in, the sessions that view a page, also fill a cart, and also buy.
+
+    The steps may come in any order, since some trackers stamp events only to the minute.
+    """
     steps = {name: F.col("event_type") == name for name in ("pageview", "addtocart", "purchase")}
     viewed = F.col("pageview") > 0
     carted = viewed & (F.col("addtocart") > 0)
@@ -112,22 +178,14 @@ def purchase_funnel(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
     )
 
 
-def dashboard(classified: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Return the headline figures, from events with their ``reject_reason`` and their session KPIs."""
-    is_clean = F.col("reject_reason").isNull()
-
-    def device_share(device: str) -> Column:
-        events = F.count_if(is_clean & (F.col("device_type") == device))
-        return F.zeroifnull(percentage(events, F.count_if(is_clean)))
-
-    totals = classified.agg(
-        F.count_if(is_clean).alias("total_events"),
-        device_share("mobile").alias("mobile_pct"),
-        device_share("desktop").alias("desktop_pct"),
-        F.count("reject_reason").alias("rows_quarantined"),
-    )
-    return totals.withColumn("kpis", kpis.select(F.struct("sessions", "bounce_rate_pct")).scalar()).select(
-        "total_events", "kpis.*", "mobile_pct", "desktop_pct", "rows_quarantined"
+def dashboard(totals: DataFrame) -> DataFrame:
+    """Turn the row of ``traffic_totals`` into the headline figures."""
+    return totals.fillna(0).select(
+        F.col("clean").alias("total_events"),
+        "sessions",
+        percentage(F.col("bounced"), F.col("sessions")).alias("bounce_rate_pct"),
+        *(F.zeroifnull(percentage(F.col(device), F.col("clean"))).alias(f"{device}_pct") for device in _DEVICES),
+        F.col("rejected").alias("rows_quarantined"),
     )
 
 

@@ -109,3 +109,21 @@ months AS (
 )
 SELECT *, {percentage("purchased", "viewed")} AS conversion_pct FROM months ORDER BY month
 """
+
+PAGE_FLOW = f"""
+WITH {EVENTS},
+neighbours AS (
+    SELECT page_url,
+           if(event_timestamp - lag(event_timestamp) OVER visit <= INTERVAL 30 MINUTE, lag(page_url) OVER visit, NULL)
+               AS page_before,
+           coalesce(lead(event_timestamp) OVER visit - event_timestamp > INTERVAL 30 MINUTE, true) AS is_last
+    FROM clean_events WHERE customer_id IS NOT NULL
+    WINDOW visit AS (PARTITION BY customer_id ORDER BY event_timestamp, event_id NULLS LAST, page_url)
+),
+steps AS (
+    SELECT page_before AS from_page, page_url AS to_page FROM neighbours
+    UNION ALL SELECT page_url, NULL FROM neighbours WHERE is_last
+)
+SELECT from_page, to_page, count(*) AS moves, 100 * count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share_pct
+FROM steps GROUP BY 1, 2
+"""

@@ -1,24 +1,26 @@
-"""Headered CSV in the RFC 4180 dialect. A path names one file or a folder of parts.
+"""Headered CSV, in the grammar that ``csv_records`` describes. A path names one file or a folder of parts.
 
-Text survives a round trip exactly, except that an empty field is always null and that Spark may drop
-NUL characters from a quoted field.
+Columns are found by name in each file's own header. Text is read exactly, and an empty field is null.
 """
 
 from __future__ import annotations
 
-import csv
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from martwright.functions.labels import first_match
-from martwright.functions.parsing import is_integer, is_number
-from martwright.sources.csv_records import has_broken_records, parse_records
+from martwright.functions.parsing import is_integer, is_number, parse_as
+from martwright.sources.csv_records import Records, read_records
 from martwright.sources.filesystem import require_replaceable
-from martwright.sources.schemas import BIGINT, DOUBLE, TEXT, column_named, conform, schema_of, text_schema
+from martwright.sources.schemas import BIGINT, DOUBLE, TEXT, column_named, conform, schema_of
 
-# With ``enforceSchema`` off, a part whose header differs is an error instead of being misread.
+MISSING_COLUMNS = "missing columns"
+UNREADABLE_NUMBER = "unreadable number"
+
+# Spark's own parser serves only to read back what was written with ``WRITE_OPTIONS``.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 WRITE_OPTIONS = {
     "header": True,
@@ -29,66 +31,49 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# One task reads a file of up to this many bytes. Splitting a larger one takes further passes over it.
-SPLIT_ABOVE = 1 << 30
-
 _TYPE_OF_KIND = {"integer": BIGINT, "number": DOUBLE, "text": TEXT}
 
+# The ways in which programs write that there is no number.
+_NO_NUMBER = r"(?i)\A *([+-]?(nan|inf|infinity))? *\z"
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Return the column names exactly as written; none for a file without lines."""
-    return _column_names(_header_line(spark, path))
-
-
-def read_fields(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE) -> DataFrame:
-    """Read every column as text, under the name that the header gives it."""
-    header = _header_line(spark, path)
-    return read_by_position(spark, path, text_schema(_column_names(header)), header, split_above=split_above)
-
-
-def read_by_position(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    header: str | None = None,
-    partitions: Column | bool = True,
-    split_above: int = SPLIT_ABOVE,
-) -> DataFrame:
-    """Read the fields in the order of ``schema``. Without a ``header`` line to skip, every line is a row.
-
-    ``partitions`` is a condition on the ``name=value`` folders to read.
-    """
-    is_large = F.col("_metadata.file_size") > split_above
 
-    def parsed(**options: object) -> DataFrame:
-        reader = spark.read.options(**READ_OPTIONS | options).option("header", header is not None)
-        return reader.schema(schema).csv(path).filter(F.lit(partitions))
+def read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Read every column as text, under the name that the header gives it. A broken record is an error."""
+    records = read_records(spark, path)
+    problem = F.coalesce(*(F.when(_place([name]) < 0, MISSING_COLUMNS) for name in records.names), "problem")
+    failure = F.raise_error(F.concat_ws(": ", "file", problem, "record"))
+    rows = records.rows.filter(~F.col("is_header")).filter(F.when(problem.isNull(), True).otherwise(failure))
+    return rows.select(*(_field([name]).alias(name) for name in records.names))
 
-    def large_files(**options: object) -> DataFrame:
-        return spark.read.options(**options).text(path).filter(is_large & partitions)
 
-    file_by_file = parsed()
-    if file_by_file.filter(is_large).isEmpty():
-        return file_by_file
-    if has_broken_records(large_files()):
-        split = parse_records(large_files(lineSep="\n"), schema, header)
-    else:
-        split = parsed(multiLine=False).filter(is_large)
-    return file_by_file.filter(~is_large).union(split)
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the columns of ``schema``; without one, infer types from every row. A broken record is an error."""
+    fields = read_fields(spark, path)
+    if schema is None:
+        kinds = column_kinds(fields).collect()
+        schema = schema_of(**{row.column_name: _TYPE_OF_KIND[row.kind] for row in kinds})
+    return conform(fields, schema)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, split_above: int = SPLIT_ABOVE
+def check_records(
+    records: Records, schema: StructType, required: Collection[str] = (), spelling: Callable[[str], str] = str
 ) -> DataFrame:
-    """Read the columns of ``schema`` by header name; without one, infer types from every row.
+    """Add the typed columns of ``schema`` to the rows of some records, and give each its first ``problem``.
 
-    Spark binds a declared CSV schema by position, which mixes up columns once a header drifts.
+    Beyond the problems of the grammar, a record's file may lack a column that is ``required`` or that
+    other files have, or a numeric field may hold no number. ``spelling`` turns a heading into a column name.
     """
-    fields = read_fields(spark, path, split_above)
-    if schema is None:
-        kinds = column_kinds(fields).collect()
-        schema = schema_of(**{row.column_name: _TYPE_OF_KIND[row.kind] for row in kinds})
-    return conform(fields, schema)
+    headings = {name: [found for found in records.names if spelling(found) == name] for name in schema.names}
+    typed = {column.name: parse_as(_field(headings[column.name]), column.dataType) for column in schema}
+    lacking = (_place(own) < 0 for name, own in headings.items() if own or name in required)
+    numbers = (column.name for column in schema if isinstance(column.dataType, NumericType))
+    unreadable = (typed[name].isNull() & ~_field(headings[name]).rlike(_NO_NUMBER) for name in numbers)
+    problem = F.coalesce(
+        *(F.when(condition, MISSING_COLUMNS) for condition in lacking),
+        "problem",
+        *(F.when(condition & ~F.col("is_header"), UNREADABLE_NUMBER) for condition in unreadable),
+    )
+    return records.rows.withColumns({"problem": problem, **typed})
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -116,11 +101,12 @@ def column_kinds(fields: DataFrame) -> DataFrame:
     return fields.agg(F.array(*map(judged, fields.columns)).alias("columns")).select(F.inline("columns"))
 
 
-def _header_line(spark: SparkSession, path: str) -> str:
-    lines = spark.read.text(path).filter(F.col("_metadata.file_block_start") == 0)
-    first = lines.filter(F.col("value") != "").first()
-    return first.value if first else ""
+def _place(headings: list[str]) -> Column:
+    """Return where, from 0, a record's header has one of some headings, or -1."""
+    places = (F.array_position("header", heading).cast("int") for heading in headings)
+    return F.array_max(F.array(F.lit(0), *places)) - 1
 
 
-def _column_names(header_line: str) -> list[str]:
-    return next(csv.reader([header_line]))
+def _field(headings: list[str]) -> Column:
+    value = F.get("fields", _place(headings))
+    return F.when(value != "", value)

@@ -1,94 +1,202 @@
-"""Finding the records of very large CSV files with many tasks.
+"""The records of CSV files, found by many tasks even in one huge file, under one grammar at every size.
 
-A quoted field may hold line breaks, so a task that starts in the middle of a file cannot tell where
-the next record begins, and Spark reads such a file in one task. Here the file is read as lines, in
-blocks. A line with an odd number of quotes enters or leaves a field, so those lines pair up as the
-first and last lines of the broken records. Only they, and the lines between them, are shuffled.
+* A line ends in LF, CRLF or CR. Empty lines are skipped, and each file's first record is its header.
+* A field that starts with a quote runs to its closing quote, across lines too, and keeps its content
+  exactly. In any other field a quote is an ordinary character.
+* If no well-formed record starts on a line, that line alone is a broken record.
+
+A task that starts in the middle of a file cannot tell whether it is inside a quoted field. So each
+line with a quote gets a letter for what it would do in either case, and the few letters that
+matter are brought together to find the records of several lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import csv
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martwright.sources.scratch import materialize
+from martwright.functions.labels import first_match
+from martwright.sources.filesystem import first_bytes
+from martwright.sources.scratch import Store, materialize
 
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:{_OPEN_FIELD}"|[^",][^,]*+|),)*+{_OPEN_FIELD}\z'
+UNCLOSED_QUOTE = "unclosed quote"
+TEXT_AFTER_QUOTE = "text after a closing quote"
+SURPLUS_FIELDS = "surplus fields"
 
+_CONTENT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_CONTENT}"|[^",][^,]*+|)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_OPEN_FIELD = rf'(?:{_FIELD},)*+"{_CONTENT}'
 
-def has_broken_records(lines: DataFrame) -> bool:
-    """Tell whether any record of some files, read as text, takes more than one line."""
-    return not lines.filter(F.col("value").contains('"') & F.col("value").rlike(_ENDS_IN_OPEN_FIELD)).isEmpty()
+# A letter tells what a line does to a field left open before it: "s" stays inside a field, "c" completes
+# the record, and "f" fails to. It is a capital if the line, read as a new record, leaves a field open itself.
+_RECORD_OF_SEVERAL_LINES = "[SCF](S*)[cC]"
 
+_FIRST_LINE = re.compile(r"[\r\n]*([^\r\n]*)(\r?\n?)")
+_PEEKED_BYTES = 1 << 16
 
-def parse_records(lines: DataFrame, schema: StructType, header: str | None) -> DataFrame:
-    """Parse files that were read as text, with a line feed as separator.
 
-    If a ``header`` is given, each file must start with that line, which is left out.
+@dataclass(frozen=True)
+class Records:
+    """The ``files`` under some paths, their distinct ``headers``, and one of ``rows`` for each record.
+
+    A row has its ``file``, that file's ``header``, its text as ``record``, its ``fields``, whether it
+    ``is_header``, and a ``problem`` unless it is sound. A record with too few fields is sound.
     """
-    value, partition_columns = F.col("value"), lines.drop("value").columns
-    records = _records(lines, partition_columns)
-    if header is not None:
-        is_data = F.when(F.col("line_no") > 0, True).when(value == header, False)
-        records = records.filter(is_data.otherwise(_failure("does not start with the header")))
-
-    # ``from_csv`` would take this non-character for the end of the record.
-    record = F.when(value.contains("\uffff"), _failure("holds the character U+FFFF")).otherwise(value)
-    in_file = StructType([field for field in schema if field.name not in partition_columns])
-    fields = F.from_csv(record, F.lit(in_file.toDDL()), {"escape": '"'})
-    return records.filter(value != "").select(F.inline(F.array(fields)), *partition_columns)
-
-
-def _records(lines: DataFrame, partition_columns: list[str]) -> DataFrame:
-    numbered = _numbered(lines)
-    broken = materialize(_lines_of_broken_records(numbered))
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    mended = (
-        numbered.join(broken, ["file", "line_no"])
-        .groupBy("file", "first_line", *partition_columns)
-        .agg(F.array_join(pieces["value"], "\n").alias("value"))
-        .withColumnRenamed("first_line", "line_no")
-    )
-    whole = numbered.join(broken, ["file", "line_no"], "left_anti").select(*mended.columns)
-    return whole.union(mended).withColumn("value", F.rtrim("value", F.lit("\r")))
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Give each line its ``line_no`` in its file, and the number of odd lines in earlier blocks."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    # Spark may cut the files differently each time it reads them, so the blocks are written down.
-    located = materialize(
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            (quotes % 2 == 1).alias("is_odd"),
-            "*",
-        )
-    )
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    one_per_block = located.groupBy("file", "block").agg(
+
+    files: list[str]
+    headers: list[list[str]]
+    rows: DataFrame
+
+    @property
+    def names(self) -> list[str]:
+        """The column names of all headers, exactly as written, in the order in which they first appear."""
+        return list(dict.fromkeys(name for header in self.headers for name in header))
+
+
+def read_records(spark: SparkSession, paths: str | Sequence[str], store: Store = materialize) -> Records:
+    """Read files, or folders of them.
+
+    One pass tells whether all have the same header and one record to a line. If not, the lines are
+    numbered and kept in ``store``, because Spark may cut the files differently each time it reads them.
+    """
+    reader, paths = spark.read.option("recursiveFileLookup", True), [paths] if isinstance(paths, str) else list(paths)
+    text = reader.text(paths, lineSep="\n")
+    files = sorted(text.inputFiles())
+    opening = first_bytes(spark, files[0], _PEEKED_BYTES) if files else b""
+    header, ending = _FIRST_LINE.match(opening.decode("utf-8-sig", "replace")).groups()
+    # The separator only decides where tasks may start. Lines are then cut at the other one as well.
+    lines = _lines(reader.text(paths, lineSep="\r"), "\r") if ending == "\r" else _lines(text, "\n")
+
+    if re.fullmatch(_RECORD, header) and _is_plain(lines, header):
+        names = next(csv.reader([header]))
+        known = {"header": F.lit(names).cast("array<string>"), "is_header": F.col("record") == header}
+        return Records(files, [names], _parsed(lines.filter(F.col("record") != "").withColumns(known)))
+
+    records = _join_lines(_numbered(lines, store), store)
+    headers = store(records.filter("is_header").select("file", _fields(F.col("record")).alias("header")))
+    distinct = headers.groupBy("header").agg(F.min("file").alias("file")).select("file", "header").collect()
+    return Records(files, [names for _, names in sorted(distinct)], _parsed(records.join(headers, "file")))
+
+
+def _lines(text: DataFrame, separator: str) -> DataFrame:
+    """Give each ``line`` with its ending, and as ``record`` without it."""
+    line = F.concat("value", F.lit(separator))
+    is_single = F.instr("value", "\n" if separator == "\r" else "\r").isin(0, F.length("value"))
+    pieces = F.when(is_single, F.array(line)).otherwise(F.split(line, r"(?<=\n)|(?<=\r)(?!\n)"))
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.explode(pieces).alias("line"),
+    ).withColumn("record", _without_ending("line"))
+
+
+def _is_plain(lines: DataFrame, header: str) -> bool:
+    """Tell whether every file starts with ``header``, never repeats it, and leaves no field open."""
+    record = F.col("record")
+    placed = lines.filter(record != "").withColumn("place", F.monotonically_increasing_id())
+    starts_right = F.min_by(record == header, F.when(F.col("block") == 0, F.col("place")))
+    is_plain = starts_right & (F.count_if(record == header) == 1) & ~F.bool_or(_opens_field(record))
+    return not placed.groupBy("file").agg(is_plain.alias("plain")).filter("plain IS NOT TRUE").count()
+
+
+def _numbered(lines: DataFrame, store: Store) -> DataFrame:
+    """Add each line's ``letter``, its ``line_no`` in its file, and whether it ``is_header``."""
+    record, continued = F.col("record"), F.concat(F.lit('"'), "record")
+    effect = first_match({"s": _opens_field(continued), "c": _matches(continued, _RECORD)}, "f")
+    letter = F.when(_opens_field(record), F.upper(effect)).when(record.contains('"'), effect)
+    marks = {"place": F.monotonically_increasing_id(), "letter": letter, "is_filled": record != ""}
+    placed = store(lines.withColumns(marks).drop("record"))
+
+    in_file = Window.partitionBy("file")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    one_per_block = placed.groupBy("file", "block").agg(
         (F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min("place")).alias("shift"),
-        F.zeroifnull(F.sum(F.count_if("is_odd")).over(earlier)).alias("odd_before"),
+        F.min(F.when(F.col("is_filled"), F.col("place"))).alias("first_filled"),
     )
-    shifted = located.join(materialize(one_per_block), ["file", "block"])
-    return shifted.withColumn("line_no", F.col("place") + F.col("shift"))
-
-
-def _lines_of_broken_records(numbered: DataFrame) -> DataFrame:
-    turn = F.col("odd_before") + F.row_number().over(Window.partitionBy("file", "block").orderBy("line_no"))
-    is_stray = (F.col("turn") % 2 == 1) & ~F.col("value").rlike(_ENDS_IN_OPEN_FIELD)
-    pair = F.when(is_stray, _failure("has a quote inside an unquoted field")).otherwise(F.ceil(F.col("turn") / 2))
-    return (
-        numbered.filter("is_odd")
-        .withColumn("turn", turn)
-        .groupBy("file", pair)
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .select("file", "first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
+    one_per_block = one_per_block.withColumn("header_no", F.min(F.col("first_filled") + F.col("shift")).over(in_file))
+    line_no = F.col("place") + F.col("shift")
+    shifted = placed.join(store(one_per_block), ["file", "block"])
+    return shifted.withColumns({"line_no": line_no, "is_header": line_no == F.col("header_no")})
+
+
+def _join_lines(numbered: DataFrame, store: Store) -> DataFrame:
+    """Return ``file``, ``record`` and ``is_header``. Only the lines that are part of a longer record are shuffled."""
+    parts = store(_parts_of_long_records(numbered))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    joined = (
+        numbered.join(parts, ["file", "line_no"])
+        .groupBy("file", "first_line")
+        .agg(F.array_join(in_order, "").alias("line"), F.bool_or("is_header").alias("is_header"))
+        .drop("first_line")
     )
+    single = numbered.filter("is_filled").join(parts, ["file", "line_no"], "left_anti").select(joined.columns)
+    return single.union(joined).select("file", _without_ending("line").alias("record"), "is_header")
+
+
+def _parts_of_long_records(numbered: DataFrame) -> DataFrame:
+    """List each ``line_no`` in a record of several lines, with the record's ``first_line``.
+
+    No record runs into a failing line, or past one that leaves no field open. Such lines cut the
+    letters into stretches that are matched apart. Only those at the edges of blocks are matched per file.
+    """
+    letter, in_block = F.col("letter"), Window.partitionBy("file", "block")
+    in_order = in_block.orderBy("line_no")
+    is_fresh = F.coalesce(F.lag(letter).over(in_order).isin("c", "f"), F.lit(False))
+    marks = numbered.filter(letter != "s").select("file", "block", "line_no", "letter", is_fresh.alias("is_fresh"))
+    marks = marks.withColumn("stretch", F.count_if(F.col("is_fresh") | (letter == "F")).over(in_order))
+    # The line after a block's first stretch goes along with it, in lower case, since it may be what ends it.
+    ends_first = (F.col("stretch") == 1) & (letter == "F")
+    at_edge = (F.col("stretch") == 0) | (F.col("stretch") == F.max("stretch").over(in_block))
+    group = F.when(~at_edge, F.struct("block", "stretch"))
+    grouped = marks.select("file", "line_no", "letter", "is_fresh", "stretch", group.alias("group"))
+    barriers = grouped.filter(ends_first & F.col("group").isNotNull()).withColumn("letter", F.lit("f")).drop("group")
+    grouped = grouped.filter(~(F.col("is_fresh") & letter.isin("c", "f"))).unionByName(barriers, True)
+
+    gathered = F.sort_array(F.collect_list(F.struct("line_no", "letter"))).alias("marks")
+    matched = F.regexp_replace(F.array_join("marks.letter", ""), _RECORD_OF_SEVERAL_LINES, "<$1>")
+    signed = F.arrays_zip(F.col("marks.line_no").alias("line_no"), F.split(matched, "").alias("sign"))
+
+    def lines_signed(sign: str) -> Column:
+        return F.filter("signed", lambda mark: mark["sign"] == sign)["line_no"]
+
+    bounds = F.arrays_zip(lines_signed("<"), lines_signed(">"))
+    stretches = grouped.groupBy("file", "group").agg(gathered).select("file", signed.alias("signed"))
+    records = stretches.select("file", F.inline(bounds).alias("first_line", "last_line"))
+    return records.select("file", "first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    record = F.col("record")
+    is_malformed = record.contains('"') & ~_matches(record, _RECORD)
+    problem = F.when(is_malformed, F.when(_opens_field(record), UNCLOSED_QUOTE).otherwise(TEXT_AFTER_QUOTE))
+    problem = problem.when(F.size("fields") > F.size("header"), SURPLUS_FIELDS)
+    # Behind a generator the fields are split once, however many later filters and columns use them.
+    split = records.select("file", "header", "record", "is_header", F.explode(F.array(_fields(record))).alias("fields"))
+    return split.withColumn("problem", problem)
+
+
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        content = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), content).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf'\G("{_CONTENT}"|[^,]*+),'), 1)
+    return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
+
+
+def _opens_field(line: Column) -> Column:
+    return line.contains('"') & _matches(line, _ENDS_IN_OPEN_FIELD)
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
-def _failure(problem: str) -> Column:
-    return F.raise_error(F.concat_ws(" ", "file", F.lit(problem)))
+def _without_ending(line: str) -> Column:
+    return F.rtrim(line, F.lit("\r\n"))

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIME, schema_of
+from martwright.sources.filesystem import exists
+from martwright.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIME, conform, schema_of
+from martwright.sources.warehouse import Warehouse
 
 SCHEMAS = {
     # Web events, all as text, in three time layouts and with misspelt types.
@@ -46,6 +48,8 @@ SCHEMAS = {
         unit_price=DOUBLE,
         payment_status=TEXT,
     ),
+    # Ratings of one to five stars. Anonymous reviews have no customer.
+    "product_reviews": schema_of(review_id=BIGINT, customer_id=BIGINT, product_id=BIGINT, rating=INT),
     # What earlier shop loads logged.
     "data_issues": schema_of(
         run_id=TEXT,
@@ -114,6 +118,14 @@ SCHEMAS = {
     "documents": schema_of(doc_id=BIGINT, text=TEXT),
 }
 
+# The names under which a shop load stages four of the tables.
+STAGED_AS = {
+    "shop_customers": "customers",
+    "shop_products": "products",
+    "shop_orders": "orders",
+    "clickstream": "clickstream",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a raw table lies."""
@@ -121,5 +133,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table. Declaring its schema saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one raw table, or in the output folder of a shop load the table that it staged."""
+    path, loaded = table_path(data_dir, name), Warehouse(spark, data_dir)
+    if name in STAGED_AS and not exists(spark, path) and loaded.has(STAGED_AS[name]):
+        return conform(loaded.read(STAGED_AS[name]), SCHEMAS[name])
+    # Declaring the schema saves the job that would infer it.
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

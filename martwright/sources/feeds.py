@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
 
-from martwright.sources.datasets import SCHEMAS
+from martwright.sources.datasets import SCHEMAS, STAGED_AS
 from martwright.sources.schemas import TEXT, with_types
 
 
@@ -14,10 +14,14 @@ from martwright.sources.schemas import TEXT, with_types
 class Feed:
     """An incoming file, named like its staging table, with the columns of the raw table ``dataset``."""
 
-    name: str
     dataset: str
     optional_columns: tuple[str, ...] = ()
 
+    @property
+    def name(self) -> str:
+        """The name of the staging table."""
+        return STAGED_AS[self.dataset]
+
     @property
     def file_name(self) -> str:
         """The name of the file, or of the folder that holds its parts."""
@@ -40,9 +44,9 @@ class Feed:
         return with_types(schema, **{name: TEXT for name in schema.names if name.endswith("_id")})
 
 
-CUSTOMERS = Feed("customers", "shop_customers", optional_columns=("loyalty_points",))
-PRODUCTS = Feed("products", "shop_products")
-ORDERS = Feed("orders", "shop_orders")
-CLICKSTREAM = Feed("clickstream", "clickstream")
+CUSTOMERS = Feed("shop_customers", optional_columns=("loyalty_points",))
+PRODUCTS = Feed("shop_products")
+ORDERS = Feed("shop_orders")
+CLICKSTREAM = Feed("clickstream")
 
 FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, CLICKSTREAM)

@@ -1,17 +1,21 @@
-"""Starting streams, and merging each micro-batch into a table exactly once."""
+"""Starting streams, and what their micro-batches share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from martwright.sources.filesystem import exists, is_complete
-from martwright.sources.partitioned import PartitionedTable
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def arriving_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """Stream the ``path`` of each file that appears in or below a folder, without reading it."""
+    files = spark.readStream.load(folder, "binaryFile", _FILE_LISTING, recursiveFileLookup=True, **options)
+    return files.select("path")
 
 
 def start(writer: DataStreamWriter, checkpoint_dir: str, interval: timedelta | None) -> StreamingQuery:
@@ -29,26 +33,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def merge_once(
-    table: PartitionedTable,
-    checkpoint_dir: str,
-    batch_id: int,
-    partitions: Collection[object],
-    merged_rows: Callable[[], DataFrame],
-) -> None:
-    """Replace ``partitions`` with ``merged_rows()``, which combines their stored rows with a batch.
-
-    Spark repeats a batch that was interrupted, and merging it into a table that already holds some
-    of it would count rows twice. The merged rows are therefore completed beside the checkpoint
-    before the table is touched, and a repeated batch only copies them in again.
-    """
-    if not partitions:
-        return
-    spark, pending = table.spark, f"{checkpoint_dir}/pending"
-    if not (is_complete(spark, pending) and exists(spark, f"{pending}/batch_id={batch_id}")):
-        merged = merged_rows().withColumn("batch_id", F.lit(batch_id))
-        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("batch_id").parquet(pending)
-    table.replace_partitions(spark.read.schema(table.schema).parquet(pending), partitions)

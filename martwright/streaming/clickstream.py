@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.plans.cleaning.events import classify_events
-from martwright.sources import csv_files
 from martwright.sources.datasets import SCHEMAS
-from martwright.sources.schemas import BIGINT, TEXT, TIME, with_types
-from martwright.streaming.batches import start
+from martwright.sources.filesystem import is_complete, matching_paths
+from martwright.sources.schemas import BIGINT, TEXT, TIME, from_records, with_types
+from martwright.streaming.event_files import EventFiles
 
 _STORED = with_types(
     SCHEMAS["clickstream"],
@@ -20,40 +20,37 @@ _STORED = with_types(
     customer_id=BIGINT,
     event_timestamp=TIME,
     reject_reason=TEXT,
+    raw_record=TEXT,
     table=TEXT,
 )
 
 
-def read_event_files(
-    spark: SparkSession, folder: str, file_format: str = "csv", max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the raw events of the files that appear in a folder. A wrong CSV header is an error."""
-    options = dict(csv_files.READ_OPTIONS) if file_format == "csv" else {}
-    if max_files_per_batch:
-        options["maxFilesPerTrigger"] = max_files_per_batch
-    return spark.readStream.load(folder, file_format, SCHEMAS["clickstream"], **options)
-
-
 def ingest_events(
-    raw: DataFrame, output_dir: str, checkpoint_dir: str, interval: timedelta | None = None
+    files: EventFiles, output_dir: str, checkpoint_dir: str, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Append each event to the clean or the quarantine table.
+    """Append each event to the clean or the quarantine table. A broken record is quarantined with its text.
 
-    The two tables are partitions of one file sink. A batch is thus parsed once and becomes visible
-    in both tables or in neither, and Spark's log of the sink hides the files of a repeated batch.
+    A batch is parsed once and written to a folder of its own, with the two tables as its partitions.
+    The folder counts once it is complete, so a batch shows in both tables or in neither, and only once.
     """
-    table = F.when(F.isnull("reject_reason"), "clean").otherwise("quarantine")
-    writer = classify_events(raw).withColumn("table", table).writeStream.format("parquet")
-    return start(writer.partitionBy("table").option("path", output_dir), checkpoint_dir, interval)
+
+    def store(raw: DataFrame, batch_id: int) -> None:
+        folder = f"{output_dir}/batch={batch_id}"
+        if not is_complete(files.spark, folder):
+            classified = classify_events(raw).withColumn("reject_reason", F.coalesce("problem", "reject_reason"))
+            rows = classified.withColumn("table", F.when(F.isnull("reject_reason"), "clean").otherwise("quarantine"))
+            rows.select(*_STORED.names).write.mode("overwrite").partitionBy("table").parquet(folder)
+
+    return files.each_batch(store, checkpoint_dir, interval)
 
 
 def read_clean(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read the clean events stored so far."""
-    return _stored(spark, output_dir).filter(F.col("table") == "clean").drop("table", "reject_reason")
+    return _stored(spark, output_dir).filter(F.col("table") == "clean").drop("table", "reject_reason", "raw_record")
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Read the quarantined events stored so far, with their ``reject_reason``."""
+    """Read the quarantined events stored so far, with their ``reject_reason`` and, if broken, ``raw_record``."""
     return _stored(spark, output_dir).filter(F.col("table") == "quarantine").drop("table")
 
 
@@ -68,4 +65,7 @@ def ingest_report(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(_STORED).parquet(output_dir)
+    batches = [marker.rpartition("/")[0] for marker in matching_paths(spark, output_dir, "batch=*/_SUCCESS")]
+    if not batches:
+        return from_records(spark, [], _STORED)
+    return spark.read.schema(_STORED).option("basePath", output_dir).parquet(*batches).select(*_STORED.names)

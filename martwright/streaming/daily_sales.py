@@ -5,14 +5,10 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.parsing import parse_date
-from martwright.jobs.daily_sales import ingest_daily_sales, require_dated
-from martwright.streaming.batches import start
-
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+from martwright.jobs.daily_sales import day_of, ingest_daily_sales
+from martwright.streaming.batches import arriving_files, start
 
 
 def watch_daily_sales(
@@ -24,12 +20,7 @@ def watch_daily_sales(
     for them, so a day whose parts arrive apart ends up complete, and a repeated batch doubles nothing.
     """
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
-        days = [day for (day,) in batch.distinct().collect()]
-        require_dated(days)
-        ingest_daily_sales(spark, raw_dir, processed_dir, days)
+    def process(files: DataFrame, _batch_id: int) -> None:
+        ingest_daily_sales(spark, raw_dir, processed_dir, [day_of(path) for (path,) in files.collect()])
 
-    # Spark could not discover the partition column in a folder that is still empty.
-    files = spark.readStream.load(raw_dir, "binaryFile", _FILE_LISTING, recursiveFileLookup=True)
-    arrivals = files.select(parse_date(F.regexp_extract("path", "/file_date=([^/]+)/[^/]+$", 1)).alias("file_date"))
-    return start(arrivals.writeStream.foreachBatch(process), checkpoint_dir, interval)
+    return start(arriving_files(spark, raw_dir).writeStream.foreachBatch(process), checkpoint_dir, interval)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,49 +16,53 @@ from martwright.functions.dates import week_index
 from martwright.operators.sessions import activity_spans, merge_spans
 from martwright.plans.cleaning.events import clean_events
 from martwright.plans.traffic.reports import SESSION_GAP
-from martwright.sources.partitioned import PartitionedTable
+from martwright.sources.accumulating import AccumulatingTable
 from martwright.sources.schemas import BIGINT, TIME, schema_of
-from martwright.streaming.batches import cached, merge_once, start
+from martwright.streaming.batches import cached
+from martwright.streaming.event_files import EventFiles
 
 _SESSIONS = schema_of(customer_id=BIGINT, session_start=TIME, session_end=TIME, events=BIGINT)
 
+# The partition of the rare sessions that run through more than two weeks. It is no real week's number.
+_LONG_SESSIONS = 1 << 30
 
-def session_table(spark: SparkSession, path: str) -> PartitionedTable:
+
+def session_table(spark: SparkSession, path: str) -> AccumulatingTable:
     """Open the table of sessions, which is stored by the week in which they end."""
-    return PartitionedTable(spark, path, _SESSIONS, "end_week", week_index("session_end"))
+    first, last = week_index("session_start"), week_index("session_end")
+    end_week = F.when(last - first <= 1, last).otherwise(_LONG_SESSIONS)
+    return AccumulatingTable(spark, path, _SESSIONS, ["events"], "end_week", end_week)
 
 
 def maintain_sessions(
-    raw: DataFrame,
+    files: EventFiles,
     path: str,
     checkpoint_dir: str,
     interval: timedelta | None = None,
     gap: timedelta = SESSION_GAP,
 ) -> StreamingQuery:
-    """Merge a stream of raw events into the session table, rewriting only the weeks within reach."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table = session_table(batch.sparkSession, path)
-        with cached(activity_spans(clean_events(batch), "customer_id", "event_timestamp", gap)) as added:
-            near = _weeks(F.col("session_start") - gap, F.col("session_end") + gap)
-            weeks = {week for (week,) in added.select(F.explode(near)).distinct().collect()}
-
-            def merged() -> DataFrame:
-                stored = table.read_partitions(weeks | _end_weeks_of_sessions_in(table, weeks))
-                return merge_spans(stored.unionByName(added), "customer_id", gap)
-
-            merge_once(table, checkpoint_dir, batch_id, weeks, merged)
-
-    return start(raw.writeStream.foreachBatch(merge), checkpoint_dir, interval)
-
-
-def _end_weeks_of_sessions_in(table: PartitionedTable, weeks: set[int]) -> set[int]:
-    """Find where the sessions are stored that run through some weeks but end in another."""
-    end_week = F.col(table.partition_name)
-    elsewhere = table.read((end_week > min(weeks)) & ~end_week.isin(weeks))
-    spanned = _weeks(F.col("session_start"), F.col("session_end"))
-    return table.partitions_of(elsewhere.filter(F.arrays_overlap(spanned, F.lit(list(weeks)))))
-
-
-def _weeks(first: Column, last: Column) -> Column:
-    return F.sequence(week_index(first), week_index(last))
+    """Merge the clean events of arriving files into the session table.
+
+    A batch writes only the sessions that it makes and, with negative events, those that they replace.
+    """
+
+    def merge(raw: DataFrame, batch_id: int) -> None:
+        table = session_table(raw.sparkSession, path)
+        if table.has_batch(batch_id):
+            return
+        with cached(activity_spans(clean_events(raw), "customer_id", "event_timestamp", gap)) as added:
+            stored = _sessions_in_reach(table, added, gap)
+            merged = merge_spans(stored.unionByName(added), "customer_id", gap)
+            table.add(merged.unionByName(stored.withColumn("events", -F.col("events"))))
+
+    return files.each_batch(merge, checkpoint_dir, interval)
+
+
+def _sessions_in_reach(table: AccumulatingTable, added: DataFrame, gap: timedelta) -> DataFrame:
+    """Read the weeks near some spans, and keep the sessions of their customers around their times."""
+    start, end = F.col("session_start"), F.col("session_end")
+    near = F.explode(F.sequence(week_index(start - gap), week_index(end + gap) + 1))
+    weeks = [_LONG_SESSIONS, *(week for (week,) in added.select(near).distinct().collect())]
+    reach = added.groupBy("customer_id").agg((F.min(start) - gap).alias("from"), (F.max(end) + gap).alias("until"))
+    changes = table.changes().filter(F.col(table.partition_name).isin(weeks)).join(reach, "customer_id")
+    return table.total(changes.filter((end >= F.col("from")) & (start <= F.col("until"))))

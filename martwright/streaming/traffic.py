@@ -5,39 +5,32 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import week_index
 from martwright.plans.cleaning.events import clean_events
 from martwright.plans.traffic.reports import daily_page_views
-from martwright.sources.partitioned import PartitionedTable
+from martwright.sources.accumulating import AccumulatingTable
 from martwright.sources.schemas import BIGINT, DATE, TEXT, schema_of
-from martwright.streaming.batches import cached, merge_once, start
+from martwright.streaming.event_files import EventFiles
 
 _COUNTS = ("views", "mobile_views", "desktop_views")
 _PAGE_VIEWS = schema_of(event_date=DATE, page_url=TEXT, **dict.fromkeys(_COUNTS, BIGINT))
 
 
-def traffic_table(spark: SparkSession, path: str) -> PartitionedTable:
+def traffic_table(spark: SparkSession, path: str) -> AccumulatingTable:
     """Open the table of views per day and page, which is stored by week."""
-    return PartitionedTable(spark, path, _PAGE_VIEWS, "week", week_index("event_date"))
+    return AccumulatingTable(spark, path, _PAGE_VIEWS, _COUNTS, "week", week_index("event_date"))
 
 
 def maintain_traffic(
-    raw: DataFrame, path: str, checkpoint_dir: str, interval: timedelta | None = None
+    files: EventFiles, path: str, checkpoint_dir: str, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Add a stream of raw events to the traffic table, rewriting only the weeks that each batch touches."""
+    """Add the clean events of arriving files to the traffic table. A batch writes one row per day and page it has."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table = traffic_table(batch.sparkSession, path)
-        with cached(daily_page_views(clean_events(batch))) as added:
-            weeks = table.partitions_of(added)
+    def merge(raw: DataFrame, batch_id: int) -> None:
+        table = traffic_table(raw.sparkSession, path)
+        if not table.has_batch(batch_id):
+            table.add(daily_page_views(clean_events(raw)))
 
-            def totals() -> DataFrame:
-                both = table.read_partitions(weeks).unionByName(added)
-                return both.groupBy("event_date", "page_url").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-
-            merge_once(table, checkpoint_dir, batch_id, weeks, totals)
-
-    return start(raw.writeStream.foreachBatch(merge), checkpoint_dir, interval)
+    return files.each_batch(merge, checkpoint_dir, interval)

@@ -17,7 +17,11 @@ FILES = {
     3: HEADER + "4,Tea,1,-5,Varnholt\n5,,1,5,Varnholt\n",
     4: HEADER + "6,Tea,1,-5,Varnholt\n7,Tea,1,5,Varnholt\n",
     5: HEADER,
-    6: "order_id,product,price,quantity,city\n8,Tea,5,1,Varnholt\n",
+    6: "order_id,product,price,quantity,city\n8,Tea,5,-1,Varnholt\n",
+    7: "order_id,product,city\n9,Tea,Varnholt\n",
+    8: HEADER + "1,Tea,1,2,500,Varnholt\n",
+    9: HEADER + '1,Tea,1,2,"Varnholt\n2,,1,-5,Varnholt\n',
+    10: HEADER + "1,Tea,1,$9,Varnholt\n",
 }
 
 STATUS = [
@@ -26,7 +30,9 @@ STATUS = [
     (date(2026, 5, 3), "null values", 0, None, False),
     (date(2026, 5, 4), "negative prices", 0, None, False),
     (date(2026, 5, 5), "passed", 0, 0, True),
-    (date(2026, 5, 6), "null values", 0, None, False),
+    (date(2026, 5, 6), "passed", 1, -5, True),
+    (date(2026, 5, 7), "missing columns", 0, None, False),
+    *((date(2026, 5, day), "broken records", 0, None, False) for day in (8, 9, 10)),
 ]
 
 
@@ -51,9 +57,11 @@ def test_bad_files_are_refused_whole_and_hold_up_no_other_day(spark, deliver, pr
     first_sale = (date(2026, 5, 1), 1, 'Grinder 12", matte', 2, 50_000, " Varnholt", 100_000)
     assert rows_of(daily_sales.read_processed(spark, processed))[0] == first_sale
     assert "refused the sales file of 2026-05-04: negative prices" in caplog.messages
+    assert "refused the sales file of 2026-05-07: missing columns (quantity, price)" in caplog.messages
     assert rows_of(daily_sales.sales_alerts(spark, processed)) == [
         (date(2026, 5, 2), 99_999, "ALERT: Sales dropped to 99999"),
         (date(2026, 5, 5), 0, "ALERT: Sales dropped to 0"),
+        (date(2026, 5, 6), -5, "ALERT: Sales dropped to -5"),
     ]
 
 
@@ -68,6 +76,15 @@ def test_a_resent_file_replaces_its_day_and_only_the_named_days_are_read(spark,
         (date(2026, 5, 3), "passed", 1, 99_999, True),
         *STATUS[3:],
     ]
+    in_files = daily_sales.read_sales_files(spark, processed).select("file_date")
+    assert rows_of(in_files) == [(date(2026, 5, 3),), (date(2026, 5, 6),)]
+
+
+def test_a_file_without_a_header_is_refused_and_a_day_without_files_is_skipped(spark, deliver, processed):
+    raw = deliver({1: ""})
+    daily_sales.ingest_daily_sales(spark, raw, processed)
+    assert daily_sales.ingest_daily_sales(spark, raw, processed, [date(2026, 5, 2)]).isEmpty()
+    assert rows_of(daily_sales.stored_totals(spark, processed)) == [(date(2026, 5, 1), "missing columns", 0, 0, 0)]
 
 
 def test_the_alert_of_one_day_reads_no_other_day(spark, tmp_path, deliver, processed):
@@ -98,7 +115,7 @@ def test_the_stream_handles_each_day_once_across_a_stop_and_a_crash(spark, tmp_p
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
         patch.setattr(daily_sales, "replace_keys", crash)
         run([1, 3])
-    run([5])
+    run([5, 7, 8, 9, 10])
 
     assert rows_of(daily_sales.daily_status(spark, processed)) == STATUS
     assert sorted((tmp_path / "processed" / "sales" / "file_date=2026-05-02").iterdir()) == second_days_files

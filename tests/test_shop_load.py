@@ -2,13 +2,18 @@
 
 import threading
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from martwright.jobs import shop_load
 from martwright.jobs.shop_load import CLEAN_TABLES, GOLD_TABLES, STAGING_TABLES, run_shop_load
-from martwright.jobs.staging import load_staging, staging_report
+from martwright.jobs.shop_reports import save_shop_reports
+from martwright.jobs.staging import load_staging, run_staging, staging_report
 from martwright.plans.issues.log import IssueLog
+from martwright.plans.shop import queries as shop_queries
 from martwright.sources.warehouse import Warehouse
 from tests.support import rows_of, write_file
 
@@ -161,3 +166,41 @@ def test_a_second_staging_load_adds_nothing(tmp_path, warehouse):
     assert totals["customers", "customer_name"] == (2, 2, len("Ada\nVel") + len("NA"))
     assert totals["clickstream", "page_url"] == (6, 4, 19)
     assert totals["products", "cost_price"] == (1, 0, None)
+
+
+def test_broken_records_are_kept_and_raise_the_alert_once(tmp_path, warehouse):
+    # Deliberately damaged records, made up for this test.
+    incoming = deliver(tmp_path / "incoming")
+    header, event = FILES["clickstream.csv"].splitlines()[:2]
+    write_file(tmp_path / "incoming" / "clickstream.csv", "\n".join([header, f'"{event}', *[event] * 99]))
+    bad_orders = ["1,1,10,,-2.5,1,Paid", "2,1,10,,1,$9.99,Paid", "3,1,10,,1,1,Paid,x"]
+    write_file(tmp_path / "incoming" / "orders.csv", FILES["orders.csv"] + "\n".join([*bad_orders, "4,,,,2.0,NaN,"]))
+    run_staging(incoming, warehouse, "monday")
+    assert run_staging(incoming, warehouse, "monday").first().subject == "3 error(s), 0 warning(s)"
+    assert (warehouse.read("clickstream").count(), warehouse.read("orders").count()) == (99, 3)
+    assert rows_of(warehouse.read("broken_records").select("raw_record", "reason")) == [
+        (f'"{event}', "unclosed quote"),
+        *zip(bad_orders, ["unreadable number", "unreadable number", "surplus fields"], strict=True),
+    ]
+    assert logged(warehouse, "monday")[-1][2:] == ("orders.csv", "2 records set aside: unreadable number", 2)
+
+
+def test_the_events_are_parsed_once_and_no_working_copy_stays(spark, loaded, monkeypatch):
+    parsed, classify = Observation(), shop_load.events.classify_events
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    # An observation can be attached only once, so a second parse would be an error.
+    monkeypatch.setattr(shop_load.events, "classify_events", lambda raw: classify(raw.observe(parsed, F.count("*"))))
+    monkeypatch.delattr(shop_load.events, "clean_events")
+    load = shop_load.ShopLoad(spark, "unused", loaded[0].folder, "monday", RUN_DATE)
+    load.transform()
+    load.build_gold()
+    assert list(parsed.get.values()) == [6]
+    assert set(shared.iterdir()) == before
+
+
+def test_reports_run_on_what_the_load_stored(spark, loaded):
+    saved = save_shop_reports(spark, loaded[0].folder)
+    assert len(saved) == 9
+    assert rows_of(saved["category_share"]) == [("Kitchenware", 19.0, 100.0)]
+    assert rows_of(shop_queries.top_customers(spark, loaded[0].folder)) == rows_of(saved["top_customers"]) != []

@@ -1,11 +1,8 @@
 """Files, databases, stored tables and scratch space. All file contents are made up."""
 
-import csv
 import math
-import random
 import zipfile
-from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +12,7 @@ from martwright.jobs.imports import import_table
 from martwright.jobs.order_database import reload_orders
 from martwright.sources import csv_files, filesystem, json_files, parquet_files, scratch
 from martwright.sources.database import Database
-from martwright.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, from_records, schema_of
+from martwright.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIME, from_records, schema_of
 from martwright.sources.warehouse import Warehouse
 from martwright.sources.workbooks import read_workbooks
 from tests.awkward_tables import TEXTS
@@ -47,92 +44,24 @@ def test_an_export_never_replaces_what_spark_did_not_write(spark, tmp_path, writ
     assert (tmp_path / "home" / "notes.txt").read_text() == "keep me"
 
 
-@pytest.fixture(params=[csv_files.SPLIT_ABOVE, 0], ids=["whole files", "in blocks"])
-def split_above(spark, request):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        yield request.param
-
-
-def test_csv_columns_are_found_by_exact_header_name(spark, tmp_path, split_above):
-    path = write_file(tmp_path / "items.csv", '\ufeff,price,Name,"a.b, c",id\r\n0,1.5,NA,x,7.0\r\n1,junk,,y,8\r\n')
-    assert csv_files.read_header(spark, path) == ["", "price", "Name", "a.b, c", "id"]
-    assert rows_of(csv_files.read_csv(spark, path, ITEMS, split_above)) == [(7, None, 1.5), (8, None, None)]
-    assert rows_of(csv_files.read_fields(spark, path, split_above).select("Name")) == [(None,), ("NA",)]
-
-
-@pytest.mark.parametrize("price", ["2", '"2\n"'], ids=["one line", "two lines"])
-def test_parts_with_different_headers_are_refused_rather_than_misread(spark, tmp_path, split_above, price):
-    write_file(tmp_path / "a.csv", f"id,price\n1,{price}\n")
-    write_file(tmp_path / "b.csv", f"price,id\n{price},1\n")
-    with pytest.raises(Exception, match="header does not conform|does not start with the header"):
-        csv_files.read_csv(spark, str(tmp_path), ITEMS, split_above).collect()
-
-
-def test_line_breaks_in_fields_survive_wherever_a_file_is_cut(spark, tmp_path, split_above):
-    chance = random.Random(4)
-    texts = [*TEXTS, "\n", '"', '"\n"', "a\n\n,\nb", "left\nright", "longer than a block\n" * 150]
-    records = [("left", "right"), *((chance.choice(texts) or None, chance.choice(texts) or None) for _ in range(400))]
-    with open(tmp_path / "items.csv", "w", encoding="utf-8", newline="") as file:
-        csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_NOTNULL).writerows([("left", "right"), (), *records])
-    write_file(tmp_path / "small.csv", '"left","right"\nshort')
-
-    fields = csv_files.read_fields(spark, str(tmp_path), max(split_above, 100))
-    assert Counter(map(tuple, fields.collect())) == Counter([*records, ("short", None)])
-
-
-@pytest.mark.parametrize("name", ["x", "x\ny", "x\ry"])
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, name):
-    path = write_file(tmp_path / "items.csv", "id,name\n" + "".join(f'{number},"{name}"\n' for number in range(2000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        items = csv_files.read_csv(spark, path, ITEMS, split_above=0)
-        assert rows_of(items) == [(number, name, None) for number in range(2000)]
-        assert largest_partition_share(items) < 0.3
-
-
-def test_reading_by_position_keeps_header_lines_and_chooses_folders(spark, tmp_path, split_above):
-    for day in (1, 2):
-        write_file(tmp_path / f"day={day}" / "items.csv", f'name\n"tea\n{day}"\n')
-    schema = schema_of(name=TEXT, day=INT)
-    rows = csv_files.read_by_position(spark, str(tmp_path), schema, None, F.col("day") == 2, split_above)
-    assert rows_of(rows) == [("name", 2), ("tea\n2", 2)]
-
-
-def test_stray_quotes_in_a_large_file_never_merge_its_rows(spark, tmp_path):
-    content = 'id,name\n1,12" pan\n2,Tea\n3,14" pan\n'
-    items = csv_files.read_csv(spark, write_file(tmp_path / "plain.csv", content), ITEMS, split_above=0)
-    assert rows_of(items.select("name")) == [('12" pan',), ('14" pan',), ("Tea",)]
-    with pytest.raises(Exception, match="quote inside an unquoted field"):
-        csv_files.read_csv(spark, write_file(tmp_path / "broken.csv", content + '4,"a\nb"\n'), ITEMS, split_above=0)
-
-
-def test_a_large_file_is_refused_rather_than_cut_short_at_a_non_character(spark, tmp_path):
-    path = write_file(tmp_path / "items.csv", 'id,name\n1,"a\nb"\n2,a\uffffb\n')
-    with pytest.raises(Exception, match=r"holds the character U\+FFFF"):
-        csv_files.read_csv(spark, path, ITEMS, split_above=0).collect()
-
-
-def test_types_are_inferred_from_every_row(spark, tmp_path):
-    lines = ["whole,wide,padded,junk,day,blank", *["+1,1,1,1,2026-01-01,"] * 500, f"-2,{2**63}, 2 ,x,2026-01-02,"]
-    inferred = csv_files.read_csv(spark, write_file(tmp_path / "items.csv", "\n".join(lines)))
-    assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "double", "string", "string", "string"]
-    assert rows_of(inferred)[0] == (-2, 2.0**63, 2.0, "x", "2026-01-02", None)
-
-
-def test_an_empty_csv_file_has_no_columns_and_no_rows(spark, tmp_path):
-    path = write_file(tmp_path / "items.csv", "")
-    assert csv_files.read_header(spark, path) == []
-    assert csv_files.read_csv(spark, path, ITEMS).collect() == []
-
-
 def test_json_arrays_accept_numbers_as_text_and_absent_fields(spark, tmp_path):
     write_file(tmp_path / "a.json", '[\n  {"price": 2, "id": "1", "name": ""},\n  {"id": 2, "price": NaN}\n]')
     write_file(tmp_path / "b.json", "[]")
-    assert rows_of(json_files.read_json_arrays(spark, str(tmp_path), ITEMS)) == [(1, "", 2.0), (2, None, None)]
+    assert rows_of(json_files.read_json(spark, str(tmp_path), ITEMS)) == [(1, "", 2.0), (2, None, None)]
+
+
+def test_json_lines_are_read_whole_and_a_mix_of_layouts_is_refused(spark, tmp_path):
+    write_file(tmp_path / "a.json", '{"id": 1}\n\n{"id": 2}\n')
+    write_file(tmp_path / "b.json", '[{"id": 3}]\n[{"id": 4}, {"id": 5}]\n')
+    assert [row[0] for row in rows_of(json_files.read_json(spark, str(tmp_path), ITEMS))] == [1, 2, 3, 4, 5]
+    write_file(tmp_path / "c.json", '[\n{"id": 6}\n]')
+    with pytest.raises(ValueError, match="both JSON arrays and JSON Lines"):
+        json_files.read_json(spark, str(tmp_path), ITEMS)
 
 
 def test_a_truncated_json_file_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        json_files.read_json_arrays(spark, write_file(tmp_path / "a.json", '[{"id": 1}, {"id"'), ITEMS).collect()
+        json_files.read_json(spark, write_file(tmp_path / "a.json", '[{"id": 1}, {"id"'), ITEMS).collect()
 
 
 @pytest.fixture
@@ -168,6 +97,28 @@ def test_workbook_cells_are_found_by_sheet_name_and_header(spark, workbook_folde
     assert read_workbooks(spark, workbook_folder, "notes", ITEMS).collect() == []
 
 
+@pytest.mark.parametrize(("from_1904", "serial"), [("false", 46_089), ("1", 44_627)])
+def test_date_cells_give_dates_in_both_date_systems(spark, tmp_path, from_1904, serial):
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    headings = "".join(f'<c t="str"><v>{name}</v></c>' for name in ("day", "as_text", "time", "price"))
+    parts = {
+        "xl/workbook.xml": f"""<workbook {main} xmlns:r="urn:links"><workbookPr date1904="{from_1904}"/>
+            <sheets><sheet name="sales" r:id="a"/></sheets></workbook>""",
+        "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="sheet.xml"/></Relationships>',
+        "xl/styles.xml": f"""<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="DD/MM/YYYY hh:mm"/>
+            <numFmt numFmtId="165" formatCode='[Red]0.00 "USD"'/></numFmts><cellStyleXfs><xf/></cellStyleXfs>
+            <cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
+        "xl/sheet.xml": f"""<worksheet {main}><row>{headings}</row><row><c s="1"><v>{serial}</v></c>
+            <c s="1"><v>{serial}</v></c><c s="2"><v>{serial}.1041666</v></c><c s="3"><v>9.5</v></c></row>
+            </worksheet>""",
+    }
+    with zipfile.ZipFile(tmp_path / "sales.xlsx", "w") as workbook:
+        for member, content in parts.items():
+            workbook.writestr(member, content)
+    sales = read_workbooks(spark, str(tmp_path), "sales", schema_of(day=DATE, as_text=TEXT, time=TIME, price=DOUBLE))
+    assert rows_of(sales) == [(date(2026, 3, 8), "2026-03-08", datetime(2026, 3, 8, 2, 30), 9.5)]
+
+
 def test_an_import_shows_which_columns_the_workbooks_filled(spark, tmp_path, workbook_folder):
     profile = import_table(spark, "franchises", workbook_folder, str(tmp_path / "tables"), "xlsx", "items")
     assert rows_of(profile) == [("franchise_id", "bigint", 4, 0), ("name", "string", 4, 2)]

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from martwright.plans.cleaning.events import clean_events, quarantined_events
 from martwright.plans.traffic.reports import customer_sessions, daily_page_views
+from martwright.sources import accumulating
 from martwright.sources.csv_files import read_csv
 from martwright.sources.datasets import SCHEMAS
-from martwright.sources.partitioned import PartitionedTable
+from martwright.sources.schemas import BIGINT, from_records, schema_of
 from martwright.streaming import clickstream
+from martwright.streaming.event_files import EventFiles
 from martwright.streaming.sessions import maintain_sessions, session_table
 from martwright.streaming.traffic import maintain_traffic, traffic_table
 from tests import awkward_tables
-from tests.support import rows_of
+from tests.support import rows_of, write_file
 
 EVENTS = awkward_tables.generate(seed=2)["clickstream"]
 SUNDAY_NIGHT = datetime(2026, 3, 15, 23, 40)
@@ -45,7 +47,7 @@ class Feed:
             writer.writerows(events)
 
     def stream(self):
-        return clickstream.read_event_files(self.spark, str(self.inbox), max_files_per_batch=1)
+        return EventFiles(self.spark, str(self.inbox), max_files_per_batch=1)
 
     def run(self, job, *files):
         for events in files:
@@ -67,22 +69,37 @@ def visits(*times, customer="7"):
     return [{"customer_id": customer, "page_url": "/", "event_timestamp": time.isoformat(" ")} for time in times]
 
 
-def test_ingest_stores_every_event_once_across_a_stop_and_a_failed_batch(spark, feed):
-    def failing_midway(raw, output, checkpoint):
-        guarded = raw.filter(F.assert_true(~F.col("event_id").eqNullSafe("last"), "crashed").isNull())
-        return clickstream.ingest_events(guarded, output, checkpoint)
+def test_ingest_stores_every_event_once_across_a_stop_and_a_failed_batch(spark, feed, monkeypatch):
+    classify = clickstream.classify_events
+    is_not_last = F.assert_true(~F.col("event_id").eqNullSafe("last"), "crashed").isNull()
 
     feed.run(clickstream.ingest_events, EVENTS[:300], EVENTS[300:500])
-    with pytest.raises(StreamingQueryException, match="crashed"):
-        feed.run(failing_midway, [*EVENTS[500:], {"event_id": "last"}])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(clickstream, "classify_events", lambda raw: classify(raw.filter(is_not_last)))
+        feed.run(clickstream.ingest_events, [*EVENTS[500:], {"event_id": "last"}])
     resumed = feed.run(clickstream.ingest_events)
 
-    assert sum(batch.numInputRows for batch in resumed.recentProgress) == len(EVENTS[500:]) + 1
+    files_read = sum(batch.numInputRows for batch in resumed.recentProgress)
+    assert files_read == 1
     assert rows_of(clickstream.read_clean(spark, feed.output)) == rows_of(clean_events(feed.everything()))
-    assert rows_of(clickstream.read_quarantine(spark, feed.output)) == rows_of(quarantined_events(feed.everything()))
+    quarantined = clickstream.read_quarantine(spark, feed.output).drop("raw_record")
+    assert rows_of(quarantined) == rows_of(quarantined_events(feed.everything()))
     assert clickstream.ingest_report(spark, feed.output).agg(F.sum("events")).first()[0] == len(EVENTS) + 1
 
 
+def test_ingest_binds_columns_by_name_and_quarantines_broken_records_with_their_text(spark, feed):
+    # Deliberately damaged files, made up for this test.
+    header, sound = ",".join(SCHEMAS["clickstream"].names[::-1]), "mobile,2026-04-03 10:00:00,/home,click,7,1"
+    write_file(feed.inbox / "[reversed].csv", f'{header}\n"{sound}\n{sound}\n{sound},x\n')
+    write_file(feed.inbox / "narrow.csv", "event_id\n2\n")
+    feed.run(clickstream.ingest_events)
+    clean = (1, 7, "click", "/home", datetime(2026, 4, 3, 10), "mobile")
+    assert rows_of(clickstream.read_clean(spark, feed.output)) == [clean]
+    reasons = clickstream.read_quarantine(spark, feed.output).select("reject_reason", "raw_record")
+    expected = [("missing columns", "2"), ("surplus fields", f"{sound},x"), ("unclosed quote", f'"{sound}')]
+    assert rows_of(reasons) == expected
+
+
 @merging_streams
 def test_merged_tables_equal_one_pass(spark, feed, job, stored, one_pass):
     ends_of_time = visits(datetime.min, datetime.max.replace(microsecond=0))
@@ -92,31 +109,46 @@ def test_merged_tables_equal_one_pass(spark, feed, job, stored, one_pass):
 
 
 @merging_streams
-@pytest.mark.parametrize("rows_stored", [True, False], ids=["after storing", "between removing and storing"])
-def test_a_batch_that_crashed_counts_once(spark, feed, monkeypatch, job, stored, one_pass, rows_stored):
-    publish = PartitionedTable.replace_partitions
+@pytest.mark.parametrize("is_marked", [True, False], ids=["after storing", "between writing and marking"])
+def test_a_batch_that_crashed_counts_once(spark, feed, monkeypatch, job, stored, one_pass, is_marked):
+    mark = accumulating.write_new_file
 
-    def crash(table, rows, partitions):
-        publish(table, rows.filter(F.lit(rows_stored)), partitions)
+    def crash(*marker):
+        if is_marked:
+            mark(*marker)
         raise OSError("crashed")
 
     feed.run(job, EVENTS[:400])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(PartitionedTable, "replace_partitions", crash)
+        patch.setattr(accumulating, "write_new_file", crash)
         feed.run(job, EVENTS[400:])
     feed.run(job)
     assert rows_of(stored(spark, feed.output).read()) == rows_of(one_pass(clean_events(feed.everything())))
 
 
 @merging_streams
-def test_weeks_out_of_reach_are_not_rewritten(spark, tmp_path, feed, job, stored, one_pass):
-    feed.run(job, visits(datetime(2026, 1, 7), datetime(2026, 5, 6)))
-    files = set((tmp_path / "output").rglob("*.parquet"))
-    feed.run(job, visits(datetime(2026, 3, 4)))
-    assert files < set((tmp_path / "output").rglob("*.parquet"))
+def test_one_late_event_writes_at_most_two_rows_into_a_busy_week(spark, tmp_path, feed, job, stored, one_pass):
+    busy = [visit | {"page_url": f"/{n}"} for n in range(500) for visit in visits(SUNDAY_NIGHT, customer=str(n))]
+    feed.run(job, busy)
+    files = set(tmp_path.rglob("*.parquet"))
+    feed.run(job, visits(SUNDAY_NIGHT - timedelta(minutes=5)))
+    assert files < set(tmp_path.rglob("*.parquet"))
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - files)).count() <= 2
     assert rows_of(stored(spark, feed.output).read()) == rows_of(one_pass(clean_events(feed.everything())))
 
 
+def test_batches_are_folded_into_few_folders_and_a_foreign_checkpoint_is_refused(spark, tmp_path):
+    schema = schema_of(key=BIGINT, amount=BIGINT)
+    table = accumulating.AccumulatingTable(spark, str(tmp_path), schema, ["amount"], "part", F.lit(0), fold_every=2)
+    for batch in range(6):
+        assert not table.has_batch(batch)
+        table.add(from_records(spark, [(0, 10), (batch + 1, 1), (batch, -1)], schema))
+        assert rows_of(table.read()) == [(0, 10 * batch + 9), (batch + 1, 1)]
+    assert len(list(tmp_path.iterdir())) == 3
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.has_batch(0)
+
+
 def test_a_late_event_joins_two_sessions_across_the_turn_of_a_week(spark, feed):
     monday_morning = SUNDAY_NIGHT + timedelta(hours=1)
     feed.run(maintain_sessions, visits(SUNDAY_NIGHT, monday_morning))
