@@ -1,7 +1,7 @@
 """Baskets: the lines that one customer bought at one franchise at one moment.
 
-A basket's prices are one row of the result. A till may send the same line any number of times, so
-the copies in a very large basket are counted before it is gathered, and only written out in print.
+A basket's prices are one row of the result. A very large basket is sorted, summed and printed in
+parts by many tasks, so that only its finished text comes together in one.
 """
 
 from __future__ import annotations
@@ -11,21 +11,16 @@ from pyspark.sql import functions as F
 
 from martwright.functions.collections import array_total, replace_element
 from martwright.functions.money import cents_of, exact_rate, format_money, from_cents, times_rounded, to_cents
-from martwright.operators.skew import HotKeys
+from martwright.functions.numeric import divide_whole
+from martwright.operators.ordering import with_sliced_totals
+from martwright.operators.skew import HotKeys, join_lookup
+from martwright.operators.statistics import overall
+from martwright.sources.scratch import materialize
 
 VISIT = ["franchise_id", "customer_id", "date_time"]
 
-# So many copies of a line are listed one by one, which keeps a basket's first lines at their own index.
-_LISTED_COPIES = 4
-
-
-def baskets(transactions: DataFrame) -> DataFrame:
-    """Return each identified visit with its priced ``lines`` in till order, as ``cents`` and ``copies``."""
-    lines = transactions.dropna(subset=VISIT).select(*VISIT, "transaction_id", to_cents("total_price").alias("cents"))
-    is_large = HotKeys.find(lines, VISIT).is_hot
-    entries = lines.filter(~is_large).withColumn("copies", F.lit(1)).unionByName(_count_copies(lines.filter(is_large)))
-    priced = F.when(F.col("cents").isNotNull(), F.struct("transaction_id", "cents", "copies"))
-    return entries.groupBy(*VISIT).agg(F.sort_array(F.collect_list(priced)).alias("lines"))
+_TILL_ORDER = ["transaction_id", "cents"]
+_LINES_PER_PART = 500
 
 
 def basket_lists(transactions: DataFrame, large_above: float = 100, tax_rate: float = 0.05) -> DataFrame:
@@ -34,44 +29,94 @@ def basket_lists(transactions: DataFrame, large_above: float = 100, tax_rate: fl
     These are its second to fourth lines, the basket with its second line free, its large lines, its
     lines after tax, and its distinct prices.
     """
-    lines = F.col("lines")
-    prices, copies = lines["cents"], lines["copies"]
-    taxed = F.transform(prices, lambda cents: times_rounded(cents, 1 + exact_rate(tax_rate)))
-    summed = baskets(transactions).withColumns(
-        {
-            "count": array_total(copies),
-            "total": array_total(F.transform(lines, lambda line: line["cents"] * line["copies"])),
-            "large": F.filter(lines, lambda line: line["cents"] > cents_of(large_above)),
-        }
-    )
-    return summed.select(
+    lines = transactions.dropna(subset=VISIT).select(*VISIT, "transaction_id", to_cents("total_price").alias("cents"))
+    hot = HotKeys.find(lines, VISIT)
+    described = _describe(_gather(lines.filter(~hot.is_hot).withColumn("part", F.lit(0))), large_above, tax_rate)
+    baskets = described.withColumn("unique_prices", _printed(F.sort_array(F.array_distinct("prices"))))
+    if hot:
+        large = lines.filter(hot.is_hot)
+        joined = _join_parts(_describe(price_parts(large), large_above, tax_rate))
+        distinct = price_parts(large.withColumn("transaction_id", F.lit(0)).distinct()).groupBy(*VISIT)
+        distinct = distinct.agg(_in_part_order(_printed(F.col("prices"))).alias("unique_prices"))
+        baskets = baskets.drop("part", "prices").unionByName(joined.join(distinct, VISIT))
+    return baskets.select(
         *VISIT,
         F.col("count").cast("int").alias("price_count"),
         from_cents("total").alias("total"),
         from_cents(F.try_divide("total", "count")).alias("mean_price"),
-        from_cents(F.array_min(prices)).alias("min_price"),
-        from_cents(F.array_max(prices)).alias("max_price"),
-        from_cents(F.try_element_at(prices, F.lit(1))).alias("first_price"),
-        from_cents(F.try_element_at(prices, F.lit(-1))).alias("last_price"),
-        _printed(F.slice(prices, 2, 3)).alias("middle"),
-        _printed_with_copies(replace_element(prices, 1, F.lit(0)), copies).alias("replaced"),
-        _printed_with_copies(F.col("large.cents"), F.col("large.copies")).alias("large"),
-        _printed_with_copies(taxed, copies).alias("taxed"),
-        _printed(F.sort_array(F.array_distinct(prices))).alias("unique_prices"),
+        *(from_cents(name).alias(f"{name}_price") for name in ("min", "max", "first", "last")),
+        *("middle", "replaced", "large", "taxed", "unique_prices"),
     )
 
 
-def _count_copies(lines: DataFrame) -> DataFrame:
-    copies = F.col("copies")
-    listed = F.least(copies - 1, F.lit(_LISTED_COPIES))
-    counted = lines.groupBy(*lines.columns).agg(F.count("*").cast("int").alias("copies"))
-    return counted.withColumn("copies", F.explode(F.array_append(F.array_repeat(F.lit(1), listed), copies - listed)))
+def price_parts(lines: DataFrame) -> DataFrame:
+    """Cut each visit's ``prices``, in till order, into short lists with ``part`` numbers from 0."""
+    is_priced = F.col("cents").isNotNull().cast("int")
+    counted = with_sliced_totals(lines, VISIT, _TILL_ORDER, {"place": is_priced})
+    return _gather(counted.withColumn("part", divide_whole(F.col("place") - 1, _LINES_PER_PART)))
 
 
-def _printed(prices: Column) -> Column:
-    return F.array_join(F.transform(prices, lambda cents: format_money(cents)), ",")
+def bought_together(transactions: DataFrame) -> DataFrame:
+    """Count the baskets that hold each pair of products, and its ``lift`` over what chance would give.
 
+    Only lines with a positive quantity count. Baskets with the same products are counted together
+    before their pairs are listed.
+    """
+    lines = transactions.filter(F.col("quantity") > 0).select(*VISIT, "product").dropna()
+    baskets = lines.groupBy(*VISIT).agg(F.sort_array(F.collect_set("product")).alias("products"))
+    kinds = materialize(baskets.groupBy("products").agg(F.count("*").alias("baskets")))
+    members = kinds.select("*", F.posexplode("products").alias("place", "product_a"))
+    later = F.explode(F.slice("products", F.col("place") + 2, F.size("products")))
+    pairs = members.withColumn("product_b", later).groupBy("product_a", "product_b")
+    pairs = pairs.agg(F.sum("baskets").alias("baskets_both"))
+    singles = members.groupBy("product_a").agg(F.sum("baskets"))
+    for side in "ab":
+        pairs = join_lookup(pairs, singles.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"])
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = F.col("baskets_both").cast("double") * overall(kinds, F.sum("baskets")) / by_chance
+    return pairs.select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def _gather(lines: DataFrame) -> DataFrame:
+    priced = F.when(F.col("cents").isNotNull(), F.struct(*_TILL_ORDER))
+    return lines.groupBy(*VISIT, "part").agg(F.sort_array(F.collect_list(priced))["cents"].alias("prices"))
+
+
+def _describe(parts: DataFrame, large_above: float, tax_rate: float) -> DataFrame:
+    prices = F.col("prices")
+    return parts.withColumns(
+        {
+            "count": F.size(prices),
+            "total": array_total(prices),
+            "min": F.array_min(prices),
+            "max": F.array_max(prices),
+            "first": F.try_element_at(prices, F.lit(1)),
+            "last": F.try_element_at(prices, F.lit(-1)),
+            "middle": _printed(F.slice(prices, 2, 3)),
+            "replaced": _printed(F.when(F.col("part") == 0, replace_element(prices, 1, F.lit(0))).otherwise(prices)),
+            "large": _printed(F.filter(prices, lambda cents: cents > cents_of(large_above))),
+            "taxed": _printed(F.transform(prices, lambda cents: times_rounded(cents, 1 + exact_rate(tax_rate)))),
+        }
+    )
+
+
+def _join_parts(described: DataFrame) -> DataFrame:
+    return described.groupBy(*VISIT).agg(
+        F.sum("count").alias("count"),
+        F.sum("total").alias("total"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.min_by("first", "part").alias("first"),
+        F.max_by("last", "part").alias("last"),
+        F.min_by("middle", "part").alias("middle"),
+        *(_in_part_order(F.col(name)).alias(name) for name in ("replaced", "large", "taxed")),
+    )
 
-def _printed_with_copies(prices: Column, copies: Column) -> Column:
-    runs = F.zip_with(prices, copies, lambda cents, times: F.repeat(F.concat(F.lit(","), format_money(cents)), times))
-    return F.substr(F.array_join(runs, ""), F.lit(2))
+
+def _in_part_order(text: Column) -> Column:
+    filled = F.when(text != "", F.struct("part", text.alias("text")))
+    return F.array_join(F.sort_array(F.collect_list(filled))["text"], ",")
+
+
+def _printed(prices: Column) -> Column:
+    return F.array_join(F.transform(prices, lambda cents: format_money(cents)), ",")

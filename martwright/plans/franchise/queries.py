@@ -53,5 +53,10 @@ def basket_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_lists(_transactions(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the products that share baskets, and how much more often than by chance."""
+    return baskets.bought_together(_transactions(spark, data_dir))
+
+
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "franchise_transactions")

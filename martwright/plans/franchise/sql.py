@@ -93,3 +93,16 @@ SELECT franchise_id, customer_id, date_time, CAST(len(prices) AS INTEGER) AS pri
        {_printed("list_sort(list_distinct(prices))")} AS unique_prices
 FROM visits
 """
+
+PRODUCT_PAIRS = """
+WITH members AS (
+    SELECT DISTINCT (franchise_id, customer_id, date_time) AS basket, product FROM franchise_transactions
+    WHERE quantity > 0 AND franchise_id IS NOT NULL AND customer_id IS NOT NULL AND date_time IS NOT NULL
+      AND product IS NOT NULL
+),
+counted AS (SELECT *, count(*) OVER (PARTITION BY product) AS baskets FROM members)
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS baskets_both,
+       a.baskets AS baskets_a, b.baskets AS baskets_b,
+       count(*) * (SELECT count(DISTINCT basket) FROM members) / (a.baskets * b.baskets) AS lift
+FROM counted a JOIN counted b ON a.basket = b.basket AND a.product < b.product GROUP BY 1, 2, 4, 5
+"""

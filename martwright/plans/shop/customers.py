@@ -43,7 +43,10 @@ def consecutive_month_buyers(orders: DataFrame, customers: DataFrame) -> DataFra
 
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Group customers by the month of their first paid order, and count how many buy in each later month."""
+    """Group customers by the month of their first paid order, and count how many buy in each later month.
+
+    Every dated order counts, also one dated in the future, so the result does not depend on the day of the run.
+    """
     buyers = (
         dated_paid_orders(orders)
         .groupBy("customer_id")

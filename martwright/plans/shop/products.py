@@ -39,21 +39,22 @@ def best_product_per_category(orders: DataFrame, products: DataFrame) -> DataFra
 
 
 def category_margins(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Return each category's revenue, cost and margin, over the paid orders for which both are known."""
+    """Return each category's paid revenue, and the cost and margin of its ``costed_revenue``.
+
+    That is the revenue of the products whose cost is known.
+    """
     costed = products.withColumn("unit_cost", to_cents("cost_price"))
-    listed = one_per_key(costed, "product_id", "category", "unit_cost").dropna(subset="unit_cost")
-    sold = (
-        paid_orders(orders)
-        .dropna(subset="cents")
-        .groupBy("product_id")
-        .agg(F.sum("cents").alias("cents"), F.sum("quantity").alias("units"))
-    )
-    revenue, cost = F.sum("cents"), F.sum(F.col("units") * F.col("unit_cost"))
+    listed = one_per_key(costed, "product_id", "category", "unit_cost")
+    priced_units = F.sum(F.when(F.col("cents").isNotNull(), F.col("quantity")))
+    sold = paid_orders(orders).groupBy("product_id").agg(F.sum("cents").alias("cents"), priced_units.alias("units"))
+    revenue = F.sum(F.when(F.col("unit_cost").isNotNull(), F.col("cents")))
+    cost = F.sum(F.col("units") * F.col("unit_cost"))
     return (
         sold.join(listed, "product_id")
         .groupBy("category")
         .agg(
-            from_cents(revenue).alias("revenue"),
+            from_cents(F.sum("cents")).alias("revenue"),
+            from_cents(revenue).alias("costed_revenue"),
             from_cents(cost).alias("cost"),
             from_cents(revenue - cost).alias("margin"),
             percentage(revenue - cost, revenue).alias("margin_pct"),
@@ -71,7 +72,11 @@ def refund_rates(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def high_refund_suppliers(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Return the suppliers whose products are refunded more often than listed products overall."""
+    """Return the suppliers whose products are refunded more often than listed products overall.
+
+    The overall rate is taken over settled orders, not over suppliers. Products without a supplier
+    count towards it but get no row, as there is nobody to take the matter up with.
+    """
     refunded, settled = F.col("refunded_orders"), F.col("settled_orders")
     suppliers = (
         _product_refunds(orders, products)
@@ -80,6 +85,7 @@ def high_refund_suppliers(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
     return (
         suppliers.filter(refunded / settled > overall(suppliers, F.sum(refunded) / F.sum(settled)))
+        .dropna(subset="supplier_id")
         .withColumn("refund_pct", percentage(refunded, settled))
         .orderBy(F.desc("refund_pct"), "supplier_id")
     )

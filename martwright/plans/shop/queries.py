@@ -11,7 +11,7 @@ from martwright.functions.parsing import parse_date
 from martwright.operators.rules import fold_by_key
 from martwright.plans.cleaning.events import clean_events
 from martwright.plans.cleaning.records import clean_orders
-from martwright.plans.shop import customers, invoices, products, trends
+from martwright.plans.shop import customers, invoices, products, reviews, trends
 from martwright.sources.datasets import load
 
 
@@ -79,6 +79,18 @@ def high_refund_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.high_refund_suppliers(_orders(spark, data_dir), load(spark, data_dir, "shop_products"))
 
 
+def buyers_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the customers who have bought but never left a review."""
+    tables = (load(spark, data_dir, name) for name in ("shop_customers", "shop_orders", "product_reviews"))
+    return reviews.buyers_without_reviews(*tables)
+
+
+def ratings_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each product's mean rating with the units it sold."""
+    tables = (load(spark, data_dir, name) for name in ("shop_products", "shop_orders", "product_reviews"))
+    return reviews.ratings_vs_sales(*tables)
+
+
 def product_quantities_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each product's ordered quantities with two Python rules: addition and the maximum."""
     rules = {"total_quantity": operator.add, "largest_quantity": max}

@@ -100,7 +100,7 @@ SELECT product_id, product_name, {_REFUND_FIGURES} FROM settled GROUP BY 1, 2 OR
 
 HIGH_REFUND_SUPPLIERS = f"""
 WITH {_SETTLED_ORDERS}
-SELECT supplier_id, {_REFUND_FIGURES} FROM settled GROUP BY 1
+SELECT supplier_id, {_REFUND_FIGURES} FROM settled WHERE supplier_id IS NOT NULL GROUP BY 1
 HAVING refunded_orders * (SELECT count(*) FROM settled)
      > settled_orders * (SELECT count(*) FROM settled WHERE refunded)
 ORDER BY refund_pct DESC, 1 NULLS FIRST
@@ -188,8 +188,28 @@ sales AS (
     SELECT category, quantity * {money("unit_price")} AS earned, quantity * unit_cost AS spent
     FROM shop_orders JOIN costs USING (product_id) WHERE lower(payment_status) = 'paid'
 )
-SELECT category, CAST(sum(earned) AS DOUBLE) AS revenue, CAST(sum(spent) AS DOUBLE) AS cost,
-       CAST(sum(earned - spent) AS DOUBLE) AS margin,
-       {percentage("100 * sum(earned - spent)", "100 * sum(earned)")} AS margin_pct
-FROM sales WHERE earned - spent IS NOT NULL GROUP BY 1 ORDER BY margin DESC, 1 NULLS FIRST
+SELECT category, CAST(sum(earned) AS DOUBLE) AS revenue, CAST(sum(costed) AS DOUBLE) AS costed_revenue,
+       CAST(sum(spent) FILTER (costed IS NOT NULL) AS DOUBLE) AS cost, CAST(sum(earned - spent) AS DOUBLE) AS margin,
+       {percentage("100 * sum(earned - spent)", "100 * sum(costed)")} AS margin_pct
+FROM (SELECT *, if(spent IS NULL, NULL, earned) AS costed FROM sales) GROUP BY 1 ORDER BY margin DESC, 1 NULLS FIRST
+"""
+
+BUYERS_WITHOUT_REVIEWS = f"""
+WITH {_CUSTOMERS}
+SELECT customer_id, customer_name, count(*) AS paid_orders
+FROM listed JOIN shop_orders USING (customer_id) ANTI JOIN product_reviews USING (customer_id)
+WHERE lower(payment_status) = 'paid' GROUP BY ALL
+"""
+
+RATINGS_AND_SALES = f"""
+WITH {_PRODUCTS},
+rated AS (
+    SELECT product_id, count(*) AS ratings, avg(rating) AS avg_rating
+    FROM product_reviews WHERE rating BETWEEN 1 AND 5 GROUP BY 1
+),
+sold AS (SELECT product_id, sum(quantity) AS units FROM shop_orders WHERE lower(payment_status) = 'paid' GROUP BY 1)
+SELECT product_id, product_name, coalesce(ratings, 0) AS ratings, avg_rating,
+       CAST(coalesce(units, 0) AS BIGINT) AS units_sold,
+       nullif(corr(avg_rating, coalesce(units, 0)) OVER (), 'NaN') AS correlation
+FROM catalogue LEFT JOIN rated USING (product_id) LEFT JOIN sold USING (product_id)
 """

@@ -61,7 +61,7 @@ def customer_order_totals(orders: DataFrame) -> DataFrame:
 def status_summary(orders: DataFrame, status: str = "delivered") -> DataFrame:
     """Total one status's orders per customer, with the products involved and the overall counts.
 
-    A customer's list of products is bounded by the catalogue, however many orders they place.
+    A customer's distinct product ids, listed or not, are one value of the result, so one task gathers them.
     """
     taken = orders.filter(F.col("status") == status)
     counts = F.struct(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parsing import parse_date
 from martwright.operators import quality
-from martwright.operators.rows import stack, union_all, with_each_label
+from martwright.operators.rows import stack, with_each_label
 from martwright.operators.skew import join_lookup
 from martwright.sources.feeds import CLICKSTREAM, ORDERS, Feed
 
@@ -80,17 +80,17 @@ def invalid_orders(orders: DataFrame, broken_keys: DataFrame, run_date: date) ->
     Orders are joined to the broken keys rather than to all customers and products. If those keys
     are few, as Spark can tell once they are stored, the orders are not shuffled at all.
     """
-    orders = orders.select("order_id", "customer_id", "product_id", "order_date", "quantity")
-
-    def with_broken_key(problem: str, column: str) -> DataFrame:
-        keys = broken_keys.filter(F.col("problem") == problem).select(F.col("key").alias(column), "problem")
-        return join_lookup(orders, keys, [column], "inner")
+    columns = ["order_id", "customer_id", "product_id", "order_date", "quantity"]
+    flagged = orders.select(*columns)
+    for problem, column in _KEY_COLUMNS.items():
+        keys = broken_keys.filter(F.col("problem") == problem).select(F.col("key").alias(column))
+        flagged = join_lookup(flagged, keys.withColumn(problem, F.lit(True)), [column])
 
     day = parse_date(F.col("order_date"))
-    bad_values = {
+    problems = {
         "nonpositive quantity": F.col("quantity") <= 0,
         "unparseable date": day.isNull(),
         "future date": day > run_date,
+        **{problem: F.col(problem) for problem in _KEY_COLUMNS},
     }
-    bad_keys = [with_broken_key(problem, column) for problem, column in _KEY_COLUMNS.items()]
-    return union_all([with_each_label(orders, bad_values, "problem"), *bad_keys])
+    return with_each_label(flagged, problems, "problem").select(*columns, "problem")

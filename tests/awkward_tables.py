@@ -172,4 +172,7 @@ def generate(seed):
             mark_3=MARKS,
         ),
         "documents": rows(60, "doc_id", text=prose),
+        "product_reviews": rows(
+            12, review_id=range(9), customer_id=[None, 1, 2, 99], product_id=IDS, rating=[None, 0, 1, 2, 4, 5, 5, 6]
+        ),
     }

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from martwright.catalog import reports
+from martwright.plans.cleaning.events import classify_events
+from martwright.plans.traffic.reports import traffic_totals
+from martwright.sources.datasets import load
 from tests.support import settings
 
 REPORTS = reports()
@@ -53,3 +56,9 @@ def test_shares_of_a_total_reuse_the_shuffle_of_the_counts(spark, plan_of, sampl
     pages = REPORTS["top_pages"](spark, sample_tables)
     pages.collect()
     assert plan_of(pages).count("ReusedExchange") >= 2
+
+
+def test_the_dashboard_and_the_invalid_orders_each_take_one_scan(spark, plan_of, sample_tables):
+    totals = traffic_totals(classify_events(load(spark, sample_tables, "clickstream")))
+    assert plan_of(totals).count("FileScan") == 1
+    assert plan_of(REPORTS["invalid_orders"](spark, sample_tables)).count("shop_orders.parquet") == 1

@@ -6,17 +6,18 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.jobs.order_updates import current_orders, merge_delivery
 from martwright.operators.skew import MIN_HOT_ROWS
 from martwright.plans.cleaning import queries as cleaning
 from martwright.plans.cleaning.events import clean_events, time_layouts
 from martwright.plans.cleaning.records import clean_orders, fill_customer_gaps
-from martwright.plans.franchise.baskets import basket_lists
-from martwright.plans.shop import customers, invoices, trends
+from martwright.plans.franchise.baskets import basket_lists, bought_together, price_parts
+from martwright.plans.shop import customers, invoices, products, trends
 from martwright.plans.staff import reports as staff
 from martwright.plans.trade import accounts, marts, reports
-from martwright.plans.traffic.reports import session_kpis
+from martwright.plans.traffic.reports import page_flow, purchase_funnel, session_kpis
 from martwright.plans.words.counting import count_words_in_files
-from tests.support import rows_of, settings, table, write_file
+from tests.support import largest_partition_share, rows_of, settings, table, write_file
 
 
 def account(spark, *amounts, **shared):
@@ -57,7 +58,7 @@ def test_a_floored_discount_need_not_add_back_to_the_price(spark):
 
 
 @pytest.mark.parametrize("copies", [1, 4, 5, 7])
-def test_a_basket_prints_every_copy_of_a_line_that_it_only_counted(spark, copies):
+def test_a_basket_prints_every_copy_of_a_line(spark, copies):
     visit = {"franchise_id": 1, "customer_id": 1, "date_time": datetime(2026, 1, 1)}
     lines = [{"transaction_id": 1, "total_price": 200.0, **visit}] * copies
     lines += [{"transaction_id": 2, "total_price": price, **visit} for price in (None, 1.0)]
@@ -153,3 +154,83 @@ def test_event_keys_are_dense_and_stored_with_the_clean_table(spark, tmp_path, a
     row_count = cleaning.clean_clickstream(spark, awkward_tables, str(tmp_path)).count()
     keys = spark.read.parquet(str(tmp_path / "table=clickstream_clean")).select("event_key")
     assert rows_of(keys) == [(key,) for key in range(1, row_count + 1)]
+
+
+def test_a_basket_of_a_third_of_all_lines_is_sorted_and_printed_by_many_tasks(spark):
+    lines = spark.range(36_000).select(
+        F.lit(1).alias("franchise_id"),
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("customer_id"),
+        F.lit("noon").alias("date_time"),
+        (-F.col("id")).alias("transaction_id"),
+        (F.col("id") % 2101).cast("double").alias("total_price"),
+    )
+    prices = [number % 2101 for number in range(35_997, -1, -3)]
+    (basket,) = basket_lists(lines).filter("customer_id = -1").collect()
+    assert (basket.price_count, basket.total, basket.first_price) == (12_000, sum(prices), prices[0])
+    assert basket.replaced == ",".join(f"{price}.00" for price in [prices[0], 0, *prices[2:]])
+    assert basket.unique_prices == ",".join(f"{price}.00" for price in range(2101))
+    parts = price_parts(lines.filter("customer_id = -1").withColumnRenamed("total_price", "cents"))
+    assert largest_partition_share(parts) < 0.4
+
+
+def test_lift_counts_baskets_with_a_single_product_too(spark):
+    baskets = [["tea", "bun", "tea"], ["tea", "bun"], ["tea"], ["jam"]]
+    visit = {"franchise_id": 1, "date_time": datetime(2026, 1, 1), "quantity": 1}
+    lines = [visit | {"customer_id": n, "product": name} for n, basket in enumerate(baskets) for name in basket]
+    pairs = bought_together(table(spark, "franchise_transactions", lines))
+    assert rows_of(pairs) == [("bun", "tea", 2, 2, 3, pytest.approx(2 * 4 / (2 * 3)))]
+
+
+def test_margins_keep_the_revenue_of_a_product_without_a_cost(spark):
+    listed = [{"product_id": 1, "category": "Tea", "cost_price": 6.0}, {"product_id": 2, "category": "Tea"}]
+    sold = [{"product_id": n, "quantity": 2, "unit_price": 10.0 * n, "payment_status": "Paid"} for n in (1, 2)]
+    tables = table(spark, "shop_orders", sold), table(spark, "shop_products", listed)
+    assert rows_of(products.category_margins(*tables)) == [("Tea", 60.0, 20.0, 12.0, 8.0, 40.0)]
+    assert products.category_share(*tables).first().sum_sales == 60.0
+
+
+def test_refunds_are_measured_against_settled_orders_and_only_real_suppliers_are_named(spark):
+    statuses = {
+        1: ["Refunded", "Paid", "Pending", "Failed"],
+        2: ["refunded", "PAID", "Paid"],
+        3: ["Paid"] * 6,
+        4: ["Refunded"],
+    }
+    sold = [{"product_id": product, "payment_status": status} for product, own in statuses.items() for status in own]
+    listed = [{"product_id": product, "supplier_id": 10 * product if product < 4 else None} for product in statuses]
+    tables = table(spark, "shop_orders", sold), table(spark, "shop_products", listed)
+    rates = products.refund_rates(*tables).select("product_id", "refund_pct")
+    assert rows_of(rates) == [(1, 50.0), (2, 33.33), (3, 0.0), (4, 100.0)]
+    # Three of twelve orders are 25%. The mean over suppliers, 46%, would leave out supplier 20.
+    assert rows_of(products.high_refund_suppliers(*tables)) == [(10, 2, 1, 50.0), (20, 3, 1, 33.33)]
+
+
+def test_orders_dated_in_the_future_count_towards_their_cohort(spark):
+    paid = [{"customer_id": 1, "order_date": day, "payment_status": "Paid"} for day in ("2026-01-05", "2126-01-05")]
+    listed = table(spark, "shop_customers", [{"customer_id": 1}])
+    cohorts = customers.cohort_retention(clean_orders(table(spark, "shop_orders", paid)), listed)
+    assert rows_of(cohorts.select("months_later")) == [(0,), (1200,)]
+
+
+def test_funnel_steps_count_in_any_order_and_moves_stay_within_sessions(spark):
+    steps = [("10:00", "purchase", "/a"), ("10:01", "addtocart", "/b"), ("10:31", "pageview", "/b")]
+    steps += [("12:00", "purchase", "/a"), ("14:00", "pageview", "/b")]
+    raw = [
+        {"customer_id": "1", "event_timestamp": f"2026-04-03 {time}:00", "event_type": kind, "page_url": page}
+        for time, kind, page in steps
+    ]
+    events = clean_events(table(spark, "clickstream", raw))
+    assert rows_of(purchase_funnel(events)) == [("2026-04", 3, 2, 1, 1, 50.0)]
+    moves = {(None, "/a"): 2, (None, "/b"): 1, ("/a", None): 1, ("/a", "/b"): 1, ("/b", None): 2, ("/b", "/b"): 1}
+    assert {row[:2]: row.moves for row in page_flow(events).collect()} == moves
+
+
+def test_the_highest_delivery_wins_whole_and_other_partitions_are_not_rewritten(spark, tmp_path):
+    stored = current_orders(spark, str(tmp_path / "orders"))
+    merge_delivery(stored, table(spark, "shop_orders", [{"order_id": 1}, {"order_id": 1 << 16, "quantity": 4}]), 2)
+    far_away = set((tmp_path / "orders" / "id_run=1").iterdir())
+    earlier = [{"order_id": 1, "quantity": 9}, {"order_id": 2, "quantity": 3}, {"order_id": 2, "quantity": 5}]
+    merge_delivery(stored, table(spark, "shop_orders", earlier), 1)
+    current = stored.read().select("order_id", "quantity", "delivery")
+    assert rows_of(current) == [(1, None, 2), (2, 5, 1), (1 << 16, 4, 2)]
+    assert set((tmp_path / "orders" / "id_run=1").iterdir()) == far_away
