@@ -15,20 +15,27 @@ from martwright.jobs import daily_sales
 from martwright.jobs.exports import export_city_category_report
 from martwright.jobs.imports import FORMATS, import_table
 from martwright.jobs.marts import MODELS, build_marts
+from martwright.jobs.order_updates import current_orders, merge_delivery
 from martwright.jobs.shop_load import run_shop_load
+from martwright.jobs.shop_reports import save_shop_reports
+from martwright.jobs.staging import row_counts, run_staging
 from martwright.plans.daily_sales.rules import PASSED, SALES_FLOOR
 from martwright.plans.issues import reports as issue_reports
 from martwright.plans.issues.log import IssueLog
 from martwright.plans.words.counting import count_words_in_files
 from martwright.session import get_session
+from martwright.sources.csv_files import read_csv
 from martwright.sources.datasets import SCHEMAS
+from martwright.sources.feeds import FEEDS
 from martwright.sources.warehouse import Warehouse, publish_view
-from martwright.streaming.clickstream import ingest_events, read_event_files
+from martwright.streaming.clickstream import ingest_events
 from martwright.streaming.daily_sales import watch_daily_sales
-from martwright.streaming.sessions import maintain_sessions
-from martwright.streaming.traffic import maintain_traffic
+from martwright.streaming.event_files import EventFiles
+from martwright.streaming.sessions import maintain_sessions, session_table
+from martwright.streaming.traffic import maintain_traffic, traffic_table
 
 _EVENT_STREAMS = {"events": ingest_events, "traffic": maintain_traffic, "sessions": maintain_sessions}
+_STREAMED_TABLES = {"traffic": traffic_table, "sessions": session_table}
 _ROWS_SHOWN = 50
 
 
@@ -49,7 +56,27 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _shop_load(spark: SparkSession, args: Namespace) -> None:
     """Load the shop's four files into staged, clean, quarantined and gold tables."""
     wait = timedelta(minutes=args.wait_minutes)
-    _show(run_shop_load(spark, args.input_dir, args.output_dir, args.run_id, args.run_date, args.resume, wait))
+    counts = run_shop_load(spark, args.input_dir, args.output_dir, args.run_id, args.run_date, args.resume, wait)
+    _show(args, "row_counts", counts)
+
+
+def _stage(spark: SparkSession, args: Namespace) -> int:
+    """Only stage the shop's files, setting broken records aside. Exits with 1 if there are any."""
+    feeds = [feed for feed in FEEDS if not args.only or feed.name in args.only]
+    alert = run_staging(args.input_dir, Warehouse(spark, args.output_dir), args.run_id, feeds)
+    _show(args, "alert", alert)
+    return int(alert.first().errors > 0)
+
+
+def _shop_reports(spark: SparkSession, args: Namespace) -> None:
+    """Store the nine sales reports beside the tables of a shop load."""
+    _show(args, "row_counts", row_counts(save_shop_reports(spark, args.output_dir)))
+
+
+def _merge_orders(spark: SparkSession, args: Namespace) -> None:
+    """Merge a numbered delivery of orders into a table with one current row per order."""
+    orders = read_csv(spark, args.orders_csv, SCHEMAS["shop_orders"])
+    merge_delivery(current_orders(spark, args.table_dir), orders, args.delivery)
 
 
 def _alert(spark: SparkSession, args: Namespace) -> None:
@@ -57,8 +84,8 @@ def _alert(spark: SparkSession, args: Namespace) -> None:
     issues = IssueLog(Warehouse(spark, args.output_dir)).read(args.run_id)
     if args.run_id is None:
         issues = issue_reports.recent_issues(issues).drop("position")
-    _show(issue_reports.alert_summary(issues))
-    _show(issue_reports.issue_report(issues).orderBy("run_id", "position"))
+    _show(args, "alert", issue_reports.alert_summary(issues))
+    _show(args, "issues", issue_reports.issue_report(issues).orderBy("run_id", "position"))
 
 
 def _daily_sales(spark: SparkSession, args: Namespace) -> int:
@@ -69,45 +96,50 @@ def _daily_sales(spark: SparkSession, args: Namespace) -> int:
         verdicts = daily_sales.ingest_daily_sales(spark, args.raw_dir, args.processed_dir, args.day)
     verdict_of = dict(verdicts.select("file_date", "verdict").collect())
     alerts = daily_sales.sales_alerts(spark, args.processed_dir, args.floor)
-    _show(alerts.filter(alerts.file_date.isin(list(verdict_of))).orderBy("file_date", ascending=False))
+    _show(args, "sales_alerts", alerts.filter(alerts.file_date.isin(list(verdict_of))).sort(alerts.file_date.desc()))
     return int(any(verdict != PASSED for verdict in verdict_of.values()))
 
 
 def _marts(spark: SparkSession, args: Namespace) -> None:
     """Build and store the customer, product and segment marts from the order file."""
-    _show(build_marts(spark, args.orders_csv, args.output_dir, as_tables=MODELS))
+    _show(args, "customer_segments", build_marts(spark, args.orders_csv, args.output_dir, as_tables=MODELS))
 
 
 def _city_report(spark: SparkSession, args: Namespace) -> None:
     """Write taxed sales per city and category as CSV."""
-    _show(export_city_category_report(spark, args.orders_csv, args.customers_csv, args.products_json, args.output_dir))
+    inputs = args.orders_csv, args.customers_csv, args.products_json
+    _show(args, "city_report", export_city_category_report(spark, *inputs, args.output_dir))
 
 
 def _words(spark: SparkSession, args: Namespace) -> None:
     """Show the most frequent words of some text files."""
-    _show(count_words_in_files(spark, args.path))
+    _show(args, "words", count_words_in_files(spark, args.path))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process files as they arrive: once, or again and again with --every-seconds."""
     interval = timedelta(seconds=args.every_seconds) if args.every_seconds else None
     if args.job in _EVENT_STREAMS:
-        events = read_event_files(spark, args.input_dir, max_files_per_batch=args.files_per_batch)
+        events = EventFiles(spark, args.input_dir, max_files_per_batch=args.files_per_batch)
         query = _EVENT_STREAMS[args.job](events, args.output_dir, args.checkpoint_dir, interval)
     else:
         query = watch_daily_sales(spark, args.input_dir, args.output_dir, args.checkpoint_dir, interval)
     query.awaitTermination()
 
 
+def _streamed(spark: SparkSession, args: Namespace) -> None:
+    """Show the current rows of a table that a stream maintains."""
+    _show(args, args.job, _STREAMED_TABLES[args.job](spark, args.output_dir).read())
+
+
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Store CSV, JSON or Excel files as one of the raw tables that the reports read."""
-    _show(import_table(spark, args.table, args.source, args.data_dir, args.format, args.sheet))
+    _show(args, "filled_columns", import_table(spark, args.table, args.source, args.data_dir, args.format, args.sheet))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Run one report on a folder of raw Parquet tables."""
-    result = catalog.reports()[args.name](spark, args.data_dir, **args.arguments)
-    _show(Warehouse(spark, args.save_in).replace(args.name, result) if args.save_in else result)
+    """Run one report on a folder of raw Parquet tables, or on the output of a shop load."""
+    _show(args, args.name, catalog.reports()[args.name](spark, args.data_dir, **args.arguments))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -115,10 +147,13 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.output_dir)
     warehouse.publish_views()
     publish_view("data_issues", IssueLog(warehouse).read())
-    _show(spark.sql(args.query))
+    _show(args, "result", spark.sql(args.query))
 
 
-def _show(rows: DataFrame) -> None:
+def _show(args: Namespace, name: str, rows: DataFrame) -> None:
+    """Print the start of a result, after storing all of it as the table ``name`` if that was asked for."""
+    if args.save_in:
+        rows = Warehouse(rows.sparkSession, args.save_in).replace(name, rows)
     rows.show(_ROWS_SHOWN, truncate=100)
 
 
@@ -130,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: Callable, *paths: str, **options: object) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, **options)
         added.set_defaults(command=command)
+        if command not in (_stream, _merge_orders):
+            added.add_argument("--save-in", metavar="FOLDER", help="store the whole of what is shown there, as Parquet")
         for path in paths:
             added.add_argument(path)
         return added
@@ -140,6 +177,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--resume", action="store_true", help="go on from the stage that this run had reached")
     load.add_argument("--wait-minutes", type=float, default=0, help="how long to wait for the clickstream file")
 
+    stage = add("stage", _stage, "input_dir", "output_dir")
+    stage.add_argument("--run-id", required=True, help="the name under which issues are logged")
+    stage.add_argument("--only", action="append", choices=[feed.name for feed in FEEDS], help="stage only these files")
+
+    add("shop-reports", _shop_reports, "output_dir")
+    merge = add("merge-orders", _merge_orders, "orders_csv", "table_dir")
+    merge.add_argument("--delivery", required=True, type=int, help="rows of a higher number replace those of a lower")
+
     add("alert", _alert, "output_dir").add_argument("--run-id")
 
     sales = add("daily-sales", _daily_sales, "raw_dir", "processed_dir")
@@ -157,6 +202,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every-seconds", type=float)
     stream.add_argument("--files-per-batch", type=int, help="the most event files to take in one batch")
 
+    add("streamed", _streamed, "output_dir").add_argument("--job", required=True, choices=_STREAMED_TABLES)
+
     importing = add("import", _import, "source", "data_dir")
     importing.add_argument("--table", required=True, choices=SCHEMAS)
     importing.add_argument("--format", choices=FORMATS, default="csv")
@@ -167,7 +214,6 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=catalog.reports(), metavar="name")
     report.add_argument("data_dir")
     report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter listed below")
-    report.add_argument("--save-in", metavar="FOLDER", help="also store the whole result there, as Parquet")
 
     add("sql", _sql, "output_dir", "query")
     return parser

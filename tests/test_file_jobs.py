@@ -98,6 +98,13 @@ def test_command_line_saves_a_whole_report(spark, run, tmp_path, sample_tables):
     assert rows_of(saved) == rows_of(catalog.reports()["top_routes"](spark, sample_tables))
 
 
+def test_other_commands_save_all_that_they_show_the_start_of(spark, run, tmp_path):
+    text = write_file(tmp_path / "text.txt", " ".join(f"{number}{'x' * 200}" for number in range(80)))
+    run("words", text, "--save-in", tmp_path / "saved")
+    run("sql", tmp_path / "saved", "SELECT * FROM words WHERE length(word) > 200", "--save-in", tmp_path / "saved")
+    assert spark.read.parquet(str(tmp_path / "saved" / "table=result")).count() == 80
+
+
 def test_command_line_imports_files_that_a_report_can_then_read(run, tmp_path):
     lines = write_file(tmp_path / "till.csv", "franchiseID,totalPrice,Date Time\n1,2.5,2026-01-01 10:00:00\n1,4,\n")
     outlets = write_file(tmp_path / "outlets.json", '[{"franchise_id": "1", "name": "Crumb"}]')
