@@ -7,7 +7,8 @@ from martwright.sources.schemas import BIGINT, TEXT, from_records, schema_of
 
 DOCUMENTS = schema_of(doc_id=BIGINT, text=TEXT)
 
-ODD_TEXTS = [None, "", " \t\n", "one", "One  two", "é", "naïve café 漢字 🙂", "a\x00b c", "x " * 150, "y" * 400, "...!"]
+ODD_TEXTS = [None, "", " \t\n", "one", "One  two", "é", "naïve\u00a0café 漢字 🙂", "a\x00b c"]
+ODD_TEXTS += ["x " * 150, "y" * 400, "...!"]
 
 
 def words_of(text):

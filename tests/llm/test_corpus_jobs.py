@@ -59,13 +59,13 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
 
 def test_digests_cover_the_kept_words_and_the_items_found(spark, tmp_path):
     passage = "a b c d e f g h i j k l m"
-    documents = [(1, passage), (2, f"\tOne\x0b two {passage}\r\nthree four "), (3, None)]
+    documents = [(1, passage), (2, f"\tOne\x0b two {passage}\r\nthree\u00a0four "), (3, None)]
     folder = write_folder(
         tmp_path, documents=[(*row, None, None, None) for row in documents], benchmark=[(9, "one two"), (10, passage)]
     )
     assert rows_of(queries.repeated_words(spark, folder)) == [
         (1, 13, 0, sha256(passage)),
-        (2, 16, 13, sha256("One two three four")),
+        (2, 16, 13, sha256("One two three\u00a0four")),
         (3, 0, 0, sha256("")),
     ]
     assert rows_of(queries.benchmark_contamination(spark, folder)) == [

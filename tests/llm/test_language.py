@@ -52,7 +52,7 @@ def test_a_long_text_is_judged_whole(model):
 
 
 def test_texts_without_letters_are_undetermined(model):
-    assert [predict(model, text) for text in (None, "", "12 + 3!", "́")] == [("und", 0.0)] * 4
+    assert [predict(model, text) for text in (None, "", "12 + 3!", "\u0301")] == [("und", 0.0)] * 4
 
 
 def test_a_known_word_is_scored_by_its_frequency_and_ties_go_to_the_larger_language(spark):

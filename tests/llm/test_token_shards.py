@@ -21,7 +21,7 @@ from tests.llm.corpus import frame, repetitive_rows
 from tests.support import rows_of
 
 TOKENIZER = Tokenizer.from_file(word_encoding().tokenizer_path)
-ROWS = repetitive_rows(seed=10) + [(2000, "It's <|endoftext|> ΟΔΟΣ é ́"), (2001, "long text " * 5000)]
+ROWS = repetitive_rows(seed=10) + [(2000, "It's <|endoftext|> ΟΔΟΣ e\u0301 \u0301"), (2001, "long text " * 5000)]
 
 
 def encode(text):
@@ -79,7 +79,7 @@ def test_a_file_is_compressed_and_damage_is_noticed():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aΣ's \t\x0b\x1c\x85 ́.9"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text("aΣ's \t\x0b\x1c\x85\u00a0\u0301.9"), min_size=1, max_size=5))
 def test_word_by_word_equals_whole_texts(texts):
     assert word_encoding().encode(pa.array(texts))[0].tolist() == [token for text in texts for token in encode(text)]
 
