@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -61,8 +62,8 @@ def rows_of(frame):
 def run_sql(statement, data_dir):
     """Run a DuckDB statement over a folder of raw tables; return its typed columns and its rows."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(statement)
         return list(zip(result.columns, map(str, result.types), strict=True)), result.fetchall()
 
