@@ -70,7 +70,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Keep every row, but cut what ``mark_contamination`` finds out of its text."""
     marked = mark_contamination(pack(docs, text=F.col("text")), benchmark, window)
-    return unpack(marked, text=without_spans(F.col("text"), F.col("spans")))
+    cut = F.col("row").withField("text", without_spans(F.col("text"), F.col("spans")))
+    return unpack(marked.withColumn("row", cut))
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from martwright.llm import queries
+from martwright.llm import cli, queries, sql
+from martwright.llm.quality import judge_quality, train_quality_model
 from martwright.sources.scratch import materialize
 from tests.llm.corpus import edited, prose
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 COLUMNS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "kept": "int64"},
@@ -87,3 +88,32 @@ def test_digests_cover_the_kept_words_and_the_items_found(spark, tmp_path):
 )
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path, job):
     assert job(spark, write_folder(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.benchmark_contamination, sql.CONTAMINATION),
+        (queries.repeated_words, sql.REPEATED_WORDS),
+        (queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS),
+    ],
+    ids=["contamination", "repeats", "groups"],
+)
+def test_query_matches_sql_on_the_sample(spark, sample_tables, query, statement):
+    assert_matches_sql(query(spark, sample_tables), statement, sample_tables)
+
+
+def test_held_out_languages_and_labelled_quality_are_right_on_the_sample(spark, sample_tables):
+    docs, labels = (queries.read_table(spark, sample_tables, name) for name in ("documents", "labels"))
+    held_out = queries.document_languages(spark, sample_tables).filter("held_out").join(docs, "doc_id")
+    assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.97
+    model = train_quality_model(docs, labels.filter("doc_id % 2 = 0"))
+    judged = judge_quality(docs.join(labels.filter("doc_id % 2 = 1"), "doc_id"), model)
+    assert judged.selectExpr("avg(int((quality_score >= 0.5) = (quality = 1)))").first()[0] >= 0.9
+
+
+def test_the_command_line_writes_an_operators_whole_result(spark, tmp_path):
+    folder = write_folder(tmp_path, documents=[(1, "a red fox ran", "en", "web", 7)], benchmark=[(1, "Red fox")])
+    tables = [f"{folder}/documents.parquet", f"{folder}/clean", "--benchmark", f"{folder}/benchmark.parquet"]
+    cli.main(["decontaminate", *tables, "--cut"], spark)
+    assert rows_of(spark.read.parquet(f"{folder}/clean")) == [(1, "a  ran", "en", "web", 7)]
