@@ -101,7 +101,9 @@ def with_sliced_totals(
     return _total_in_slices(rows, keys, order, [amounts], shuffle_tasks(rows), store)
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str, store: Store = materialize
+) -> DataFrame:
     """Add ``value`` as it is on the row before, per key, which may not be null. A key's first row gets null.
 
     Ordinary keys take one plain window. The rows of hot keys are numbered in slices and joined to their neighbours.
@@ -110,7 +112,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, value: Col
     ordinary = rows.filter(~hot.is_hot).withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
     if not hot:
         return ordinary
-    numbered = with_sliced_totals(rows.filter(hot.is_hot), keys, order, {"_nth": F.lit(1)})
+    numbered = with_sliced_totals(rows.filter(hot.is_hot), keys, order, {"_nth": F.lit(1)}, store)
     shifted = numbered.select(*keys, (F.col("_nth") + 1).alias("_nth"), value.alias(name))
     return ordinary.unionByName(numbered.join(shifted, [*keys, "_nth"], "left").drop("_nth"))
 

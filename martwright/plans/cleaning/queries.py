@@ -19,6 +19,7 @@ from martwright.plans.issues.log import MANUAL_RUN, IssueLog
 from martwright.sources.datasets import load
 from martwright.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from martwright.sources.schemas import TEXT
+from martwright.sources.scratch import working_tables
 from martwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -40,8 +41,9 @@ def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def clean_clickstream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the clean event table. Event ids are reused, so each row gets its own ``event_key``."""
-    keyed = with_surrogate_key(events.clean_events(load(spark, data_dir, "clickstream")), "event_key")
-    return Warehouse.at(spark, output_dir).replace("clickstream_clean", keyed)
+    with working_tables(spark) as store:
+        keyed = with_surrogate_key(events.clean_events(load(spark, data_dir, "clickstream")), "event_key", store=store)
+        return Warehouse.at(spark, output_dir).replace("clickstream_clean", keyed)
 
 
 def quarantine_clickstream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

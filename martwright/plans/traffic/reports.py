@@ -15,7 +15,7 @@ from martwright.operators.rows import drop_unreadable, stack
 from martwright.operators.sessions import session_counts, sessionize, sessions
 from martwright.operators.skew import HotKeys, join_lookup
 from martwright.operators.statistics import frequencies, overall, relative_to_max
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, working_tables
 
 # A pause longer than this ends a customer's session.
 SESSION_GAP = timedelta(minutes=30)
@@ -138,10 +138,11 @@ def page_flow(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     time, page = F.col("event_timestamp"), F.col("page_url")
     identified = drop_unreadable(events, "customer_id").select("customer_id", "event_id", time, page)
     order = [time, F.asc_nulls_last("event_id"), page]
-    paired = with_previous(materialize(identified), ["customer_id"], order, F.struct(time, page), "before")
     from_page = F.when(time - F.col("before.event_timestamp") <= F.lit(gap), F.col("before.page_url"))
-    arrivals = paired.groupBy(from_page.alias("from_page"), page.alias("to_page")).agg(F.count("*").alias("moves"))
-    arrivals = materialize(arrivals)
+    with working_tables(events.sparkSession) as store:
+        paired = with_previous(store(identified), ["customer_id"], order, F.struct(time, page), "before", store)
+        arrivals = paired.groupBy(from_page.alias("from_page"), page.alias("to_page"))
+        arrivals = materialize(arrivals.agg(F.count("*").alias("moves")))
 
     both_ends = arrivals.unpivot("moves", ["from_page", "to_page"], "end", "page")
     inward, onward = (F.sum(F.when(F.col("end") == end, F.col("moves"))) for end in ("to_page", "from_page"))
