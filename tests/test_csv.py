@@ -11,6 +11,7 @@ import pytest
 from martwright.sources import csv_files
 from martwright.sources.csv_records import read_records
 from martwright.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
+from martwright.sources.scratch import materialize
 from tests.awkward_tables import TEXTS
 from tests.support import largest_partition_share, rows_of, settings, write_file
 
@@ -33,9 +34,15 @@ def in_blocks(spark, size):
     return settings(spark, {"spark.sql.files.maxPartitionBytes": size})
 
 
-def outcomes(spark, path):
-    rows = read_records(spark, str(path)).rows.filter("NOT is_header").collect()
-    return sorted((row.problem or row.fields for row in rows), key=repr)
+def records_in_blocks(spark, path, size):
+    def store(rows):
+        """Only the text is cut that finely. Cutting the working tables too would take thousands of tasks."""
+        stored = materialize(rows)
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        return stored
+
+    with in_blocks(spark, size):
+        return read_records(spark, str(path), store).rows.filter("NOT is_header").collect()
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 7])
@@ -43,8 +50,8 @@ def outcomes(spark, path):
 def test_the_same_bytes_give_the_same_records_at_any_block_size(spark, tmp_path, cases, block_bytes):
     for number, content in enumerate(cases):
         write_file(tmp_path / f"{number}.csv", content)
-    with in_blocks(spark, block_bytes):
-        assert outcomes(spark, tmp_path) == sorted((row for rows in cases.values() for row in rows), key=repr)
+    outcomes = (row.problem or row.fields for row in records_in_blocks(spark, tmp_path, block_bytes))
+    assert sorted(outcomes, key=repr) == sorted((row for rows in cases.values() for row in rows), key=repr)
 
 
 def test_any_run_of_quotes_is_read_as_one_pass_from_the_start_would(spark, tmp_path):
@@ -56,9 +63,7 @@ def test_any_run_of_quotes_is_read_as_one_pass_from_the_start_would(spark, tmp_p
         record = (re.match(rf"{field}(?:,{field})*(?=\n)", rest) or re.match(".*", rest))[0]
         expected[record] += 1
         rest = rest[len(record) :]
-    with in_blocks(spark, 90):
-        records = read_records(spark, path).rows.filter("NOT is_header")
-    assert Counter(row.record for row in records.collect()) == expected
+    assert Counter(row.record for row in records_in_blocks(spark, path, 90)) == expected
 
 
 def test_line_breaks_in_fields_survive_wherever_a_file_is_cut(spark, tmp_path):
