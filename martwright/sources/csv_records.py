@@ -75,13 +75,20 @@ def read_records(spark: SparkSession, paths: str | Sequence[str], store: Store =
 
     if re.fullmatch(_RECORD, header) and _is_plain(lines, header):
         names = next(csv.reader([header]))
-        known = {"header": F.lit(names).cast("array<string>"), "is_header": F.col("record") == header}
-        return Records(files, [names], _parsed(lines.filter(F.col("record") != "").withColumns(known)))
+        records = lines.filter(F.col("record") != "").withColumn("is_header", F.col("record") == header)
+        return Records(files, [names], _parsed(_with_header(records, names)))
 
     records = _join_lines(_numbered(lines, store), store)
-    headers = store(records.filter("is_header").select("file", _fields(F.col("record")).alias("header")))
-    distinct = headers.groupBy("header").agg(F.min("file").alias("file")).select("file", "header").collect()
-    return Records(files, [names for _, names in sorted(distinct)], _parsed(records.join(headers, "file")))
+    per_file = records.filter("is_header").select("file", _fields(F.col("record")).alias("header"))
+    distinct = per_file.groupBy("header").agg(F.min("file").alias("file")).select("file", "header").collect()
+    headers = [names for _, names in sorted(distinct)]
+    records = _with_header(records, *headers) if len(headers) == 1 else records.join(store(per_file), "file")
+    return Records(files, headers, _parsed(records))
+
+
+def _with_header(records: DataFrame, names: list[str]) -> DataFrame:
+    """With one header for all rows, Spark works out each column's place once, while planning."""
+    return records.withColumn("header", F.lit(names).cast("array<string>"))
 
 
 def _lines(text: DataFrame, separator: str) -> DataFrame:
