@@ -37,6 +37,8 @@ BLOCK_SHINGLES = 1 << 19
 _DOCUMENT = ["doc", "version"]
 _SKETCH = "n_shingles bigint, digest binary, buckets array<bigint>"
 _MOST_NODES_PER_BLOCK = 1024
+# A long, repetitive text has few distinct shingles, yet takes the room of one for every so many bytes.
+_BYTES_PER_SHINGLE = 8
 
 
 def group_near_duplicates(
@@ -69,7 +71,7 @@ def drop_near_duplicates(
 def _group(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Return per row its ``doc_id``, ``n_shingles`` and the identity of its component's ``keeper``."""
     sketch = text_function(docs.sparkSession, similarity.sketch, _SKETCH)
-    itself = F.struct(*named(**identity()), "doc_id")
+    itself = F.struct(*named(**identity(), n_bytes=F.octet_length("text")), "doc_id")
     with job_steps(docs.sparkSession) as store:
         sketched = store(docs.select(*named(itself=itself, sketch=sketch("text"))).select("itself", "sketch.*"))
         sets = sketched.filter(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
@@ -92,9 +94,9 @@ def _group(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Data
 
 
 def _cell_members(nodes: DataFrame) -> DataFrame:
-    banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    banded = nodes.select("node", "n_shingles", "first.n_bytes", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("cell"), F.count("*").alias("nodes")).filter("nodes > 1")
-    return join_lookup(banded, shared, ["bucket"], "inner").select("cell", "node", "n_shingles").distinct()
+    return join_lookup(banded, shared, ["bucket"], "inner").select("cell", "node", "n_shingles", "n_bytes").distinct()
 
 
 class _Verifier:
@@ -119,9 +121,10 @@ class _Verifier:
         return [within_blocks, self._connect(blocked.join(_open_tiles(blocked), ["cell", "block"]))]
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
-        """Cut each cell, in order of its components, into blocks with a bounded number of nodes and shingles."""
+        """Cut each cell, in component order, into blocks with a bounded number of nodes, shingles and bytes."""
         most = self._block_shingles
-        weight = F.least(F.greatest("n_shingles", F.lit(most // _MOST_NODES_PER_BLOCK)), F.lit(most))
+        by_length = divide_whole(F.col("n_bytes"), _BYTES_PER_SHINGLE)
+        weight = F.least(F.greatest("n_shingles", by_length, F.lit(most // _MOST_NODES_PER_BLOCK)), F.lit(most))
         summed = with_sliced_totals(members, ["cell"], ["component", "node"], {"so_far": weight}, self._store)
         block = divide_whole(F.col("so_far") - weight, most)
         return self._store(summed.select("cell", block.alias("block"), "node", "component"))

@@ -15,6 +15,8 @@ from martwright.llm.texts import Words, places_in
 
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 512
+# A chunk's first text is also encoded whole, to catch a wrong ``by_word``, unless that would take much memory.
+_PROBED_TOKENS = 20_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class Encoding:
         tokenizer, texts = _load(self.tokenizer_path), texts.fill_null("")
         if self.by_word:
             ids, offsets = _word_memory(self.tokenizer_path).encode(Words(texts))
-            if not np.array_equal(ids[: offsets[1]], _encode_whole(tokenizer, texts[:1])[0]):
+            first = ids[: offsets[1]]
+            if len(first) <= _PROBED_TOKENS and not np.array_equal(first, _encode_whole(tokenizer, texts[:1])[0]):
                 raise ValueError(f"{self.tokenizer_path} gives other ids word by word; do not set by_word")
         else:
             ids, offsets = _encode_whole(tokenizer, texts)
