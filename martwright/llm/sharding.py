@@ -67,7 +67,7 @@ def assign_shards(
         rows = store(rows.withColumn("piece", divide_whole(F.col("copy") - 1, rows_per_piece)))
 
         least = F.array(*(F.min(F.col("place")[axis]) for axis in range(len(dimensions))))
-        points = store(rows.groupBy("group", "piece").agg(F.sum("size").alias("weight"), least.alias("place")))
+        points = rows.groupBy("group", "piece").agg(F.sum("size").alias("weight"), least.alias("place"))
         leaves = _leaves(points, len(dimensions), shards, store)
         placed = rows.join(leaves, ["group", "piece"]).select("row", "shard", "doc_id", "group", "copy")
         slotted = with_sliced_totals(placed, ["shard"], [by_id, "group", "copy"], {"slot": F.lit(1)})
@@ -87,13 +87,13 @@ def _coordinate(value: Column, kind: DataType) -> Column:
 
 def _leaves(points: DataFrame, axes: int, shards: int, store: Store) -> DataFrame:
     """Split all nodes of a level at once. A node is known by its first ``shard`` and owns ``span`` shards."""
+    points = store(points.withColumns({"shard": F.lit(0), "span": F.lit(shards)}))
     extents = [F.max(F.col("place")[axis]) - F.min(F.col("place")[axis]) for axis in range(axes)]
     widths = F.array(*(extent / (whole or 1.0) for extent, whole in zip(extents, points.agg(*extents).first())))
     widest = (F.array_position(widths, F.array_max(widths)) - 1).cast("int")
     position = F.struct(F.col("place")[F.col("axis")].alias("coordinate"), "group", "piece")
     lower_span = F.shiftright("span", 1)
 
-    points = points.withColumns({"shard": F.lit(0), "span": F.lit(shards)})
     for _ in range((shards - 1).bit_length()):
         nodes = points.filter(F.col("span") > 1).groupBy("shard", "span")
         goal = F.sum("weight") / F.col("span") * lower_span
