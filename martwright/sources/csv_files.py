@@ -5,6 +5,7 @@ Columns are found by name in each file's own header. Text is read exactly, and a
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,10 +41,11 @@ _NO_NUMBER = r"(?i)\A *([+-]?(nan|inf|infinity))? *\z"
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
     """Read every column as text, under the name that the header gives it. A broken record is an error."""
     records = read_records(spark, path)
-    problem = F.coalesce(*(F.when(_place([name]) < 0, MISSING_COLUMNS) for name in records.names), "problem")
+    places = {name: _place([name]) for name in records.names}
+    problem = F.coalesce(*(F.when(place < 0, MISSING_COLUMNS) for place in places.values()), "problem")
     failure = F.raise_error(F.concat_ws(": ", "file", problem, "record"))
     rows = records.rows.filter(~F.col("is_header")).filter(F.when(problem.isNull(), True).otherwise(failure))
-    return rows.select(*(_field([name]).alias(name) for name in records.names))
+    return rows.select(*(_field(place).alias(name) for name, place in places.items()))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -64,10 +66,12 @@ def check_records(
     other files have, or a numeric field may hold no number. ``spelling`` turns a heading into a column name.
     """
     headings = {name: [found for found in records.names if spelling(found) == name] for name in schema.names}
-    typed = {column.name: parse_as(_field(headings[column.name]), column.dataType) for column in schema}
-    lacking = (_place(own) < 0 for name, own in headings.items() if own or name in required)
+    places = {name: _place(own) for name, own in headings.items()}
+    fields = {name: _field(place) for name, place in places.items()}
+    typed = {column.name: parse_as(fields[column.name], column.dataType) for column in schema}
+    lacking = (places[name] < 0 for name, own in headings.items() if own or name in required)
     numbers = (column.name for column in schema if isinstance(column.dataType, NumericType))
-    unreadable = (typed[name].isNull() & ~_field(headings[name]).rlike(_NO_NUMBER) for name in numbers)
+    unreadable = (typed[name].isNull() & ~fields[name].rlike(_NO_NUMBER) for name in numbers)
     problem = F.coalesce(
         *(F.when(condition, MISSING_COLUMNS) for condition in lacking),
         "problem",
@@ -103,10 +107,10 @@ def column_kinds(fields: DataFrame) -> DataFrame:
 
 def _place(headings: list[str]) -> Column:
     """Return where, from 0, a record's header has one of some headings, or -1."""
-    places = (F.array_position("header", heading).cast("int") for heading in headings)
-    return F.array_max(F.array(F.lit(0), *places)) - 1
+    places = [F.array_position("header", heading) for heading in headings] or [F.lit(0)]
+    return functools.reduce(F.greatest, places).cast("int") - 1
 
 
-def _field(headings: list[str]) -> Column:
-    value = F.get("fields", _place(headings))
+def _field(place: Column) -> Column:
+    value = F.get("fields", place)
     return F.when(value != "", value)

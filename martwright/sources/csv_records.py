@@ -73,22 +73,19 @@ def read_records(spark: SparkSession, paths: str | Sequence[str], store: Store =
     # The separator only decides where tasks may start. Lines are then cut at the other one as well.
     lines = _lines(reader.text(paths, lineSep="\r"), "\r") if ending == "\r" else _lines(text, "\n")
 
-    if re.fullmatch(_RECORD, header) and _is_plain(lines, header):
-        names = next(csv.reader([header]))
+    share_header, are_plain = _inspect(lines, header) if re.fullmatch(_RECORD, header) else (False, False)
+    if share_header and are_plain:
         records = lines.filter(F.col("record") != "").withColumn("is_header", F.col("record") == header)
-        return Records(files, [names], _parsed(_with_header(records, names)))
-
-    records = _join_lines(_numbered(lines, store), store)
-    per_file = records.filter("is_header").select("file", _fields(F.col("record")).alias("header"))
-    distinct = per_file.groupBy("header").agg(F.min("file").alias("file")).select("file", "header").collect()
-    headers = [names for _, names in sorted(distinct)]
-    records = _with_header(records, *headers) if len(headers) == 1 else records.join(store(per_file), "file")
-    return Records(files, headers, _parsed(records))
-
+    else:
+        records = _join_lines(_numbered(lines, store), store)
+    if share_header:
+        # With one header for all rows, Spark works out each column's place once, while planning.
+        names = next(csv.reader([header]))
+        return Records(files, [names], _parsed(records.withColumn("header", F.lit(names).cast("array<string>"))))
 
-def _with_header(records: DataFrame, names: list[str]) -> DataFrame:
-    """With one header for all rows, Spark works out each column's place once, while planning."""
-    return records.withColumn("header", F.lit(names).cast("array<string>"))
+    headers = store(records.filter("is_header").select("file", _fields(F.col("record")).alias("header")))
+    distinct = headers.groupBy("header").agg(F.min("file").alias("file")).select("file", "header").collect()
+    return Records(files, [names for _, names in sorted(distinct)], _parsed(records.join(headers, "file")))
 
 
 def _lines(text: DataFrame, separator: str) -> DataFrame:
@@ -103,13 +100,15 @@ def _lines(text: DataFrame, separator: str) -> DataFrame:
     ).withColumn("record", _without_ending("line"))
 
 
-def _is_plain(lines: DataFrame, header: str) -> bool:
-    """Tell whether every file starts with ``header``, never repeats it, and leaves no field open."""
+def _inspect(lines: DataFrame, header: str) -> tuple[bool, bool]:
+    """Tell whether every file starts with ``header``, and whether none repeats it or leaves a field open."""
     record = F.col("record")
-    placed = lines.filter(record != "").withColumn("place", F.monotonically_increasing_id())
-    starts_right = F.min_by(record == header, F.when(F.col("block") == 0, F.col("place")))
-    is_plain = starts_right & (F.count_if(record == header) == 1) & ~F.bool_or(_opens_field(record))
-    return not placed.groupBy("file").agg(is_plain.alias("plain")).filter("plain IS NOT TRUE").count()
+    per_file = lines.filter(record != "").withColumn("place", F.monotonically_increasing_id()).groupBy("file")
+    per_file = per_file.agg(
+        F.min_by(record == header, F.when(F.col("block") == 0, F.col("place"))).alias("starts_right"),
+        ((F.count_if(record == header) == 1) & ~F.bool_or(_opens_field(record))).alias("is_plain"),
+    )
+    return tuple(per_file.selectExpr("count_if(starts_right IS NOT TRUE) = 0", "count_if(NOT is_plain) = 0").first())
 
 
 def _numbered(lines: DataFrame, store: Store) -> DataFrame:
