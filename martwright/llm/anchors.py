@@ -55,6 +55,8 @@ class Anchors:
         Unless ``within_documents``, an anchor must recur in a later document to get a first segment.
         """
         buckets = max(shuffle_tasks(pieces), math.ceil(2 * symbols / (self._choices + 1) / _SEGMENTS_IN_MEMORY))
+        # A task that is run again must deal every segment as it did before, whatever order its rows come in.
+        pieces = pieces.sortWithinPartitions("doc", "version", "piece")
         dealt = map_batches(pieces, lambda batches: self._deal(batches, buckets), "bucket int, segments binary")
         return map_batches(dealt.repartitionById(buckets, "bucket"), self._keep_shared, _SHARED)
 
