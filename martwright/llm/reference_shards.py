@@ -1,7 +1,7 @@
 """Streaming passages through the indexes of the reference shards that they are routed to.
 
 A passage has a place (``doc``, ``version``, ``piece``), a ``text`` and a ``route``. Those marked
-``is_reference`` are indexed. Each other one is read through the index that holds the reference of its route.
+``is_reference`` are indexed. Each other one is read through the index of its route's shard.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ import pickle
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import window_runs
+from martwright.llm.arrays import changes, ranges, window_runs
 from martwright.llm.indexes.automaton import SuffixAutomaton
 from martwright.llm.indexes.run_length import RunLengthIndex
 from martwright.llm.runtime import Batches, map_batches, sorted_runs, text_chunks
@@ -37,6 +38,8 @@ _STREAMED_BYTES = 8 << 20
 class ReferenceShards:
     """Indexes of about ``shard_bytes`` of text each, searched for windows of ``width`` symbols.
 
+    ``within_documents`` says whether a window can repeat one further left in its own document.
+
     The indexes of the busiest shards, as long as their text is within ``broadcast_bytes`` in all,
     are built once and broadcast, and their passages are read where they lie. Any other shard is
     sent to the tasks that its passages are dealt to, and indexed there.
@@ -45,6 +48,7 @@ class ReferenceShards:
     index: type[Index]
     split: type[Texts]
     width: int
+    within_documents: bool
     shard_bytes: int
     broadcast_bytes: int = 0
 
@@ -86,7 +90,7 @@ class ReferenceShards:
         return map_batches(passages.filter(~F.col("is_reference")), stream, _STRETCHES)
 
     def _match_dealt(self, passages: DataFrame, parts_of: Mapping[int, int], tasks: int) -> DataFrame:
-        """Deal the passages of a busy shard over as many tasks as its load fills, each with a copy of the reference."""
+        """Deal the passages of a busy shard over as many tasks as its load fills, each with a copy of the shard."""
         shard = F.col("shard")
 
         def of_busiest(values: list[int]) -> Column:
@@ -121,11 +125,33 @@ class ReferenceShards:
         for chunk in text_chunks([passages], _STREAMED_BYTES):
             texts = self.split(chunk["text"])
             is_match = index.matched_windows(texts, self.width)
+            self._settle_copies(is_match, chunk, texts)
             owner, starts, ends = window_runs(is_match, texts.offsets, self.width)
             ends = ends + self.width - 1
-            piece = chunk["piece"].to_numpy()[owner] + starts - texts.offsets[owner]
+            doc, version, piece = _places(chunk, owner, starts - texts.offsets[owner])
             text = pa.array(texts.excerpts(starts, ends), pa.binary(), mask=is_match[starts])
-            yield [chunk["doc"].take(owner), chunk["version"].take(owner), piece, piece + ends - starts, text]
+            yield [doc, version, piece, piece + ends - starts, text]
+
+    def _settle_copies(self, is_match: np.ndarray, passages: pa.RecordBatch, texts: Texts) -> None:
+        """Of unmatched stretches with the same text, leave only the earliest open; the others repeat it.
+
+        Periodic text would otherwise send one stretch per period into the next pass.
+        """
+        runs = window_runs(is_match, texts.offsets, self.width)
+        owner, starts, ends = (column[~is_match[runs[1]]] for column in runs)
+        content = pa.array(texts.excerpts(starts, ends + self.width - 1), pa.large_binary()).dictionary_encode()
+        places = _places(passages, owner, starts - texts.offsets[owner])
+        keys = [content.indices.to_numpy(), *(places if self.within_documents else places[:1])]
+        order = np.lexsort(keys[::-1])
+        place_number = np.cumsum(changes(*(key[order] for key in keys)))
+        later = order[place_number > np.maximum.accumulate(place_number * changes(keys[0][order]))]
+        is_match[ranges(starts[later], ends[later])] = True
+
+
+def _places(passages: pa.RecordBatch, owner: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Return the document, version and position of some offsets into passages."""
+    doc, version, piece = (passages[name].to_numpy()[owner] for name in ("doc", "version", "piece"))
+    return [doc, version, piece + offsets]
 
 
 def _by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:

@@ -1,14 +1,14 @@
 """Removing the passages of a corpus that occurred earlier in it, exactly.
 
 Reading every document through the index of every shard would take time quadratic in the corpus.
-Instead a round does this:
+Instead one pass does this:
 
 1. ``anchors`` finds the segments that could repeat, and the earliest segment of each anchor.
-2. Those earliest segments are the reference. Any window in them is the first of its kind.
+2. Those earliest segments make up the reference shards. Any window in them is the first of its kind.
 3. The other segments are read through the index of the one shard that holds their anchor's
-   reference, and the windows that match are removed.
+   earliest segment, and the windows that match are removed.
 
-A window that did not match can only equal others that did not, so the next round takes those alone,
+A window that did not match can only equal others that did not, so the next pass takes those alone,
 now anchored on the whole window. That settles all of them unless hashes collide. Hashes thus only
 route text, and the indexes decide on the text itself what is a repeat.
 """
@@ -57,8 +57,10 @@ def remove_repeated_words(
     Windows are judged on the input, not on what is left. A null text has no words and stays null. A
     null id counts as larger than all others. Rows with the same id take nothing from each other.
     """
-    shards = ReferenceShards(SuffixAutomaton, Words, window, shard_bytes, broadcast_bytes)
-    marked = _Repeats(shards, _word_pieces, _BYTES_PER_WORD, within_documents=False).mark(docs)
+    shards = ReferenceShards(
+        SuffixAutomaton, Words, window, within_documents=False, shard_bytes=shard_bytes, broadcast_bytes=broadcast_bytes
+    )
+    marked = _Repeats(shards, _word_pieces, _BYTES_PER_WORD).mark(docs)
     return unpack(
         marked,
         n_words=F.col("symbols"),
@@ -80,8 +82,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, shard_bytes: int =
     as larger than all others. Rows with the same id and text are one document; different texts under
     one id are taken in the order of their hashes.
     """
-    shards = ReferenceShards(RunLengthIndex, Texts, window, shard_bytes)
-    marked = _Repeats(shards, _byte_pieces, 1, within_documents=True).mark(docs)
+    shards = ReferenceShards(RunLengthIndex, Texts, window, within_documents=True, shard_bytes=shard_bytes)
+    marked = _Repeats(shards, _byte_pieces, bytes_per_symbol=1).mark(docs)
     kept = without_spans(F.coalesce("row.text", F.lit("")), F.col("spans")).cast("binary")
     return unpack(marked, n_bytes=F.col("symbols"), n_removed=F.col("removed"), spans=F.col("spans"), kept_bytes=kept)
 
@@ -91,7 +93,6 @@ class _Repeats:
     shards: ReferenceShards
     pieces_of: Callable[[Column, int], Column]
     bytes_per_symbol: int
-    within_documents: bool
 
     def mark(self, docs: DataFrame) -> DataFrame:
         """Return each packed row with its number of ``symbols``, those ``removed`` and their ``spans``."""
@@ -101,25 +102,26 @@ class _Repeats:
         return found.select("row", cover("row.text", "matches").alias("covered")).select("row", "covered.*")
 
     def _matches(self, pieces: DataFrame) -> DataFrame:
-        """Run rounds until no window is undecided, and gather each document's matched ranges of symbols."""
-        split, width, rounds = self.shards.split, self.shards.width, []
+        """Make passes until no window is undecided, and gather each document's matched ranges of symbols."""
+        split, width, settled = self.shards.split, self.shards.width, []
         with job_steps(pieces.sparkSession) as store:
             for number in itertools.count():
                 size = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
                 if number and not size:
                     break
-                anchors = Anchors(split, width, width if number else (width + 1) // 2, self.within_documents, number)
+                length = width if number else (width + 1) // 2
+                anchors = Anchors(split, width, length, self.shards.within_documents, seed=number)
                 segments = store(anchors.shared_segments(pieces, size // self.bytes_per_symbol))
                 stretches = store(self.shards.match(store(self._passages(pieces, segments))))
-                rounds.append(stretches.filter(F.col("text").isNull()))
+                settled.append(stretches.filter(F.col("text").isNull()))
                 pieces = stretches.dropna(subset="text").drop("end")
-            matched = functools.reduce(DataFrame.unionByName, rounds).groupBy("doc", "version")
+            matched = functools.reduce(DataFrame.unionByName, settled).groupBy("doc", "version")
             return materialize(matched.agg(F.collect_list(F.struct("piece", "end")).alias("matches")))
 
     def _passages(self, pieces: DataFrame, segments: DataFrame) -> DataFrame:
         """Route each segment by the piece in which its anchor occurs first, and cut out the text."""
         firsts = segments.filter("is_first").select("anchor", *named(first_doc=F.col("doc"), route=F.hash(*_PIECE)))
-        is_reference = F.col("is_first") if self.within_documents else F.col("doc") == F.col("first_doc")
+        is_reference = F.col("is_first") if self.shards.within_documents else F.col("doc") == F.col("first_doc")
         segment = F.struct("start", "windows", "route", is_reference.alias("is_reference"))
         routed = join_lookup(segments, firsts, ["anchor"], "inner").groupBy(*_PIECE)
         routed = routed.agg(F.collect_set(segment).alias("segments"))
