@@ -33,7 +33,7 @@ _SHARED = "anchor bigint, doc bigint, version bigint, piece int, start int, wind
 # What a task knows about a segment from its own share of the corpus.
 _ALONE, _FIRST_OF_SEVERAL, _NOT_FIRST = range(3)
 
-_SEGMENTS_IN_MEMORY = 1_000_000
+_SEGMENTS_IN_MEMORY = 500_000
 # Hashing makes many passes over its arrays, which at this size stay in the processor's cache.
 _CHUNK_BYTES = 128 << 10
 
@@ -48,13 +48,13 @@ class Anchors:
     within_documents: bool
     seed: int = 0
 
-    def shared_segments(self, pieces: DataFrame, symbols: int) -> DataFrame:
+    def shared_segments(self, pieces: DataFrame, windows: int) -> DataFrame:
         """Return all segments of each anchor that recurs, with the earliest marked ``is_first``.
 
-        ``pieces`` has ``doc``, ``version``, ``piece`` and ``text``, with about ``symbols`` symbols in all.
+        ``pieces`` has ``doc``, ``version``, ``piece`` and ``text``, with about so many ``windows`` in all.
         Unless ``within_documents``, an anchor must recur in a later document to get a first segment.
         """
-        buckets = max(shuffle_tasks(pieces), math.ceil(2 * symbols / (self._choices + 1) / _SEGMENTS_IN_MEMORY))
+        buckets = max(shuffle_tasks(pieces), math.ceil(2 * windows / (self._choices + 1) / _SEGMENTS_IN_MEMORY))
         # A task that is run again must deal every segment as it did before, whatever order its rows come in.
         pieces = pieces.sortWithinPartitions("doc", "version", "piece")
         dealt = map_batches(pieces, lambda batches: self._deal(batches, buckets), "bucket int, segments binary")

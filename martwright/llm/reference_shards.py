@@ -31,7 +31,7 @@ Index = RunLengthIndex | SuffixAutomaton
 _STRETCHES = "doc bigint, version bigint, piece int, end int, text binary"
 
 # The indexes read texts side by side, so each step costs little only when there are thousands of them.
-_STREAMED_BYTES = 8 << 20
+_STREAMED_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)

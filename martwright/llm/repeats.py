@@ -104,14 +104,15 @@ class _Repeats:
     def _matches(self, pieces: DataFrame) -> DataFrame:
         """Make passes until no window is undecided, and gather each document's matched ranges of symbols."""
         split, width, settled = self.shards.split, self.shards.width, []
+        windows_in_piece = F.greatest(F.floor(F.octet_length("text") / self.bytes_per_symbol) - width + 1, F.lit(1))
         with job_steps(pieces.sparkSession) as store:
             for number in itertools.count():
-                size = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-                if number and not size:
+                windows = pieces.agg(F.sum(windows_in_piece)).first()[0] or 0
+                if number and not windows:
                     break
                 length = width if number else (width + 1) // 2
                 anchors = Anchors(split, width, length, self.shards.within_documents, seed=number)
-                segments = store(anchors.shared_segments(pieces, size // self.bytes_per_symbol))
+                segments = store(anchors.shared_segments(pieces, windows))
                 stretches = store(self.shards.match(store(self._passages(pieces, segments))))
                 settled.append(stretches.filter(F.col("text").isNull()))
                 pieces = stretches.dropna(subset="text").drop("end")
