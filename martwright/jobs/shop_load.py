@@ -107,25 +107,9 @@ class ShopLoad:
         self.issues.record(self.run_id, "validate", validate_feeds(delivered, self.run_date))
 
     def transform(self) -> None:
-        """Replace the clean and quarantine tables, and log what cleaning did.
-
-        The events are parsed once, into a working table that feeds the keys, both tables and the audit.
-        """
-        read, is_clean = self.warehouse.read, F.isnull("reject_reason")
-        with working_tables(self.spark) as store:
-            classified = with_surrogate_key(events.classify_events(read("clickstream")), "event_key", is_clean, store)
-            clean = replace_tables(
-                self.warehouse,
-                {
-                    "clickstream_clean": lambda: classified.filter(is_clean).drop("reject_reason"),
-                    "clickstream_rejected": lambda: classified.filter(~is_clean).drop("event_key"),
-                    "customers_clean": lambda: records.clean_customers(read("customers")),
-                    "products_clean": lambda: records.clean_products(read("products")),
-                    "orders_clean": lambda: records.clean_orders(read("orders")),
-                },
-            )
-            self.issues.record(self.run_id, "transform", events.audit_events(classified))
-        logger.info("corrected the city of %d customers", records.changed_cities(clean["customers_clean"]))
+        """Replace the clean and quarantine tables, and log what cleaning did."""
+        steps = {"events": self._clean_events, "records": self._clean_records}
+        for_each(self.spark, steps, lambda name: steps[name]())
 
     def build_gold(self) -> None:
         """Replace the traffic tables and the dashboard's figures, all from two summaries of the events."""
@@ -146,6 +130,32 @@ class ShopLoad:
                 },
             )
 
+    def _clean_events(self) -> None:
+        """Parse the events once, into a working table that feeds the keys, both tables and the audit."""
+        classified, is_clean = events.classify_events(self.warehouse.read("clickstream")), F.isnull("reject_reason")
+        with working_tables(self.spark) as store:
+            keyed = with_surrogate_key(classified, "event_key", is_clean, store)
+            replace_tables(
+                self.warehouse,
+                {
+                    "clickstream_clean": lambda: keyed.filter(is_clean).drop("reject_reason"),
+                    "clickstream_rejected": lambda: keyed.filter(~is_clean).drop("event_key"),
+                },
+            )
+            self.issues.record(self.run_id, "transform", events.audit_events(keyed))
+
+    def _clean_records(self) -> None:
+        read = self.warehouse.read
+        clean = replace_tables(
+            self.warehouse,
+            {
+                "customers_clean": lambda: records.clean_customers(read("customers")),
+                "products_clean": lambda: records.clean_products(read("products")),
+                "orders_clean": lambda: records.clean_orders(read("orders")),
+            },
+        )
+        logger.info("corrected the city of %d customers", records.changed_cities(clean["customers_clean"]))
+
     def _run_stage(self, stage: Callable[[], None]) -> None:
         logger.info("run %s: starting %s", self.run_id, stage.__name__)
         try:

@@ -19,7 +19,7 @@ from martwright.sources.csv_files import check_records
 from martwright.sources.csv_records import read_records
 from martwright.sources.datasets import SCHEMAS
 from martwright.sources.feeds import FEEDS, Feed
-from martwright.sources.schemas import TEXT, from_records, schema_of
+from martwright.sources.schemas import TEXT, schema_of
 from martwright.sources.scratch import Store, working_tables
 from martwright.sources.warehouse import Warehouse
 
@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 
 BROKEN_RECORDS = "broken_records"
 
+_STAGE = "load_staging"
 _BROKEN = schema_of(target=TEXT, file=TEXT, reason=TEXT, raw_record=TEXT)
 # Marks, in a staged column's metadata, that no file had this column.
 _ABSENT = "absent"
@@ -44,10 +45,11 @@ def load_staging(
     with working_tables(spark) as store:
         staged = for_each(spark, by_name, lambda name: _stage(by_name[name], input_dir, warehouse, store))
         damaged = [feed.broken for feed in staged.values() if feed.broken is not None]
-        broken = warehouse.replace(BROKEN_RECORDS, union_all(damaged or [from_records(spark, [], _BROKEN)]))
-    counts = broken.groupBy("target", "reason").agg(F.count("*").alias("row_count"))
-    issue = F.format_string("%d records set aside: %s", "row_count", "reason")
-    IssueLog(warehouse).record(run_id, "load_staging", counts.withColumns({"severity": F.lit(ERROR), "issue": issue}))
+        if damaged:
+            _set_aside(union_all(damaged), warehouse, run_id)
+        else:
+            warehouse.create(BROKEN_RECORDS, _BROKEN)
+            IssueLog(warehouse).clear(run_id, [_STAGE])
     return {name: feed.table for name, feed in staged.items()}
 
 
@@ -113,3 +115,9 @@ def _stage(feed: Feed, input_dir: str, warehouse: Warehouse, store: Store) -> _S
     logger.info("staged %d rows in %s", seen.get["sound"], feed.name)
     broken = rows.dropna(subset="problem").select(F.lit(feed.file_name), "file", "problem", "record")
     return _Staged(table, broken.toDF(*_BROKEN.names) if seen.get["broken"] else None)
+
+
+def _set_aside(broken: DataFrame, warehouse: Warehouse, run_id: str) -> None:
+    counts = warehouse.replace(BROKEN_RECORDS, broken).groupBy("target", "reason").agg(F.count("*").alias("row_count"))
+    issue = F.format_string("%d records set aside: %s", "row_count", "reason")
+    IssueLog(warehouse).record(run_id, _STAGE, counts.withColumns({"severity": F.lit(ERROR), "issue": issue}))
