@@ -74,9 +74,11 @@ def _shop_reports(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_orders(spark: SparkSession, args: Namespace) -> None:
-    """Merge a numbered delivery of orders into a table with one current row per order."""
+    """Merge a numbered delivery of orders into a table with one current row per order, and show that table."""
     orders = read_csv(spark, args.orders_csv, SCHEMAS["shop_orders"])
-    merge_delivery(current_orders(spark, args.table_dir), orders, args.delivery)
+    table = current_orders(spark, args.table_dir)
+    merge_delivery(table, orders, args.delivery)
+    _show(args, "current_orders", table.read())
 
 
 def _alert(spark: SparkSession, args: Namespace) -> None:
@@ -165,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: Callable, *paths: str, **options: object) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, **options)
         added.set_defaults(command=command)
-        if command not in (_stream, _merge_orders):
+        if command is not _stream:
             added.add_argument("--save-in", metavar="FOLDER", help="store the whole of what is shown there, as Parquet")
         for path in paths:
             added.add_argument(path)

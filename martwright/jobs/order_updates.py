@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.sources.datasets import SCHEMAS
-from martwright.sources.partitioned import PartitionedTable
 from martwright.sources.schemas import DATE, INT, conform, with_types
+from martwright.sources.versioned import VersionedTable
 
 _ORDERS = with_types(SCHEMAS["shop_orders"], order_date=DATE, delivery=INT)
 
@@ -16,21 +16,17 @@ _RUN_BITS = 16
 _PARTITIONS = 1024
 
 
-def current_orders(spark: SparkSession, path: str) -> PartitionedTable:
+def current_orders(spark: SparkSession, path: str) -> VersionedTable:
     """Open the table with each order's current row and the number of the ``delivery`` it came from."""
     partition = F.pmod(F.shiftright(F.zeroifnull("order_id"), _RUN_BITS), _PARTITIONS).cast("int")
-    return PartitionedTable(spark, path, _ORDERS, "id_run", partition)
+    return VersionedTable(spark, path, _ORDERS, ["order_id"], "id_run", partition)
 
 
-def merge_delivery(table: PartitionedTable, orders: DataFrame, number: int) -> None:
+def merge_delivery(table: VersionedTable, orders: DataFrame, number: int) -> None:
     """Insert the new orders of a delivery and replace outdated ones, rewriting only their partitions.
 
     The row of the highest delivery wins whole, and within a delivery the greatest one, column by
-    column, with null least. Deliveries may thus arrive in any order or twice. Null ids count as one order.
+    column, with null least. Deliveries may thus arrive in any order or twice. Null ids count as one
+    order. A merge that is interrupted changes nothing, and can simply be run again.
     """
-    delivered = conform(orders.withColumn("delivery", F.lit(number)), _ORDERS)
-    partitions = table.partitions_of(delivered)
-    candidate = F.struct("delivery", *delivered.drop("order_id", "delivery").columns)
-    both = table.read_partitions(partitions).unionByName(delivered)
-    winners = both.groupBy("order_id").agg(F.max(candidate).alias("winner"))
-    table.replace_partitions(winners.select("order_id", "winner.*"), partitions)
+    table.upsert(conform(orders.withColumn("delivery", F.lit(number)), _ORDERS), "delivery")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -127,6 +128,25 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that gets its name only once it is complete. It is an error if the file exists."""
+    unfinished = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    write_new_file(spark, unfinished, content)
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, unfinished)[1], location):
+        raise FileExistsError(path)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Return the content of a small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
