@@ -11,13 +11,15 @@ import itertools
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from http.client import responses
 from typing import BinaryIO
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm.columns import named
 from martwright.llm.runtime import Batches, map_batches, open_location
 from martwright.operators.skew import shuffle_tasks
 from martwright.sources.filesystem import entries, exists, full_uri
@@ -41,6 +43,7 @@ RECORD = ", ".join(
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b[^\n]*")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _GZIP_MAGIC = b"\x1f\x8b"
+_BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 _RECORD_OVERHEAD = 1024
 
@@ -55,10 +58,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Batches) -> Iterator[list]:
         for uri in itertools.chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            file_system, path = open_location(uri)
-            with io.BufferedReader(file_system.open_input_stream(path, compression=None), 1 << 20) as stream:
-                is_packed = stream.peek(2).startswith(_GZIP_MAGIC)
-                yield from _in_columns(_records(gzip.GzipFile(fileobj=stream) if is_packed else stream, uri))
+            with _open_archive(uri) as stream:
+                yield from _in_columns(_records(stream, uri))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     return map_batches(files.select("path").repartition(shuffle_tasks(files)), read, RECORD)
@@ -68,6 +69,7 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 6) -> i
     """Write one ``.warc.gz`` file per partition, a gzip member per record, and return how many records.
 
     The folder must be new or empty. A file gets its name only when it is complete, so a task can be run again.
+    A null payload is empty, and in an HTTP header any character beyond Latin-1 becomes a question mark.
     """
     spark = records.sparkSession
     if exists(spark, folder) and entries(spark, folder):
@@ -78,16 +80,28 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 6) -> i
         file_system, path = open_location(folder)
         file_system.create_dir(path)
         unfinished, written = f"{path}/_{uuid.uuid4().hex}", 0
-        with file_system.open_output_stream(unfinished, compression=None) as stream:
+        with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
             for batch in batches:
-                for record in batch.to_pylist():
-                    stream.write(gzip.compress(_encode(record), compression_level, mtime=0))
+                for record in batch["record"]:
+                    stream.write(gzip.compress(record.as_buffer(), compression_level, mtime=0))
                 written += len(batch)
         file_system.move(unfinished, f"{path}/records-{TaskContext.get().partitionId():06}.warc.gz")
         yield [[written]]
 
-    columns = records.select(*_FIELDS, "status", "headers", "payload")
-    return map_batches(columns, write, "written bigint").agg(F.sum("written")).first()[0] or 0
+    return map_batches(_encoded(records), write, "written bigint").agg(F.sum("written")).first()[0] or 0
+
+
+@contextmanager
+def _open_archive(uri: str) -> Iterator[BinaryIO]:
+    """Unpack a file if its first bytes say so, whatever its name. Arrow does that without Python per gzip member."""
+    file_system, path = open_location(uri)
+    with file_system.open_input_stream(path, compression=None) as opening:
+        compression = "gzip" if opening.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC else None
+    with io.BufferedReader(file_system.open_input_stream(path, compression, _BUFFER_BYTES), _BUFFER_BYTES) as stream:
+        try:
+            yield stream
+        except OSError as cause:
+            raise OSError(f"{uri} cannot be read to its end: {cause}") from cause
 
 
 def _records(stream: BinaryIO, uri: str) -> Iterator[tuple]:
@@ -137,18 +151,28 @@ def _in_columns(records: Iterator[tuple]) -> Iterator[list]:
         yield list(zip(*held, strict=True))
 
 
-def _encode(record: dict) -> bytes:
-    block, content_type = record["payload"] or b"", "application/octet-stream"
-    if (status := record["status"]) is not None:
-        headers = ((header["name"], header["value"]) for header in record["headers"] or () if header)
-        head = _format_headers(f"HTTP/1.1 {status} {responses.get(status, '')}", headers)
-        block, content_type = head.encode("latin-1", "replace") + block, "application/http; msgtype=response"
-    fields = {name: record[column] for column, name in _FIELDS.items()}
-    fields |= {"Content-Type": content_type, "Content-Length": str(len(block))}
-    return _format_headers("WARC/1.1", fields.items()).encode() + block + b"\r\n\r\n"
+def _encoded(records: DataFrame) -> DataFrame:
+    """Give the bytes of each ``record``, so that Python only has to compress them."""
+    status = F.col("status").cast("int")
+    reasons = F.create_map(*(F.lit(part) for code, reason in responses.items() for part in (int(code), reason)))
+    status_line = F.concat_ws(" ", F.lit("HTTP/1.1"), status, F.coalesce(reasons[status], F.lit("")))
+    http_head = F.encode(F.regexp_replace(_head(status_line, F.col("headers")), r"[^\x00-\xFF]", "?"), "ISO-8859-1")
+    parts = (F.coalesce(part, F.lit(b"")) for part in (F.when(status.isNotNull(), http_head), "payload"))
+    blocks = records.select(*_FIELDS, "status", F.concat(*parts).alias("block"))
+
+    content_type = F.when(status.isNull(), "application/octet-stream").otherwise("application/http; msgtype=response")
+    fields = {name: F.col(column) for column, name in _FIELDS.items()}
+    fields |= {"Content-Type": content_type, "Content-Length": F.length("block")}
+    headers = (F.struct(*named(name=F.lit(name), value=value.cast("string"))) for name, value in fields.items())
+    warc_head = _head(F.lit("WARC/1.1"), F.array(*headers)).cast("binary")
+    return blocks.select(F.concat(warc_head, "block", F.lit(b"\r\n\r\n")).alias("record"))
 
 
-def _format_headers(first_line: str, headers: Iterable[tuple[str | None, str | None]]) -> str:
+def _head(first_line: Column, headers: Column) -> Column:
     """Headers without a name or value are left out, and line breaks within one become spaces."""
-    lines = (f"{name}: {value}" for name, value in headers if name and value is not None)
-    return "\r\n".join([first_line, *(line.replace("\r", " ").replace("\n", " ") for line in lines), "", ""])
+
+    def line(header: Column) -> Column:
+        text = F.when(header["name"] != "", F.concat(header["name"], F.lit(": "), header["value"]))
+        return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+    return F.concat_ws("\r\n", first_line, F.transform(headers, line), F.lit("\r\n"))

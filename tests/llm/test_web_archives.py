@@ -117,3 +117,28 @@ def test_plain_files_are_read_and_one_cut_short_is_refused(spark, tmp_path):
     (tmp_path / "short.warc.gz").write_bytes(gzip.compress(content[:-8]))
     with pytest.raises(PythonException, match="short.warc.gz has a record"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_odd_headers_are_written_as_one_safe_line_each(spark, tmp_path):
+    headers = [("A", "é漢🙂"), None, ("", "no name"), (None, "x"), ("B", None), ("C", "two\r\nlines")]
+    write_warc(records(spark, [response("r\n1", 5, headers=headers, status=299)]), str(tmp_path / "crawl"))
+    block = b"HTTP/1.1 299 \r\nA: \xe9??\r\nC: two  lines\r\n\r\nbody of r\n1"
+    fields = [
+        "WARC/1.1",
+        "WARC-Record-ID: r 1",
+        "WARC-Type: response",
+        f"WARC-Target-URI: {PAGE}",
+        f"WARC-Date: {at(5)}",
+        "Content-Type: application/http; msgtype=response",
+        f"Content-Length: {len(block)}",
+    ]
+    written = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "crawl").glob("*.warc.gz"))
+    assert written == "\r\n".join(fields).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("trailer", [b"", bytes(8)], ids=["cut short", "wrong checksum"])
+def test_a_damaged_gzip_member_stops_the_read_and_names_its_file(spark, tmp_path, trailer):
+    member = gzip.compress(b"WARC/1.1\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n")
+    (tmp_path / "damaged.warc.gz").write_bytes(member + member[:-8] + trailer)
+    with pytest.raises(PythonException, match="damaged.warc.gz cannot be read to its end"):
+        read_warc(spark, str(tmp_path)).collect()
