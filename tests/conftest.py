@@ -13,7 +13,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = get_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": 8,
             # Keeps even tiny tables spread over several partitions, as large ones are.
