@@ -68,8 +68,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def write_warc(records: DataFrame, folder: str, compression_level: int = 6) -> int:
     """Write one ``.warc.gz`` file per partition, a gzip member per record, and return how many records.
 
-    The folder must be new or empty. A file gets its name only when it is complete, so a task can be run again.
-    A null payload is empty, and in an HTTP header any character beyond Latin-1 becomes a question mark.
+    The folder must be new or empty. A null payload is empty, and in an HTTP header any character
+    beyond Latin-1 becomes a question mark.
+
+    To a worker, the loss of its executor looks like the end of its rows. Tasks therefore write under
+    hidden names, and only the files of the attempts that Spark accepted are renamed afterwards.
     """
     spark = records.sparkSession
     if exists(spark, folder) and entries(spark, folder):
@@ -79,16 +82,19 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 6) -> i
     def write(batches: Batches) -> Iterator[list]:
         file_system, path = open_location(folder)
         file_system.create_dir(path)
-        unfinished, written = f"{path}/_{uuid.uuid4().hex}", 0
-        with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        hidden, written = f"{path}/_{uuid.uuid4().hex}", 0
+        with file_system.open_output_stream(hidden, compression=None, buffer_size=_BUFFER_BYTES) as stream:
             for batch in batches:
                 for record in batch["record"]:
                     stream.write(gzip.compress(record.as_buffer(), compression_level, mtime=0))
                 written += len(batch)
-        file_system.move(unfinished, f"{path}/records-{TaskContext.get().partitionId():06}.warc.gz")
-        yield [[written]]
+        yield [[TaskContext.get().partitionId()], [hidden], [written]]
 
-    return map_batches(_encoded(records), write, "written bigint").agg(F.sum("written")).first()[0] or 0
+    one_per_task = map_batches(_encoded(records), write, "task int, hidden string, written bigint").collect()
+    file_system, path = open_location(folder)
+    for file in one_per_task:
+        file_system.move(file.hidden, f"{path}/records-{file.task:06}.warc.gz")
+    return sum(file.written for file in one_per_task)
 
 
 @contextmanager
