@@ -122,6 +122,7 @@ class Anchors:
         is_first = changes(tied["anchor"])
         first = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
         is_later = ~is_first if self.within_documents else tied["doc"] != tied["doc"][first]
-        tied["state"][first[is_later]] = _FIRST_OF_SEVERAL
+        # Segments that an earlier ranking settled are not here, so only their first one tells that the anchor recurs.
+        tied["state"][first[is_later | (tied["state"] == _FIRST_OF_SEVERAL)]] = _FIRST_OF_SEVERAL
         tied["state"][~is_first] = _NOT_FIRST
         return np.concatenate([segments.compress(is_single), tied])

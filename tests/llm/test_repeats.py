@@ -2,10 +2,12 @@
 
 import math
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.llm import anchors, repeats
 from martwright.llm.repeats import PIECE_SYMBOLS, remove_repeated_bytes, remove_repeated_words
 from tests.llm.corpus import frame, prose, repetitive_rows, words_of
 
@@ -80,3 +82,17 @@ def test_repeats_are_found_across_the_seams_of_a_very_long_text(spark):
     docs = frame(spark, [(1, at_byte_seam), (2, at_word_seam), (3, text), (4, text[-2600:])])
     check_words(remove_repeated_words(docs).collect(), 13)
     check_bytes(remove_repeated_bytes(docs), 100)
+
+
+def test_a_passage_is_found_when_its_first_document_spans_several_groups_of_segments(spark, monkeypatch):
+    # The bound is read in the workers, so it has to be lowered there.
+    class SmallGroups(anchors.Anchors):
+        def _segment_groups(self, batches):
+            with mock.patch.object(anchors, "_SEGMENTS_IN_MEMORY", 1000):
+                yield from super()._segment_groups(batches)
+
+    monkeypatch.setattr(repeats, "Anchors", SmallGroups)
+    chance = random.Random(5)
+    passage = prose(chance, 150)
+    rows = [(1, " ".join(passage + prose(chance, PIECE_SYMBOLS) + passage)), (2, " ".join(passage))]
+    check_words(remove_repeated_words(frame(spark, rows).coalesce(1)).collect(), 13)
