@@ -118,11 +118,13 @@ class Anchors:
 
         tied = segments.compress(~is_single)
         tied = tied.take(np.lexsort([tied[name] for name in reversed(["anchor", *_PLACE])]))
-        tied = tied.compress(changes(*(tied[name] for name in ("anchor", *_PLACE))))
+        places = np.flatnonzero(changes(*(tied[name] for name in ("anchor", *_PLACE))))
+        # Segments that an earlier ranking settled are not here, so any copy of their first must speak for them.
+        recurs = np.logical_or.reduceat(tied["state"] == _FIRST_OF_SEVERAL, places)
+        tied = tied.take(places)
         is_first = changes(tied["anchor"])
         first = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
         is_later = ~is_first if self.within_documents else tied["doc"] != tied["doc"][first]
-        # Segments that an earlier ranking settled are not here, so only their first one tells that the anchor recurs.
-        tied["state"][first[is_later | (tied["state"] == _FIRST_OF_SEVERAL)]] = _FIRST_OF_SEVERAL
+        tied["state"][first[is_later | recurs]] = _FIRST_OF_SEVERAL
         tied["state"][~is_first] = _NOT_FIRST
         return np.concatenate([segments.compress(is_single), tied])

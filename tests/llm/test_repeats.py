@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import anchors, repeats
 from martwright.llm.repeats import PIECE_SYMBOLS, remove_repeated_bytes, remove_repeated_words
-from tests.llm.corpus import frame, prose, repetitive_rows, words_of
+from tests.llm.corpus import DOCUMENTS, frame, prose, repetitive_rows, words_of
 
 
 def covered_by_repeats(documents, width, place):
@@ -96,3 +96,13 @@ def test_a_passage_is_found_when_its_first_document_spans_several_groups_of_segm
     passage = prose(chance, 150)
     rows = [(1, " ".join(passage + prose(chance, PIECE_SYMBOLS) + passage)), (2, " ".join(passage))]
     check_words(remove_repeated_words(frame(spark, rows).coalesce(1)).collect(), 13)
+
+
+@pytest.mark.parametrize("ids", [([1], [1, 2]), ([1, 2], [1])])
+@pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
+def test_a_copy_goes_when_its_original_is_a_row_of_two_partitions(spark, remove, ids):
+    text = " ".join(prose(random.Random(6), 150))
+    rows = spark.sparkContext.parallelize(ids, 2).flatMap(lambda own: [(doc_id, text) for doc_id in own])
+    cut = remove(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    whole = len(text.encode() if remove is remove_repeated_bytes else words_of(text))
+    assert sorted((row.doc_id, row.n_removed) for row in cut) == [(1, 0), (1, 0), (2, whole)]
