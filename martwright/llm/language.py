@@ -5,6 +5,7 @@ This is the backoff scheme of HeLI (Jauhiainen and others, 2016). Words are runs
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -12,20 +13,34 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import count_pairs, offsets_of, owners, ranges, reduce_each, window_hashes, window_starts
-from martwright.llm.columns import with_fields
-from martwright.llm.runtime import Batches, job_steps, map_batches, text_chunks, text_function
+from martwright.llm.arrays import (
+    as_lists,
+    count_pairs,
+    flat_fields,
+    offsets_of,
+    owners,
+    ranges,
+    reduce_each,
+    window_hashes,
+    window_starts,
+)
+from martwright.llm.columns import named, pack, unpack, with_fields
+from martwright.llm.runtime import Batches, job_steps, map_batches, map_chunks, text_chunks, text_function
 from martwright.llm.texts import LetterWords, Texts, code_points, hash_words, places_in
 from martwright.operators.skew import join_lookup
+from martwright.sources.scratch import Store, materialize
 
 UNDETERMINED = "und"
 
 # Features are whole words or n-grams. The length of an n-gram is its order, and this is that of words.
 _WORDS = 0
 
+_VERDICT = "lang_pred string, score double"
+_TALLY = "key binary, words bigint, has_letter boolean, totals array<double>, rare array<struct<text: string, n: int>>"
+
 
 @dataclass(frozen=True)
 class _Features:
@@ -49,25 +64,35 @@ class _Features:
         return known > 0
 
 
+@dataclass(frozen=True)
+class _StoredFeatures:
+    """A ``table`` with all ``entries`` of each ``order`` and ``hash``, and those of the commonest words in memory."""
+
+    table: DataFrame
+    common_words: _Features
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The known languages, the one with most training words first, and their features by order."""
+    """The known languages, the one with most training words first, and their frequent features by order.
+
+    If there are more features than those, ``stored`` has them all, until the application ends.
+    """
 
     languages: Sequence[str]
     features: Sequence[_Features]
+    stored: _StoredFeatures | None = None
 
     def predict(self, texts: pa.Array) -> list:
-        """Return each text's best language and that language's share of the likelihood per word."""
+        """Return each text's best language and that language's share of the likelihood per word.
+
+        This runs without Spark and sees ``features`` alone. ``identify_languages`` also uses the stored ones.
+        """
         if not self.languages:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
         words = LetterWords(pc.utf8_lower(texts))
-        by_language = np.ascontiguousarray(self._score_words(words.vocabulary).T)
-        totals = np.array([reduce_each(scores[words.ids], words.offsets) for scores in by_language])
-        means = totals / np.maximum(np.diff(words.offsets), 1)
-        share = 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        best = pa.array(self.languages).take(means.argmax(axis=0))
-        return [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, share, 0.0)]
+        totals = _text_totals(words, self._score_words(words.vocabulary))
+        return _verdicts(self.languages, totals, np.diff(words.offsets), _has_letter(texts))
 
     def _score_words(self, words: pa.Array) -> np.ndarray:
         scores, unseen = np.zeros((len(words), len(self.languages))), np.arange(len(words))
@@ -82,8 +107,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words, and their n-grams up to ``max_order``, in the whole ``text`` of every row with a ``lang``.
 
-    The model keeps the features that reach ``min_frequency`` within their language and order, at most
-    the ``max_features`` most frequent. That bounds what is fetched and broadcast at 16 bytes each.
+    The model keeps every feature. It holds in memory those that reach ``min_frequency`` within their
+    language and order, at most the ``max_features`` most frequent, which bounds what is broadcast at
+    16 bytes each. The others stay in a table. A feature that a language does not know counts as a tenth
+    as frequent as ``min_frequency`` or the rarest known one, whichever is less.
     Repeated rows all count. A language whose texts hold no letter is not learned.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
@@ -95,11 +122,20 @@ def train_language_model(
         )
         counts = store(counts.groupBy("lang", "order", "hash").agg(F.sum("n").alias("n")))
         totals = store(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")))
+        by_size = totals.filter(F.col("order") == _WORDS).orderBy(F.desc("total"), "lang")
+        languages = [row.lang for row in by_size.collect()]
         rated = join_lookup(counts, totals, ["lang", "order"]).withColumn("frequency", F.col("n") / F.col("total"))
-        kept = store(rated.filter(F.col("frequency") >= min_frequency).drop("n"))
-        if kept.count() > max_features:
-            kept = kept.orderBy(F.desc("frequency"), "lang", "order", "hash").limit(max_features)
-        return _assemble(kept.toArrow(), max_order, unknown_frequency=min_frequency / 10)
+        count, rarest = rated.agg(F.count("*"), F.least(F.min("frequency"), F.lit(min_frequency))).first()
+        language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+        gain = F.log("frequency") - math.log(rarest / 10)
+        entry = named(language=language.cast("int"), gain=gain.cast("float"))
+        rated = rated.select("order", "hash", "frequency", *entry)
+
+        held = _most_frequent(rated, min_frequency, max_features, ["language", "order", "hash"]).toArrow()
+        features = [_assemble(held.filter(pc.field("order") == order)) for order in range(max_order + 1)]
+        if len(held) == count:
+            return LanguageModel(languages, features)
+        return LanguageModel(languages, features, _store_features(rated, min_frequency, max_features // len(languages)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -110,12 +146,97 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     best mean over its words, and a tie goes to the language with more training words. A text that is
     null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
     """
+    if model.stored:
+        return _identify_by_join(docs, model)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "lang_pred string, score double"
-    predict = text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), schema)
+    predict = text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), _VERDICT)
     return with_fields(docs, predict(F.make_valid_utf8("text")))
 
 
+def _identify_by_join(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score the common words of each distinct text in place, and its other words by a join to the stored features."""
+    text, languages = F.make_valid_utf8("text"), model.languages
+    key = F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+    common = docs.sparkSession.sparkContext.broadcast(model.stored.common_words)
+    with job_steps(docs.sparkSession) as store:
+        texts = docs.select(*named(key=key, text=text))
+        tallies = map_chunks(texts, lambda chunk: _tally(chunk, common.value, len(languages)), _TALLY)
+        tallies = store(tallies.dropDuplicates(["key"]))
+        rare = tallies.select("key", F.inline("rare")).withColumn("word", F.xxhash64("text"))
+        gains = _score_by_join(rare.select("word", "text").distinct(), model, store)
+        scored = join_lookup(rare.drop("text"), gains, ["word"], "inner")
+        # Decimals add up alike in any order, so languages that tie stay tied.
+        total = F.sum((F.col("n") * F.col("gain")).cast("decimal(28, 12)")).cast("double").alias("gain")
+        added = scored.select("key", "n", F.inline("entries")).groupBy("key", "language").agg(total)
+        tallies = tallies.drop("rare").join(added.groupBy("key").agg(_entries()), "key", "left")
+        judge = functools.partial(_judge_tallies, languages=languages)
+        verdicts = materialize(map_batches(tallies, judge, f"key binary, {_VERDICT}"))
+    judged = join_lookup(pack(docs, key=key), verdicts, ["key"])
+    return unpack(judged, lang_pred=F.col("lang_pred"), score=F.col("score"))
+
+
+def _tally(texts: pa.RecordBatch, common: _Features, languages: int) -> list:
+    """Total the gains of each text's common words by language, and count its other words."""
+    words = LetterWords(pc.utf8_lower(texts["text"]))
+    scores = np.zeros((len(words.vocabulary), languages))
+    is_rare = ~common.add_mean_gains(scores, *_feature_hashes(words.vocabulary, _WORDS))[words.ids]
+    owner, word, n = count_pairs(owners(words.offsets)[is_rare], words.ids[is_rare])
+    rare = pa.StructArray.from_arrays([words.vocabulary.take(word).cast(pa.string()), n], ["text", "n"])
+    totals = pa.FixedSizeListArray.from_arrays(_text_totals(words, scores).T.ravel(), languages)
+    return [texts["key"], np.diff(words.offsets), _has_letter(texts["text"]), totals, as_lists(owner, rare, len(words))]
+
+
+def _score_by_join(words: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
+    """Return the ``entries`` of each ``word``: its own, or else the means over its longest known n-grams."""
+
+    def known(words: DataFrame, orders: Sequence[int]) -> DataFrame:
+        schema = "word bigint, order int, hash bigint"
+        features = map_batches(words, lambda batches: _list_features(batches, orders), schema)
+        table = model.stored.table.filter(F.col("order").isin(*orders))
+        return join_lookup(features, table, ["order", "hash"], "inner")
+
+    words = store(words)
+    seen = store(known(words, [_WORDS]).select("word", "entries"))
+    grams = known(words.join(seen, "word", "left_anti"), range(1, len(model.features)))
+    sums = grams.select("word", "order", F.posexplode("entries")).groupBy("word", "order", "col.language")
+    sums = sums.agg(F.sum("col.gain").alias("gain"), F.count_if(F.col("pos") == 0).alias("grams"))
+    word = Window.partitionBy("word")
+    longest = sums.withColumn("longest", F.max("order").over(word)).filter(F.col("order") == F.col("longest"))
+    means = longest.withColumn("gain", F.col("gain") / F.sum("grams").over(word))
+    return store(seen.unionByName(means.groupBy("word").agg(_entries())))
+
+
+def _judge_tallies(batches: Batches, languages: Sequence[str]) -> Iterator[list]:
+    for batch in batches:
+        totals = batch["totals"].flatten().to_numpy().reshape(-1, len(languages)).T.copy()
+        text, language, gain = flat_fields(batch["entries"])
+        totals[language, text] += gain
+        yield [batch["key"], *_verdicts(languages, totals, batch["words"].to_numpy(), batch["has_letter"])]
+
+
+def _text_totals(words: LetterWords, scores: np.ndarray) -> np.ndarray:
+    """Given the scores of the vocabulary, return a row per language with the sum for each text."""
+    return np.array([reduce_each(own[words.ids], words.offsets) for own in np.ascontiguousarray(scores.T)])
+
+
+def _verdicts(languages: Sequence[str], totals: np.ndarray, words: np.ndarray, has_letter: pa.Array) -> list:
+    means = totals / np.maximum(words, 1)
+    share = 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
+    best = pa.array(languages).take(means.argmax(axis=0))
+    return [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, share, 0.0)]
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+
+
+def _list_features(batches: Batches, orders: Sequence[int]) -> Iterator[list]:
+    for chunk in text_chunks(batches):
+        for order in orders:
+            word, hashes = _feature_hashes(chunk["text"], order)
+            yield [chunk["word"].take(word), np.full(len(word), order), hashes]
+
+
 def _feature_hashes(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the word and the hash of each feature. N-grams see a space on either side of their word."""
     if order == _WORDS:
@@ -152,14 +273,21 @@ def _summed(counts: pa.Table) -> list:
     return [totals[name].combine_chunks() for name in (*keys, "n_sum")]
 
 
-def _assemble(entries: pa.Table, max_order: int, unknown_frequency: float) -> LanguageModel:
-    words = pc.if_else(pc.equal(entries["order"], _WORDS), entries["total"], 0)
-    sizes = pa.table({"lang": entries["lang"], "words": words}).group_by("lang").aggregate([("words", "max")])
-    languages = sizes.sort_by([("words_max", "descending"), ("lang", "ascending")])["lang"].combine_chunks()
+def _most_frequent(rows: DataFrame, min_frequency: float, limit: int, ties: Sequence[str]) -> DataFrame:
+    rows = rows.filter(F.col("frequency") >= min_frequency)
+    return (rows.orderBy(F.desc("frequency"), *ties).limit(limit) if rows.count() > limit else rows).drop("frequency")
+
+
+def _store_features(rated: DataFrame, min_frequency: float, max_words: int) -> _StoredFeatures:
+    table = materialize(rated.groupBy("order", "hash").agg(_entries(), F.max("frequency").alias("frequency")))
+    common = _most_frequent(table.filter(F.col("order") == _WORDS), min_frequency, max_words, ["hash"])
+    return _StoredFeatures(table.drop("frequency"), _assemble(common.select("hash", F.inline("entries")).toArrow()))
+
+
+def _entries() -> Column:
+    return F.collect_list(F.struct("language", "gain")).alias("entries")
 
-    def features(order: int) -> _Features:
-        own = entries.filter(pc.field("order") == order).sort_by("hash")
-        gains = np.log(own["frequency"].to_numpy()) - math.log(unknown_frequency)
-        return _Features(own["hash"].to_numpy(), places_in(own["lang"], languages), gains.astype(np.float32))
 
-    return LanguageModel(languages.to_pylist(), [features(order) for order in range(max_order + 1)])
+def _assemble(entries: pa.Table) -> _Features:
+    entries = entries.sort_by("hash")
+    return _Features(*(entries[name].to_numpy() for name in ("hash", "language", "gain")))

@@ -1,6 +1,9 @@
 """Language identification on held-out texts of made-up languages."""
 
+import math
 import random
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
@@ -27,6 +30,36 @@ def predict(model, text):
     return tuple(column[0].as_py() for column in model.predict(pa.array([text], pa.string())))
 
 
+def backoff_by_hand(training, min_frequency):
+    """Return a function that judges a text by plain dictionaries of all features."""
+
+    def features(word, order):
+        return [f" {word} "[start : start + order] for start in range(len(word) + 3 - order)] if order else [word]
+
+    counts, orders = defaultdict(Counter), (0, 5, 4, 3, 2, 1)
+    for lang, text in training:
+        for order in orders:
+            counts[lang, order].update(feature for word in text.split() for feature in features(word, order))
+    rates = {(*key, feature): n / own.total() for key, own in counts.items() for feature, n in own.items()}
+    unknown = min(min_frequency, *rates.values()) / 10
+    languages = sorted(SYLLABLES, key=lambda lang: (-counts[lang, 0].total(), lang))
+
+    def score(word, lang):
+        for order in orders:
+            known = [part for part in features(word, order) if any((own, order, part) in rates for own in languages)]
+            if known:
+                return fmean(math.log(rates.get((lang, order, part), unknown)) for part in known)
+        return 0
+
+    def judge(text):
+        if not (words := [word for word in (text or "").lower().split() if word.isalpha()]):
+            return "und", 0.0
+        odds = {lang: math.exp(fmean(score(word, lang) for word in words)) for lang in languages}
+        return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()))
+
+    return judge
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, "zzz zzz"), ("aa", None), ("dd", "123"), ("bb", "ber"), ("bb", "ber")]
@@ -65,3 +98,16 @@ def test_the_model_keeps_no_more_than_its_bound(spark):
     model = train_language_model(frame(spark, sample(1, 10, 30), LABELLED), max_features=60)
     assert sum(len(features.hashes) for features in model.features) == 60
     assert predict(model, "данеко")[0] == "cc"
+
+
+@pytest.mark.parametrize("bound", [{"min_frequency": 0.01}, {"max_features": 20}])
+def test_features_that_do_not_fit_in_memory_count_all_the_same(spark, bound):
+    training = frame(spark, [*sample(1, 10, 30), ("bb", "kalomitarinu"), ("cc", "ka")], LABELLED)
+    texts = ["kalomitarinu", "kalomitarinu", "ka", "KALOMIRINUKALO", "qqжвqq", "qq", "12", "", None]
+    docs = frame(spark, [(None, text) for text in texts] + sample(2, 20, 5), LABELLED)
+    rows = identify_languages(docs, train_language_model(training, **bound)).collect()
+    assert len(rows) == len(texts) + 60
+    assert [row.lang_pred for row in rows if row.text == "kalomitarinu"] == ["bb", "bb"]
+
+    expected = backoff_by_hand(training.collect(), bound.get("min_frequency", 1e-6))
+    assert [(row.lang_pred, row.score) for row in rows] == [expected(row.text) for row in rows]
