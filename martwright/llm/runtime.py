@@ -28,6 +28,7 @@ from martwright.sources.scratch import Store, scratch_dir, working_tables
 CHUNK_BYTES = 2 << 20
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -103,6 +104,20 @@ def job_steps(spark: SparkSession) -> Iterator[Store]:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, batch_bytes: int = 1 << 20) -> Iterator[None]:
+    """Within the block, hand rows to Python about ``batch_bytes`` at a time.
+
+    A batch lies outside the JVM's heap and again in Python, and both keep the memory that it took.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, batch_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def _records(columns: list, shape: pa.StructType) -> pa.StructArray:
     typed = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

@@ -9,7 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.llm import language
 from martwright.llm.language import identify_languages, train_language_model
+from martwright.llm.runtime import map_batches, small_batches
+from martwright.operators.skew import join_lookup
 from martwright.sources.schemas import TEXT, schema_of
 from tests.llm.corpus import frame, prose
 
@@ -111,3 +114,33 @@ def test_features_that_do_not_fit_in_memory_count_all_the_same(spark, bound):
 
     expected = backoff_by_hand(training.collect(), bound.get("min_frequency", 1e-6))
     assert [(row.lang_pred, row.score) for row in rows] == [expected(row.text) for row in rows]
+
+
+def test_a_word_is_not_looked_up_by_shorter_ngrams_than_settle_it(spark, monkeypatch):
+    training = [*sample(1, 10, 30), ("bb", "kalomitarinu")]
+    model = train_language_model(frame(spark, training, LABELLED), min_frequency=0.01)
+    looked_up = []
+
+    def counted_join(facts, lookup, keys, how="left"):
+        if "hash" in keys:
+            looked_up.append(facts.count())
+        return join_lookup(facts, lookup, keys, how)
+
+    monkeypatch.setattr(language, "join_lookup", counted_join)
+    text = "kalomitarinu kalomitarinuq qkaloq"
+    (row,) = identify_languages(frame(spark, [(None, text)], LABELLED), model).collect()
+    assert (row.lang_pred, row.score) == backoff_by_hand(training, 0.01)(text)
+    # All three words, then the 5-grams of the two unseen ones, then the 4-grams of the last.
+    assert looked_up == [3, 11 + 4, 5]
+
+
+def test_texts_reach_python_in_small_batches_only_within_the_block(spark):
+    def batch_rows():
+        texts = spark.range(0, 40, numPartitions=1).select(F.lpad(F.col("id").cast("string"), 100_000, "a"))
+        return [row.n for row in map_batches(texts, lambda own: ([[len(batch)]] for batch in own), "n int").collect()]
+
+    with small_batches(spark):
+        rows = batch_rows()
+    assert sum(rows) == 40
+    assert max(rows) <= 11
+    assert batch_rows() == [40]
