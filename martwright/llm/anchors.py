@@ -3,6 +3,9 @@
 A window's anchor is the shorter run of symbols inside it that has the least hash (its minimizer).
 Equal windows have equal anchors, so a window whose anchor occurs nowhere else cannot repeat.
 Neighbouring windows mostly share their anchor. They form a segment, and only segments are shuffled.
+
+A task ranks a bounded group of segments at a time. The group's earliest segment of each anchor leads
+the others: it alone meets the leaders of other groups, and its followers take over what it learns there.
 """
 
 from __future__ import annotations
@@ -14,21 +17,27 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.llm.arrays import changes, run_offsets, window_hashes, window_minima, window_runs
 from martwright.llm.runtime import Batches, map_batches, text_chunks
 from martwright.llm.texts import Texts
 from martwright.operators.skew import shuffle_tasks
+from martwright.sources.scratch import Store
 
 # A segment lies in the piece of a document that begins at ``piece``, and holds ``windows`` windows from ``start`` on.
+# Its ``leader`` is the hash of the piece in which its leader lies.
 _PLACE = ["doc", "version", "piece", "start"]
 _SEGMENT = np.dtype(
     {
-        "names": ["anchor", *_PLACE, "windows", "state"],
-        "formats": ["<i8", "<i8", "<i8", "<i4", "<i4", "<i2", "i1"],
+        "names": ["anchor", "leader", *_PLACE, "windows", "state"],
+        "formats": ["<i8", "<i4", "<i8", "<i8", "<i4", "<i4", "<i2", "i1"],
     }
 )
-_SHARED = "anchor bigint, doc bigint, version bigint, piece int, start int, windows int, is_first boolean"
+_SHARED = (
+    "anchor bigint, leader int, doc bigint, version bigint, piece int, start int, windows int, "
+    "is_first boolean, first_doc bigint, route int"
+)
 
 # What a task knows about a segment from its own share of the corpus.
 _ALONE, _FIRST_OF_SEVERAL, _NOT_FIRST = range(3)
@@ -48,9 +57,10 @@ class Anchors:
     within_documents: bool
     seed: int = 0
 
-    def shared_segments(self, pieces: DataFrame, windows: int) -> DataFrame:
+    def shared_segments(self, pieces: DataFrame, windows: int, store: Store) -> DataFrame:
         """Return all segments of each anchor that recurs, with the earliest marked ``is_first``.
 
+        Each names the earliest one's document as ``first_doc``, and the hash of its piece as ``route``.
         ``pieces`` has ``doc``, ``version``, ``piece`` and ``text``, with about so many ``windows`` in all.
         Unless ``within_documents``, an anchor must recur in a later document to get a first segment.
         """
@@ -58,7 +68,11 @@ class Anchors:
         # A task that is run again must deal every segment as it did before, whatever order its rows come in.
         pieces = pieces.sortWithinPartitions("doc", "version", "piece")
         dealt = map_batches(pieces, lambda batches: self._deal(batches, buckets), "bucket int, segments binary")
-        return map_batches(dealt.repartitionById(buckets, "bucket"), self._keep_shared, _SHARED)
+        shared = store(map_batches(dealt.repartitionById(buckets, "bucket"), self._keep_shared, _SHARED))
+
+        keys, learned, leads = ["anchor", "leader"], ["first_doc", "route"], F.col("route").isNotNull()
+        leaders, followers = shared.filter(leads), shared.filter(~leads).drop(*learned)
+        return leaders.unionByName(followers.join(leaders.select(*keys, *learned), keys)).drop("leader")
 
     @property
     def _choices(self) -> int:
@@ -67,7 +81,8 @@ class Anchors:
     def _deal(self, batches: Batches, buckets: int) -> Iterator[list]:
         """Pack segments by bucket. Only a task's first of each anchor goes by its anchor, so no bucket runs hot."""
         for segments in self._segment_groups(batches):
-            segments = self._rank(segments)
+            segments, first = self._rank(segments)
+            segments["leader"] = _piece_hashes(segments)[first]
             bucket = np.where(segments["state"] == _NOT_FIRST, segments["doc"] ^ segments["version"], 0)
             bucket = (bucket + (segments["anchor"] >> 8)) % buckets
             order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
@@ -105,12 +120,17 @@ class Anchors:
         content = b"".join(Texts(batch["segments"]).content for batch in batches)
         segments = np.frombuffer(content, _SEGMENT)
         settled = segments["state"] == _NOT_FIRST
-        ranked = self._rank(segments.compress(~settled))
-        shared = np.concatenate([segments.compress(settled), ranked.compress(ranked["state"] != _ALONE)])
-        yield [*(shared[name].copy() for name in ("anchor", *_PLACE, "windows")), shared["state"] == _FIRST_OF_SEVERAL]
+        ranked, first = self._rank(segments.compress(~settled))
+        recurs = ranked["state"][first] == _FIRST_OF_SEVERAL
+        leaders, followers, first = ranked.compress(recurs), segments.compress(settled), first[recurs]
+        yield [*_columns(leaders), ranked["doc"][first], ranked["leader"][first]]
+        yield [*_columns(followers), pa.nulls(len(followers)), pa.nulls(len(followers))]
 
-    def _rank(self, segments: np.ndarray) -> np.ndarray:
-        """Set the state of the segments that share an anchor. One that a repeated row gave twice is kept once."""
+    def _rank(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Set the state of the segments that share an anchor. One that a repeated row gave twice is kept once.
+
+        Return the segments and, for each, the position among them of its anchor's earliest.
+        """
         order = np.argsort(segments["anchor"])
         differs = changes(segments["anchor"][order])
         is_single = np.empty(len(segments), bool)
@@ -127,4 +147,15 @@ class Anchors:
         is_later = ~is_first if self.within_documents else tied["doc"] != tied["doc"][first]
         tied["state"][first[is_later | recurs]] = _FIRST_OF_SEVERAL
         tied["state"][~is_first] = _NOT_FIRST
-        return np.concatenate([segments.compress(is_single), tied])
+        single = segments.compress(is_single)
+        return np.concatenate([single, tied]), np.concatenate([np.arange(len(single)), first + len(single)])
+
+
+def _piece_hashes(segments: np.ndarray) -> np.ndarray:
+    hashes = window_hashes((segments["doc"] ^ segments["version"]) + segments["piece"], 1)
+    return (hashes >> np.uint64(32)).astype(np.int32)
+
+
+def _columns(segments: np.ndarray) -> list[np.ndarray]:
+    fields = [segments[name].copy() for name in ("anchor", "leader", *_PLACE, "windows")]
+    return [*fields, segments["state"] == _FIRST_OF_SEVERAL]

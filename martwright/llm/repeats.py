@@ -33,7 +33,6 @@ from martwright.llm.indexes.run_length import RunLengthIndex
 from martwright.llm.reference_shards import ReferenceShards
 from martwright.llm.runtime import job_steps, map_chunks, text_function
 from martwright.llm.texts import Texts, Words
-from martwright.operators.skew import join_lookup
 from martwright.sources.scratch import materialize
 
 # Longer texts are cut into overlapping pieces, which bounds every row and array made from them.
@@ -112,7 +111,7 @@ class _Repeats:
                     break
                 length = width if number else (width + 1) // 2
                 anchors = Anchors(split, width, length, self.shards.within_documents, seed=number)
-                segments = store(anchors.shared_segments(pieces, windows))
+                segments = anchors.shared_segments(pieces, windows, store)
                 stretches = store(self.shards.match(store(self._passages(pieces, segments))))
                 settled.append(stretches.filter(F.col("text").isNull()))
                 pieces = stretches.dropna(subset="text").drop("end")
@@ -121,11 +120,9 @@ class _Repeats:
 
     def _passages(self, pieces: DataFrame, segments: DataFrame) -> DataFrame:
         """Route each segment by the piece in which its anchor occurs first, and cut out the text."""
-        firsts = segments.filter("is_first").select("anchor", *named(first_doc=F.col("doc"), route=F.hash(*_PIECE)))
         is_reference = F.col("is_first") if self.shards.within_documents else F.col("doc") == F.col("first_doc")
         segment = F.struct("start", "windows", "route", is_reference.alias("is_reference"))
-        routed = join_lookup(segments, firsts, ["anchor"], "inner").groupBy(*_PIECE)
-        routed = routed.agg(F.collect_set(segment).alias("segments"))
+        routed = segments.groupBy(*_PIECE).agg(F.collect_set(segment).alias("segments"))
         schema = "doc bigint, version bigint, piece int, route int, is_reference boolean, text binary"
         return map_chunks(pieces.dropDuplicates(_PIECE).join(routed, _PIECE), self._cut_passages, schema)
 

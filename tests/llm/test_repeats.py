@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from martwright.llm import anchors, repeats
 from martwright.llm.repeats import PIECE_SYMBOLS, remove_repeated_bytes, remove_repeated_words
+from martwright.llm.texts import Words
+from martwright.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, frame, prose, repetitive_rows, words_of
 
 
@@ -106,3 +108,20 @@ def test_a_copy_goes_when_its_original_is_a_row_of_two_partitions(spark, remove,
     cut = remove(spark.createDataFrame(rows, DOCUMENTS)).collect()
     whole = len(text.encode() if remove is remove_repeated_bytes else words_of(text))
     assert sorted((row.doc_id, row.n_removed) for row in cut) == [(1, 0), (1, 0), (2, whole)]
+
+
+@pytest.mark.parametrize("copies_in_task", [1, 20])
+def test_copies_are_routed_through_the_earliest_one_in_their_task(spark, copies_in_task):
+    tasks, text, stored = 4, " ".join(f"w{number}" for number in range(60)).encode(), []
+    rows = [(doc, 7, 0, text) for doc in range(tasks * copies_in_task)]
+    pieces = spark.sparkContext.parallelize(rows, tasks).toDF("doc bigint, version bigint, piece int, text binary")
+
+    def store(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    segments = anchors.Anchors(Words, 13, 7, within_documents=False).shared_segments(pieces, 48 * len(rows), store)
+    assert dict(segments.groupBy("doc").sum("windows").collect()) == {doc: 48 for doc, *_ in rows}
+    assert [row.first_doc for row in segments.select("first_doc", "route").distinct().collect()] == [0]
+    left_to_join = stored[0].filter("route IS NULL").groupBy("anchor", "leader").count().collect()
+    assert {row["count"] for row in left_to_join} == {copies_in_task - 1} - {0}
