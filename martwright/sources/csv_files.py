@@ -31,6 +31,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# That parser cannot split a file whose fields may hold line breaks, so what it reads back is written in bounded parts.
+EXPORT_OPTIONS = {**WRITE_OPTIONS, "maxRecordsPerFile": 250_000}
 
 _TYPE_OF_KIND = {"integer": BIGINT, "number": DOUBLE, "text": TEXT}
 
@@ -81,9 +83,9 @@ def check_records(
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write a folder of headered parts, replacing an earlier one, and return it as stored."""
+    """Write a folder of headered parts of bounded length, replacing an earlier one, and return it as stored."""
     require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    rows.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
     return rows.sparkSession.read.options(**READ_OPTIONS).schema(rows.schema).csv(path)
 
 

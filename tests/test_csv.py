@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.sources import csv_files
 from martwright.sources.csv_records import read_records
@@ -119,3 +120,13 @@ def test_an_empty_file_has_no_columns_and_no_rows(spark, tmp_path):
     path = write_file(tmp_path / "items.csv", "")
     assert csv_files.read_fields(spark, path).columns == []
     assert csv_files.read_csv(spark, path, ITEMS).collect() == []
+
+
+def test_what_one_task_exports_is_read_back_whole_by_several(spark, tmp_path):
+    name = F.concat(F.lit('a,"b"\n'), "id")
+    rows = spark.range(0, 600_000, numPartitions=1).withColumn("name", name)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        stored = csv_files.write_csv(rows, str(tmp_path / "items.csv"))
+        assert largest_partition_share(stored) < 0.5
+        totals = stored.agg(F.count("*"), F.count_distinct("id"), F.count_if(F.col("name") == name))
+        assert totals.first() == (600_000,) * 3
